@@ -1,19 +1,21 @@
 """What the nested-set bounds say about the tree.
 
-One area encloses another if its ``lft`` is at most, and its ``rgt`` at least, the other's. The rule is applied
-literally, also to equal, swapped, shared or crossing bounds, so nothing here relies on a valid tree. An area
-with a null bound neither encloses nor is enclosed.
+One area encloses another if its ``lft`` is at most, and its ``rgt`` at least, the other's. The rule is
+applied literally, also to equal, swapped, shared or crossing bounds, so nothing here relies on a valid tree.
+An area with a null bound neither encloses nor is enclosed.
 
 The helpers take a frame with ``area_id``, ``lft`` and ``rgt``, such as the migrated or the stored areas.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartferry.operators.dominance import aggregate_dominated
-from cartferry.operators.frames import aggregate, faults, union_all
+from cartferry.operators.dominance import Span, aggregate_dominated, count_in_boxes
+from cartferry.operators.frames import faults, union_all
 from cartferry.operators.intervals import join_covering
+from cartferry.operators.layout import map_columns
 from cartferry.operators.ordering import with_sequence
 from cartferry.operators.skew import lookup
 from cartferry.plans.mappings import map_areas
@@ -22,56 +24,40 @@ from cartferry.sources.legacy import AREAS, Source, read_table
 
 CITY_DEPTH = 2
 
-HAS_BOUNDS = "lft IS NOT NULL AND rgt IS NOT NULL"
-
-# Shifting right halves toward minus infinity, so equal bounds give -1 and do not pass for a leaf.
-DESCENDANT_COUNT = "shiftright(coalesce(rgt, 0L) - coalesce(lft, 0L) - 1, 1)"
-
-_BEYOND_ANY_BOUND = 2**32
-
-# Every count that the fault check needs is a signed sum of terms E(l, r): the number of areas that enclose the
-# span from l to r. Each entry is (l, r, sign in "crossing", sign in "inside").
-_SPAN_TERMS = (
-    # Areas that open within this one and close after it.
-    ("rgt - 1", "rgt + 1", 1, 0),
-    ("lft", "rgt + 1", -1, 0),
-    # Areas that open before this one and close within it.
-    ("lft - 1", "lft + 1", 1, 0),
-    ("lft - 1", "rgt", -1, 0),
-    # All areas, less those that open earlier or close later.
-    (f"{_BEYOND_ANY_BOUND}", f"-{_BEYOND_ANY_BOUND}", 0, 1),
-    ("lft - 1", f"-{_BEYOND_ANY_BOUND}", 0, -1),
-    (f"{_BEYOND_ANY_BOUND}", "rgt + 1", 0, -1),
-    ("lft - 1", "rgt + 1", 0, 1),
-)
+_LOWEST_BOUND = -(2**31)
 
 
 def _migrated_areas(spark: SparkSession, source: Source) -> DataFrame:
     return map_areas(read_table(spark, source, AREAS))
 
 
-def _spans(areas: DataFrame) -> DataFrame:
-    """The areas that have both bounds, widened so that arithmetic on them cannot overflow."""
-    return areas.where(HAS_BOUNDS).selectExpr("area_id", "bigint(lft) AS lft", "bigint(rgt) AS rgt")
+def _has_bounds() -> Column:
+    return F.isnotnull("lft") & F.isnotnull("rgt")
+
 
+def _as_points(areas: DataFrame) -> DataFrame:
+    """Each area as the point (lft, -rgt). The areas that enclose it are the points with no greater x or y."""
+    x, y = F.col("lft").cast("bigint"), -F.col("rgt").cast("bigint")
+    return map_columns(areas.where(_has_bounds()), id="area_id", x=x, y=y, tag=F.lit(0), value=F.lit(1))
 
-def _over_enclosing(areas: DataFrame, spans: DataFrame, how: str = "sum", value: str = "1") -> DataFrame:
-    """Aggregate ``value`` over the areas that enclose each of the ``spans`` (``area_id, tag, lft, rgt``)."""
-    position = ("area_id AS id", "lft AS x", "-rgt AS y")
-    points = _spans(areas).selectExpr(*position, f"{value} AS value")
-    return aggregate_dominated(points, spans.selectExpr(*position, "tag"), how).withColumnRenamed("id", "area_id")
+
+def descendant_count() -> Column:
+    """Half the numbers between the bounds, toward minus infinity: equal bounds do not pass for a leaf."""
+    return F.shiftright(F.zeroifnull("rgt").cast("bigint") - F.zeroifnull("lft") - 1, 1)
 
 
 def depths(areas: DataFrame, of: DataFrame | None = None) -> DataFrame:
     """``area_id`` and ``depth``, the number of enclosing areas, for all areas with bounds or just some."""
-    spans = _spans(areas if of is None else of).selectExpr("*", "0 AS tag")
-    return _over_enclosing(areas, spans).selectExpr("area_id", "value AS depth")
+    points = _as_points(areas)
+    counted = aggregate_dominated(points, points if of is None else _as_points(of), "sum")
+    return map_columns(counted, area_id="id", depth="value")
 
 
 def childless_areas(areas: DataFrame, depth: int = CITY_DEPTH) -> DataFrame:
     """The active areas at one depth that have no descendants, numbered by id. Inactive ancestors count."""
-    leaves = areas.where(f"active = 1 AND {DESCENDANT_COUNT} = 0")
-    found = leaves.select("area_id", "area_name").join(depths(areas, leaves).where(f"depth = {depth}"), "area_id")
+    leaves = areas.where((F.col("active") == 1) & (descendant_count() == 0))
+    at_depth = depths(areas, leaves).where(F.col("depth") == depth)
+    found = leaves.join(at_depth, "area_id").select("area_id", "area_name")
     return with_sequence(found, ["area_id"], "position").select("position", "area_id", "area_name")
 
 
@@ -83,8 +69,8 @@ def audit_childless_areas(spark: SparkSession, source: Source) -> DataFrame:
 def area_depth_and_size(spark: SparkSession, source: Source) -> DataFrame:
     """Give every area its depth (1 for a sound root, 0 without bounds) and its number of descendants."""
     areas = _migrated_areas(spark, source)
-    return areas.join(depths(areas), "area_id", "left").selectExpr(
-        "area_id", "coalesce(depth, 0) AS depth", f"{DESCENDANT_COUNT} AS descendant_count"
+    return areas.join(depths(areas), "area_id", "left").select(
+        "area_id", F.zeroifnull("depth").alias("depth"), descendant_count().alias("descendant_count")
     )
 
 
@@ -94,22 +80,16 @@ def area_enclosing_pairs(spark: SparkSession, source: Source) -> DataFrame:
     An enclosing area either covers the area's ``lft``, or it closes before that, which only swapped bounds
     allow. Both cases are point-in-interval joins, and no pair falls under both.
     """
-    areas = _migrated_areas(spark, source).where(HAS_BOUNDS)
+    areas = _migrated_areas(spark, source).where(_has_bounds())
     inner = areas.select("area_id", "lft", "rgt")
-    outer = areas.selectExpr(
-        "area_id AS enclosing_id", "area_name AS enclosing_name", "lft AS outer_lft", "rgt AS outer_rgt"
-    )
+    outer = map_columns(areas, enclosing_id="area_id", enclosing_name="area_name", opens="lft", closes="rgt")
+    lft, rgt, opens, closes = map(F.col, ("lft", "rgt", "opens", "closes"))
     covering = join_covering(
-        inner.selectExpr("*", "lft AS position"),
-        outer.selectExpr("*", "outer_lft AS low", "outer_rgt AS high"),
-        spread_by="area_id",
-    )
-    closing_early = join_covering(
-        outer.selectExpr("*", "outer_rgt AS position"),
-        measured(inner.where("rgt < lft").selectExpr("*", "rgt AS low", "try_subtract(lft, 1) AS high")),
-        spread_by="enclosing_id",
+        inner.withColumn("position", lft), outer.withColumns({"low": opens, "high": closes}), "area_id"
     )
-    pairs = covering.unionByName(closing_early).where("outer_lft <= lft AND outer_rgt >= rgt")
+    swapped = measured(inner.where(rgt < lft).withColumns({"low": rgt, "high": F.try_add(lft, F.lit(-1))}))
+    closing_early = join_covering(outer.withColumn("position", closes), swapped, "enclosing_id")
+    pairs = covering.unionByName(closing_early).where((opens <= lft) & (closes >= rgt))
     return pairs.select("area_id", "enclosing_id", "enclosing_name")
 
 
@@ -120,18 +100,22 @@ def area_parent_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     then the lowest id; it is 0 if there is none.
     """
     areas = _migrated_areas(spark, source)
+    x, y = F.col("x"), F.col("y")
     # Both bounds in one number that is greater for the tighter area. An area that closes at the lowest
     # possible bound encloses nothing strictly, and leaving it out keeps the number within 64 bits.
-    tightness = f"lft * {2**32} + ({2**31} - rgt)"
-    enclosers = areas.where(f"rgt > {-(2**31)}")
-    widened = _spans(areas).selectExpr("area_id", "0 AS tag", "lft - 1 AS lft", "rgt + 1 AS rgt")
-    tightest = _over_enclosing(enclosers, widened, "max", tightness)
-    owners = aggregate(_spans(enclosers).selectExpr("*", f"{tightness} AS value"), ["value"], implied="min(area_id)")
-    implied = lookup(tightest, owners, "value", spread_by="area_id", costly_rows=True)
-    compared = implied.join(areas, "area_id").selectExpr(
-        "area_id", "parent_id AS stated_parent_id", "coalesce(implied, 0) AS implied_parent_id"
+    tightness = F.shiftleft(x, 32) + (y - _LOWEST_BOUND)
+    enclosers = _as_points(areas.where(F.col("rgt") > _LOWEST_BOUND)).withColumn("value", tightness)
+    widened = _as_points(areas).withColumns({"x": x - 1, "y": y - 1})
+    tightest = aggregate_dominated(enclosers, widened, "max")
+    owners = enclosers.groupBy("value").agg(F.min("id").alias("implied"))
+    implied = lookup(tightest, owners, "value", costly_rows=True).withColumnRenamed("id", "area_id")
+    compared = map_columns(
+        implied.join(areas, "area_id"),
+        area_id="area_id",
+        stated_parent_id="parent_id",
+        implied_parent_id=F.zeroifnull("implied"),
     )
-    return compared.where("stated_parent_id <> implied_parent_id")
+    return compared.where(F.col("stated_parent_id") != F.col("implied_parent_id"))
 
 
 def area_bound_faults(spark: SparkSession, source: Source) -> DataFrame:
@@ -148,27 +132,29 @@ def bound_faults(areas: DataFrame) -> DataFrame:
     * ``crossing``: it overlaps another area without either enclosing the other.
     * ``wrong_size``: its span is not twice the number of areas inside it.
     """
-    spans = _spans(areas)
-    own = faults(areas, ["area_id"], {"null_bound": f"NOT ({HAS_BOUNDS})", "not_increasing": "lft >= rgt"})
-    return union_all([own, _shared_bounds(spans), _overlap_faults(areas, spans.where("lft < rgt"))])
+    own = {"null_bound": ~_has_bounds(), "not_increasing": F.col("lft") >= F.col("rgt")}
+    return union_all([faults(areas, ["area_id"], own), _shared_bounds(areas), _overlap_faults(areas)])
 
 
-def _shared_bounds(spans: DataFrame) -> DataFrame:
-    bounds = spans.selectExpr("area_id", "explode(array_distinct(array(lft, rgt))) AS bound")
-    shared = measured(aggregate(bounds, ["bound"], areas="count(*)").where("areas > 1"))
+def _shared_bounds(areas: DataFrame) -> DataFrame:
+    own_numbers = F.explode(F.array_distinct(F.array("lft", "rgt"))).alias("bound")
+    bounds = areas.where(_has_bounds()).select("area_id", own_numbers)
+    shared = measured(bounds.groupBy("bound").count().where(F.col("count") > 1))
     sharing = lookup(bounds, shared, "bound", "semi", spread_by="area_id")
-    return sharing.selectExpr("area_id", "'shared_bound' AS fault").distinct()
-
-
-def _overlap_faults(areas: DataFrame, increasing: DataFrame) -> DataFrame:
-    listed = ", ".join(f"{tag}, {lft}, {rgt}" for tag, (lft, rgt, _, _) in enumerate(_SPAN_TERMS))
-    terms = increasing.selectExpr("area_id", f"stack({len(_SPAN_TERMS)}, {listed}) AS (tag, lft, rgt)")
-    _, _, crossing_signs, inside_signs = zip(*_SPAN_TERMS)
-    counts = aggregate(
-        _over_enclosing(areas, terms),
-        ["area_id"],
-        crossing=f"sum(value * array{crossing_signs}[tag])",
-        inside=f"sum(value * array{inside_signs}[tag])",
+    return sharing.select("area_id").distinct().withColumn("fault", F.lit("shared_bound"))
+
+
+def _overlap_faults(areas: DataFrame) -> DataFrame:
+    increasing = areas.where(F.col("lft") < F.col("rgt"))
+    lft, rgt = F.col("x"), -F.col("y")
+    counts = count_in_boxes(
+        _as_points(areas),
+        _as_points(increasing),
+        opening_within_and_closing_later=(Span(above=lft, up_to=rgt - 1), Span(up_to=-rgt - 1)),
+        opening_earlier_and_closing_within=(Span(up_to=lft - 1), Span(above=-rgt, up_to=-lft - 1)),
+        inside=(Span(above=lft - 1), Span(above=-rgt - 1)),
     )
-    tests = {"crossing": "crossing > 0", "wrong_size": "rgt - lft + 1 <> 2 * inside"}
-    return faults(counts.join(increasing, "area_id"), ["area_id"], tests)
+    crossers = F.col("opening_within_and_closing_later") + F.col("opening_earlier_and_closing_within")
+    span = F.col("rgt").cast("bigint") - F.col("lft") + 1
+    counted = counts.withColumnRenamed("id", "area_id").join(increasing, "area_id")
+    return faults(counted, ["area_id"], {"crossing": crossers > 0, "wrong_size": span != 2 * F.col("inside")})

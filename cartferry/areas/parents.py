@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartferry.operators.forest import fold_from_root, subtree_sizes
+from cartferry.operators.frames import union_all
+from cartferry.operators.layout import map_columns
 from cartferry.operators.ordering import over_groups, split_hot_groups
 from cartferry.plans.mappings import map_areas
 from cartferry.sources.legacy import AREAS, Source, read_table
@@ -13,7 +18,9 @@ from cartferry.sources.warehouse import Warehouse
 REBUILT_AREAS = "rebuilt_areas"
 UNREACHED_AREAS = "unreached_areas"
 
-_PARENT = "nullif(parent_id, 0) AS parent"
+
+def _parent() -> Column:
+    return F.nullifzero("parent_id")
 
 
 def area_root_paths(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,16 +29,23 @@ def area_root_paths(spark: SparkSession, source: Source) -> DataFrame:
     ``status`` is ``rooted``, ``orphaned`` (a parent on the way is missing) or ``cyclic``. The other columns
     are null unless the area is rooted.
     """
-    nodes = read_table(spark, source, AREAS).selectExpr(
-        "id", _PARENT, "id AS root_id", "1 AS depth", "coalesce(name, '') AS path", "active <=> 1 AS usable"
+    nodes = map_columns(
+        read_table(spark, source, AREAS),
+        id="id",
+        parent=_parent(),
+        root_id="id",
+        depth=F.lit(1),
+        path=F.coalesce("name", F.lit("")),
+        usable=F.col("active").eqNullSafe(1),
+    )
+    walked = fold_from_root(
+        nodes,
+        root_id=lambda upper, lower: upper,
+        depth=operator.add,
+        path=lambda upper, lower: F.concat(upper, F.lit("/"), lower),
+        usable=operator.and_,
     )
-    folds = {
-        "root_id": "above.root_id",
-        "depth": "above.depth + depth",
-        "path": "concat(above.path, '/', path)",
-        "usable": "above.usable AND usable",
-    }
-    return fold_from_root(nodes, folds).withColumnRenamed("id", "area_id")
+    return walked.select(F.col("id").alias("area_id"), "status", "root_id", "depth", "path", "usable")
 
 
 def depth_first_bounds(nodes: DataFrame) -> DataFrame:
@@ -40,12 +54,14 @@ def depth_first_bounds(nodes: DataFrame) -> DataFrame:
     No walk takes place. A node opens one step after its parent plus two steps for every node under an earlier
     sibling, so ``lft`` is the sum of those distances along the way from the root.
     """
+    size = F.col("size")
     # No node has parent 0, so that value can stand for the group of all roots.
-    sized = subtree_sizes(nodes).selectExpr("*", "coalesce(parent, 0) AS siblings")
-    placed = over_groups(split_hot_groups(sized, "siblings", "id"), "siblings", "id", running_sum={"upto": "size"})
-    distances = placed.selectExpr("id", "parent", "size", "1 + 2 * (upto - size) AS lft")
-    opened = fold_from_root(distances, {"lft": "above.lft + lft"})
-    return opened.where("status = 'rooted'").selectExpr("id", "lft", "lft + 2 * size - 1 AS rgt")
+    sized = subtree_sizes(nodes).withColumn("siblings", F.zeroifnull("parent"))
+    placed = over_groups(split_hot_groups(sized, "siblings", "id"), "siblings", "id", running=["size"])
+    distance = 1 + 2 * (F.col("running_size") - size)
+    opened = fold_from_root(placed.select("id", "parent", "size", distance.alias("lft")), lft=operator.add)
+    reached = opened.where(F.col("status") == "rooted")
+    return reached.select("id", "lft", (F.col("lft") + 2 * size - 1).alias("rgt"))
 
 
 def rebuild_area_bounds(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -55,11 +71,12 @@ def rebuild_area_bounds(spark: SparkSession, source: Source, target: str | None
     parent or a cycle go to ``unreached_areas``, and are returned with null bounds.
     """
     legacy = read_table(spark, source, AREAS)
-    bounds = depth_first_bounds(legacy.selectExpr("id", _PARENT)).withColumnRenamed("id", "area_id")
+    bounds = depth_first_bounds(legacy.select("id", _parent().alias("parent")))
+    bounds = bounds.withColumnRenamed("id", "area_id")
     areas = map_areas(legacy).drop("lft", "rgt", "source_id")
     warehouse = Warehouse(spark, target)
     with warehouse.commit() as commit:
         commit.replace(REBUILT_AREAS, areas.join(bounds, "area_id"))
         commit.replace(UNREACHED_AREAS, areas.join(bounds, "area_id", "anti"))
-    stored = warehouse.read(REBUILT_AREAS).unionByName(warehouse.read(UNREACHED_AREAS), allowMissingColumns=True)
+    stored = union_all(map(warehouse.read, (REBUILT_AREAS, UNREACHED_AREAS)))
     return stored.select("area_id", "parent_id", "lft", "rgt")

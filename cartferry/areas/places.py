@@ -6,13 +6,16 @@ first level without a match, and among siblings of the same name the lowest id w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartferry.functions.columns import constant_array, count_true
 from cartferry.functions.numbers import money_total
-from cartferry.functions.text import match_key
-from cartferry.operators.frames import aggregate, union_all
+from cartferry.functions.text import match_key, non_empty
+from cartferry.operators.frames import union_all
+from cartferry.operators.layout import map_columns
 from cartferry.operators.skew import lookup
-from cartferry.plans.scope import MIGRATED
+from cartferry.plans.scope import is_migrated
 from cartferry.runtime import materialize, measured
 from cartferry.sources.legacy import AREAS, ORDERS, USERS, Source, read_tables
 
@@ -20,35 +23,36 @@ from cartferry.sources.legacy import AREAS, ORDERS, USERS, Source, read_tables
 LEVELS = {"province_id": "shipping_state", "city_id": "shipping_city", "district_id": "shipping_district"}
 
 
-def _children_by_name(areas: DataFrame, name_key: str) -> DataFrame:
+def _children_by_name(areas: DataFrame, name_key: Column) -> DataFrame:
     """One ``area_id`` per ``parent_id`` (0 for roots) and ``name``, so that a match never multiplies rows."""
-    keyed = areas.selectExpr("id", "coalesce(parent_id, 0) AS parent_id", f"{name_key} AS name")
-    return measured(aggregate(keyed.where("name IS NOT NULL"), ["parent_id", "name"], area_id="min(id)"))
+    keyed = map_columns(areas, id="id", parent_id=F.zeroifnull("parent_id"), name=name_key)
+    named = keyed.where(F.isnotnull("name"))
+    return measured(named.groupBy("parent_id", "name").agg(F.min("id").alias("area_id")))
 
 
 def with_area_ids(orders: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add the three level ids to legacy orders.
+    """Replace the three place names of legacy orders by the three level ids.
 
     Only the distinct destinations walk down the tree. The orders are joined once, to the result.
     """
-    names = list(LEVELS.values())
-    # A join treats null names as unequal, but compares the nulls inside an array as equal.
-    addressed = orders.selectExpr("*", f"array({', '.join(names)}) AS destination").drop(*names)
+    # A join treats null names as unequal, but compares the nulls inside a struct as equal.
+    addressed = orders.withColumn("destination", F.struct(*LEVELS.values())).drop(*LEVELS.values())
     children = _children_by_name(areas, match_key("name"))
-    places, parent = addressed.select("destination").distinct(), "0L"
-    for position, level in enumerate(LEVELS):
-        wanted = places.selectExpr("*", f"{parent} AS parent_id", f"{match_key(f'destination[{position}]')} AS name")
+    places, parent = addressed.select("destination").distinct(), F.lit(0).cast("bigint")
+    for level, name in LEVELS.items():
+        wanted = places.withColumns({"parent_id": parent, "name": match_key(f"destination.{name}")})
         found = lookup(wanted, children, ["parent_id", "name"], spread_by="destination", costly_rows=True)
-        places, parent = found.drop("parent_id", "name").withColumnRenamed("area_id", level), f"nullif({level}, 0)"
+        places = found.drop("parent_id", "name").withColumnRenamed("area_id", level)
+        parent = F.nullifzero(level)
     return lookup(addressed, materialize(places), "destination").drop("destination")
 
 
 def resolve_order_areas(spark: SparkSession, source: Source) -> DataFrame:
     """Match each migrated order's province, city and district names to ids in the area tree."""
     orders, areas = read_tables(spark, source, ORDERS, AREAS)
-    resolved = with_area_ids(orders.where(MIGRATED[ORDERS]).select("id", *LEVELS.values()), areas)
-    matched = " + ".join(f"if({level} IS NULL, 0, 1)" for level in LEVELS)
-    return resolved.selectExpr("id AS order_id", *LEVELS, f"{matched} AS matched_levels")
+    resolved = with_area_ids(orders.where(is_migrated(ORDERS)).select("id", *LEVELS.values()), areas)
+    matched_levels = count_true(map(F.isnotnull, LEVELS))
+    return resolved.select(F.col("id").alias("order_id"), *LEVELS, matched_levels.alias("matched_levels"))
 
 
 def area_order_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,23 +61,26 @@ def area_order_rollup(spark: SparkSession, source: Source) -> DataFrame:
     An order counts for every area it matched; it is a direct order of the deepest of them.
     """
     orders, areas = read_tables(spark, source, ORDERS, AREAS)
-    migrated = orders.where(MIGRATED[ORDERS]).select("id", "user_id", "total_price", *LEVELS.values())
-    visits = with_area_ids(migrated, areas).selectExpr(
+    migrated = orders.where(is_migrated(ORDERS)).select("id", "user_id", "total_price", *LEVELS.values())
+    visits = with_area_ids(migrated, areas).select(
         "user_id",
         "total_price",
-        "stack(3, 1, province_id, city_id IS NULL, 2, city_id, district_id IS NULL, 3, district_id, true)"
-        " AS (level, area_id, is_direct)",
+        count_true(map(F.isnotnull, LEVELS)).alias("deepest"),
+        F.posexplode(F.array(*LEVELS)).alias("position", "area_id"),
     )
-    totals = aggregate(
-        visits.where("area_id IS NOT NULL"),
-        ["area_id"],
-        level="min(level)",
-        order_count="count(*)",
-        direct_orders="count_if(is_direct)",
-        buyer_count="count(DISTINCT user_id)",
-        order_amount=money_total("total_price"),
+    level = F.col("position") + 1
+    totals = (
+        visits.where(F.isnotnull("area_id"))
+        .groupBy("area_id")
+        .agg(
+            F.min(level).alias("level"),
+            F.count("*").alias("order_count"),
+            F.count_if(level == F.col("deepest")).alias("direct_orders"),
+            F.count_distinct("user_id").alias("buyer_count"),
+            money_total("total_price").alias("order_amount"),
+        )
     )
-    return totals.join(areas.selectExpr("id AS area_id", "active"), "area_id").select(
+    return totals.join(map_columns(areas, area_id="id", active="active"), "area_id").select(
         "area_id", "level", "active", "order_count", "direct_orders", "buyer_count", "order_amount"
     )
 
@@ -84,48 +91,40 @@ def backfill_member_areas(spark: SparkSession, source: Source) -> DataFrame:
     Case and spaces do not count. At each level the longest name that begins the rest of the address wins,
     without looking ahead.
 
-    Every path of up to three levels is spelled out as one text. An address is cut at each length that such a
-    text has, which turns "begins with" into an equi-join. The shorter paths of a match always match too, so
+    Every path of up to three levels is spelled out as one text. An address is tried at each length that such
+    a text has, which turns "begins with" into an equi-join. The shorter paths of a match always match too, so
     the match with the greatest name lengths, compared level by level, is the one a greedy walk would find.
     """
     users, areas = read_tables(spark, source, USERS, AREAS)
     paths = materialize(_spelled_paths(areas))
     # There can be no more distinct lengths than the longest path has characters.
-    lengths = sorted(length for (length,) in paths.selectExpr("char_length(text)").distinct().collect()) or [1]
-    members = users.where(MIGRATED[USERS]).selectExpr("id AS user_id", f"{_compact('address')} AS address")
+    lengths = sorted(length for (length,) in paths.select(F.char_length("text")).distinct().collect())
+    members = map_columns(users.where(is_migrated(USERS)), user_id="id", address=_compact("address"))
     beginnings = (
-        members.selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS length")
-        .where("length <= char_length(address)")
-        .selectExpr("user_id", "left(address, length) AS text")
+        members.withColumn("length", F.explode(constant_array(lengths, "int")))
+        .where(F.col("length") <= F.char_length("address"))
+        .select("user_id", F.left("address", "length").alias("text"))
     )
     matches = lookup(beginnings, paths, "text", "inner", spread_by="user_id")
-    best = {level: f"max_by({level}, name_lengths)" for level in LEVELS}
-    return aggregate(union_all([matches, members.select("user_id")]), ["user_id"], **best)
+    best = F.max_by("area_ids", "name_lengths")
+    return (
+        union_all([matches, members.select("user_id")])
+        .groupBy("user_id")
+        .agg(*(F.get(best, position).alias(level) for position, level in enumerate(LEVELS)))
+    )
 
 
-def _compact(text: str) -> str:
-    return f"replace(lower({text}), ' ', '')"
+def _compact(text: str) -> Column:
+    return F.replace(F.lower(text), F.lit(" "))
 
 
 def _spelled_paths(areas: DataFrame) -> DataFrame:
-    """Each province, city and district with its level ids, their ``name_lengths`` and the names as one ``text``."""
-    children = _children_by_name(areas, f"nullif({_compact('name')}, '')")
-    top, *lower = LEVELS
-    paths = [
-        children.where("parent_id = 0").selectExpr(
-            f"area_id AS {top}", "name AS text", "array(char_length(name)) AS name_lengths"
-        )
-    ]
-    above = [top]
-    for level in lower:
-        parents = paths[-1].selectExpr("*", f"nullif({above[-1]}, 0) AS parent_id")
-        paths.append(
-            lookup(children, parents, "parent_id", "inner", spread_by="area_id").selectExpr(
-                *above,
-                f"area_id AS {level}",
-                "concat(text, name) AS text",
-                "array_append(name_lengths, char_length(name)) AS name_lengths",
-            )
-        )
-        above.append(level)
+    """Each way from a root down at most three levels: ``area_ids``, ``name_lengths`` and the joined ``text``."""
+    children = _children_by_name(areas, non_empty(_compact("name")))
+    step = {"area_ids": F.array("area_id"), "name_lengths": F.array(F.char_length("name")), "text": "name"}
+    paths = [map_columns(children.where(F.col("parent_id") == 0), **step)]
+    while len(paths) < len(LEVELS):
+        parents = paths[-1].withColumn("parent_id", F.nullifzero(F.element_at("area_ids", -1)))
+        longer = lookup(children, parents, "parent_id", "inner", spread_by="area_id")
+        paths.append(map_columns(longer, **{name: F.concat(name, added) for name, added in step.items()}))
     return union_all(paths)

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartferry.functions.columns import first_label
 from cartferry.functions.numbers import id_range_start, money_total
-from cartferry.operators.frames import aggregate, first_label, union_all
+from cartferry.operators.frames import union_all
+from cartferry.operators.layout import map_columns
 from cartferry.plans import targets
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.mappings import map_order_goods
-from cartferry.plans.scope import MIGRATED, REQUIREMENTS
+from cartferry.plans.scope import FILTERED_TABLES, is_migrated, requirements
 from cartferry.plans.targets import TargetTable
+from cartferry.runtime import map_concurrently
 from cartferry.sources.legacy import ORDER_ITEMS, Source, read_shop, read_table
 
 
 class Measure(NamedTuple):
-    """An amount of money as the old shop and as the new shop express it."""
+    """An amount of money, as the columns whose product it is in the old shop and in the new shop."""
 
     name: str
-    in_source: str
-    in_target: str
+    in_source: list[str]
+    in_target: list[str]
 
 
 MEASURES = {
     targets.SHOP_ORDER: [
-        Measure("item_total", "items_total_price", "real_amount"),
-        Measure("freight", "shipping_fee", "real_freight"),
-        Measure("order_total", "total_price", "order_amount"),
+        Measure("item_total", ["items_total_price"], ["real_amount"]),
+        Measure("freight", ["shipping_fee"], ["real_freight"]),
+        Measure("order_total", ["total_price"], ["order_amount"]),
     ],
-    targets.SHOP_ORDER_GOODS: [Measure("line_value", "unit_price * quantity", "real_price * goods_nums")],
-    targets.SHOP_COLLECTION_DOC: [Measure("receipts", "total_fee", "amount")],
-    targets.SHOP_COUPON_NUMBER: [Measure("coupon_value", "discount_fee", "money")],
+    targets.SHOP_ORDER_GOODS: [Measure("line_value", ["unit_price", "quantity"], ["real_price", "goods_nums"])],
+    targets.SHOP_COLLECTION_DOC: [Measure("receipts", ["total_fee"], ["amount"])],
+    targets.SHOP_COUPON_NUMBER: [Measure("coupon_value", ["discount_fee"], ["money"])],
 }
 
 FINGERPRINTED_COLUMNS = ("id", "order_id", "goods_id", "goods_price", "goods_nums", "color", "color_content")
@@ -40,14 +46,14 @@ FINGERPRINTED_COLUMNS = ("id", "order_id", "goods_id", "goods_price", "goods_num
 
 def rows_left_behind(spark: SparkSession, source: Source) -> DataFrame:
     """List every legacy row that the migration drops without a word, with the first reason that applies."""
-    shop = read_shop(spark, source, *(name for name, tests in REQUIREMENTS.items() if tests))
 
-    def dropped_from(name: str) -> DataFrame:
-        reason = first_label({reason: f"NOT ({test})" for reason, test in REQUIREMENTS[name].items()})
-        dropped = shop[name].where(f"NOT {MIGRATED[name]}")
-        return dropped.selectExpr(f"'{name}' AS source_table", "id AS source_id", f"{reason} AS reason")
+    def dropped_from(name: str, rows: DataFrame) -> DataFrame:
+        reason = first_label({reason: ~is_met for reason, is_met in requirements(name).items()})
+        dropped = rows.where(~is_migrated(name))
+        return map_columns(dropped, source_table=F.lit(name), source_id="id", reason=reason)
 
-    return union_all(map(dropped_from, shop))
+    shop = read_shop(spark, source, *FILTERED_TABLES)
+    return union_all(dropped_from(name, rows) for name, rows in shop.items())
 
 
 def money_control_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,30 +64,25 @@ def money_control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """
     candidates = Candidates(spark, source, list(MEASURES))
 
-    def per_measure(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
-        listed = ", ".join(f"struct('{name}' AS measure, {values})" for name, values in figures.items())
-        return rows.selectExpr(f"array({listed}) AS measures").selectExpr("inline(measures)")
-
-    def in_source(table: TargetTable) -> DataFrame:
-        figures = {
-            name: f"{money_total(amount)} AS source_total,"
-            f" {money_total(f'if({MIGRATED[table.source]}, NULL, {amount})')} AS dropped_total"
-            for name, amount, _ in MEASURES[table]
-        }
-        return per_measure(candidates.shop[table.source], figures)
-
-    def in_target(table: TargetTable) -> DataFrame:
-        figures = {
-            name: f"{money_total(amount)} AS loaded_total, count_if({amount} IS NULL) AS null_amounts"
-            for name, _, amount in MEASURES[table]
-        }
-        return per_measure(candidates.rows(table), figures)
-
-    return aggregate(
-        union_all(side(table) for table in MEASURES for side in (in_source, in_target)),
-        ["measure"],
-        **{name: f"sum({name})" for name in ("source_total", "loaded_total", "dropped_total", "null_amounts")},
-    )
+    def both_sides(table: TargetTable) -> DataFrame:
+        is_dropped, in_source, in_target = ~is_migrated(table.source), [], []
+        for measure in MEASURES[table]:
+            name = F.lit(measure.name).alias("measure")
+            old, new = _product(measure.in_source), _product(measure.in_target)
+            dropped_total = money_total(F.when(is_dropped, old)).alias("dropped_total")
+            in_source.append(F.struct(name, money_total(old).alias("source_total"), dropped_total))
+            null_amounts = F.count_if(new.isNull()).alias("null_amounts")
+            in_target.append(F.struct(name, money_total(new).alias("loaded_total"), null_amounts))
+        sides = ((candidates.shop[table.source], in_source), (candidates.rows(table), in_target))
+        return union_all(rows.agg(F.inline(F.array(*figures))) for rows, figures in sides)
+
+    figures = ("source_total", "loaded_total", "dropped_total", "null_amounts")
+    sides = union_all(map_concurrently(spark, both_sides, MEASURES))
+    return sides.groupBy("measure").agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def _product(factors: list[str]) -> Column:
+    return reduce(operator.mul, map(F.col, factors))
 
 
 def order_goods_range_checksums(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,10 +92,8 @@ def order_goods_range_checksums(spark: SparkSession, source: Source) -> DataFram
     compute the same with plain SQL, and a differing range locates a differing row.
     """
     lines = map_order_goods(read_table(spark, source, ORDER_ITEMS))
-    fields = ", ".join(f"coalesce(CAST({name} AS STRING), '<null>')" for name in FINGERPRINTED_COLUMNS)
-    return aggregate(
-        lines.selectExpr(f"{id_range_start('id')} AS range_start", f"concat_ws('|', {fields}) AS text"),
-        ["range_start"],
-        row_count="count(*)",
-        checksum="sum(crc32(CAST(text AS BINARY)))",
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("<null>")) for name in FINGERPRINTED_COLUMNS)
+    fingerprint = F.crc32(F.concat_ws("|", *fields).cast("binary"))
+    return lines.groupBy(id_range_start("id").alias("range_start")).agg(
+        F.count("*").alias("row_count"), F.sum(fingerprint).alias("checksum")
     )

@@ -3,57 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartferry.operators.frames import aggregate, faults
+from cartferry.operators.frames import faults
+from cartferry.operators.layout import map_columns
 from cartferry.operators.skew import lookup
-from cartferry.plans.mappings import COUPON_KEY
-from cartferry.plans.scope import MIGRATED
+from cartferry.plans.campaigns import HEADER_ATTRIBUTES, with_coupon_key
+from cartferry.plans.scope import is_migrated
 from cartferry.sources.legacy import COUPONS, ORDERS, Source, read_table, read_tables
 
-HEADER_ATTRIBUTES = ("coupon_name", "obtain_reason", "limit_price", "discount_fee")
-
-FAULTS_WITHOUT_ORDER = {"used_by_default": "is_used IS NULL", "used_without_order": "is_used = 1"}
-
-FAULTS_WITH_ORDER = {
-    "unused_with_order": "is_used = 0",
-    "order_missing": "has_order IS NULL",
-    "other_user": "buyer_id <> user_id",
-    "outside_validity": "ordered_at < coupon_start OR ordered_at > coupon_end",
-    "below_threshold": "items_total_price < limit_price",
-}
-
 
 def coupon_header_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Show the campaigns whose coupons disagree on a name, reason, threshold or amount.
 
     A header keeps only the values of its lowest-id coupon. Here text compares exactly and null is a value.
+    The coupons are reduced to their distinct variants before these are taken apart by attribute.
     """
-    coupons = read_table(spark, source, COUPONS).where("coupon_string IS NOT NULL")
-    variants = aggregate(
-        coupons.selectExpr("*", f"{COUPON_KEY} AS coupon_key"),
-        ["coupon_key", *HEADER_ATTRIBUTES],
-        first_id="min(id)",
-        coupons="count(*)",
-        issued="count(user_id)",
+    variants = (
+        with_coupon_key(read_table(spark, source, COUPONS))
+        .groupBy("coupon_key", *HEADER_ATTRIBUTES)
+        .agg(F.min("id").alias("id"), F.count("*").alias("coupons"), F.count("user_id").alias("issued"))
+        .withColumns({name: F.col(name).cast("string") for name in HEADER_ATTRIBUTES})
     )
-    listed = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in HEADER_ATTRIBUTES)
-    values = aggregate(
-        variants.selectExpr("*", f"stack({len(HEADER_ATTRIBUTES)}, {listed}) AS (attribute, value)"),
-        ["coupon_key", "attribute", "value"],
-        first_id="min(first_id)",
-        coupons="sum(coupons)",
-        issued="sum(issued)",
+    values = (
+        variants.unpivot(["coupon_key", "id", "coupons", "issued"], None, "attribute", "value")
+        .groupBy("coupon_key", "attribute", "value")
+        .agg(F.min("id").alias("id"), F.sum("coupons").alias("coupons"), F.sum("issued").alias("issued"))
     )
-    attributes = aggregate(
-        values,
-        ["coupon_key", "attribute"],
-        header_coupon_id="min(first_id)",
-        distinct_values="count(*)",
-        coupon_count="sum(coupons)",
-        differing_coupons="sum(coupons) - min_by(coupons, first_id)",
-        differing_issued="sum(issued) - min_by(issued, first_id)",
+    attributes = values.groupBy("coupon_key", "attribute").agg(
+        F.min("id").alias("header_coupon_id"),
+        F.count("*").alias("distinct_values"),
+        F.sum("coupons").alias("coupon_count"),
+        (F.sum("coupons") - F.min_by("coupons", "id")).alias("differing_coupons"),
+        (F.sum("issued") - F.min_by("issued", "id")).alias("differing_issued"),
     )
-    return attributes.where("distinct_values > 1")
+    return attributes.where(F.col("distinct_values") > 1)
 
 
 def coupon_redemption_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,11 +47,26 @@ def coupon_redemption_audit(spark: SparkSession, source: Source) -> DataFrame:
     used. A comparison with a null raises no fault.
     """
     coupons, orders = read_tables(spark, source, COUPONS, ORDERS)
-    issued = coupons.where(MIGRATED[COUPONS])
-    spent_on = orders.selectExpr(
-        "id AS order_id", "true AS has_order", "user_id AS buyer_id", "created_at AS ordered_at", "items_total_price"
+    issued, names_order = coupons.where(is_migrated(COUPONS)), F.zeroifnull("order_id") != 0
+    spent_on = map_columns(
+        orders,
+        order_id="id",
+        has_order=F.lit(True),
+        buyer_id="user_id",
+        ordered_at="created_at",
+        item_total="items_total_price",
+    )
+    is_used = F.col("is_used")
+    without_order = {"used_by_default": is_used.isNull(), "used_without_order": is_used == 1}
+    with_order = {
+        "unused_with_order": is_used == 0,
+        "order_missing": F.isnull("has_order"),
+        "other_user": F.col("buyer_id") != F.col("user_id"),
+        "outside_validity": ~F.col("ordered_at").between(F.col("coupon_start"), F.col("coupon_end")),
+        "below_threshold": F.col("item_total") < F.col("limit_price"),
+    }
+    carried = ["id", "user_id", "discount_fee"]
+    found = faults(issued.where(~names_order), carried, without_order).unionByName(
+        faults(lookup(issued.where(names_order), spent_on, "order_id"), carried, with_order)
     )
-    carried = ["id AS coupon_id", "user_id", "discount_fee"]
-    without_order = faults(issued.where("order_id IS NULL OR order_id = 0"), carried, FAULTS_WITHOUT_ORDER)
-    with_order = faults(lookup(issued.where("order_id <> 0"), spent_on, "order_id"), carried, FAULTS_WITH_ORDER)
-    return without_order.unionByName(with_order).select("coupon_id", "fault", "user_id", "discount_fee")
+    return found.select(F.col("id").alias("coupon_id"), "fault", "user_id", "discount_fee")

@@ -5,24 +5,37 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartferry.functions.columns import first_label
 from cartferry.functions.text import match_key
-from cartferry.operators.frames import aggregate, first_label, union_all
+from cartferry.operators.frames import union_all
+from cartferry.operators.layout import map_columns
 from cartferry.operators.skew import lookup
 from cartferry.plans import targets
 from cartferry.plans.mappings import line_links
-from cartferry.plans.scope import MIGRATED
+from cartferry.plans.scope import is_migrated
 from cartferry.plans.targets import TargetTable
 from cartferry.runtime import map_concurrently, measured
-from cartferry.sources.legacy import AREAS, COMMENTS, ORDER_ITEMS, ORDERS, USERS, Source, read_shop, read_tables
+from cartferry.sources.legacy import (
+    AREAS,
+    COMMENTS,
+    ORDER_ITEMS,
+    ORDERS,
+    USERS,
+    Source,
+    read_shop,
+    read_tables,
+)
 
 
 class Link(NamedTuple):
-    """A column of a target table that holds another row's id. ``value`` is null where there is no link."""
+    """A column of a target table that holds another row's id, and the legacy column that fills it."""
 
     table: TargetTable
     column_name: str
-    value: str
+    source_column: str
+    zero_means_none: bool = False
 
 
 LINKS_TO = {
@@ -34,9 +47,9 @@ LINKS_TO = {
     ORDERS: [
         Link(targets.SHOP_ORDER_GOODS, "order_id", "order_id"),
         Link(targets.SHOP_COLLECTION_DOC, "order_id", "order_id"),
-        Link(targets.SHOP_COUPON_NUMBER, "order_id", "nullif(order_id, 0)"),
+        Link(targets.SHOP_COUPON_NUMBER, "order_id", "order_id", zero_means_none=True),
     ],
-    AREAS: [Link(targets.SHOP_AREAS, "parent_id", "nullif(parent_id, 0)")],
+    AREAS: [Link(targets.SHOP_AREAS, "parent_id", "parent_id", zero_means_none=True)],
 }
 
 
@@ -48,59 +61,54 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = read_shop(spark, source)
 
-    def links_in(link: Link) -> DataFrame:
-        loaded = shop[link.table.source].where(f"{MIGRATED[link.table.source]} AND {link.value} IS NOT NULL")
-        return loaded.selectExpr("id AS source_id", f"{link.value} AS missing_id")
+    def ids_in(link: Link, number: int) -> DataFrame:
+        named_id = F.nullifzero(link.source_column) if link.zero_means_none else F.col(link.source_column)
+        loaded = shop[link.table.source].where(is_migrated(link.table.source) & named_id.isNotNull())
+        return map_columns(loaded, link=F.lit(number), source_id="id", missing_id=named_id)
 
     def broken_links_to(parent: str) -> DataFrame:
         links = LINKS_TO[parent]
         # Names are attached after the join, so that only three numbers per link are shuffled.
-        named = union_all(links_in(link).selectExpr("*", f"{kind} AS kind") for kind, link in enumerate(links))
-        known = shop[parent].selectExpr("id AS missing_id", f"{MIGRATED[parent]} AS is_loaded")
-        broken = lookup(named, known, "missing_id", spread_by="source_id").where("is_loaded IS NOT TRUE")
-        return broken.selectExpr(
-            f"array({', '.join(repr(link.table.name) for link in links)})[kind] AS target_table",
-            f"array({', '.join(repr(link.column_name) for link in links)})[kind] AS column_name",
-            "source_id",
-            "missing_id",
-            "if(is_loaded IS NULL, 'absent', 'filtered') AS cause",
+        named = union_all(ids_in(link, number) for number, link in enumerate(links))
+        known = map_columns(shop[parent], missing_id="id", is_loaded=is_migrated(parent))
+        judged = map_columns(
+            lookup(named, known, "missing_id", spread_by="source_id"),
+            target_table=F.get(F.lit([link.table.name for link in links]), "link"),
+            column_name=F.get(F.lit([link.column_name for link in links]), "link"),
+            source_id="source_id",
+            missing_id="missing_id",
+            cause=first_label({"absent": F.isnull("is_loaded"), "filtered": ~F.col("is_loaded")}),
         )
+        return judged.where(F.isnotnull("cause"))
 
     return union_all(map_concurrently(spark, broken_links_to, LINKS_TO))
 
 
 def comment_link_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain which reviews lose or mistake their order once the link is only an order number.
+    """Explain which comments lose or mistake their order once the link is only an order number.
 
-    Each such review gets the first fault on the way from the review through its line to its order.
+    Each such comment gets the first fault on the way from the comment through its line to its order.
     """
     comments, order_items, orders = read_tables(spark, source, COMMENTS, ORDER_ITEMS, ORDERS)
-    orders = orders.selectExpr(
-        "id AS order_id",
-        "user_id AS buyer_id",
-        f"{match_key('salt')} AS order_no",
-        f"{MIGRATED[ORDERS]} AS is_migrated",
-    )
-    numbers = aggregate(orders.where("is_migrated AND order_no IS NOT NULL"), ["order_no"], holders="count(*)")
-    with_line = lookup(
-        comments.select("id", "user_id", "order_item_id"),
-        line_links(order_items).selectExpr("*", "true AS has_line"),
-        "order_item_id",
+    orders = map_columns(
+        orders, order_id="id", buyer_id="user_id", order_no=match_key("salt"), is_loaded=is_migrated(ORDERS)
     )
+    is_loaded = F.col("is_loaded")
+    holders = orders.where(is_loaded & F.isnotnull("order_no")).groupBy("order_no").count()
+    lines = line_links(order_items).withColumn("has_line", F.lit(True))
+    with_line = lookup(comments.select("id", "user_id", "order_item_id"), lines, "order_item_id")
     with_order = lookup(with_line, orders, "order_id", costly_rows=True)
-    linked = lookup(with_order, measured(numbers.where("holders > 1")), "order_no", costly_rows=True)
+    linked = lookup(with_order, measured(holders.where(F.col("count") > 1)), "order_no", costly_rows=True)
     fault = first_label(
         {
-            "no_line_id": "order_item_id IS NULL",
-            "line_missing": "has_line IS NULL",
-            "order_missing": "is_migrated IS NULL",
-            "order_not_migrated": "NOT is_migrated",
-            "no_order_number": "order_no IS NULL",
-            "ambiguous_number": "holders IS NOT NULL",
-            "other_buyer": "user_id <> buyer_id",
+            "no_line_id": F.isnull("order_item_id"),
+            "line_missing": F.isnull("has_line"),
+            "order_missing": is_loaded.isNull(),
+            "order_not_migrated": ~is_loaded,
+            "no_order_number": F.isnull("order_no"),
+            "ambiguous_number": F.isnotnull("count"),
+            "other_buyer": F.col("user_id") != F.col("buyer_id"),
         }
     )
-    judged = linked.selectExpr(
-        "id AS comment_id", f"{fault} AS fault", "if(is_migrated IS NULL, NULL, order_id) AS order_id"
-    )
-    return judged.where("fault IS NOT NULL")
+    found_order = F.when(is_loaded.isNotNull(), F.col("order_id"))
+    return map_columns(linked, comment_id="id", fault=fault, order_id=found_order).where(F.isnotnull("fault"))

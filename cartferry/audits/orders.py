@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartferry.functions.numbers import money_or_zero, money_total
+from cartferry.functions.columns import first_label, is_one_of
+from cartferry.functions.numbers import TOTAL_TYPE, money_or_zero, money_total
 from cartferry.functions.times import seconds_between
-from cartferry.operators.frames import aggregate, findings, first_label
-from cartferry.plans.codes import PAID_STATES, OrderState, is_one_of
+from cartferry.operators.frames import findings
+from cartferry.operators.layout import map_columns
+from cartferry.plans.codes import PAID_STATES, OrderState
 from cartferry.plans.payments import PAYMENT_KEY, receipts_by_payment
-from cartferry.plans.scope import MIGRATED
+from cartferry.plans.scope import is_migrated
 from cartferry.sources.legacy import NOTIFIES, ORDER_ITEMS, ORDERS, Source, read_table, read_tables
 
 # The time at which an order entered each state.
@@ -35,34 +38,40 @@ PREDECESSOR = {
 }
 
 
+def _migrated(orders: DataFrame) -> DataFrame:
+    return orders.where(is_migrated(ORDERS)).withColumnRenamed("id", "order_id")
+
+
 def reconcile_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Find the migrated orders that have no lines, an incomplete line, or lines that miss their item total."""
     orders, order_items = read_tables(spark, source, ORDERS, ORDER_ITEMS)
-    lines = aggregate(
-        order_items.where(MIGRATED[ORDER_ITEMS]),
-        ["order_id"],
-        line_count="count(*)",
-        line_total="sum(unit_price * quantity)",
-        is_incomplete="bool_or(unit_price IS NULL OR quantity IS NULL)",
+    value = F.col("unit_price") * F.col("quantity")
+    lines = (
+        order_items.where(is_migrated(ORDER_ITEMS))
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(value).alias("value"),
+            F.bool_or(F.isnull("unit_price") | F.isnull("quantity")).alias("is_incomplete"),
+        )
     )
-    totals = orders.where(MIGRATED[ORDERS]).selectExpr("id AS order_id", "items_total_price AS order_total")
-    line_total = money_or_zero("line_total")
-    verdict = first_label(
-        {
-            "no_lines": "line_count IS NULL",
-            "incomplete_line": "is_incomplete",
-            "mismatch": f"order_total <> {line_total}",
-        }
-    )
-    compared = totals.join(lines, "order_id", "left").selectExpr(
-        "order_id",
-        "coalesce(line_count, 0) AS line_count",
-        f"{line_total} AS line_total",
-        "order_total",
-        f"CAST(order_total - {line_total} AS DECIMAL(38,2)) AS difference",
-        f"{verdict} AS verdict",
+    difference = (F.col("items_total_price") - money_or_zero("value")).cast(TOTAL_TYPE)
+    compared = map_columns(
+        _migrated(orders).join(lines, "order_id", "left"),
+        order_id="order_id",
+        line_count=F.zeroifnull("lines"),
+        line_total=money_or_zero("value"),
+        order_total="items_total_price",
+        difference=difference,
+        verdict=first_label(
+            {
+                "no_lines": F.isnull("lines"),
+                "incomplete_line": F.col("is_incomplete"),
+                "mismatch": difference != 0,
+            }
+        ),
     )
-    return compared.where("verdict IS NOT NULL")
+    return compared.where(F.isnotnull("verdict"))
 
 
 def reconcile_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,45 +80,48 @@ def reconcile_payments(spark: SparkSession, source: Source) -> DataFrame:
     Resent notifications of one trade count as one payment, worth what the first of them says.
     """
     orders, notifies = read_tables(spark, source, ORDERS, NOTIFIES)
-    payments = aggregate(
-        receipts_by_payment(notifies), ["order_id", *PAYMENT_KEY], copies="count(*)", fee="min_by(total_fee, id)"
-    )
-    received = aggregate(
-        payments, ["order_id"], receipt_count="sum(copies)", payment_count="count(*)", paid=money_total("fee")
+    received = (
+        receipts_by_payment(notifies)
+        .groupBy("order_id", *PAYMENT_KEY)
+        .agg(F.count("*").alias("copies"), F.min_by("total_fee", "id").alias("fee"))
+        .groupBy("order_id")
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("payments"), money_total("fee").alias("paid"))
     )
-    is_due = is_one_of("state", PAID_STATES)
+    paid, price, is_due = F.col("paid"), F.col("total_price"), is_one_of("state", PAID_STATES)
     verdict = first_label(
         {
-            "missing_payment": f"paid IS NULL AND {is_due}",
-            "unexpected_payment": f"paid IS NOT NULL AND NOT {is_due}",
-            "no_amount": "paid IS NOT NULL AND total_price IS NULL",
-            "underpaid": "paid < total_price",
-            "overpaid": "paid > total_price",
+            "missing_payment": paid.isNull() & is_due,
+            "unexpected_payment": paid.isNotNull() & ~is_due,
+            "no_amount": paid.isNotNull() & price.isNull(),
+            "underpaid": paid < price,
+            "overpaid": paid > price,
+            "ok": F.lit(True),
         }
     )
-    migrated = orders.where(MIGRATED[ORDERS]).selectExpr("id AS order_id", "state", "total_price")
-    return migrated.join(received, "order_id", "left").selectExpr(
-        "order_id",
-        "coalesce(receipt_count, 0) AS receipt_count",
-        "coalesce(payment_count, 0) AS payment_count",
-        f"{money_or_zero('paid')} AS paid_amount",
-        "total_price AS order_amount",
-        f"coalesce({verdict}, 'ok') AS verdict",
+    return map_columns(
+        _migrated(orders).join(received, "order_id", "left"),
+        order_id="order_id",
+        receipt_count=F.zeroifnull("copies"),
+        payment_count=F.zeroifnull("payments"),
+        paid_amount=money_or_zero(paid),
+        order_amount=price,
+        verdict=verdict,
     )
 
 
 def order_timeline_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find the migrated orders that lack the time of their state, or have a time before its predecessor."""
 
-    def finding(fault: str, time: str, gap: str = "CAST(NULL AS BIGINT)") -> str:
-        return f"'{fault}' AS fault, '{time}' AS column_name, {gap} AS seconds_early"
+    def finding(fault: str, time: str, gap: Column) -> Column:
+        return F.struct(F.lit(fault).alias("fault"), F.lit(time).alias("column_name"), gap.alias("seconds_early"))
 
+    no_gap = F.lit(None).cast("bigint")
     missing = [
-        (f"state = {state} AND {time} IS NULL", finding("missing", time)) for state, time in TIME_OF_STATE.items()
+        ((F.col("state") == state) & F.isnull(time), finding("missing", time, no_gap))
+        for state, time in TIME_OF_STATE.items()
     ]
     too_early = [
-        (f"{time} < {before}", finding("too_early", time, seconds_between(time, before)))
+        (F.col(time) < F.col(before), finding("too_early", time, seconds_between(time, before)))
         for time, before in PREDECESSOR.items()
     ]
-    orders = read_table(spark, source, ORDERS).where(MIGRATED[ORDERS])
-    return findings(orders, ["id AS order_id"], missing + too_early)
+    return findings(_migrated(read_table(spark, source, ORDERS)), ["order_id"], missing + too_early)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from cartferry.functions.text import MATCHINGS, match_key, without_accents
-from cartferry.operators.frames import aggregate, union_all
-from cartferry.operators.layout import DATE, MONEY, TEXT, TIME
-from cartferry.plans.codes import OrderState, Sex, is_one_of
+from cartferry.functions.columns import is_one_of
+from cartferry.functions.numbers import total
+from cartferry.functions.text import match_key, without_accents
+from cartferry.operators.frames import constant_table, union_all
+from cartferry.operators.layout import DATE, MONEY, TEXT, TIME, map_columns
+from cartferry.plans.codes import OrderState, Sex
+from cartferry.runtime import map_concurrently
 from cartferry.sources.legacy import AREAS, COMMENTS, COUPONS, ORDERS, USERS, Source, read_shop, read_tables
 
 # The code columns that are carried over without a lookup, and the codes that the new shop defines for them.
@@ -20,80 +24,87 @@ DEFINED_CODES = {
     COMMENTS: ("disabled", [0, 1]),
 }
 
+# Every value is profiled in the one of these slots that holds it without loss.
+_SLOTS = {"text": "string", "number": "bigint", "time": "timestamp_ntz"}
+
 
 def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the seven legacy tables: rows, nulls, exact distinct values, blanks, length."""
-    return profile_tables(read_shop(spark, source))
+    return profile_tables(spark, read_shop(spark, source))
 
 
-def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column, also for an empty table. ``blank_count`` and ``max_length`` apply to text only.
 
     Each table is scanned once and turned into narrow (column, value) cells. Equal cells are counted before
     the shuffle, which is keyed by value, so neither a large column nor a frequent value overloads a task.
     """
     columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
+    empty_slots = {slot: F.lit(None).cast(slot_type) for slot, slot_type in _SLOTS.items()}
 
     def cells_of(name: str) -> DataFrame:
-        cells = [f"{number}, {_cell(field)}" for number, (table, field) in enumerate(columns) if table == name]
-        return tables[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (number, text, amount, time)")
-
-    values = aggregate(union_all(map(cells_of, tables)), ["number", "text", "amount", "time"], cells="count(*)")
-    is_null = "text IS NULL AND amount IS NULL AND time IS NULL"
-    profiles = aggregate(
-        values,
-        ["number"],
-        row_count="sum(cells)",
-        null_count=f"sum(cells) FILTER (WHERE {is_null})",
-        distinct_count=f"count_if(NOT ({is_null}))",
-        blank_count="sum(cells) FILTER (WHERE rtrim(text) = '')",
-        max_length="max(char_length(text))",
+        cells = [
+            (F.lit(position), *(empty_slots | _filled_slot(field)).values())
+            for position, (table, field) in enumerate(columns)
+            if table == name
+        ]
+        stacked = F.stack(F.lit(len(cells)), *(value for cell in cells for value in cell))
+        return tables[name].select(stacked.alias("position", *_SLOTS))
+
+    values = union_all(map_concurrently(spark, cells_of, tables)).groupBy("position", *_SLOTS).count()
+    cells, is_null = F.col("count"), F.isnull("text") & F.isnull("number") & F.isnull("time")
+    profiles = values.groupBy("position").agg(
+        F.sum(cells).alias("row_count"),
+        F.sum(F.when(is_null, cells)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.sum(F.when(F.rtrim("text") == "", cells)).alias("blank_count"),
+        F.max(F.char_length("text")).alias("max_length"),
     )
-    listed = ", ".join(
-        f"({number}, '{table}', '{field.name}', {field.dataType == TEXT})"
-        for number, (table, field) in enumerate(columns)
+    names = constant_table(
+        spark,
+        position=range(len(columns)),
+        source_table=[table for table, _ in columns],
+        column_name=[field.name for _, field in columns],
+        is_text=[field.dataType == TEXT for _, field in columns],
     )
-    names = profiles.sparkSession.sql(f"VALUES {listed} AS names(number, source_table, column_name, is_text)")
-    return names.join(profiles, "number", "left").selectExpr(
+    return names.join(profiles, "position", "left").select(
         "source_table",
         "column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("row_count", "null_count", "distinct_count")),
-        "if(is_text, coalesce(blank_count, 0), NULL) AS blank_count",
+        *(F.zeroifnull(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),
+        F.when(F.col("is_text"), F.zeroifnull("blank_count")).alias("blank_count"),
         "max_length",
     )
 
 
-def _cell(field: StructField) -> str:
-    """The column's value in whichever of the slots text, amount and time holds it without loss."""
-    value = f"`{field.name}`"
-    text, amount, time = (f"CAST(NULL AS {kind})" for kind in ("STRING", "BIGINT", "TIMESTAMP_NTZ"))
+def _filled_slot(field: StructField) -> dict[str, Column]:
+    value = F.col(field.name)
     if field.dataType == TEXT:
-        text = value
-    elif isinstance(field.dataType, IntegralType):
-        amount = f"CAST({value} AS BIGINT)"
-    elif field.dataType == MONEY:
-        amount = f"CAST({value} * 100 AS BIGINT)"
-    elif field.dataType in (DATE, TIME):
-        time = f"CAST({value} AS TIMESTAMP_NTZ)"
-    else:
-        raise ValueError(f"cannot profile {field.simpleString()}")
-    return f"{text}, {amount}, {time}"
+        return {"text": value}
+    if isinstance(field.dataType, IntegralType):
+        return {"number": value.cast("bigint")}
+    if field.dataType == MONEY:
+        return {"number": (value * 100).cast("bigint")}
+    if field.dataType in (DATE, TIME):
+        return {"time": value.cast("timestamp_ntz")}
+    raise ValueError(f"cannot profile {field.simpleString()}")
 
 
 def code_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the codes that are carried over unchecked, and flag those that the new shop does not define."""
-    shop = read_shop(spark, source, *DEFINED_CODES)
-    return union_all(
-        aggregate(shop[table], [name], row_count="count(*)", first_id="min(id)").selectExpr(
-            f"'{table}' AS source_table",
-            f"'{name}' AS column_name",
-            f"coalesce(CAST({name} AS STRING), 'null') AS code",
-            "row_count",
-            "first_id",
-            f"{is_one_of(name, codes)} AS defined",
+
+    def codes_in(table: str, rows: DataFrame) -> DataFrame:
+        name, defined = DEFINED_CODES[table]
+        return map_columns(
+            rows.groupBy(name).agg(F.count("*").alias("row_count"), F.min("id").alias("first_id")),
+            source_table=F.lit(table),
+            column_name=F.lit(name),
+            code=F.coalesce(F.col(name).cast("string"), F.lit("null")),
+            row_count="row_count",
+            first_id="first_id",
+            defined=is_one_of(name, defined),
         )
-        for table, (name, codes) in DEFINED_CODES.items()
-    )
+
+    return union_all(codes_in(table, rows) for table, rows in read_shop(spark, source, *DEFINED_CODES).items())
 
 
 def text_matching_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,25 +114,25 @@ def text_matching_impact(spark: SparkSession, source: Source) -> DataFrame:
     ``accent`` also ignores Latin accents. A mixed key is a group with more than one exact spelling.
     """
     coupons, users = read_tables(spark, source, COUPONS, USERS)
-    texts = union_all(
-        [
-            coupons.unpivot([], ["coupon_string"], "column_name", "text"),
-            users.unpivot([], ["email", "username"], "column_name", "text"),
-            spark.sql("VALUES 'coupon_string', 'email', 'username' AS even_if_empty(column_name)"),
-        ]
-    )
-    spellings = aggregate(texts, ["column_name", "text"], row_count="count(text)")
-    keys = dict(zip(MATCHINGS, ("text", "folded", without_accents("folded"))))
-    listed = ", ".join(f"'{matching}', {key}" for matching, key in keys.items())
-    keyed = spellings.selectExpr("*", f"{match_key('text')} AS folded").selectExpr(
-        "column_name", "row_count", f"stack({len(keys)}, {listed}) AS (matching, key)"
+    even_if_empty = constant_table(spark, column_name=["coupon_string", "email", "username"])
+    texts = [
+        coupons.unpivot([], ["coupon_string"], "column_name", "exact"),
+        users.unpivot([], ["email", "username"], "column_name", "exact"),
+    ]
+    groups = (
+        union_all([*texts, even_if_empty])
+        .groupBy("column_name", "exact")
+        .agg(F.count("exact").alias("size"))
+        .withColumn("case", match_key("exact"))
+        .withColumn("accent", without_accents("case"))
+        .unpivot(["column_name", "size"], ["exact", "case", "accent"], "matching", "key")
+        .groupBy("column_name", "matching", "key")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("spellings"))
     )
-    groups = aggregate(keyed, ["column_name", "matching", "key"], size="sum(row_count)", spellings="count(*)")
-    return aggregate(
-        groups,
-        ["column_name", "matching"],
-        distinct_keys="count(key)",
-        shared_keys="count_if(size > 1)",
-        shared_rows="sum(if(size > 1, size, 0))",
-        mixed_keys="count_if(spellings > 1)",
+    size = F.col("size")
+    return groups.groupBy("column_name", "matching").agg(
+        F.count("key").alias("distinct_keys"),
+        F.count_if(size > 1).alias("shared_keys"),
+        total(F.when(size > 1, size)).alias("shared_rows"),
+        F.count_if(F.col("spellings") > 1).alias("mixed_keys"),
     )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartferry.functions.text import match_key
 from cartferry.operators.constraints import DOMAIN_RULES, REQUIRED_RULES
-from cartferry.operators.frames import aggregate
+from cartferry.operators.frames import union_all
 from cartferry.plans.candidates import Candidates
-from cartferry.plans.scope import MIGRATED
-from cartferry.plans.targets import LOADED_TABLES, SHOP_AREAS
+from cartferry.plans.scope import is_migrated
+from cartferry.plans.targets import LOADED_TABLES, SHOP_AREAS, TargetTable
+from cartferry.runtime import map_concurrently
 from cartferry.sources.legacy import USERS, Source, read_table
 
 
@@ -18,22 +22,24 @@ def duplicate_emails(spark: SparkSession, source: Source) -> DataFrame:
 
     Case and trailing spaces do not count. Empty text can clash; nulls cannot.
     """
-    users = read_table(spark, source, USERS).where(f"{MIGRATED[USERS]} AND email IS NOT NULL")
-    groups = aggregate(
-        users.selectExpr("id", "email", f"{match_key('email')} AS email_key"),
-        ["email_key"],
-        user_count="count(*)",
-        first_user_id="min(id)",
-        last_user_id="max(id)",
-        spellings="count(DISTINCT email)",
+    return (
+        read_table(spark, source, USERS)
+        .where(is_migrated(USERS) & F.isnotnull("email"))
+        .groupBy(match_key("email").alias("email_key"))
+        .agg(
+            F.count("*").alias("user_count"),
+            F.min("id").alias("first_user_id"),
+            F.max("id").alias("last_user_id"),
+            F.count_distinct("email").alias("spellings"),
+        )
+        .where(F.col("user_count") > 1)
     )
-    return groups.where("user_count > 1")
 
 
 def required_value_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List every null that is bound for a required column. A default does not excuse a supplied null."""
-    tables = [table for table in LOADED_TABLES if any(field.metadata.get("required") for field in table.layout)]
-    return Candidates(spark, source, tables).violations(REQUIRED_RULES).drop("rule", "found")
+    tables = [table for table in LOADED_TABLES if any("required" in field.metadata for field in table.layout)]
+    return _violations(spark, source, tables, REQUIRED_RULES).drop("rule", "found")
 
 
 def domain_violations(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,4 +49,11 @@ def domain_violations(spark: SparkSession, source: Source) -> DataFrame:
     Areas are not read: their columns have the same types in both shops.
     """
     tables = [table for table in LOADED_TABLES if table is not SHOP_AREAS]
-    return Candidates(spark, source, tables).violations(DOMAIN_RULES)
+    return _violations(spark, source, tables, DOMAIN_RULES)
+
+
+def _violations(
+    spark: SparkSession, source: Source, tables: Sequence[TargetTable], kinds: Collection[str]
+) -> DataFrame:
+    candidates = Candidates(spark, source, tables)
+    return union_all(map_concurrently(spark, lambda table: candidates.violations(table, kinds), tables))

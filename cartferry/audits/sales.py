@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartferry.functions.numbers import money_total
+from cartferry.functions.numbers import money_total, total
 from cartferry.functions.times import local_time
-from cartferry.operators.frames import aggregate, union_all
+from cartferry.operators.frames import union_all
+from cartferry.operators.layout import map_columns
 from cartferry.operators.skew import lookup
-from cartferry.plans.codes import SOLD_STATES, is_one_of
-from cartferry.plans.mappings import COMMENT_COLUMNS
-from cartferry.plans.scope import MIGRATED
+from cartferry.plans.codes import SOLD_STATES
+from cartferry.plans.mappings import comment_status
+from cartferry.plans.scope import is_migrated
 from cartferry.sources.legacy import COMMENTS, ORDER_ITEMS, ORDERS, Source, read_table, read_tables
 
 
@@ -20,61 +22,59 @@ def time_shift_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
     For every day, ``new_orders`` equals ``old_orders - moved_out + moved_in``, which reconciles the daily
     reports of the two shops.
     """
-    orders = read_table(spark, source, ORDERS).where(f"{MIGRATED[ORDERS]} AND created_at IS NOT NULL")
-    dated = orders.selectExpr(
-        "CAST(created_at AS DATE) AS old_day", f"CAST({local_time('created_at')} AS DATE) AS new_day", "total_price"
+    created_at = F.col("created_at")
+    sides = (
+        read_table(spark, source, ORDERS)
+        .where(is_migrated(ORDERS) & created_at.isNotNull())
+        .groupBy(created_at.cast("date").alias("old"), local_time(created_at).cast("date").alias("new"))
+        .agg(F.count("*").alias("orders"), money_total("total_price").alias("amount"))
+        .withColumn("moves", F.col("old") != F.col("new"))
+        .unpivot(["orders", "amount", "moves"], ["old", "new"], "side", "day")
     )
-    moves = aggregate(dated, ["old_day", "new_day"], orders="count(*)", amount=money_total("total_price"))
-    sides = moves.selectExpr(
-        "stack(2, old_day, true, new_day, false) AS (day, is_old)", "old_day <> new_day AS moves", "orders", "amount"
-    )
-    return aggregate(
-        sides,
-        ["day"],
-        old_orders="sum(if(is_old, orders, 0))",
-        old_amount=money_total("if(is_old, amount, NULL)"),
-        new_orders="sum(if(is_old, 0, orders))",
-        new_amount=money_total("if(is_old, NULL, amount)"),
-        moved_out="sum(if(moves AND is_old, orders, 0))",
-        moved_in="sum(if(moves AND NOT is_old, orders, 0))",
+    orders, amount, moves, is_old = F.col("orders"), F.col("amount"), F.col("moves"), F.col("side") == "old"
+    return sides.groupBy("day").agg(
+        total(F.when(is_old, orders)).alias("old_orders"),
+        money_total(F.when(is_old, amount)).alias("old_amount"),
+        total(F.when(~is_old, orders)).alias("new_orders"),
+        money_total(F.when(~is_old, amount)).alias("new_amount"),
+        total(F.when(moves & is_old, orders)).alias("moved_out"),
+        total(F.when(moves & ~is_old, orders)).alias("moved_in"),
     )
 
 
 def goods_totals_after_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the sold lines and visible reviews of each product, with exact numbers of orders and buyers.
+    """Total the sold lines and visible comments of each product, with exact numbers of orders and buyers.
 
     The lines are reduced per order, then per buyer, then per product. Each step counts the rows of the step
     before, so a best seller's distinct orders and buyers are never gathered in one place.
     """
     order_items, orders, comments = read_tables(spark, source, ORDER_ITEMS, ORDERS, COMMENTS)
-    lines = order_items.where(f"{MIGRATED[ORDER_ITEMS]} AND product_id IS NOT NULL").selectExpr(
-        "id", "order_id", "product_id AS goods_id", "quantity", "unit_price"
-    )
-    sales = orders.where(f"{MIGRATED[ORDERS]} AND {is_one_of('state', SOLD_STATES)}")
-    per_order = aggregate(
-        lookup(lines, sales.selectExpr("id AS order_id", "user_id"), "order_id", "inner"),
-        ["goods_id", "user_id", "order_id"],
-        line_count="count(*)",
-        units="sum(quantity)",
-        revenue="sum(unit_price * quantity)",
-    )
-    per_buyer = aggregate(
-        per_order,
-        ["goods_id", "user_id"],
-        line_count="sum(line_count)",
-        units="sum(units)",
-        revenue="sum(revenue)",
-        order_count="count(*)",
+    has_product = F.isnotnull("product_id")
+    lines = order_items.where(is_migrated(ORDER_ITEMS) & has_product)
+    sales = orders.where(is_migrated(ORDERS) & F.col("state").isin(*SOLD_STATES))
+    per_buyer = (
+        lookup(lines, map_columns(sales, order_id="id", user_id="user_id"), "order_id", "inner")
+        .groupBy("product_id", "user_id", "order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"),
+        )
+        .groupBy("product_id", "user_id")
+        .agg(*(F.sum(name).alias(name) for name in ("lines", "units", "revenue")), F.count("*").alias("orders"))
     )
-    visible = comments.where(f"product_id IS NOT NULL AND {COMMENT_COLUMNS['status']} = 1")
-    return aggregate(
-        union_all([per_buyer, visible.selectExpr("product_id AS goods_id", "is_like <=> 1 AS liked")]),
-        ["goods_id"],
-        line_count="coalesce(sum(line_count), 0)",
-        units="coalesce(sum(units), 0)",
-        revenue=money_total("revenue"),
-        order_count="coalesce(sum(order_count), 0)",
-        buyer_count="count(user_id)",
-        comment_count="count(liked)",
-        like_count="count_if(liked)",
+    visible = comments.where(has_product & (comment_status() == 1))
+    opinions = visible.select("product_id", F.col("is_like").eqNullSafe(1).alias("liked"))
+    return (
+        union_all([per_buyer, opinions])
+        .groupBy(F.col("product_id").alias("goods_id"))
+        .agg(
+            total("lines").alias("line_count"),
+            total("units").alias("units"),
+            money_total("revenue").alias("revenue"),
+            total("orders").alias("order_count"),
+            F.count("user_id").alias("buyer_count"),
+            F.count("liked").alias("comment_count"),
+            F.count_if("liked").alias("like_count"),
+        )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,14 +28,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob pattern, in sorted order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
-
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._fs.globStatus(self._hadoop_path(pattern)) or []
+        return sorted(status.getPath().getName() for status in matches)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
@@ -53,21 +49,31 @@ class Folder:
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename without ever replacing what is already there."""
+        """Rename without replacing what is already there."""
         if self.exists(new_name):
             raise FileExistsError(self.path(new_name))
         if not self._fs.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
-    def make_temporary(self, label: str) -> str:
-        """Create a uniquely named subfolder that is removed when the Spark application ends."""
-        name = f"{label}-{uuid4().hex}"
-        self.make(name)
+    def subfolder_until_exit(self, label: str) -> str:
+        """Make a uniquely named subfolder that is removed when the Spark application ends."""
+        name = self._make_unique(label)
         self._fs.deleteOnExit(self._hadoop_path(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that is removed when the block ends."""
+        name = self._make_unique(label)
+        try:
+            yield self.path(name)
+        finally:
+            self._fs.delete(self._hadoop_path(name), True)
+
+    def _make_unique(self, label: str) -> str:
+        name = f"{label}-{uuid4().hex}"
+        self.make(name)
+        return name
+
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
-
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._hadoop_path(pattern)) or []

@@ -1,5 +1 @@
-"""Scalar and aggregate building blocks.
-
-Each takes and returns Spark SQL expression text, for use in ``selectExpr``, ``where`` and ``expr``. That
-keeps column mappings plain data which can be printed and compared, and everything runs inside the JVM.
-"""
+"""Column expressions that the jobs share. All are built from Spark's own functions and run inside the JVM."""

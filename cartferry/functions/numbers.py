@@ -1,24 +1,37 @@
-"""Exact money totals and id ranges."""
+"""Exact money totals, id ranges and hash buckets."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartferry.functions.columns import ColumnOrName, as_column
+
 ID_RANGE_WIDTH = 1000
 
+TOTAL_TYPE = "decimal(38,2)"
+
 
-def money_or_zero(amount: str) -> str:
-    return f"CAST(coalesce({amount}, 0) AS DECIMAL(38,2))"
+def money_or_zero(amount: ColumnOrName) -> Column:
+    return F.zeroifnull(amount).cast(TOTAL_TYPE)
 
 
-def money_total(amount: str) -> str:
+def money_total(amount: ColumnOrName) -> Column:
     """A sum that is exact to the cent at any row count, and 0.00 when there is nothing to add."""
-    return money_or_zero(f"sum(CAST({amount} AS DECIMAL(38,2)))")
+    return money_or_zero(F.sum(as_column(amount).cast(TOTAL_TYPE)))
+
+
+def total(count: ColumnOrName) -> Column:
+    """A sum of whole numbers that is 0 when there is nothing to add."""
+    return F.zeroifnull(F.sum(count))
 
 
-def id_range_start(key: str, width: int = ID_RANGE_WIDTH) -> str:
+def id_range_start(key: ColumnOrName, width: int = ID_RANGE_WIDTH) -> Column:
     """The exclusive lower end of the range that holds a positive id: 0 for ids 1 to ``width``, and so on."""
-    return f"(({key} - 1) div {width} * {width})"
+    below = as_column(key) - 1
+    return below - below % width
 
 
-def hash_bucket(key: str, buckets: int | str) -> str:
+def hash_bucket(key: ColumnOrName, buckets: Column | int) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the key alone, so a retried task repeats it."""
-    return f"CAST(pmod(xxhash64({key}), {buckets}) AS INT)"
+    return F.pmod(F.xxhash64(key), buckets).cast("int")

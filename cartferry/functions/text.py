@@ -5,22 +5,37 @@ from __future__ import annotations
 import unicodedata
 from functools import cache
 
-MATCHINGS = ("exact", "case", "accent")
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-NULL_MARKER = r"'\\N'"
+from cartferry.functions.columns import ColumnOrName, as_column
 
+NULL_MARKER = r"\N"
 
-def match_key(text: str) -> str:
+# The characters that cannot stand in a field as they are, and how each is spelled there.
+_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+
+
+def match_key(text: ColumnOrName) -> Column:
     """The form in which the shop databases compare text: case and trailing spaces do not count."""
-    return f"lower(rtrim({text}))"
+    return F.lower(F.rtrim(text))
+
+
+def matches(text: ColumnOrName, word: str) -> Column:
+    """Whether the shop databases would find ``text`` equal to ``word``. False, not null, for a null."""
+    return match_key(text).eqNullSafe(word.rstrip(" ").lower())
 
 
-def without_accents(text: str) -> str:
+def non_empty(text: ColumnOrName) -> Column:
+    """Null in place of empty text."""
+    return F.nullif(text, F.lit(""))
+
+
+def without_accents(text: ColumnOrName) -> Column:
     """Replace accented Latin letters by their base letters, whether the accent is composed or separate."""
-    accented, plain = _latin_accents()
-    composed = f"translate({text}, '{accented}', '{plain}')"
-    folded = rf"regexp_replace({composed}, r'(?<=\p{{IsLatin}})\p{{Mn}}+', '')"
-    return f"if(octet_length({text}) = char_length({text}), {text}, {folded})"
+    folded = F.regexp_replace(F.translate(text, *_latin_accents()), r"(?<=\p{IsLatin})\p{Mn}+", "")
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(is_ascii, as_column(text)).otherwise(folded)
 
 
 @cache
@@ -33,18 +48,22 @@ def _latin_accents() -> tuple[str, str]:
     return "".join(accented), "".join(bases[letter] for letter in accented)
 
 
-def escape_field(text: str) -> str:
+def escape_field(text: ColumnOrName) -> Column:
     """Spell backslash, tab, line feed and carriage return so that a field stays within its line."""
-    for character, spelling in ((r"\\", r"\\\\"), (r"\t", r"\\t"), (r"\n", r"\\n"), (r"\r", r"\\r")):
-        text = f"replace({text}, '{character}', '{spelling}')"
+    for character, spelling in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(spelling))
     return text
 
 
-def unescape_field(text: str) -> str:
+def unescape_field(text: ColumnOrName) -> Column:
     """Read the escapes for tab, line feed and backslash from left to right. Other backslashes stay.
 
     Splitting at doubled backslashes first keeps an escaped backslash from combining with the next letter.
     """
-    pieces = rf"split({text}, r'\\\\')"
-    restored = r"replace(replace(piece, '\\t', '\t'), '\\n', '\n')"
-    return rf"array_join(transform({pieces}, piece -> {restored}), '\\')"
+
+    def restored(piece: Column) -> Column:
+        for character in "\t\n":
+            piece = F.replace(piece, F.lit(_ESCAPES[character]), F.lit(character))
+        return piece
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), restored), "\\")

@@ -6,45 +6,64 @@ and go wrong around daylight-saving changes. Nothing here depends on that zone.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartferry.functions.columns import ColumnOrName, as_column
+
 # The legacy shop stores UTC; the new shop stores local clock time, a fixed number of hours ahead.
 LOCAL_OFFSET_HOURS = 8
 
-LAST_STORABLE_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
+# The end of year 9999.
+LAST_STORABLE_TIME = datetime.max
+
+
+def clock_time(time: datetime) -> Column:
+    """A zone-less literal. ``F.lit`` would read the value in the machine's time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
+def hours(count: int) -> Column:
+    return F.expr(f"INTERVAL {count:d} HOURS")
 
 
-def local_time(time: str, hours: int = LOCAL_OFFSET_HOURS) -> str:
-    """Move a time forward on the clock. The result may lie beyond :data:`LAST_STORABLE_TIME`."""
-    return f"({time} + INTERVAL {hours} HOURS)"
+def local_time(time: ColumnOrName) -> Column:
+    """Move a legacy time to local time. The result may lie beyond :data:`LAST_STORABLE_TIME`."""
+    return as_column(time) + hours(LOCAL_OFFSET_HOURS)
 
 
-def storable(time: str) -> str:
+def storable(time: ColumnOrName) -> Column:
     """Null for a time past year 9999, which the new shop cannot hold."""
-    return f"if({time} <= {LAST_STORABLE_TIME}, {time}, NULL)"
+    time = as_column(time)
+    return F.when(time <= clock_time(LAST_STORABLE_TIME), time)
 
 
-def stored_local_time(time: str) -> str:
+def stored_local_time(time: ColumnOrName) -> Column:
     return storable(local_time(time))
 
 
-def overflows_when_shifted(time: str) -> str:
-    """Whether the local form of a legacy time is unstorable, as a comparison that a scan can push down."""
-    return f"{time} > {local_time(LAST_STORABLE_TIME, -LOCAL_OFFSET_HOURS)}"
+def overflows_when_shifted(time: ColumnOrName) -> Column:
+    """Whether the local form of a legacy time would lie past year 9999."""
+    return as_column(time) > clock_time(LAST_STORABLE_TIME - timedelta(hours=LOCAL_OFFSET_HOURS))
 
 
-def time_text(time: str) -> str:
+def time_text(time: ColumnOrName) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, without any fraction of a second."""
-    return f"substring_index(CAST({time} AS STRING), '.', 1)"
+    return F.substring_index(as_column(time).cast("string"), ".", 1)
 
 
-def month_text(time: str) -> str:
+def month_text(time: ColumnOrName) -> Column:
     """``YYYY-MM``."""
-    return f"substring_index(CAST(CAST({time} AS DATE) AS STRING), '-', 2)"
+    return F.ltrim(F.substring_index(as_column(time).cast("date").cast("string"), "-", 2), F.lit("+"))
 
 
-def start_of_hour(time: str) -> str:
-    return f"(CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time})))"
+def start_of_hour(time: ColumnOrName) -> Column:
+    midnight = as_column(time).cast("date").cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(time))
 
 
-def seconds_between(earlier: str, later: str) -> str:
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole seconds from ``earlier`` to ``later``; a fraction is dropped."""
-    return f"CAST({later} - {earlier} AS BIGINT)"
+    return (as_column(later) - as_column(earlier)).cast("bigint")

@@ -1 +1 @@
-"""Jobs that load the new shop's tables: in full, table by table, by id range, from files or between databases."""
+"""Jobs that load the new shop's tables: in full, one by one, by id range, from files or between databases."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cartferry.migration.loading import install_tables, stage_violations
+from cartferry.migration.loading import install_tables, report_name
 from cartferry.operators.constraints import violations
-from cartferry.operators.frames import union_all
-from cartferry.operators.layout import TEXT, conform, map_columns
+from cartferry.operators.frames import constant_table, labelled, union_all
+from cartferry.operators.layout import conform
 from cartferry.plans.targets import LOADED_TABLES, SHOP_ORDER, TargetTable
 from cartferry.sources.legacy import Source
 from cartferry.sources.warehouse import Warehouse
@@ -19,28 +20,19 @@ from cartferry.sources.warehouse import Warehouse
 def evolve_tables(target: Warehouse, tables: Sequence[TargetTable]) -> None:
     """Bring stored tables to their changed layout in one commit. A table that has it is not touched.
 
-    Stored values that break a new rule stay, and are listed in ``rule_violations``.
+    Stored values that break a new rule stay, and are listed in ``<table>_violations``.
     """
-    outdated = [table for table in tables if table.layout_in(target) != target.schema(table.name)]
     with target.commit() as commit:
-        found = {}
-        for table in outdated:
-            layout = table.layout_in(target)
-            commit.create_empty(table.name, layout, target.partitioning(table.name))
-            if target.folders(table.name):
+        for table in tables:
+            stored, layout = target.table(table.name), table.layout_in(target)
+            if stored.schema == layout:
+                continue
+            commit.create_empty(table.name, layout)
+            if stored.paths:
                 rows = target.read(table.name)
                 commit.append(table.name, conform(rows, layout))
-                found[table] = _violations(rows, table, layout)
-        if found:
-            stage_violations(commit, list(found), union_all(found.values()))
-
-
-def _violations(rows: DataFrame, table: TargetTable, layout: StructType) -> DataFrame:
-    """Check the old values, except that one which becomes text is measured as text."""
-    texts = {field.name for field in layout if field.dataType == TEXT}
-    values = {name: f"CAST(`{name}` AS STRING)" if name in texts else f"`{name}`" for name in rows.columns}
-    checked = map_columns(rows, values, f"{table.key} AS source_id")
-    return violations(checked, layout).selectExpr(f"'{table.name}' AS target_table", "*")
+                found = violations(rows.withColumn("source_id", F.col(table.key)), layout)
+                commit.replace(report_name(table), labelled(found, target_table=table.name))
 
 
 def evolve_order_schema(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -59,25 +51,40 @@ def evolve_all_target_schemas(spark: SparkSession, source: Source, target: str |
     """Change the layouts of all nine loaded tables together, and describe every column before and after.
 
     ``change`` is ``added``, ``dropped``, ``retyped``, ``rules_changed`` or ``unchanged``; a second run finds
-    everything unchanged. ``row_count`` and ``null_count`` are read back from the changed tables.
+    everything unchanged. ``values_before`` and ``values_after`` count the column's stored non-null values, so
+    they differ exactly where the change has lost or filled in some.
     """
     warehouse = Warehouse(spark, target)
     install_tables(source, warehouse, LOADED_TABLES)
-    before = {table: warehouse.schema(table.name) for table in LOADED_TABLES}
+    before = Warehouse(spark, warehouse.location)
     evolve_tables(warehouse, LOADED_TABLES)
-    return union_all(_describe(table.name, before[table], warehouse.read(table.name)) for table in LOADED_TABLES)
+    described = [
+        (table.name, *column)
+        for table in LOADED_TABLES
+        for column in _describe(before.table(table.name).schema, warehouse.table(table.name).schema)
+    ]
+    names = ("target_table", "column_name", "change", "declared_before", "declared_after")
+    report = constant_table(spark, **dict(zip(names, zip(*described))))
+    for version, counted in ((before, "values_before"), (warehouse, "values_after")):
+        counts = _value_counts(version).withColumnRenamed("value_count", counted)
+        report = report.join(counts, ["target_table", "column_name"], "left").fillna(0, counted)
+    return report
+
+
+def _value_counts(target: Warehouse) -> DataFrame:
+    def counts_of(table: TargetTable) -> DataFrame:
+        rows = target.read(table.name)
+        counts = rows.agg(*(F.count(name).alias(name) for name in rows.columns))
+        return labelled(counts.unpivot([], None, "column_name", "value_count"), target_table=table.name)
+
+    filled = [table for table in LOADED_TABLES if target.table(table.name).paths]
+    return union_all(map(counts_of, filled or LOADED_TABLES[:1]))
 
 
-def _describe(table: str, before: StructType, rows: DataFrame) -> DataFrame:
-    old, new = ({field.name: field for field in schema} for schema in (before, rows.schema))
-    columns = ", ".join(
-        f"struct('{name}' AS column_name, '{_change(old.get(name), new.get(name))}' AS change,"
-        f" {_declaration(old.get(name))} AS declared_before, {_declaration(new.get(name))} AS declared_after,"
-        f" count(*) AS row_count, {f'count_if(`{name}` IS NULL)' if name in new else 'NULL'} AS null_count)"
-        for name in new | old
-    )
-    described = rows.selectExpr(f"array({columns}) AS columns")
-    return described.selectExpr(f"'{table}' AS target_table", "inline(columns)")
+def _describe(before: StructType, after: StructType) -> list[tuple[str, str, str, str]]:
+    old, new = ({field.name: field for field in schema} for schema in (before, after))
+    pairs = {name: (old.get(name), new.get(name)) for name in new | old}
+    return [(name, _change(*pair), *map(_declaration, pair)) for name, pair in pairs.items()]
 
 
 def _change(old: StructField | None, new: StructField | None) -> str:
@@ -91,11 +98,11 @@ def _change(old: StructField | None, new: StructField | None) -> str:
 
 
 def _declaration(field: StructField | None) -> str:
-    """A SQL literal that describes a column, such as ``'string(255) required'``."""
+    """A column in words, such as ``string(255) required``."""
     if field is None:
-        return "NULL"
+        return "absent"
     rules = field.metadata
     words = [field.dataType.simpleString() + (f"({rules['max_length']})" if "max_length" in rules else "")]
     words += [flag for flag in ("required", "unique") if rules.get(flag)]
     words += [f"{rule} {rules[rule]}" for rule in ("value_range", "default") if rule in rules]
-    return repr(" ".join(words))
+    return " ".join(words)

@@ -6,83 +6,67 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartferry.migration.loading import VIOLATIONS, install_tables, stage_table, stage_violations, table_totals
-from cartferry.plans.candidates import Candidates
-from cartferry.plans.targets import (
-    SHOP_COUPON,
-    SHOP_COUPON_NUMBER,
-    SHOP_REFUNDMENT_DOC,
-    TARGET_TABLES,
-    TargetTable,
+from cartferry.migration.loading import (
+    independent_groups,
+    install_tables,
+    stage_report,
+    stage_table,
+    table_totals,
 )
-from cartferry.runtime import ActionPool, map_concurrently
+from cartferry.operators.frames import constant_table
+from cartferry.plans.candidates import Candidates
+from cartferry.plans.targets import SHOP_COUPON_NUMBER, SHOP_REFUNDMENT_DOC, TARGET_TABLES, TargetTable
+from cartferry.runtime import map_concurrently
 from cartferry.sources.legacy import Source
 from cartferry.sources.warehouse import Warehouse
 
-_RUN = "migration.run"
-
-
-def _finished(step: str) -> str:
-    return f"migration.finished.{step}"
-
 
 class Migration:
     """One run of the full migration.
 
-    Each table is published together with the note that it is finished, so a half-written table is neither
-    visible nor skipped later. With ``resume`` the run leaves finished tables alone; otherwise it starts over.
+    Each table is published together with its violation report and the note that it is finished, so a
+    half-written table is neither visible nor skipped later. With ``resume`` the run leaves finished tables
+    alone; otherwise it starts over.
     """
 
     def __init__(self, source: Source, target: Warehouse, resume: bool = False):
         self.target = target
         self.candidates = Candidates(target.spark, source, TARGET_TABLES, target)
-        self.run_number = target.progress(_RUN, 0) + 1 if resume else 1
-        with target.commit() as commit:
-            commit.record(_RUN, self.run_number)
-            if not resume:
-                for step in (VIOLATIONS, *(table.name for table in TARGET_TABLES)):
-                    commit.record(_finished(step), None)
-
-    def run(self) -> None:
-        """Load every unfinished table and write the violation report."""
-        with ActionPool(self.target.spark) as pool:
-            report = pool.submit(self._report)
-            self.load(TARGET_TABLES)
-            report.result()
-
-    def load(self, tables: Sequence[TargetTable]) -> None:
-        """Load tables side by side. Only the issued coupons have to wait, for the ids of their headers."""
-        coupons = [table for table in (SHOP_COUPON, SHOP_COUPON_NUMBER) if table in tables]
-        chains = [coupons, *([table] for table in tables if table not in coupons)]
-        map_concurrently(self.target.spark, self._load_in_turn, chains)
-
-    def finished_in_run(self, step: str) -> int | None:
-        return self.target.progress(_finished(step))
+        if not resume:
+            with target.commit() as commit:
+                for table in filter(self.finished_in_run, TARGET_TABLES):
+                    commit.record(table.name, finished_in_run=None)
+        self.run_number = 1 + max(self.finished_in_run(table) or 0 for table in TARGET_TABLES)
+
+    def run(self, tables: Sequence[TargetTable] = TARGET_TABLES) -> None:
+        """Load those of the tables that are not finished, side by side."""
+        unfinished = [table for table in tables if not self.finished_in_run(table)]
+        map_concurrently(self.target.spark, self._load_in_turn, independent_groups(unfinished))
+
+    def finished_in_run(self, table: TargetTable) -> int | None:
+        return self.target.progress(table.name).get("finished_in_run")
 
     def _load_in_turn(self, tables: Sequence[TargetTable]) -> None:
         for table in tables:
-            if not self.finished_in_run(table.name):
-                with self.target.commit() as commit:
-                    stage_table(commit, self.candidates, table)
-                    commit.record(_finished(table.name), self.run_number)
-
-    def _report(self) -> None:
-        if not self.finished_in_run(VIOLATIONS):
             with self.target.commit() as commit:
-                stage_violations(commit, TARGET_TABLES, self.candidates.violations())
-                commit.record(_finished(VIOLATIONS), self.run_number)
+                stage_table(commit, self.candidates, table)
+                stage_report(commit, self.candidates, table)
+                commit.record(table.name, finished_in_run=self.run_number)
 
 
-def migrate_all(spark: SparkSession, source: Source, target: str | None = None, resume: bool = False) -> DataFrame:
+def migrate_all(
+    spark: SparkSession, source: Source, target: str | None = None, resume: bool = False
+) -> DataFrame:
     """Refresh all ten target tables from the seven legacy tables. This is the main entry point.
 
     Every table is brought to its changed layout, and none of the new shop's trial rows survives. Rows that
-    break a rule are loaded and listed in ``rule_violations``. Returns each table's row count and key sum.
+    break a rule are loaded and listed in ``<table>_violations``. With ``resume``, an interrupted run is
+    carried on. Returns each table's row count and key sum.
     """
     warehouse = Warehouse(spark, target)
     install_tables(source, warehouse)
     Migration(source, warehouse, resume).run()
-    return table_totals(warehouse)
+    return table_totals(spark, warehouse)
 
 
 def migrate_all_restart(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -95,15 +79,17 @@ def migrate_all_restart(spark: SparkSession, source: Source, target: str | None
     warehouse = Warehouse(spark, target)
     install_tables(source, warehouse, [SHOP_REFUNDMENT_DOC])
     first = Migration(source, warehouse)
-    first.load(TARGET_TABLES[: TARGET_TABLES.index(SHOP_COUPON_NUMBER)])
+    first.run(TARGET_TABLES[: TARGET_TABLES.index(SHOP_COUPON_NUMBER)])
     with warehouse.commit() as commit:
         stage_table(commit, first.candidates, SHOP_COUPON_NUMBER)
         commit.abandon()
 
     second = Migration(source, Warehouse(spark, warehouse.location), resume=True)
     second.run()
-    runs = ", ".join(f"'{table.name}', {second.finished_in_run(table.name)}" for table in TARGET_TABLES)
-    return table_totals(second.target).selectExpr("*", f"map({runs})[target_table] AS finished_in_run")
+    finished = {table.name: second.finished_in_run(table) for table in TARGET_TABLES}
+    runs = constant_table(spark, target_table=finished, finished_in_run=finished.values())
+    totals = table_totals(spark, second.target).join(runs, "target_table")
+    return totals.withColumn("finished_in_run", runs.finished_in_run.cast("int"))
 
 
 def load_report(spark: SparkSession, source: Source) -> DataFrame:

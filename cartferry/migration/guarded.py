@@ -1,42 +1,29 @@
-"""Three ways to keep unfit rows out of the target: refuse the load, set the rows aside, or force them to fit."""
+"""Keeping unfit rows out of the target by refusing the whole load, or by forcing their values to fit."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartferry.migration.loading import VIOLATIONS, install_tables, stage_table, stage_violations, table_totals
-from cartferry.operators.constraints import (
-    DOMAIN_RULES,
-    REQUIRED_RULES,
-    breaks_any,
-    coerce,
-    violations,
-    with_first_holder,
+from cartferry.functions.numbers import total
+from cartferry.migration.loading import (
+    install_tables,
+    stage_report,
+    stage_table,
+    stored_violations,
+    table_totals,
 )
-from cartferry.operators.frames import aggregate, first_label, union_all
-from cartferry.operators.layout import INT, column, conform, map_columns
-from cartferry.plans import mappings
+from cartferry.operators.constraints import coerce, violations
+from cartferry.operators.frames import union_all
+from cartferry.operators.layout import INT, column, conform
 from cartferry.plans.candidates import Candidates
-from cartferry.plans.scope import MIGRATED
-from cartferry.plans.targets import (
-    LOADED_TABLES,
-    SHOP_COMMENT,
-    SHOP_COUPON,
-    SHOP_COUPON_NUMBER,
-    SHOP_MEMBER,
-    SHOP_REFUNDMENT_DOC,
-    SHOP_USER,
-    TARGET_TABLES,
-    TargetTable,
-)
-from cartferry.runtime import ActionPool, map_concurrently, materialize
-from cartferry.sources.legacy import COUPONS, SHOP_TABLES, USERS, Source, read_table
-from cartferry.sources.warehouse import Commit, Warehouse
+from cartferry.plans.mappings import map_accounts
+from cartferry.plans.targets import LOADED_TABLES, SHOP_MEMBER, SHOP_USER, TARGET_TABLES
+from cartferry.runtime import map_concurrently
+from cartferry.sources.legacy import USERS, Source, read_table
+from cartferry.sources.warehouse import Warehouse
 
-QUARANTINE = "quarantine"
 COERCED_USERS = "coerced_users"
 COERCION_WARNINGS = "coercion_warnings"
 
@@ -51,121 +38,23 @@ def migrate_all_strict(spark: SparkSession, source: Source, target: str | None =
     install_tables(source, warehouse)
     candidates = Candidates(spark, source, TARGET_TABLES, warehouse)
     with warehouse.commit() as commit:
-        stage_violations(commit, TARGET_TABLES, candidates.violations())
-        is_clean = commit.rows_written(VIOLATIONS) == 0
-        if is_clean:
+        map_concurrently(spark, lambda table: stage_report(commit, candidates, table), LOADED_TABLES)
+    found = stored_violations(warehouse)
+    if is_clean := found.isEmpty():
+        with warehouse.commit() as commit:
             for table in TARGET_TABLES:
                 stage_table(commit, candidates, table)
-    bad = aggregate(warehouse.read(VIOLATIONS), ["target_table"], bad_rows="count(DISTINCT source_id)")
-    return aggregate(
-        union_all([table_totals(warehouse), candidates.counts(), bad]),
-        ["target_table"],
-        candidate_rows="coalesce(sum(loaded_rows), 0)",
-        bad_rows="coalesce(sum(bad_rows), 0)",
-        published=str(is_clean),
-        stored_rows="sum(row_count)",
-    )
-
-
-def migrate_all_quarantine(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Migrate the valid rows and set the others aside, so that the stored tables keep all their rules.
-
-    Returns each rejected row's table, source id and first reason: ``required``, ``domain``,
-    ``duplicate_email`` (an account with a lower id has it) or ``dependent`` (the other half of the account, or
-    the coupon's header, is rejected). Table ``quarantine`` also has its unconverted values, as JSON.
-    """
-    warehouse = Warehouse(spark, target)
-    load_with_quarantine(source, warehouse)
-    return warehouse.read(QUARANTINE).drop("row_json")
-
-
-def load_with_quarantine(source: Source, target: Warehouse) -> None:
-    """Publish accepted and rejected rows together, once they are shown to add up to the candidates."""
-    spark = target.spark
-    candidates = Candidates(spark, source, TARGET_TABLES, target)
-    with target.commit() as commit, ActionPool(spark) as pool:
-        counts = pool.submit(lambda: candidates.counts().select("target_table", "loaded_rows").collect())
-        rejected = map_concurrently(spark, lambda name: _stage_accepted(commit, candidates, name), SHOP_TABLES)
-        commit.replace(QUARANTINE, union_all(rejected))
-        stage_table(commit, candidates, SHOP_REFUNDMENT_DOC)
-        _confirm_nothing_lost(commit, dict(counts.result()))
-
-
-def _stage_accepted(commit: Commit, candidates: Candidates, source_table: str) -> DataFrame:
-    """Start writing the accepted rows that come from one legacy table, and return the rejected ones."""
-    rejected = []
-    for table, rows in _judge(candidates, source_table):
-        commit.replace(table.name, candidates.converted(table, rows.where("reason IS NULL").drop("reason")))
-        rejected.append(
-            rows.where("reason IS NOT NULL").selectExpr(
-                f"'{table.name}' AS target_table",
-                "source_id",
-                "reason",
-                "to_json(struct(* EXCEPT (source_id, reason)), map('ignoreNullFields', 'false')) AS row_json",
-            )
+    bad = found.groupBy("target_table").agg(F.count_distinct("source_id").alias("bad_rows"))
+    return (
+        union_all([table_totals(spark, warehouse), candidates.counts(), bad])
+        .groupBy("target_table")
+        .agg(
+            total("loaded_rows").alias("candidate_rows"),
+            total("bad_rows").alias("bad_rows"),
+            F.lit(is_clean).alias("published"),
+            total("row_count").alias("stored_rows"),
         )
-    return union_all(rejected)
-
-
-def _judge(candidates: Candidates, source_table: str) -> Iterator[tuple[TargetTable, DataFrame]]:
-    """The candidates from one legacy table, with a ``reason`` that is null for accepted rows.
-
-    Both the accepted and the rejected rows are taken from each frame, so those that need a join are stored.
-    """
-    if source_table == USERS:
-        yield from _judge_accounts(candidates)
-    elif source_table == COUPONS:
-        yield from _judge_coupons(candidates)
-    else:
-        [table] = [table for table in LOADED_TABLES if table.source == source_table]
-        rows = _with_reason(candidates.rows(table), candidates.layouts[table])
-        yield table, materialize(rows) if table is SHOP_COMMENT else rows
-
-
-def _judge_accounts(candidates: Candidates) -> Iterator[tuple[TargetTable, DataFrame]]:
-    accounts = with_first_holder(_whole_accounts(candidates.shop[USERS]), "email")
-    user_reason = _reason(accounts, candidates.layouts[SHOP_USER], duplicate_email="first_holder < id")
-    member_reason = _reason(accounts, candidates.layouts[SHOP_MEMBER])
-    judged = materialize(accounts.selectExpr("*", f"{user_reason} AS of_user", f"{member_reason} AS of_member"))
-    for table, columns, own, other in (
-        (SHOP_USER, mappings.USER_COLUMNS, "of_user", "of_member"),
-        (SHOP_MEMBER, mappings.MEMBER_COLUMNS, "of_member", "of_user"),
-    ):
-        reason = f"coalesce({own}, if({other} IS NULL, NULL, 'dependent')) AS reason"
-        yield table, judged.selectExpr(*columns, "source_id", reason)
-
-
-def _judge_coupons(candidates: Candidates) -> Iterator[tuple[TargetTable, DataFrame]]:
-    """Headers are numbered before they are judged, so a repaired header can take its id later."""
-    headers = _with_reason(candidates.rows(SHOP_COUPON), candidates.layouts[SHOP_COUPON])
-    yield SHOP_COUPON, headers
-    verdicts = headers.selectExpr("id", "old_string", "reason IS NOT NULL AS header_rejected")
-    issued = mappings.map_coupon_numbers(candidates.shop[COUPONS], verdicts, "header_rejected")
-    judged = _with_reason(issued, candidates.layouts[SHOP_COUPON_NUMBER], dependent="header_rejected")
-    yield SHOP_COUPON_NUMBER, materialize(judged.drop("header_rejected"))
-
-
-def _whole_accounts(users: DataFrame) -> DataFrame:
-    """The user and member columns of each account in one row."""
-    columns = mappings.USER_COLUMNS | mappings.MEMBER_COLUMNS
-    return map_columns(users.where(MIGRATED[USERS]), columns, mappings.SOURCE_ID)
-
-
-def _reason(rows: DataFrame, schema: StructType, **further: str) -> str:
-    own = {"required": breaks_any(rows, schema, REQUIRED_RULES), "domain": breaks_any(rows, schema, DOMAIN_RULES)}
-    return first_label(own | further)
-
-
-def _with_reason(rows: DataFrame, schema: StructType, **further: str) -> DataFrame:
-    return rows.selectExpr("*", f"{_reason(rows, schema, **further)} AS reason")
-
-
-def _confirm_nothing_lost(commit: Commit, candidate_counts: dict[str, int]) -> None:
-    rejected = dict(commit.read(QUARANTINE).groupBy("target_table").count().collect())
-    for name, expected in candidate_counts.items():
-        stored, set_aside = commit.rows_written(name), rejected.get(name, 0)
-        if stored + set_aside != expected:
-            raise RuntimeError(f"{name}: {stored} stored and {set_aside} rejected rows, but {expected} candidates")
+    )
 
 
 def coerce_users_to_target(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -176,7 +65,7 @@ def coerce_users_to_target(spark: SparkSession, source: Source, target: str | No
     """
     user, member = SHOP_USER.layout, SHOP_MEMBER.layout
     schema = StructType([*(field for field in user if field.name != "email"), member["qq"], member["sex"]])
-    accounts = _whole_accounts(read_table(spark, source, USERS))
+    accounts = map_accounts(read_table(spark, source, USERS))
     coerced = conform(coerce(accounts, schema), StructType([*schema, column("warnings", INT)]))
     warehouse = Warehouse(spark, target)
     with warehouse.commit() as commit:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartferry.operators.layout import BOOLEAN, column, conform, require_columns
+from cartferry.functions.text import matches
+from cartferry.operators.layout import BOOLEAN, column, conform, map_columns, require_columns
 from cartferry.operators.updates import KeyedUpdate, update_where_in
 from cartferry.plans.codes import MemberGroup, MemberStatus
-from cartferry.plans.mappings import IS_BLOCKED, IS_PARTNER, IS_STAFF, map_orders
-from cartferry.plans.scope import MIGRATED
+from cartferry.plans.mappings import GROUP_OF_USER_TYPE, map_orders
+from cartferry.plans.scope import is_migrated
 from cartferry.plans.targets import SHOP_MEMBER, SHOP_ORDER
 from cartferry.sources.legacy import ORDERS, PRIOR_ORDERS, USERS, Source, read_table, read_tables
 from cartferry.sources.warehouse import Warehouse
@@ -22,7 +24,7 @@ _COMBINED_ORDERS_LAYOUT = StructType(
     [
         *(SHOP_ORDER.layout[name] for name in ("id", "order_no", "user_id", "status", "pay_status", "if_del")),
         *(SHOP_ORDER.installed[name] for name in ("distribution", "order_amount", "create_time")),
-        column("appended", BOOLEAN, default="false"),
+        column("appended", BOOLEAN, default=False),
     ]
 )
 
@@ -33,7 +35,7 @@ def append_new_keys(target: Warehouse, name: str, rows: DataFrame, key: str) ->
     Rows whose key is taken go to ``<name>_refused`` instead. Of the stored rows only the key is read, and
     none is rewritten.
     """
-    layout, taken = target.schema(name), target.read(name).select(key)
+    layout, taken = target.table(name).schema, target.read(name).select(key)
     require_columns(name, layout.names, rows.columns)
     with target.commit() as commit:
         commit.append(name, conform(rows.join(taken, key, "anti"), layout))
@@ -50,7 +52,7 @@ def append_orders_with_defaults(spark: SparkSession, source: Source, target: str
     warehouse = Warehouse(spark, target)
     if COMBINED_ORDERS not in warehouse:
         warehouse.replace(COMBINED_ORDERS, conform(prior, _COMBINED_ORDERS_LAYOUT))
-    supplied = map_orders(orders).selectExpr(*_SUPPLIED_ORDER_COLUMNS, "true AS appended")
+    supplied = map_orders(orders).select(*_SUPPLIED_ORDER_COLUMNS, F.lit(True).alias("appended"))
     append_new_keys(warehouse, COMBINED_ORDERS, supplied, "id")
     return warehouse.read(COMBINED_ORDERS)
 
@@ -64,14 +66,17 @@ def update_members_by_keys(spark: SparkSession, source: Source, target: str | No
     users = read_table(spark, source, USERS)
     warehouse, name = Warehouse(spark, target), SHOP_MEMBER.name
     if name not in warehouse:
-        ordinary = users.where(MIGRATED[USERS]).selectExpr(
-            "id AS user_id", f"{MemberGroup.ORDINARY} AS group_id", f"{MemberStatus.NORMAL} AS status"
+        ordinary = map_columns(
+            users.where(is_migrated(USERS)),
+            user_id="id",
+            group_id=F.lit(MemberGroup.ORDINARY),
+            status=F.lit(MemberStatus.NORMAL),
         )
         warehouse.replace(name, conform(ordinary, SHOP_MEMBER.layout))
-    updates = [
-        KeyedUpdate(users.where(IS_STAFF).select("id"), {"group_id": str(MemberGroup.STAFF)}),
-        KeyedUpdate(users.where(IS_PARTNER).select("id"), {"group_id": str(MemberGroup.PARTNER)}),
-        KeyedUpdate(users.where(IS_BLOCKED).select("id"), {"status": str(MemberStatus.BLOCKED)}),
+    regrouped = [
+        KeyedUpdate(users.where(matches("user_type", user_type)).select("id"), {"group_id": group})
+        for user_type, group in GROUP_OF_USER_TYPE.items()
     ]
-    updated = warehouse.replace(name, update_where_in(warehouse.read(name), "user_id", updates))
+    blocked = KeyedUpdate(users.where(F.isnotnull("blocked_at")).select("id"), {"status": MemberStatus.BLOCKED})
+    updated = warehouse.replace(name, update_where_in(warehouse.read(name), "user_id", [*regrouped, blocked]))
     return updated.select("user_id", "group_id", "status", "updates_applied")

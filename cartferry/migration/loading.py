@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartferry.operators.frames import aggregate, union_all
-from cartferry.operators.layout import conform
+from cartferry.operators.frames import constant_table, union_all
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.targets import (
+    LOADED_TABLES,
     SHOP_COUPON,
     SHOP_COUPON_NUMBER,
     SHOP_ORDER,
@@ -19,67 +20,66 @@ from cartferry.plans.targets import (
 )
 from cartferry.runtime import map_concurrently
 from cartferry.sources.legacy import PRIOR_ORDERS, PRIOR_REFUNDS, Source, TableReader, read_table
-from cartferry.sources.warehouse import Commit, Partitioning, Warehouse
-
-# The table that lists, for the latest load of each target table, the values that break its rules.
-VIOLATIONS = "rule_violations"
+from cartferry.sources.warehouse import Commit, Warehouse
 
 _PRIOR_ROWS = {SHOP_ORDER: PRIOR_ORDERS, SHOP_REFUNDMENT_DOC: PRIOR_REFUNDS}
 
 
+def report_name(table: TargetTable) -> str:
+    """The table that lists the values which broke ``table``'s rules at its latest load."""
+    return f"{table.name}_violations"
+
+
+def stored_violations(target: Warehouse) -> DataFrame:
+    """All violation reports in ``target`` as one frame."""
+    return union_all(target.read(name) for name in map(report_name, LOADED_TABLES) if name in target)
+
+
 def install_tables(source: Source, target: Warehouse, tables: Sequence[TargetTable] = TARGET_TABLES) -> None:
-    """Create the tables that ``target`` lacks as the new shop has them before the move, with its trial rows."""
+    """Create the tables that ``target`` lacks as the new shop has them before the move, trial rows included."""
+
+    def install(table: TargetTable) -> None:
+        commit.create_empty(table.name, table.installed)
+        if table in _PRIOR_ROWS:
+            commit.append(table.name, read_table(target.spark, source, _PRIOR_ROWS[table]))
+
     with target.commit() as commit:
-        for table in tables:
-            if table.name in target:
-                continue
-            commit.create_empty(table.name, table.installed)
-            if table in _PRIOR_ROWS:
-                prior = read_table(target.spark, source, _PRIOR_ROWS[table])
-                commit.append(table.name, conform(prior, table.installed))
+        map_concurrently(target.spark, install, [table for table in tables if table.name not in target])
+
+
+def independent_groups(tables: Sequence[TargetTable]) -> list[list[TargetTable]]:
+    """Groups that can be loaded side by side. Only the issued coupons wait, for the ids of their headers."""
+    coupons = [table for table in (SHOP_COUPON, SHOP_COUPON_NUMBER) if table in tables]
+    return [coupons, *([table] for table in tables if table not in coupons)]
 
 
 def stage_table(commit: Commit, candidates: Candidates, table: TargetTable) -> None:
     """Replace a table by all of its candidates, in its changed layout. One without a source is emptied."""
     if table.source is None:
         commit.create_empty(table.name, candidates.layouts[table])
-        return
-    headers = commit.read(SHOP_COUPON.name) if table is SHOP_COUPON_NUMBER else None
-    commit.replace(table.name, candidates.converted(table, candidates.rows(table, headers)))
-
-
-def stage_violations(commit: Commit, tables: Sequence[TargetTable], found: DataFrame) -> None:
-    """Replace the part of :data:`VIOLATIONS` that concerns ``tables``."""
-    if VIOLATIONS in commit.target:
-        commit.replace_partitions(VIOLATIONS, [table.name for table in tables], found)
     else:
-        commit.replace(VIOLATIONS, found, Partitioning("checked_table", "target_table"))
-
+        headers = commit.read(SHOP_COUPON.name) if table is SHOP_COUPON_NUMBER else None
+        commit.replace(table.name, candidates.converted(table, candidates.rows(table, headers)))
+    commit.record(table.name, migrated=True)
 
-def load_tables(source: Source, target: Warehouse, tables: Sequence[TargetTable]) -> None:
-    """Replace some tables and their part of the violation report in one commit.
 
-    Rows that break a rule are reported and loaded all the same.
-    """
-    candidates = Candidates(target.spark, source, tables, target)
-    with target.commit() as commit:
-        for table in tables:
-            stage_table(commit, candidates, table)
-        stage_violations(commit, tables, candidates.violations())
+def stage_report(commit: Commit, candidates: Candidates, table: TargetTable) -> None:
+    """Replace a table's violation report. This reads only the source columns that a rule applies to."""
+    if table.source is not None:
+        commit.replace(report_name(table), candidates.violations(table))
 
 
-def table_totals(target: TableReader) -> DataFrame:
-    """``target_table``, ``row_count`` and ``key_sum`` of the ten tables, read back from where they are stored."""
+def table_totals(spark: SparkSession, target: TableReader) -> DataFrame:
+    """``target_table``, ``row_count`` and ``key_sum`` of the ten tables, read back from their storage."""
 
     def keys_of(table: TargetTable) -> DataFrame:
-        return target.read(table.name).selectExpr(f"'{table.name}' AS target_table", f"{table.key} AS key", "1 AS row")
-
-    keys = map_concurrently(target.spark, keys_of, TARGET_TABLES)
-    names = ", ".join(f"'{table.name}'" for table in TARGET_TABLES)
-    every_table = target.spark.sql(f"VALUES {names} AS tables(target_table)")
-    return aggregate(
-        union_all([*keys, every_table]),
-        ["target_table"],
-        row_count="count(row)",
-        key_sum="coalesce(sum(CAST(key AS DECIMAL(38,0))), 0)",
+        key = F.col(table.key).cast("decimal(38,0)")
+        return target.read(table.name).select(F.lit(table.name).alias("target_table"), key.alias("key"))
+
+    stored = union_all(map_concurrently(spark, keys_of, TARGET_TABLES)).withColumn("is_row", F.lit(True))
+    even_if_empty = constant_table(spark, target_table=[table.name for table in TARGET_TABLES])
+    return (
+        union_all([stored, even_if_empty])
+        .groupBy("target_table")
+        .agg(F.count("is_row").alias("row_count"), F.zeroifnull(F.sum("key")).alias("key_sum"))
     )

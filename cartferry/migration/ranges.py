@@ -5,16 +5,16 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import ID_RANGE_WIDTH, id_range_start
-from cartferry.operators.frames import aggregate, union_all
+from cartferry.operators.frames import union_all
 from cartferry.operators.key_ranges import balanced_range_ends
 from cartferry.operators.layout import INT, AddColumn, column, conform, evolve
-from cartferry.plans import targets
-from cartferry.plans.mappings import ORDER_GOODS_COLUMNS, map_order_goods
-from cartferry.plans.scope import MIGRATED
-from cartferry.plans.targets import SHOP_ORDER_GOODS, TargetTable
-from cartferry.sources.legacy import NOTIFIES, ORDER_ITEMS, ORDERS, USERS, Source, read_shop, read_table
+from cartferry.plans.mappings import map_order_goods
+from cartferry.plans.scope import RANGED_TABLES, is_migrated
+from cartferry.plans.targets import LOADED_TABLES, SHOP_ORDER_GOODS, TargetTable
+from cartferry.sources.legacy import ORDER_ITEMS, Source, read_shop, read_table
 from cartferry.sources.warehouse import Commit, Warehouse
 
 # Enough to keep a large cluster busy, and little enough to repeat after a failure.
@@ -22,55 +22,55 @@ ROWS_PER_COMMIT = 5_000_000_000
 
 
 def key_range_batches(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per range of 1000 ids, the source rows and loaded rows of the five largest loads.
+    """Count, per range of 1000 ids, the source rows and loaded rows of the five loads that go by id.
 
     The figures let a range-by-range copy be checked range by range. Ranges without rows are left out, so
     the work follows the rows and not the span of the ids.
     """
 
     def ranges_of(name: str, rows: DataFrame) -> DataFrame:
-        fed = ", ".join(f"'{table.name}'" for table in targets.LOADED_TABLES if table.source == name)
-        placed = rows.where("id > 0").selectExpr(f"{id_range_start('id')} AS range_start", "*")
-        counts = aggregate(placed, ["range_start"], source_rows="count(*)", loaded_rows=f"count_if({MIGRATED[name]})")
-        return counts.selectExpr(
-            f"explode(array({fed})) AS target_table",
-            "range_start",
-            f"try_add(range_start, {ID_RANGE_WIDTH}) AS range_end",
-            "source_rows",
-            "loaded_rows",
+        fed_tables = F.lit([table.name for table in LOADED_TABLES if table.source == name])
+        return (
+            rows.where(F.col("id") > 0)
+            .groupBy(id_range_start("id").alias("range_start"))
+            .agg(F.count("*").alias("source_rows"), F.count_if(is_migrated(name)).alias("loaded_rows"))
+            .select(
+                F.explode(fed_tables).alias("target_table"),
+                "range_start",
+                F.try_add("range_start", F.lit(ID_RANGE_WIDTH)).alias("range_end"),
+                "source_rows",
+                "loaded_rows",
+            )
         )
 
-    shop = read_shop(spark, source, USERS, ORDERS, ORDER_ITEMS, NOTIFIES)
-    return union_all(ranges_of(name, rows) for name, rows in shop.items())
+    return union_all(ranges_of(name, rows) for name, rows in read_shop(spark, source, *RANGED_TABLES).items())
 
 
 class RangeLoad:
     """One run that appends mapped rows to a table in id order, behind a saved cursor.
 
     A range and the cursor are published together. Whatever a stopped run wrote beyond its cursor is never
-    seen, and committed ranges are never read or written again. Column ``load_run`` numbers the runs.
+    seen, and committed ranges are never written again. Column ``load_run`` numbers the runs.
     """
 
     def __init__(self, rows: DataFrame, table: TargetTable, target: Warehouse):
         self._rows, self._table, self._target = rows, table, target
-        self._progress_key = f"range_load.{table.name}"
         self._layout = evolve(table.layout_in(target), [AddColumn(column("load_run", INT))])
-        saved = target.progress(self._progress_key)
-        if saved is None:
+        if "cursor" not in target.progress(table.name):
             with target.commit() as commit:
                 commit.create_empty(table.name, self._layout)
-                commit.record(self._progress_key, {"cursor": 0, "run": 0})
-        self.run_number = target.progress(self._progress_key)["run"] + 1
+                commit.record(table.name, cursor=0, load_run=0)
+        self.run_number = target.progress(table.name)["load_run"] + 1
 
     @property
     def cursor(self) -> int:
         """All ids up to and including this one are committed."""
-        return self._target.progress(self._progress_key)["cursor"]
+        return self._target.progress(self._table.name)["cursor"]
 
     def run(self, up_to: int | None = None, rows_per_commit: int = ROWS_PER_COMMIT) -> None:
         """Commit the rows beyond the cursor, in ranges of about equal size however sparse the ids are."""
         key, pending = self._table.key, self._pending(up_to)
-        [(count, highest)] = pending.selectExpr("count(*)", f"max({key})").collect()
+        [(count, highest)] = pending.agg(F.count("*"), F.max(key)).collect()
         ranges = math.ceil(count / rows_per_commit)
         ends = balanced_range_ends(pending, key, ranges)[:-1] if ranges > 1 else []
         for end in (*ends, highest if up_to is None else up_to):
@@ -79,13 +79,14 @@ class RangeLoad:
                     self.stage_range(commit, end)
 
     def stage_range(self, commit: Commit, end: int) -> None:
-        rows = self._pending(end).selectExpr("*", f"{self.run_number} AS load_run")
+        rows = self._pending(end).withColumn("load_run", F.lit(self.run_number))
         commit.append(self._table.name, conform(rows, self._layout))
-        commit.record(self._progress_key, {"cursor": end, "run": self.run_number})
+        commit.record(self._table.name, cursor=end, load_run=self.run_number)
 
     def _pending(self, end: int | None) -> DataFrame:
-        beyond = self._rows.where(f"{self._table.key} > {self.cursor}")
-        return beyond if end is None else beyond.where(f"{self._table.key} <= {end}")
+        key = F.col(self._table.key)
+        beyond = self._rows.where(key > self.cursor)
+        return beyond if end is None else beyond.where(key <= end)
 
 
 def key_range_load_restart(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -95,17 +96,19 @@ def key_range_load_restart(spark: SparkSession, source: Source, target: str | No
     next range and stops before recording it. The second run knows only what is stored. Returns the stored
     lines with the run that loaded each.
     """
-    lines = map_order_goods(read_table(spark, source, ORDER_ITEMS))
-    [(lowest, highest)] = lines.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").collect()
+    lines = map_order_goods(read_table(spark, source, ORDER_ITEMS)).drop("source_id")
+    [(lowest, highest)] = lines.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).collect()
     stop_point = (lowest + highest) // 2 // ID_RANGE_WIDTH * ID_RANGE_WIDTH
 
     warehouse = Warehouse(spark, target)
     first = RangeLoad(lines, SHOP_ORDER_GOODS, warehouse)
     first.run(up_to=stop_point)
-    with warehouse.commit() as commit:
-        first.stage_range(commit, stop_point + ID_RANGE_WIDTH)
-        commit.abandon()
+    [(next_id,)] = lines.where(F.col("id") > first.cursor).agg(F.min("id")).collect()
+    if next_id is not None:
+        with warehouse.commit() as commit:
+            first.stage_range(commit, min(next_id + ID_RANGE_WIDTH, highest))
+            commit.abandon()
 
     reopened = Warehouse(spark, warehouse.location)
     RangeLoad(lines, SHOP_ORDER_GOODS, reopened).run()
-    return reopened.read(SHOP_ORDER_GOODS.name).selectExpr(*ORDER_GOODS_COLUMNS, "load_run")
+    return reopened.read(SHOP_ORDER_GOODS.name).select(*lines.columns, "load_run")

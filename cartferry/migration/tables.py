@@ -1,73 +1,77 @@
 """One job per target table.
 
-Each replaces its table in ``target``, lists the values that break the table's rules in ``rule_violations``,
-and returns the loaded columns of the stored rows. A second run gives the same rows, and an empty source
-gives an empty table. The column mappings are in :mod:`cartferry.plans.mappings`.
+Each replaces its table in ``target``, lists the values that break the table's rules in
+``<table>_violations``, and returns the loaded columns of the stored rows. Rows that break a rule are loaded
+all the same. A second run gives the same rows, and an empty source gives an empty table. The column mappings
+are in :mod:`cartferry.plans.mappings`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartferry.migration.loading import install_tables, load_tables
-from cartferry.plans import mappings, targets
+from cartferry.migration.loading import install_tables, stage_report, stage_table
+from cartferry.plans import targets
+from cartferry.plans.candidates import Candidates
 from cartferry.plans.targets import TargetTable
 from cartferry.sources.legacy import Source
 from cartferry.sources.warehouse import Warehouse
 
 
-def _load(source: Source, target: Warehouse, tables: list[TargetTable], columns: Iterable[str]) -> DataFrame:
-    load_tables(source, target, tables)
-    return target.read(tables[-1].name).selectExpr(*columns)
+def _load(source: Source, target: Warehouse, tables: list[TargetTable], *defaulted: str) -> DataFrame:
+    """Load tables in turn within one commit, and return the last with its filled and ``defaulted`` columns."""
+    candidates = Candidates(target.spark, source, tables, target)
+    with target.commit() as commit:
+        for table in tables:
+            stage_table(commit, candidates, table)
+            stage_report(commit, candidates, table)
+    return target.read(tables[-1].name).select(*candidates.filled_columns(tables[-1]), *defaulted)
 
 
 def migrate_areas(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the area tree into ``shop_areas`` as it is, damage included."""
-    return _load(source, Warehouse(spark, target), [targets.SHOP_AREAS], mappings.AREA_COLUMNS)
+    return _load(source, Warehouse(spark, target), [targets.SHOP_AREAS])
 
 
 def migrate_users(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the accounts' credentials into ``shop_user``, character for character."""
-    return _load(source, Warehouse(spark, target), [targets.SHOP_USER], mappings.USER_COLUMNS)
+    return _load(source, Warehouse(spark, target), [targets.SHOP_USER])
 
 
 def migrate_members(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the accounts' profiles into ``shop_member``, with member group, blocked status and local times."""
-    return _load(source, Warehouse(spark, target), [targets.SHOP_MEMBER], mappings.MEMBER_COLUMNS)
+    return _load(source, Warehouse(spark, target), [targets.SHOP_MEMBER])
 
 
 def migrate_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the orders that have an item total into ``shop_order``, with local times."""
-    return _load(source, Warehouse(spark, target), [targets.SHOP_ORDER], mappings.ORDER_COLUMNS)
+    return _load(source, Warehouse(spark, target), [targets.SHOP_ORDER])
 
 
 def migrate_order_goods(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load the order lines into ``shop_order_goods``."""
-    return _load(source, Warehouse(spark, target), [targets.SHOP_ORDER_GOODS], mappings.ORDER_GOODS_COLUMNS)
+    """Load the order lines into ``shop_order_goods``, whether or not their order is migrated."""
+    return _load(source, Warehouse(spark, target), [targets.SHOP_ORDER_GOODS])
 
 
 def migrate_coupon_headers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Extract one numbered header per campaign code from the flat coupon table into ``shop_coupon``."""
-    columns = ["id", *mappings.COUPON_HEADER_COLUMNS, "reg_obtain"]
-    return _load(source, Warehouse(spark, target), [targets.SHOP_COUPON], columns)
+    return _load(source, Warehouse(spark, target), [targets.SHOP_COUPON], "reg_obtain")
 
 
 def migrate_coupon_numbers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the campaign headers, then load the issued coupons into ``shop_coupon_number`` with their ids."""
-    tables = [targets.SHOP_COUPON, targets.SHOP_COUPON_NUMBER]
-    return _load(source, Warehouse(spark, target), tables, mappings.COUPON_NUMBER_COLUMNS)
+    return _load(source, Warehouse(spark, target), [targets.SHOP_COUPON, targets.SHOP_COUPON_NUMBER])
 
 
 def migrate_receipts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load the successful payment notifications into ``shop_collection_doc``, with the provider's raw fields."""
-    return _load(source, Warehouse(spark, target), [targets.SHOP_COLLECTION_DOC], mappings.RECEIPT_COLUMNS)
+    """Load the successful payment notifications into ``shop_collection_doc``, with their raw fields."""
+    return _load(source, Warehouse(spark, target), [targets.SHOP_COLLECTION_DOC])
 
 
 def migrate_comments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load the product reviews into ``shop_comment``, each with its order's number and time."""
-    return _load(source, Warehouse(spark, target), [targets.SHOP_COMMENT], mappings.COMMENT_COLUMNS)
+    """Load the product comments into ``shop_comment``, each with its order's number and time."""
+    return _load(source, Warehouse(spark, target), [targets.SHOP_COMMENT])
 
 
 def clear_refunds(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -81,9 +85,9 @@ def clear_refunds(spark: SparkSession, source: Source, target: str | None = None
     with warehouse.commit() as commit:
         commit.truncate(name)
     emptied = warehouse.read(name)
-    return emptied.selectExpr(
-        f"'{name}' AS target_table",
-        f"{rows_before}L AS rows_before",
-        "count(*) AS rows_after",
-        f"'{','.join(emptied.columns)}' AS column_names",
+    return emptied.agg(
+        F.lit(name).alias("target_table"),
+        F.lit(rows_before).cast("bigint").alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        F.lit(",".join(emptied.columns)).alias("column_names"),
     )

@@ -1,14 +1,11 @@
-"""Reading and writing the tab-separated files that databases export and bulk-load."""
+"""Comments that come in, or go out, as a database's tab-separated files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql import functions as F
 
-from cartferry.functions.text import NULL_MARKER, escape_field, unescape_field
-from cartferry.functions.times import storable, time_text
-from cartferry.operators.frames import first_label
-from cartferry.operators.layout import TEXT, TIME, map_columns
+from cartferry.operators.frames import union_all
 from cartferry.plans.mappings import map_comments
 from cartferry.sources.legacy import (
     COMMENT_DUMP,
@@ -20,95 +17,38 @@ from cartferry.sources.legacy import (
     read_table,
     read_tables,
 )
+from cartferry.sources.text_lines import format_lines, parse_lines
 from cartferry.sources.warehouse import Warehouse
 
 ARCHIVED_COMMENTS = "archived_comments"
 REJECTED_LINES = "rejected_comment_lines"
 COMMENT_LOAD_FILES = "shop_comment_load_files"
 
-_ZERO_TIME = "'0000-00-00 00:00:00'"
-
-# Spark's casts alone would also accept padding, plus signs and many other ways to write a time.
-_INTEGER_FORMAT = r"r'\A-?[0-9]+\z'"
-_TIME_FORMAT = r"r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z'"
-
-
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed fields of column ``raw_line`` and a ``reject_reason``. No line can make this fail.
-
-    ``schema`` has integer, text and time columns and starts with the id. The reason is the first that applies
-    of ``field_count``, ``bad_number``, ``missing_id`` and ``bad_time``; a rejected line has null fields.
-    """
-    texts = {field.name: f"nullif(get(_fields, {place}), {NULL_MARKER})" for place, field in enumerate(schema)}
-    values = {field.name: _parsed(texts[field.name], field) for field in schema}
-
-    def any_unreadable(fields: list[StructField], null_spelling: str = NULL_MARKER) -> str:
-        tests = (f"({texts[field.name]} <> {null_spelling} AND `{field.name}` IS NULL)" for field in fields)
-        return " OR ".join(tests) or "false"
-
-    reason = first_label(
-        {
-            "field_count": f"size(_fields) <> {len(schema)}",
-            "bad_number": any_unreadable([field for field in schema if isinstance(field.dataType, IntegralType)]),
-            "missing_id": f"`{schema.names[0]}` IS NULL",
-            "bad_time": any_unreadable([field for field in schema if field.dataType == TIME], _ZERO_TIME),
-        }
-    )
-    # Exploding a one-element array splits each line once; a plain alias would be copied into later filters.
-    split = lines.selectExpr("*", r"explode(array(split(raw_line, '\t'))) AS _fields")
-    judged = map_columns(split, values, "*").selectExpr("*", f"{reason} AS reject_reason")
-    kept = (f"if(reject_reason IS NULL, `{name}`, NULL) AS `{name}`" for name in schema.names)
-    return judged.selectExpr(*lines.columns, *kept, "reject_reason")
-
-
-def _parsed(text: str, field: StructField) -> str:
-    if field.dataType == TEXT:
-        return unescape_field(text)
-    if field.dataType != TIME and not isinstance(field.dataType, IntegralType):
-        raise ValueError(f"cannot read {field.simpleString()} from text")
-    written_as = _TIME_FORMAT if field.dataType == TIME else _INTEGER_FORMAT
-    return f"if({text} RLIKE {written_as}, try_cast({text} AS {field.dataType.simpleString()}), NULL)"
-
-
-def format_lines(rows: DataFrame) -> DataFrame:
-    """One column ``line`` with each row's values, escaped and joined by tabs."""
-
-    def field_text(field: StructField) -> str:
-        value = f"`{field.name}`"
-        if field.dataType == TEXT:
-            return escape_field(value)
-        return time_text(storable(value)) if field.dataType == TIME else f"CAST({value} AS STRING)"
-
-    fields = ", ".join(f"coalesce({field_text(field)}, {NULL_MARKER})" for field in rows.schema)
-    return rows.selectExpr(rf"concat_ws('\t', {fields}) AS line")
-
 
 def read_comment_dump(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Read the export of archived reviews into a typed table, and set the unreadable lines aside.
+    """Read the export of archived comments into a typed table, and set the unreadable lines aside.
 
-    Good lines go to ``archived_comments`` with unshifted times, and a zero date counts as null. Bad lines go
-    unchanged to ``rejected_comment_lines``. Returns one row per line, with its values or its reject reason.
+    Good lines go to ``archived_comments`` with unshifted times. Bad lines go unchanged to
+    ``rejected_comment_lines``. Returns one row per line, with its values or its reject reason.
     """
     parsed = parse_lines(read_table(spark, source, COMMENT_DUMP), SCHEMAS[COMMENTS])
-    accepted = parsed.where("reject_reason IS NULL").drop("raw_line", "reject_reason")
-    rejected = parsed.where("reject_reason IS NOT NULL").select("line_no", "raw_line", "reject_reason")
+    is_accepted = F.isnull("reject_reason")
     warehouse = Warehouse(spark, target)
     with warehouse.commit() as commit:
-        commit.replace(ARCHIVED_COMMENTS, accepted)
-        commit.replace(REJECTED_LINES, rejected)
-    reasons = warehouse.read(REJECTED_LINES).drop("raw_line")
-    return warehouse.read(ARCHIVED_COMMENTS).unionByName(reasons, allowMissingColumns=True)
+        commit.replace(ARCHIVED_COMMENTS, parsed.where(is_accepted).drop("raw_line", "reject_reason"))
+        commit.replace(REJECTED_LINES, parsed.where(~is_accepted).drop(*SCHEMAS[COMMENTS].names))
+    return union_all([warehouse.read(ARCHIVED_COMMENTS), warehouse.read(REJECTED_LINES).drop("raw_line")])
 
 
 def export_comment_load_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the migrated comments as UTF-8 text files for a bulk loader, and return the lines read back.
 
-    ``Warehouse.folders("shop_comment_load_files")`` names the folder. A second run publishes a complete new
+    ``Warehouse.paths("shop_comment_load_files")`` names the folder. A second run publishes a complete new
     folder in its place, so a loader that is still reading the old one is not disturbed.
     """
     comments = map_comments(*read_tables(spark, source, COMMENTS, ORDER_ITEMS, ORDERS))
     warehouse = Warehouse(spark, target)
     with warehouse.commit() as commit:
         commit.replace(COMMENT_LOAD_FILES, format_lines(comments.drop("source_id")), file_format="text")
-    lines = warehouse.read(COMMENT_LOAD_FILES)
-    return lines.selectExpr(r"CAST(substring_index(line, '\t', 1) AS BIGINT) AS id", "line")
+    first_field = F.substring_index("line", "\t", 1)
+    return warehouse.read(COMMENT_LOAD_FILES).select(first_field.cast("bigint").alias("id"), "line")

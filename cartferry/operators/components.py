@@ -1,64 +1,50 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds
-edges and needs a logarithmic number of passes even for long chains. Here both steps are an aggregation and
-a lookup, so a node with millions of neighbours is never gathered in one task.
+edges and needs few passes even for long chains. Here both steps are an aggregation and a lookup, so a node
+with millions of neighbours is never gathered in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartferry.operators.frames import aggregate
+from cartferry.operators.kernels import contract_links
+from cartferry.operators.layout import map_columns
 from cartferry.operators.skew import lookup
-from cartferry.runtime import materialize, materialize_and_count
+from cartferry.runtime import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, its lowest connected id, for every node that has an edge to another.
 
-    ``edges`` has two BIGINT columns ``a`` and ``b`` without nulls.
+    ``edges`` has two BIGINT columns ``a`` and ``b`` without nulls. Before each pass the tasks contract the
+    links that they happen to hold, which costs no shuffle and saves most passes.
     """
-    links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    proper = edges.where(F.col("a") != F.col("b"))
+    links = map_columns(proper, high=F.greatest("a", "b"), low=F.least("a", "b"))
+    # The graph is settled when it consists of stars: a node that has a lower neighbour has no other.
+    is_unsettled = (F.col("component") < F.col("id")) & (F.col("degree") > 1)
     while True:
-        links = materialize(_contract_within_batches(links).distinct())
-        ends = links.selectExpr("low", "stack(2, high, 1, low, 0) AS (id, downward)")
-        nodes = aggregate(ends, ["id"], component="min(low)", downward="sum(downward)", degree="count(*)")
-        nodes, unsettled = materialize_and_count(nodes, "downward > 0 AND degree > 1")
-        if not unsettled:
+        links = materialize(links.mapInPandas(contract_links, "high long, low long").distinct())
+        ends = links.select("low", F.explode(F.array("high", "low")).alias("id"))
+        nodes = ends.groupBy("id").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
+        nodes = materialize(nodes)
+        if nodes.where(is_unsettled).isEmpty():
             return nodes.select("id", "component")
         links = _small_star(materialize(_large_star(links, nodes)))
 
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to its lowest neighbour."""
-    lowest = nodes.selectExpr("id AS low", "component")
-    return lookup(links, lowest, "low", "inner", spread_by="high").selectExpr("high", "component AS low")
+    lowest = map_columns(nodes, low="id", component="component")
+    return map_columns(lookup(links, lowest, "low", "inner", spread_by="high"), high="high", low="component")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = aggregate(links, ["high"], lowest="min(low)")
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     linked = lookup(links, lowest, "high", "inner", spread_by="low")
-    return linked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-
-
-def _contract_within_batches(links: DataFrame) -> DataFrame:
-    """Replace the links within each Arrow batch by stars: same connectivity, fewer passes, no shuffle."""
-
-    def stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, positions = np.unique(np.concatenate([batch["high"], batch["low"]]), return_inverse=True)
-            high, low = np.split(positions, 2)
-            label = np.arange(len(ids))
-            while (label[high] != label[low]).any():
-                np.minimum.at(label, np.maximum(label[high], label[low]), np.minimum(label[high], label[low]))
-                while (label[label] != label).any():
-                    label = label[label]
-            yield pd.DataFrame({"high": ids, "low": ids[label]})[ids != ids[label]]
-
-    return links.mapInPandas(stars, "high long, low long")
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return map_columns(linked, high=moved, low="lowest")

@@ -1,21 +1,23 @@
 """The rules of a layout as queries that list what breaks them.
 
-Rows are checked before conversion, while an unfit value is still there to be seen. Every check takes rows
-with a ``source_id`` column and returns ``column_name``, ``source_id``, ``rule`` and ``found``.
+Rows are checked before conversion, while an unfit value is still there to be seen. The checks take rows with
+a ``source_id`` column and report ``column_name``, ``source_id``, ``rule`` and ``found``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartferry.functions.columns import any_of, count_true
 from cartferry.functions.text import match_key
-from cartferry.functions.times import LAST_STORABLE_TIME
-from cartferry.operators.frames import aggregate, findings, union_all
-from cartferry.operators.layout import TEXT, TIME, allowed_range, map_columns
+from cartferry.functions.times import LAST_STORABLE_TIME, clock_time
+from cartferry.operators.frames import findings, union_all
+from cartferry.operators.layout import BIGINT, TEXT, TIME, TINYINT, layout
 from cartferry.operators.skew import lookup
 from cartferry.runtime import measured
 
@@ -24,84 +26,92 @@ DOMAIN_RULES = ("length", "range", "time")
 VALUE_RULES = (*REQUIRED_RULES, *DOMAIN_RULES)
 ALL_RULES = (*VALUE_RULES, "unique")
 
+TINYINT_RANGE = (-128, 127)
+
+VIOLATION_LAYOUT = layout(column_name=TEXT, source_id=BIGINT, rule=TEXT, found=BIGINT)
+
 
 class ValueRule(NamedTuple):
     """One rule on one column, as expressions over a row."""
 
     column_name: str
     kind: str
-    broken: str
-    found: str
-    nearest_fit: str
+    broken: Column
+    found: Column | None = None
+    nearest_fit: Column | None = None
 
 
 def value_rules(rows: DataFrame, schema: T.StructType, kinds: Collection[str] = VALUE_RULES) -> list[ValueRule]:
     """The rules that can be judged row by row, for the columns that ``rows`` supplies."""
-    supplied = set(rows.columns)
-    rules = (rule for field in schema if field.name in supplied for rule in _rules_of(field))
-    return [rule for rule in rules if rule.kind in kinds]
-
-
-def _rules_of(field: T.StructField) -> list[ValueRule]:
-    name, value, rules = field.name, f"`{field.name}`", []
-    if field.metadata.get("required"):
-        empty = "''" if field.dataType == TEXT else f"CAST(0 AS {field.dataType.simpleString()})"
-        rules.append(ValueRule(name, "required", f"{value} IS NULL", "NULL", empty))
-    if limit := field.metadata.get("max_length"):
-        length = f"char_length({value})"
+    supplied = {field.name: field.dataType for field in rows.schema}
+    fields = [field for field in schema if field.name in supplied]
+    return [rule for field in fields for rule in _rules_of(field, supplied[field.name], kinds)]
+
+
+def _rules_of(field: T.StructField, supplied: T.DataType, kinds: Collection[str]) -> Iterator[ValueRule]:
+    name, declared = field.name, field.metadata
+    if "required" in kinds and declared.get("required"):
+        empty = F.lit("" if field.dataType == TEXT else "0").try_cast(field.dataType)
+        yield ValueRule(name, "required", F.isnull(name), nearest_fit=empty)
+    if "length" in kinds and (limit := declared.get("max_length")):
+        length = F.char_length(name)
         # The byte count is free and spares counting the code points of short values.
-        too_long = f"octet_length({value}) > {limit} AND {length} > {limit}"
-        rules.append(ValueRule(name, "length", too_long, length, f"left({value}, {limit})"))
-    if bounds := allowed_range(field):
-        low, high = bounds
-        clamped = f"least(greatest({value}, {low}), {high})"
-        rules.append(ValueRule(name, "range", f"{value} < {low} OR {value} > {high}", value, clamped))
-    if field.dataType == TIME:
-        rules.append(ValueRule(name, "time", f"{value} > {LAST_STORABLE_TIME}", "NULL", "NULL"))
-    return rules
-
-
-def breaks_any(rows: DataFrame, schema: T.StructType, kinds: Collection[str]) -> str:
+        too_long = (F.octet_length(name) > limit) & (length > limit)
+        yield ValueRule(name, "length", too_long, length, F.left(name, F.lit(limit)))
+    narrows = field.dataType == TINYINT and supplied != TINYINT
+    if "range" in kinds and (bounds := declared.get("value_range", narrows and TINYINT_RANGE)):
+        value, (low, high) = F.col(name), map(F.lit, bounds)
+        yield ValueRule(name, "range", ~value.between(low, high), value, F.least(F.greatest(value, low), high))
+    if "time" in kinds and field.dataType == supplied == TIME:
+        yield ValueRule(name, "time", F.col(name) > clock_time(LAST_STORABLE_TIME))
+
+
+def breaks_any(rows: DataFrame, schema: T.StructType, kinds: Collection[str]) -> Column:
     """A condition that holds for the rows that break at least one rule of the given kinds."""
-    return " OR ".join(f"({rule.broken})" for rule in value_rules(rows, schema, kinds)) or "false"
+    return any_of(rule.broken for rule in value_rules(rows, schema, kinds))
 
 
 def violations(rows: DataFrame, schema: T.StructType, kinds: Collection[str] = ALL_RULES) -> DataFrame:
     """One row per value that breaks a rule. Every holder of a repeated unique key is listed."""
-    cases = [
-        (rule.broken, _violation(rule.column_name, rule.kind, rule.found))
-        for rule in value_rules(rows, schema, kinds)
-    ]
-    reports = [findings(rows, ["source_id"], cases or [("false", _violation("", ""))])]
+    reports = []
+    if rules := value_rules(rows, schema, kinds):
+        cases = [(rule.broken, _violation(rule.column_name, rule.kind, rule.found)) for rule in rules]
+        reports.append(findings(rows, ["source_id"], cases))
     for field in schema:
         if "unique" in kinds and field.metadata.get("unique") and field.name in rows.columns:
             holders = with_first_holder(rows.select("source_id", field.name), field.name)
-            clashing = holders.where("first_holder IS NOT NULL")
-            reports.append(clashing.selectExpr("source_id", f"inline(array(struct({_violation(field.name, 'unique')})))"))
-    return union_all(reports).select("column_name", "source_id", "rule", "found")
+            clash = (F.isnotnull("first_holder"), _violation(field.name, "unique"))
+            reports.append(findings(holders, ["source_id"], [clash]))
+    return union_all(reports or [rows.select("source_id").limit(0)]).to(VIOLATION_LAYOUT)
 
 
-def _violation(column_name: str, kind: str, found: str = "NULL") -> str:
-    return f"'{column_name}' AS column_name, '{kind}' AS rule, CAST({found} AS BIGINT) AS found"
+def _violation(column_name: str, kind: str, found: Column | None = None) -> Column:
+    fields = {"column_name": column_name, "rule": kind, "found": found}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def with_first_holder(rows: DataFrame, column_name: str, row_id: str = "source_id") -> DataFrame:
-    """Add ``first_holder``: the lowest id among the rows that share this row's value, null if none does.
+    """Add ``first_holder``: the lowest id among the rows that share this row's value, null if no other does.
 
-    Text compares by its match key, and nulls never clash.
+    Text compares by its match key, and nulls never clash. Only the shared values are joined back, and they
+    are usually few enough to be broadcast.
     """
-    key = match_key(column_name) if rows.schema[column_name].dataType == TEXT else column_name
-    keyed = rows.selectExpr("*", f"{key} AS _key")
-    groups = aggregate(keyed.where("_key IS NOT NULL"), ["_key"], first_holder=f"min({row_id})", size="count(*)")
-    shared = measured(groups.where("size > 1").drop("size"))
-    return lookup(keyed, shared, "_key", spread_by=row_id).drop("_key")
+    is_text = rows.schema[column_name].dataType == TEXT
+    keyed = rows.withColumn("_key", match_key(column_name) if is_text else F.col(column_name))
+    shared = (
+        keyed.where(F.isnotnull(column_name))
+        .groupBy("_key")
+        .agg(F.min(row_id).alias("first_holder"), F.count("*").alias("_holders"))
+        .where(F.col("_holders") > 1)
+        .drop("_holders")
+    )
+    return lookup(keyed, measured(shared), "_key", spread_by=row_id).drop("_key")
 
 
 def coerce(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Force each value to the nearest one that fits, and count the changes in column ``warnings``."""
-    rules = value_rules(rows, schema)
-    values = {name: f"`{name}`" for name in rows.columns}
+    rules, values = value_rules(rows, schema), {}
     for rule in rules:
-        values[rule.column_name] = f"if({rule.broken}, {rule.nearest_fit}, {values[rule.column_name]})"
-    warnings = " + ".join(f"if({rule.broken}, 1, 0)" for rule in rules) or "0"
-    return map_columns(rows, values | {"warnings": warnings})
+        otherwise = values.get(rule.column_name, F.col(rule.column_name))
+        values[rule.column_name] = F.when(rule.broken, rule.nearest_fit).otherwise(otherwise)
+    return rows.withColumns(values | {"warnings": count_true(rule.broken for rule in rules)})

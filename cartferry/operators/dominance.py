@@ -14,98 +14,102 @@ The work is O(n log n) plus one row per pair of strips, whatever the shape of th
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cartferry.functions.columns import constant_array
 from cartferry.functions.numbers import hash_bucket
+from cartferry.operators.kernels import NOTHING, StripSolver
+from cartferry.operators.layout import map_columns
 from cartferry.operators.ordering import even_cuts, with_bucket
 
 MAX_STRIP_ROWS = 1_000_000
+
+# Coordinates are integers of at most this size, which leaves a double room for the tie-breaking fraction.
+FAR = 1 << 33
 TIE_BREAK_STEPS = 1 << 18
 
-NOTHING = {"sum": 0, "max": -(1 << 63)}
+_ANSWER = "id long, tag int, value long"
+_PARTIAL_ANSWER = f"{_ANSWER}, is_probe boolean, y double, vertical int, horizontal int"
+
+
+class Span(NamedTuple):
+    """The integers greater than ``above`` and at most ``up_to``. A missing end is open."""
+
+    above: Column | None = None
+    up_to: Column | None = None
+
+    def signed_ends(self) -> Iterator[tuple[Column, int]]:
+        """The span as a signed sum of spans that are open below."""
+        yield F.lit(FAR) if self.up_to is None else self.up_to, 1
+        if self.above is not None:
+            yield self.above, -1
 
 
 def aggregate_dominated(points: DataFrame, probes: DataFrame, how: str) -> DataFrame:
     """For each probe, the ``"sum"`` or ``"max"`` of ``value`` over the points it dominates.
 
-    ``points`` has columns ``id, x, y, value`` and ``probes`` has ``id, tag, x, y``: integers without nulls,
-    with coordinates below 2**33 in size. Returns ``id, tag, value``, one row per probe; an empty sum is 0
-    and an empty maximum is null. Both inputs are scanned three times.
+    ``points`` has columns ``id, x, y, value`` and ``probes`` has ``id, tag, x, y``, all integers without
+    nulls. Returns ``id, tag, value``, one row per probe; an empty sum is 0 and an empty maximum is null.
+    Both inputs are scanned three times.
     """
-    events = _events(points, "0", "value", is_probe=False).unionByName(
-        _events(probes, "tag", f"{NOTHING[how]}L", is_probe=True)
+    nothing = F.lit(NOTHING[how])
+    events = _events(points.withColumn("tag", F.lit(0)), is_probe=False).unionByName(
+        _events(probes.withColumn("value", nothing), is_probe=True)
     )
     size = events.count()
     busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, math.isqrt(size))
     strips = max(2, busy_cores, math.ceil(size / MAX_STRIP_ROWS))
     x_cuts, y_cuts = even_cuts(events, ["x", "y"], strips)
-    within_vertical, within_horizontal = _strip_solvers(how, np.unique(y_cuts))
+    solver = StripSolver(how, np.unique(y_cuts))
     answers = (
         with_bucket(events, "x", x_cuts, "vertical")
         .repartitionById(strips, "vertical")
         .groupBy("vertical")
-        .applyInPandas(
-            within_vertical, "id long, tag int, is_probe boolean, value long, y double, vertical int, band int"
-        )
-        .repartitionById(strips, "band")
-        .groupBy("band")
-        .applyInPandas(within_horizontal, "id long, tag int, value long")
+        .applyInPandas(lambda strip: solver.within_vertical(strip), _PARTIAL_ANSWER)
+        .repartitionById(strips, "horizontal")
+        .groupBy("horizontal")
+        .applyInPandas(lambda strip: solver.within_horizontal(strip), _ANSWER)
     )
-    return answers if how == "sum" else answers.selectExpr("id", "tag", f"nullif(value, {NOTHING[how]}L) AS value")
+    return answers if how == "sum" else answers.withColumn("value", F.nullif("value", nothing))
 
 
-def _events(rows: DataFrame, tag: str, value: str, is_probe: bool) -> DataFrame:
-    """Add a fraction to the coordinates, so that ties can be cut apart with points always before probes."""
-    step = f"{hash_bucket('id', TIE_BREAK_STEPS)} + {TIE_BREAK_STEPS if is_probe else 0}"
-    fraction = f"({step}) / {2 * TIE_BREAK_STEPS}"
-    return rows.selectExpr(
-        "id",
-        f"CAST({tag} AS INT) AS tag",
-        f"{is_probe} AS is_probe",
-        f"CAST({value} AS BIGINT) AS value",
-        f"x + {fraction} AS x",
-        f"y + {fraction} AS y",
-    )
+def count_in_boxes(points: DataFrame, rows: DataFrame, **boxes: tuple[Span, Span]) -> DataFrame:
+    """For each of ``rows``, its ``id`` and the number of ``points`` in each named box of an x and a y span.
 
+    A box is a signed sum of up to four dominance counts, and all of them are answered together.
+    """
+    corners = [
+        (name, x, y, x_sign * y_sign)
+        for name, spans in boxes.items()
+        for (x, x_sign), (y, y_sign) in product(*(span.signed_ends() for span in spans))
+    ]
+    listed = F.array(*(F.struct(x.alias("x"), y.alias("y")) for _, x, y, _ in corners))
+    probes = rows.select("id", F.posexplode(listed).alias("tag", "corner")).select("id", "tag", "corner.*")
+
+    def count_of(box: str) -> Column:
+        signs = constant_array([sign if name == box else 0 for name, _, _, sign in corners], "int")
+        return F.sum(F.col("value") * F.get(signs, "tag")).alias(box)
+
+    counted = aggregate_dominated(points.withColumn("value", F.lit(1)), probes, "sum")
+    return counted.groupBy("id").agg(*map(count_of, boxes))
 
-def _strip_solvers(how: str, y_cuts: np.ndarray) -> tuple[Callable, Callable]:
-    """Build both steps as closures, so that executors do not need this package installed."""
-    nothing, combine = NOTHING[how], np.add if how == "sum" else np.maximum
-
-    def answer(strip, rank):
-        """Combine into each probe the points above it in the frame that have a strictly lower rank.
-
-        Two different ranks first differ in exactly one bit, so one running aggregate per bit meets each
-        such point once.
-        """
-        is_probe, result = strip["is_probe"].to_numpy(), strip["value"].to_numpy()
-        offered = np.where(is_probe, nothing, result)
-        for bit in range(int(rank.max()).bit_length()):
-            upper = (rank >> bit) & 1 == 1
-            lower_half = pd.Series(np.where(upper, nothing, offered)).groupby(rank >> (bit + 1), sort=False)
-            running = lower_half.cumsum() if how == "sum" else lower_half.cummax()
-            result = np.where(upper, combine(result, running.to_numpy()), result)
-        return strip.assign(value=np.where(is_probe, result, offered))
-
-    def within_vertical(strip):
-        strip = strip.sort_values("y")
-        strip["band"] = np.searchsorted(y_cuts, strip["y"], side="right")
-        points = strip[~strip["is_probe"]]
-        per_band = np.full(len(y_cuts) + 1, nothing, dtype=np.int64)
-        combine.at(per_band, points["band"].to_numpy(), points["value"].to_numpy())
-        stand_ins = pd.DataFrame(
-            {"band": np.arange(1, len(per_band)), "value": combine.accumulate(per_band)[:-1]}
-        ).assign(id=0, tag=0, is_probe=False, y=-np.inf, vertical=strip["vertical"].iloc[0])
-        x_rank = np.unique(strip.pop("x").to_numpy(), return_inverse=True)[1]
-        return pd.concat([answer(strip, x_rank), stand_ins[stand_ins["value"] != nothing]])
-
-    def within_horizontal(strip):
-        strip = strip.sort_values("y")
-        answered = answer(strip, strip["vertical"].to_numpy())
-        return answered.loc[answered["is_probe"], ["id", "tag", "value"]]
-
-    return within_vertical, within_horizontal
+
+def _events(rows: DataFrame, is_probe: bool) -> DataFrame:
+    """Add a fraction to the coordinates, so that ties can be cut apart with points always before probes."""
+    step = hash_bucket("id", TIE_BREAK_STEPS) + (TIE_BREAK_STEPS if is_probe else 0)
+    fraction = step / (2 * TIE_BREAK_STEPS)
+    return map_columns(
+        rows,
+        id="id",
+        tag="tag",
+        is_probe=F.lit(is_probe),
+        value=F.col("value").cast("bigint"),
+        x=F.col("x") + fraction,
+        y=F.col("y") + fraction,
+    )

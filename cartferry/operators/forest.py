@@ -9,39 +9,41 @@ Nodes have a unique ``id`` and a ``parent`` that is null for a root.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cartferry.operators.frames import aggregate, union_all
+from cartferry.operators.frames import union_all
 from cartferry.operators.layout import map_columns
 from cartferry.operators.skew import lookup
-from cartferry.runtime import materialize_and_count
+from cartferry.runtime import materialize
 
 
-def fold_from_root(nodes: DataFrame, folds: Mapping[str, str]) -> DataFrame:
+def fold_from_root(nodes: DataFrame, **folds: Callable[[Column, Column], Column]) -> DataFrame:
     """Combine columns along the way from each node's root down to the node itself.
 
-    ``folds`` gives, per column ``c``, an associative expression over ``above.c`` (the upper part of the way)
-    and ``c`` (the lower part). Other columns pass through. ``parent`` is replaced by ``status``: ``rooted``,
-    ``orphaned`` if the way up reaches a missing parent, or ``cyclic``. Folds are null unless rooted.
+    Each fold is an associative function of a column's value over the upper and the lower part of the way.
+    Other columns pass through. ``parent`` is replaced by ``status``: ``rooted``, ``orphaned`` if the way up
+    reaches a missing parent, or ``cyclic``. The folded columns are null unless the node is rooted.
     """
-    own = [name for name in nodes.columns if name != "parent" and name not in folds]
-    step = {"parent": "above.parent", "orphaned": "coalesce(above.orphaned, true)", **folds}
-    latest = nodes.selectExpr("*", "false AS orphaned")
-    finished, climbing_count = [], None
+    above, is_climbing = F.col("above"), F.isnotnull("parent")
+    step = {name: fold(above[name], F.col(name)) for name, fold in folds.items()}
+    step |= {"parent": above["parent"], "orphaned": above.isNull() | above["orphaned"]}
+    latest = nodes.withColumn("orphaned", F.lit(False))
+    finished, climbing_before = [], None
     while True:
-        known = union_all([*finished, latest])
-        finished.append(latest.where("parent IS NULL"))
-        above = known.selectExpr("id AS parent", f"struct({', '.join(step)}) AS above")
-        climbed = map_columns(lookup(latest.where("parent IS NOT NULL"), above, "parent"), step, *own)
-        latest, remaining = materialize_and_count(climbed, "parent IS NOT NULL")
-        if remaining in (0, climbing_count):
+        ancestors = map_columns(union_all([*finished, latest]), parent="id", above=F.struct(*step))
+        finished.append(latest.where(~is_climbing))
+        climbed = lookup(latest.where(is_climbing), ancestors, "parent").withColumns(step).drop("above")
+        latest = materialize(climbed)
+        climbing = latest.where(is_climbing).count()
+        if climbing in (0, climbing_before):
             break
-        climbing_count = remaining
-    status = "CASE WHEN parent IS NOT NULL THEN 'cyclic' WHEN orphaned THEN 'orphaned' ELSE 'rooted' END"
-    rooted_values = (f"if(parent IS NULL AND NOT orphaned, {name}, NULL) AS {name}" for name in folds)
-    return union_all([*finished, latest]).selectExpr(*own, f"{status} AS status", *rooted_values)
+        climbing_before = climbing
+    status = F.when(is_climbing, "cyclic").when(F.col("orphaned"), "orphaned").otherwise("rooted")
+    outcome = {name: F.when(status == "rooted", F.col(name)) for name in folds} | {"status": status}
+    return union_all([*finished, latest]).withColumns(outcome).drop("parent", "orphaned")
 
 
 def subtree_sizes(nodes: DataFrame) -> DataFrame:
@@ -50,25 +52,21 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
     After k passes a node has counted its descendants less than 2**k levels down, and ``jump`` is its
     ancestor 2**k levels up, to which it hands that count in the next pass.
     """
-    state = nodes.selectExpr("id", "parent", "true AS present", "parent AS jump", "1L AS size")
-    jumping_count = None
+    is_jumping = F.isnotnull("jump")
+    start = {"is_node": F.lit(True), "jump": F.col("parent"), "size": F.lit(1).cast("bigint")}
+    state, jumping_before = nodes.select("id", "parent").withColumns(start), None
     while True:
-        jumping = state.where("jump IS NOT NULL")
-        onward = jumping.selectExpr("id AS jump", "jump AS further")
+        jumpers = state.where(is_jumping)
+        onward = map_columns(jumpers, jump="id", further="jump")
         parts = [
             state.drop("jump"),
-            jumping.selectExpr("jump AS id", "size"),
-            lookup(jumping.select("id", "jump"), onward, "jump", "inner").selectExpr("id", "further AS jump"),
+            map_columns(jumpers, id="jump", size="size"),
+            map_columns(lookup(jumpers.select("id", "jump"), onward, "jump", "inner"), id="id", jump="further"),
         ]
-        merged = aggregate(
-            union_all(parts),
-            ["id"],
-            parent="max(parent)",
-            present="max(present)",
-            jump="max(jump)",
-            size="sum(size)",
-        )
-        state, remaining = materialize_and_count(merged.where("present"), "jump IS NOT NULL")
-        if remaining in (0, jumping_count):
-            return state.where("jump IS NULL").select("id", "parent", "size")
-        jumping_count = remaining
+        kept = (F.max(name).alias(name) for name in ("parent", "is_node", "jump"))
+        merged = union_all(parts).groupBy("id").agg(*kept, F.sum("size").alias("size")).where("is_node")
+        state = materialize(merged)
+        jumping = state.where(is_jumping).count()
+        if jumping in (0, jumping_before):
+            return state.where(~is_jumping).select("id", "parent", "size")
+        jumping_before = jumping

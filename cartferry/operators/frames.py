@@ -1,40 +1,45 @@
-"""Shorthand for DataFrame steps that are written with SQL expression text."""
+"""Small steps that many jobs take: stacking frames, listing constants and turning conditions into rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartferry.functions.columns import ColumnOrName, any_of
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that one of them lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by ``keys`` and compute the named aggregate expressions, in the order given."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{value} AS `{name}`") for name, value in measures.items()))
+def constant_table(spark: SparkSession, **columns: Iterable) -> DataFrame:
+    """A few rows that become part of the plan. Rows from a Python list would need Python workers."""
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
-def first_label(conditions: Mapping[str, str]) -> str:
-    """An expression for the first label whose condition holds, or null."""
-    branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
-    return f"CASE {branches} END"
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """Put constant columns in front, to tell the rows of several frames apart once they are stacked."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
-def findings(rows: DataFrame, carried: Sequence[str], cases: Sequence[tuple[str, str]]) -> DataFrame:
-    """In one scan, emit a row for every ``(condition, select list)`` case that an input row meets.
+def findings(
+    rows: DataFrame, carried: Sequence[ColumnOrName], cases: Sequence[tuple[Column, Column]]
+) -> DataFrame:
+    """In one scan, emit the struct's fields for every ``(condition, struct)`` case that a row meets.
 
     Rows that meet no case, usually nearly all, are filtered out before any array is built.
     """
-    any_case = " OR ".join(f"({condition})" for condition, _ in cases)
-    found = ", ".join(f"CASE WHEN {condition} THEN struct({values}) END" for condition, values in cases)
-    return rows.where(any_case).selectExpr(*carried, f"inline(array_compact(array({found})))")
+    flagged = rows.where(any_of(condition for condition, _ in cases))
+    found = F.array(*(F.when(condition, fields) for condition, fields in cases))
+    return flagged.select(*carried, F.inline(F.array_compact(found)))
 
 
-def faults(rows: DataFrame, carried: Sequence[str], conditions: Mapping[str, str]) -> DataFrame:
+def faults(rows: DataFrame, carried: Sequence[ColumnOrName], conditions: Mapping[str, Column]) -> DataFrame:
     """One row per input row and label whose condition holds, with the label in column ``fault``."""
-    return findings(rows, carried, [(test, f"'{label}' AS fault") for label, test in conditions.items()])
+    cases = [(condition, F.struct(F.lit(label).alias("fault"))) for label, condition in conditions.items()]
+    return findings(rows, carried, cases)

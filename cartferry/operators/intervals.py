@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cartferry.functions.columns import constant_array
 from cartferry.operators.skew import lookup
 
 # Each grid is 2**3 times coarser than the one before.
@@ -18,12 +20,15 @@ def join_covering(points: DataFrame, intervals: DataFrame, spread_by: str) -> Da
     its own cell in each grid that is in use, of which there are at most eleven. Wide intervals make hot
     cells, whose points are spread by the hash of ``spread_by``.
     """
-    length = "CAST(high AS BIGINT) - low + 1"
-    grid = f"CAST(floor(log2({length}) / {GRID_STEP_BITS}) * {GRID_STEP_BITS} AS INT)"
-    graded = intervals.where("low <= high").selectExpr("*", f"{grid} AS _grid")
-    grids = sorted(row["_grid"] for row in graded.select("_grid").distinct().collect()) or [0]
-    filed = graded.selectExpr("*", "explode(sequence(shiftright(low, _grid), shiftright(high, _grid))) AS _cell")
-    cells = ", ".join(f"struct({bits} AS _grid, shiftright(position, {bits}) AS _cell)" for bits in grids)
-    visits = points.where("position IS NOT NULL").selectExpr("*", f"inline(array({cells}))")
+    low, high, position = F.col("low"), F.col("high"), F.col("position")
+    grid = F.floor(F.log2(high.cast("bigint") - low + 1) / GRID_STEP_BITS).cast("int") * GRID_STEP_BITS
+    graded = intervals.where(low <= high).withColumn("_grid", grid)
+    grids = constant_array(sorted(bits for (bits,) in graded.select("_grid").distinct().collect()), "int")
+    filed = graded.withColumn("_cell", F.explode(F.sequence(_cell_of(low), _cell_of(high))))
+    visits = points.withColumn("_grid", F.explode(grids)).withColumn("_cell", _cell_of(position))
     candidates = lookup(visits, filed, ["_grid", "_cell"], "inner", spread_by=spread_by)
-    return candidates.where("position >= low AND position <= high").drop("_grid", "_cell")
+    return candidates.where(position.between(low, high)).drop("_grid", "_cell")
+
+
+def _cell_of(position: Column) -> Column:
+    return F.call_function("shiftright", position, F.col("_grid"))

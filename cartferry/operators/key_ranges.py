@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartferry.functions.columns import constant_array
 
 # A KLL sketch of this size misplaces a cut by about 0.02% of the rows.
 SKETCH_SIZE = 16384
@@ -16,17 +19,17 @@ def balanced_range_ends(rows: DataFrame, key: str, ranges: int) -> list[int]:
     Every end is an existing key and the last is the highest. One scan feeds a mergeable sketch that keeps
     64-bit keys as they are, where ``percentile_approx`` would pass them through floating point.
     """
-    shares = ", ".join(f"{number / ranges}D" for number in range(1, ranges + 1))
-    summary = rows.selectExpr(f"kll_sketch_agg_bigint({key}, {SKETCH_SIZE}) AS sketch", f"max({key}) AS highest")
-    cuts = f"if(highest IS NULL, NULL, kll_sketch_get_quantile_bigint(sketch, array({shares})))"
-    [(ends, highest)] = summary.selectExpr(cuts, "highest").collect()
+    shares = constant_array([number / ranges for number in range(1, ranges + 1)], "double")
+    summary = rows.agg(F.kll_sketch_agg_bigint(key, SKETCH_SIZE).alias("sketch"), F.max(key).alias("highest"))
+    cuts = F.when(F.isnotnull("highest"), F.kll_sketch_get_quantile_bigint("sketch", shares))
+    [(ends, highest)] = summary.select(cuts, "highest").collect()
     return [] if highest is None else [*ends[:-1], highest]
 
 
-def range_number(key: str, ends: Sequence[int], first: int = 1) -> str:
-    """An expression that finds, by bisection, the number of the first range whose end is at least ``key``."""
+def range_number(key: Column, ends: Sequence[int], first: int = 1) -> Column:
+    """The number of the first range whose end is at least ``key``, found by bisection."""
     if len(ends) == 1:
-        return str(first)
+        return F.lit(first)
     half = len(ends) // 2
     lower, upper = range_number(key, ends[:half], first), range_number(key, ends[half:], first + half)
-    return f"if({key} <= {ends[half - 1]}L, {lower}, {upper})"
+    return F.when(key <= ends[half - 1], lower).otherwise(upper)

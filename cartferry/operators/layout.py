@@ -6,12 +6,14 @@ metadata, because Parquet keeps metadata but neither enforces nor keeps such rul
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartferry.functions.columns import ColumnOrName, as_column
 from cartferry.functions.times import storable, time_text
 
 BIGINT = T.LongType()
@@ -20,11 +22,10 @@ TINYINT = T.ByteType()
 BOOLEAN = T.BooleanType()
 TEXT = T.StringType()
 MONEY = T.DecimalType(15, 2)
+MONEY_TOTAL = T.DecimalType(38, 2)
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
-TINYINT_RANGE = (-128, 127)
-
 
 def column(
     name: str,
@@ -34,19 +35,20 @@ def column(
     value_range: tuple[int, int] | None = None,
     required: bool = False,
     unique: bool = False,
-    default: str | None = None,
+    default: str | int | bool | None = None,
     comment: str | None = None,
 ) -> T.StructField:
-    """A field with its rules. ``default`` is a SQL literal and ``max_length`` counts code points."""
+    """A field with its rules. ``max_length`` counts code points, and both ends of the range fit."""
     rules = {
         "max_length": max_length,
         "value_range": value_range and list(value_range),
-        "required": required,
-        "unique": unique,
+        "required": required or None,
+        "unique": unique or None,
         "default": default,
         "comment": comment,
     }
-    return T.StructField(name, data_type, metadata={rule: value for rule, value in rules.items() if value})
+    metadata = {rule: value for rule, value in rules.items() if value is not None}
+    return T.StructField(name, data_type, metadata=metadata)
 
 
 def layout(**types: T.DataType) -> T.StructType:
@@ -54,13 +56,6 @@ def layout(**types: T.DataType) -> T.StructType:
     return T.StructType([column(name, data_type) for name, data_type in types.items()])
 
 
-def allowed_range(field: T.StructField) -> tuple[int, int] | None:
-    """The declared range of a number column, or the range of a code column's type."""
-    if "value_range" in field.metadata:
-        return tuple(field.metadata["value_range"])
-    return TINYINT_RANGE if field.dataType == TINYINT else None
-
-
 def require_columns(table: str, present: Iterable[str], needed: Iterable[str]) -> None:
     known = {name.lower() for name in present}
     missing = [name for name in needed if name.lower() not in known]
@@ -122,27 +117,34 @@ def evolve(schema: T.StructType, changes: Iterable[LayoutChange]) -> T.StructTyp
     return schema
 
 
-def map_columns(rows: DataFrame, mapping: Mapping[str, str], *carried: str) -> DataFrame:
-    """Project ``rows`` through a ``{target column: expression}`` mapping, followed by ``carried``."""
-    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in mapping.items()), *carried)
+def map_columns(rows: DataFrame, /, **mapping: ColumnOrName) -> DataFrame:
+    """Project ``rows`` to the named columns, each given as a source column's name or as an expression."""
+    return rows.select(*(_named(value, name) for name, value in mapping.items()))
+
+
+def _named(value: ColumnOrName, name: str) -> ColumnOrName:
+    return name if isinstance(value, str) and value == name else as_column(value).alias(name)
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert rows to a layout, matching columns by name.
+    """Convert rows to a layout, matching columns by name and leaving out those that it has no place for.
 
     A column that ``rows`` lacks gets its default, or null. A default never replaces a supplied null. A
     value that the column's type cannot hold becomes null, and text is never cut; to find such values, check
     the rows with :mod:`cartferry.operators.constraints` before converting them.
     """
-    supplied = {field.name: field.dataType for field in rows.schema}
-    values = {field.name: _stored_value(field, supplied.get(field.name)) for field in schema}
-    return map_columns(rows, values).to(schema)
+    supplied = {field.name: field for field in rows.schema}
+    values = {field.name: _conversion(field, supplied.get(field.name)) for field in schema}
+    return rows.withColumns({name: value for name, value in values.items() if value is not None}).to(schema)
 
 
-def _stored_value(field: T.StructField, supplied: T.DataType | None) -> str:
-    value = f"`{field.name}`"
+def _conversion(field: T.StructField, supplied: T.StructField | None) -> Column | None:
+    """The value to store, or None where ``DataFrame.to`` does all that is needed."""
     if supplied is None:
-        value = field.metadata.get("default", "NULL")
-    elif supplied == TIME:
-        value = time_text(value) if field.dataType == TEXT else storable(value)
-    return f"try_cast({value} AS {field.dataType.simpleString()})"
+        return F.lit(field.metadata["default"]).cast(field.dataType) if "default" in field.metadata else None
+    if supplied.dataType == TIME:
+        return time_text(field.name) if field.dataType == TEXT else storable(field.name)
+    # A cast also sheds the rules of an earlier layout, which would otherwise stay on the column.
+    if supplied.dataType != field.dataType or supplied.metadata.keys() - field.metadata.keys():
+        return F.col(field.name).try_cast(field.dataType)
+    return None

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartferry.operators.frames import aggregate
-from cartferry.operators.layout import map_columns
-from cartferry.operators.skew import hot_keys, key_hash
+from cartferry.functions.columns import constant_array
+from cartferry.operators.skew import hot_keys
 from cartferry.runtime import fits_broadcast, materialize
 
 PIECE = "_piece"
@@ -21,27 +19,25 @@ PIECE = "_piece"
 def with_sequence(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... without gaps, ascending with nulls first.
 
-    ``order_by`` must identify a row. A distributed sort numbers the rows within each of its partitions, and
-    is stored so that its sampled boundaries cannot move. Only one count per partition is collected.
+    ``order_by`` must identify a row. A distributed sort counts off the rows within each of its partitions,
+    and is stored so that its sampled boundaries cannot move. Only one row per partition is collected.
     """
-    placed = materialize(
-        rows.orderBy(*order_by).selectExpr(
-            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place"
-        )
-    )
-    parts = sorted(aggregate(placed, ["_part"], size="count(*)", first_place="min(_place)").collect())
-    shifts = [0] * (parts[-1]["_part"] + 1 if parts else 1)
-    for part, first_number in zip(parts, accumulate((part.size for part in parts), initial=after + 1)):
-        shifts[part["_part"]] = first_number - part.first_place
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
-    return placed.selectExpr("* EXCEPT (_part, _place)", f"_place + {shift} AS {name}")
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order_by).withColumns(places))
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.min("_place")).collect())
+    shifts, next_number = {}, after + 1
+    for part, size, first_place in parts:
+        shifts[part] = next_number - first_place
+        next_number += size
+    by_part = constant_array([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)], "bigint")
+    return placed.withColumn(name, F.col("_place") + F.get(by_part, "_part")).drop(*places)
 
 
 def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:
     """Add the position of a number among distinct cut points, found by binary search."""
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=value, outputCol=name).transform(rows)
-    return bucketed.selectExpr(f"* EXCEPT ({name})", f"CAST({name} AS INT) AS {name}")
+    return bucketed.withColumn(name, F.col(name).cast("int"))
 
 
 def even_cuts(rows: DataFrame, values: Sequence[str], pieces: int) -> list[list[float]]:
@@ -53,15 +49,15 @@ def even_cuts(rows: DataFrame, values: Sequence[str], pieces: int) -> list[list[
 def split_hot_groups(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Prepare rows for :func:`over_groups` by cutting each hot group into consecutive pieces.
 
-    ``key`` and the number ``order`` are never null and together identify a row. Column :data:`PIECE` is
-    added only if there is a hot group, and is null in all other groups.
+    ``key`` and the number ``order`` are never null, and rows that agree in both are copies. Column
+    :data:`PIECE` is added only if there is a hot group, and is null in all other groups.
     """
     hot = {} if fits_broadcast(rows) else hot_keys(rows, [key])
     if not hot:
         return rows
-    is_hot = f"{key_hash([key])} IN ({', '.join(f'{hashed}L' for hashed in hot)})"
+    is_hot = F.xxhash64(key).isin(*hot)
     [cuts] = even_cuts(rows.where(is_hot), [order], sum(hot.values()))
-    return with_bucket(rows, order, cuts, PIECE).withColumn(PIECE, F.expr(f"if({is_hot}, {PIECE}, NULL)"))
+    return with_bucket(rows, order, cuts, PIECE).withColumn(PIECE, F.when(is_hot, F.col(PIECE)))
 
 
 def over_groups(
@@ -69,59 +65,50 @@ def over_groups(
     key: str,
     order: str,
     *,
-    running_sum: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
+    running: Sequence[str] = (),
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
 ) -> DataFrame:
-    """Add running sums, lags and leads per group, each given as ``{new column: expression}``.
+    """Add per group the columns ``running_<c>`` (sum so far), ``previous_<c>`` and ``following_<c>``.
 
     ``rows`` comes from :func:`split_hot_groups` and may have been filtered since. The windows run within
     each piece. What a piece needs from its neighbours is worked out on one summary row per piece; their
     number depends on the shuffle width and not on the data, so they are broadcast.
     """
-    running_sum, previous, following = running_sum or {}, previous or {}, following or {}
     is_split = PIECE in rows.columns
-    group = f"{key}, {PIECE}" if is_split else key
-    window = f"PARTITION BY {group} ORDER BY {order}"
-    so_far = f"{window} ROWS UNBOUNDED PRECEDING"
-    local = (
-        {name: f"sum({value}) OVER ({so_far})" for name, value in running_sum.items()}
-        | {name: f"lag({value}) OVER ({window})" for name, value in previous.items()}
-        | {name: f"lead({value}) OVER ({window})" for name, value in following.items()}
-    )
+    window = Window.partitionBy([key, PIECE] if is_split else [key]).orderBy(order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"running_{name}": F.sum(name).over(so_far) for name in running}
+    lags = {f"previous_{name}": F.lag(name).over(window) for name in previous}
+    leads = {f"following_{name}": F.lead(name).over(window) for name in following}
     if not is_split:
-        return rows.withColumns({name: F.expr(value) for name, value in local.items()})
+        return rows.withColumns(sums | lags | leads)
 
-    carried = _carried_between_pieces(rows, key, order, running_sum, previous, following)
-    is_first, is_last = (f"{side}({order}) OVER ({window}) IS NULL" for side in ("lag", "lead"))
+    handed = F.col("_handed")
+    is_first, is_last = F.lag(order).over(window).isNull(), F.lead(order).over(window).isNull()
     joined = (
-        {name: f"{local[name]} + coalesce(_carried_{name}, 0)" for name in running_sum}
-        | {name: f"if({is_first}, _carried_{name}, {local[name]})" for name in previous}
-        | {name: f"if({is_last}, _carried_{name}, {local[name]})" for name in following}
+        {name: value + F.zeroifnull(handed[name]) for name, value in sums.items()}
+        | {name: F.when(is_first, handed[name]).otherwise(value) for name, value in lags.items()}
+        | {name: F.when(is_last, handed[name]).otherwise(value) for name, value in leads.items()}
     )
-    with_carried = rows.join(F.broadcast(carried), [key, PIECE], "left")
-    return map_columns(with_carried, {name: f"`{name}`" for name in rows.columns} | joined)
+    pieces = _handed_to_pieces(rows, key, order, running, previous, following)
+    return rows.join(F.broadcast(pieces), [key, PIECE], "left").withColumns(joined).drop("_handed")
 
 
-def _carried_between_pieces(
+def _handed_to_pieces(
     rows: DataFrame,
     key: str,
     order: str,
-    running_sum: Mapping[str, str],
-    previous: Mapping[str, str],
-    following: Mapping[str, str],
+    running: Sequence[str],
+    previous: Sequence[str],
+    following: Sequence[str],
 ) -> DataFrame:
-    pieces = aggregate(
-        rows.where(f"{PIECE} IS NOT NULL"),
-        [key, PIECE],
-        **{name: f"sum({value})" for name, value in running_sum.items()},
-        **{name: f"max_by({value}, {order})" for name, value in previous.items()},
-        **{name: f"min_by({value}, {order})" for name, value in following.items()},
-    )
-    window = f"PARTITION BY {key} ORDER BY {PIECE}"
-    carried = (
-        {f"_carried_{name}": f"sum({name}) OVER ({window}) - {name}" for name in running_sum}
-        | {f"_carried_{name}": f"lag({name}) OVER ({window})" for name in previous}
-        | {f"_carried_{name}": f"lead({name}) OVER ({window})" for name in following}
+    """Per piece: the sums of the earlier pieces, the last values before it and the first values after it."""
+    pieces = Window.partitionBy(key).orderBy(PIECE)
+    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    handed = F.struct(
+        *(F.sum(F.sum(name)).over(earlier).alias(f"running_{name}") for name in running),
+        *(F.lag(F.max_by(name, order)).over(pieces).alias(f"previous_{name}") for name in previous),
+        *(F.lead(F.min_by(name, order)).over(pieces).alias(f"following_{name}") for name in following),
     )
-    return map_columns(pieces, carried, key, PIECE)
+    return rows.where(F.isnotnull(PIECE)).groupBy(key, PIECE).agg(handed.alias("_handed"))

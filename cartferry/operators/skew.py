@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import hash_bucket
+from cartferry.operators.frames import constant_table
 from cartferry.runtime import estimated_bytes, fits_broadcast, materialize, shuffle_width
 
 SAMPLE_BYTES = 1 << 20
@@ -16,12 +17,8 @@ MIN_SAMPLE_FRACTION = 0.001
 MIN_SAMPLE_HITS = 10
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key that would fill over half a shuffle partition: its hash, and how many pieces it needs.
+    """For each key that would fill over half a shuffle partition: its ``xxhash64`` and the pieces it needs.
 
     Null counts as a key. Both the number of hot keys and the sum of their pieces are bounded by a small
     multiple of the shuffle width, whatever the size of the data. The counts come from a sample, which can
@@ -30,8 +27,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     slots = 2 * shuffle_width(rows.sparkSession)
     narrow = rows.select(*keys)
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(estimated_bytes(narrow), 1)))
-    counts = narrow.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS hash").rollup("hash").count()
-    hits = dict(counts.orderBy(F.desc("count")).take(slots + 1))
+    counts = narrow.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    hits = dict(counts.orderBy(F.desc("count"), "hash").take(slots + 1))
     sampled = hits.pop(None, 0)
     return {
         hashed: math.ceil(count * slots / sampled)
@@ -54,7 +51,7 @@ def lookup(
     The result equals ``rows.join(table, on, how)`` for an inner, left, semi or anti join.
 
     * A table within the broadcast threshold is left to Spark, which does not shuffle ``rows`` at all.
-    * If only ``rows`` is that small, the table is cut down to their keys while it is scanned.
+    * If only the keys of ``rows`` are that small, the table is cut down to them while it is scanned.
     * Otherwise the rows of each hot key are spread over several tasks by the hash of ``spread_by``, and the
       table's rows for that key are repeated in each. Unlike adaptive skew handling, this also works when
       the table is the result of an aggregation.
@@ -66,10 +63,10 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    if fits_broadcast(rows):
-        return rows.join(table.join(rows.select(*keys), keys, "semi"), keys, how)
     if costly_rows:
         rows = materialize(rows)
+    if fits_broadcast(wanted := rows.select(*keys)):
+        return rows.join(table.join(wanted, keys, "semi"), keys, how)
     hot = hot_keys(rows, keys)
     return _salted_join(rows, table, keys, how, spread_by, hot) if hot else rows.join(table, keys, how)
 
@@ -77,14 +74,11 @@ def lookup(
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str, hot: dict[int, int]
 ) -> DataFrame:
-    listed = ", ".join(f"({hashed}L, {count})" for hashed, count in hot.items())
-    pieces = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_hash, _pieces)"))
-    types = dict(rows.dtypes)
-    is_hot = F.expr(key_hash([f"try_cast({key} AS {types[key]})" for key in keys]) + " = _hash")
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(pieces, is_hot, "left").selectExpr("* EXCEPT (_hash, _pieces)", f"{salt} AS _salt")
-
-    spread = salted(rows, hash_bucket(spread_by, "coalesce(_pieces, 1)"))
-    repeated = salted(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    hot_table = F.broadcast(constant_table(rows.sparkSession, _hash=hot.keys(), _pieces=hot.values()))
+    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)) == F.col("_hash")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    spread = rows.join(hot_table, is_hot, "left").withColumn("_salt", hash_bucket(spread_by, pieces))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    repeated = table.join(hot_table, is_hot, "left").withColumn("_salt", every_salt)
+    left, right = (side.drop("_hash", "_pieces") for side in (spread, repeated))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.operators.frames import aggregate, union_all
+from cartferry.functions.columns import count_true
+from cartferry.operators.frames import union_all
+from cartferry.runtime import fits_broadcast
 from cartferry.sources.warehouse import Commit
 
 
 class KeyedUpdate(NamedTuple):
-    """Set ``{column: expression}`` in the rows whose key is in the one-column frame ``keys``."""
+    """Set ``{column: constant or expression}`` in the rows whose key is in the one-column frame ``keys``."""
 
     keys: DataFrame
-    assignments: Mapping[str, str]
+    assignments: Mapping[str, Any]
 
 
 def update_where_in(rows: DataFrame, key: str, updates: Sequence[KeyedUpdate]) -> DataFrame:
@@ -25,49 +27,28 @@ def update_where_in(rows: DataFrame, key: str, updates: Sequence[KeyedUpdate]) -
     A later update sees and overrides the earlier ones. The key sets may be empty, hold repeats or be as large
     as the table. They are merged first, so any number of updates costs one join.
     """
-    marked = union_all(
-        update.keys.toDF(key).selectExpr(key, f"{number} AS _update") for number, update in enumerate(updates)
-    )
-    marks = {f"_in_{number}": f"bool_or(_update = {number})" for number in range(len(updates))}
-    updated = rows.join(aggregate(marked, [key], **marks), key, "left")
-    types = dict(rows.dtypes)
-    for mark, update in zip(marks, updates):
-        updated = updated.withColumns(
-            {
-                name: F.expr(f"if({mark}, CAST({value} AS {types[name]}), `{name}`)")
-                for name, value in update.assignments.items()
-            }
-        )
-    applied = " + ".join(f"if({mark}, 1, 0)" for mark in marks)
-    return updated.withColumn("updates_applied", F.expr(applied)).drop(*marks)
-
-
-def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFrame | None = None) -> list[str]:
-    """Remove the rows with the given keys from a partitioned table, add others, and name the partitions.
-
-    Only partitions that lose or gain a row are rewritten. Finding them reads just the key and whatever the
-    partition is computed from. Both frames are read twice, so they should be cheap.
+    marks = {f"_in_{number}": update for number, update in enumerate(updates)}
+    marked = union_all(update.keys.toDF(key).withColumn(mark, F.lit(True)) for mark, update in marks.items())
+    updated = rows.join(marked.groupBy(key).agg(*(F.max(mark).alias(mark) for mark in marks)), key, "left")
+    for mark, update in marks.items():
+        assigned = {
+            name: F.when(F.col(mark), F.lit(value).cast(rows.schema[name].dataType)).otherwise(F.col(name))
+            for name, value in update.assignments.items()
+        }
+        updated = updated.withColumns(assigned)
+    return updated.withColumn("updates_applied", count_true(map(F.col, marks))).drop(*marks)
+
+
+def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFrame) -> None:
+    """Remove the rows with the given keys from a stored table and add others.
+
+    Only the files that lose a row are rewritten, and finding them reads nothing but the key. A small table is
+    rewritten whole, which is cheaper than searching it. ``removed_keys`` is read twice.
     """
-    losing = commit.target.read(name).join(removed_keys, removed_keys.columns, "semi")
-    touched = losing if added is None else losing.unionByName(added)
-    return _rewrite_partitions(commit, name, touched, removed_keys, added)
-
-
-def upsert_rows(commit: Commit, name: str, key: str, rows: DataFrame) -> list[str]:
-    """Like :func:`merge_rows`, for a table whose partition follows from its key: no search is needed."""
-    return _rewrite_partitions(commit, name, rows, rows.select(key), rows)
-
-
-def _rewrite_partitions(
-    commit: Commit, name: str, touched: DataFrame, removed_keys: DataFrame, added: DataFrame | None
-) -> list[str]:
-    partitioning = commit.target.partitioning(name)
-    if partitioning is None:
-        raise ValueError(f"{name} is not partitioned")
-    values = touched.selectExpr(f"CAST({partitioning.expression} AS STRING)").distinct()
-    partitions = sorted(value for (value,) in values.collect())
-    if partitions:
-        stored = commit.target.read(name, partitions)
-        kept = stored.join(removed_keys, removed_keys.columns, "anti").selectExpr(*stored.columns)
-        commit.replace_partitions(name, partitions, kept if added is None else kept.unionByName(added))
-    return partitions
+    keys, stored = removed_keys.columns, commit.target.read(name)
+    if fits_broadcast(stored):
+        commit.truncate(name)
+    else:
+        holding = stored.select(*keys, "_metadata.file_path").join(removed_keys, keys, "semi")
+        stored = commit.take_files(name, [path for (path,) in holding.drop(*keys).distinct().collect()])
+    commit.append(name, stored.join(removed_keys, keys, "anti").unionByName(added))

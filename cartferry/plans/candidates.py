@@ -5,23 +5,27 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartferry.functions.text import match_key
 from cartferry.functions.times import overflows_when_shifted
 from cartferry.operators.constraints import ALL_RULES, violations
-from cartferry.operators.frames import union_all
+from cartferry.operators.frames import labelled, union_all
 from cartferry.operators.layout import conform, require_columns
 from cartferry.plans import mappings, targets
-from cartferry.plans.scope import MIGRATED
+from cartferry.plans.campaigns import summarize_campaigns
+from cartferry.plans.scope import is_migrated
 from cartferry.plans.targets import LOADED_TABLES, TargetTable
 from cartferry.sources.legacy import COMMENTS, COUPONS, ORDER_ITEMS, ORDERS, Source, read_shop
 from cartferry.sources.warehouse import Warehouse
 
-_ROW_BY_ROW = {
+_FROM_ONE_SOURCE = {
     targets.SHOP_AREAS: mappings.map_areas,
     targets.SHOP_USER: mappings.map_users,
     targets.SHOP_MEMBER: mappings.map_members,
     targets.SHOP_ORDER: mappings.map_orders,
     targets.SHOP_ORDER_GOODS: mappings.map_order_goods,
+    targets.SHOP_COUPON: mappings.map_coupon_headers,
     targets.SHOP_COLLECTION_DOC: mappings.map_receipts,
 }
 
@@ -45,17 +49,23 @@ class Candidates:
         if targets.SHOP_COMMENT in tables:
             needed += [ORDER_ITEMS, ORDERS]
         self.shop = read_shop(spark, source, *needed) if needed else {}
+        self._mapped: dict[TargetTable, DataFrame] = {}
 
     def rows(self, table: TargetTable, headers: DataFrame | None = None) -> DataFrame:
         """The mapped, unconverted rows of one table. Issued coupons need the stored ``headers``."""
         shop = self.shop
-        if table is targets.SHOP_COUPON:
-            return mappings.map_coupon_headers(shop[COUPONS])
         if table is targets.SHOP_COUPON_NUMBER:
             return mappings.map_coupon_numbers(shop[COUPONS], headers)
         if table is targets.SHOP_COMMENT:
             return mappings.map_comments(shop[COMMENTS], shop[ORDER_ITEMS], shop[ORDERS])
-        return _ROW_BY_ROW[table](shop[table.source])
+        if table not in self._mapped:
+            self._mapped[table] = _FROM_ONE_SOURCE[table](shop[table.source])
+        return self._mapped[table]
+
+    def filled_columns(self, table: TargetTable) -> list[str]:
+        """The columns that the load supplies, key first. All others take their defaults."""
+        mapped = self._rows_to_check(table, kinds=()).columns
+        return [table.key, *(name for name in mapped if name not in (table.key, "source_id"))]
 
     def converted(self, table: TargetTable, rows: DataFrame) -> DataFrame:
         """Mapped rows in the table's layout. Fails if the layout has no place for one of their columns."""
@@ -63,44 +73,37 @@ class Candidates:
         require_columns(table.name, self.layouts[table].names, rows.columns)
         return conform(rows, self.layouts[table])
 
-    def violations(self, kinds: Collection[str] = ALL_RULES) -> DataFrame:
+    def violations(self, table: TargetTable, kinds: Collection[str] = ALL_RULES) -> DataFrame:
         """``target_table``, ``column_name``, ``source_id``, ``rule`` and ``found`` for every unfit value."""
-        return union_all(
-            violations(self._rows_to_check(table, kinds), self.layouts[table], kinds).selectExpr(
-                f"'{table.name}' AS target_table", "*"
-            )
-            for table in self.tables
-        )
+        found = violations(self._rows_to_check(table, kinds), self.layouts[table], kinds)
+        return labelled(found, target_table=table.name)
 
     def counts(self) -> DataFrame:
         """Per target: its source, that source's row count and highest id, and the number of candidates."""
-        sources = dict.fromkeys(table.source for table in self.tables)
-        return union_all(self._counts_of(source) for source in sources)
+        return union_all(map(self._counts_of, dict.fromkeys(table.source for table in self.tables)))
 
     def _counts_of(self, source: str) -> DataFrame:
-        campaigns = f"count(DISTINCT {mappings.COUPON_KEY})"
-        loaded = ", ".join(
-            f"'{table.name}', {campaigns if table is targets.SHOP_COUPON else f'count_if({MIGRATED[source]})'}"
-            for table in self.tables
-            if table.source == source
-        )
-        totals = self.shop[source].selectExpr(
-            "count(*) AS source_rows", "max(id) AS source_max_id", f"map({loaded}) AS loaded"
-        )
-        return totals.selectExpr("*", "explode(loaded) AS (target_table, loaded_rows)").selectExpr(
-            "target_table", f"'{source}' AS source_table", "source_rows", "source_max_id", "loaded_rows"
+        kept, campaigns = F.count_if(is_migrated(source)), F.count_distinct(match_key("coupon_string"))
+        tables = [table for table in self.tables if table.source == source]
+        totals = self.shop[source].agg(
+            F.lit(source).alias("source_table"),
+            F.count("*").alias("source_rows"),
+            F.max("id").alias("source_max_id"),
+            *((campaigns if table is targets.SHOP_COUPON else kept).alias(table.name) for table in tables),
         )
+        about_source = ["source_table", "source_rows", "source_max_id"]
+        per_target = totals.unpivot(about_source, None, "target_table", "loaded_rows")
+        return per_target.select("target_table", *about_source, "loaded_rows")
 
     def _rows_to_check(self, table: TargetTable, kinds: Collection[str]) -> DataFrame:
         """Like :meth:`rows`, without the numbering and the joins that cannot affect any rule."""
         shop = self.shop
-        if table is targets.SHOP_COUPON:
-            return mappings.map_campaigns(mappings.summarize_campaigns(shop[COUPONS]))
+        if table is targets.SHOP_COUPON and table not in self._mapped:
+            return mappings.map_campaigns(summarize_campaigns(shop[COUPONS]))
         if table is not targets.SHOP_COMMENT:
             return self.rows(table)
-        # An order can only spoil a comment through its time, and file statistics usually rule that out.
+        # An order can only spoil a comment through its time, so hardly any order needs to be joined.
         late_orders = shop[ORDERS].where(overflows_when_shifted("created_at"))
         if "time" in kinds and not late_orders.isEmpty():
             return mappings.map_comments(shop[COMMENTS], shop[ORDER_ITEMS], late_orders)
-        no_order = ("CAST(NULL AS STRING) AS salt", "CAST(NULL AS TIMESTAMP_NTZ) AS ordered_at")
-        return mappings.map_stamped_comments(shop[COMMENTS].selectExpr("*", *no_order))
+        return mappings.map_unlinked_comments(shop[COMMENTS])

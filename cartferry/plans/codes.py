@@ -5,14 +5,7 @@ from __future__ import annotations
 from enum import IntEnum
 
 
-class Code(IntEnum):
-    """A code that formats as its number, so that it can be written into expressions."""
-
-    def __str__(self) -> str:
-        return str(self.value)
-
-
-class OrderState(Code):
+class OrderState(IntEnum):
     AWAITING_PAYMENT = 0
     PAID = 1
     SHIPPED = 2
@@ -23,19 +16,19 @@ class OrderState(Code):
     CANCELLED = -10
 
 
-class Sex(Code):
+class Sex(IntEnum):
     MALE = 1
     FEMALE = 2
     UNDISCLOSED = 3
 
 
-class MemberGroup(Code):
+class MemberGroup(IntEnum):
     ORDINARY = 4
     STAFF = 5
     PARTNER = 6
 
 
-class MemberStatus(Code):
+class MemberStatus(IntEnum):
     NORMAL = 1
     BLOCKED = 3
 
@@ -45,8 +38,3 @@ PAID_STATES = (*SOLD_STATES, OrderState.REFUND_REQUESTED, OrderState.REFUND_CONF
 
 # The new shop's id for the one payment provider that the old shop used.
 PAYMENT_PROVIDER = 5
-
-
-def is_one_of(value: str, codes) -> str:
-    """A condition that is false, not null, for a null value."""
-    return f"({value} IS NOT NULL AND {value} IN ({', '.join(map(str, codes))}))"

@@ -7,232 +7,181 @@ names the legacy row behind each result row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cartferry.functions.text import match_key
+from cartferry.functions.text import match_key, matches
 from cartferry.functions.times import local_time, time_text
-from cartferry.operators.frames import aggregate
 from cartferry.operators.layout import map_columns
-from cartferry.operators.ordering import with_sequence
 from cartferry.operators.skew import lookup
+from cartferry.plans.campaigns import number_campaigns, summarize_campaigns, used_flag, with_coupon_key
 from cartferry.plans.codes import PAYMENT_PROVIDER, MemberGroup, MemberStatus
-from cartferry.plans.scope import MIGRATED
-from cartferry.plans.targets import ADDED_ORDER_TIMES, PROVIDER_FIELDS
+from cartferry.plans.scope import is_migrated
+from cartferry.plans.targets import PROVIDER_FIELDS
 from cartferry.sources.legacy import COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, USERS
 
-SOURCE_ID = "id AS source_id"
-
-IS_STAFF = f"{match_key('user_type')} = 'staff'"
-IS_PARTNER = f"{match_key('user_type')} = 'partner'"
-IS_BLOCKED = "blocked_at IS NOT NULL"
-
-COUPON_KEY = match_key("coupon_string")
-
-AREA_COLUMNS = {
-    "area_id": "id",
-    "parent_id": "coalesce(parent_id, 0)",
-    "lft": "lft",
-    "rgt": "rgt",
-    "area_name": "name",
-    "active": "active",
-}
-
-USER_COLUMNS = {
-    "id": "id",
-    "username": "username",
-    "password": "encrypted_password",
-    "password_salt": "password_salt",
-    "email": "email",
-}
-
-MEMBER_COLUMNS = {
-    "user_id": "id",
-    "true_name": "name",
-    "telephone": "telephone",
-    "mobile": "mobile",
-    "contact_addr": "address",
-    "qq": "qq",
-    "msn": "msn",
-    "sex": "gender",
-    "birthday": "birthday",
-    "group_id": f"CASE WHEN {IS_STAFF} THEN {MemberGroup.STAFF} WHEN {IS_PARTNER} THEN {MemberGroup.PARTNER}"
-    f" ELSE {MemberGroup.ORDINARY} END",
-    "point": "integral",
-    "zip": "zipcode",
-    "status": f"if({IS_BLOCKED}, {MemberStatus.BLOCKED}, {MemberStatus.NORMAL})",
-    "time": local_time("created_at"),
-    "last_login": local_time("last_sign_in_at"),
-}
-
-ORDER_COLUMNS = {
-    "id": "id",
-    "order_no": "salt",
-    "user_id": "user_id",
-    "pay_type": str(PAYMENT_PROVIDER),
-    "status": "state",
-    "accept_name": "shipping_contact_name",
-    "postcode": "shipping_zipcode",
-    "telphone": "shipping_telephone",
-    "address": "shipping_address",
-    "mobile": "shipping_mobile",
-    "payable_amount": "items_total_price",
-    "real_amount": "items_total_price",
-    "payable_freight": "shipping_fee",
-    "real_freight": "shipping_fee",
-    "province": "shipping_state",
-    "city": "shipping_city",
-    "area": "shipping_district",
-    **{name: local_time(name) for name in ADDED_ORDER_TIMES if name != "updated_at"},
-    "create_time": local_time("created_at"),
-    "pay_time": local_time("deal_time"),
-    "send_time": local_time("send_goods_at"),
-    "completion_time": local_time("complete_time"),
-    "updated_at": local_time("updated_at"),
-    # The old shop writes "no invoice" as null and counts the kinds from 0; the new one uses 0 and counts from 1.
-    "invoice": "if(invoice_type IS NULL, 0, invoice_type + 1L)",
-    "postscript": "buyer_order_message",
-    "note": "seller_memo",
-    "invoice_title": "invoice_title",
-    "order_amount": "total_price",
-    "point": "integral",
-    "order_type": "order_type",
-}
-
-ORDER_GOODS_COLUMNS = {
-    "id": "id",
-    "order_id": "order_id",
-    "goods_id": "product_id",
-    "goods_price": "unit_price",
-    "real_price": "unit_price",
-    "goods_nums": "quantity",
-    "color": "swap_colors",
-    "color_content": "swap_colors_content",
-}
-
-# Over the result of summarize_campaigns. The header's id is added by numbering.
-COUPON_HEADER_COLUMNS = {
-    "old_string": "first.coupon_string",
-    "obtain_reason": "first.obtain_reason",
-    "name": "first.coupon_name",
-    "rule": "first.limit_price",
-    "money": "first.discount_fee",
-    "isActivity": "1",
-    "startTime": local_time("latest_start"),
-    "endTime": local_time("latest_end"),
-    "updateTime": local_time("earliest_update"),
-}
-
-COUPON_NUMBER_COLUMNS = {
-    "id": "id",
-    "number": "coupon_number",
-    "cid": "header_id",
-    "userid": "user_id",
-    "money": "discount_fee",
-    "status": "1",
-    # A coupon whose use is unknown counts as used, so that it cannot be spent a second time.
-    "isUse": "coalesce(is_used, 1)",
-    "order_id": "coalesce(order_id, 0)",
-    "startTime": local_time("coupon_start"),
-    "endTime": local_time("coupon_end"),
-    "createTime": local_time("created_at"),
-}
-
-RECEIPT_COLUMNS = {
-    "id": "id",
-    "order_id": "order_id",
-    "user_id": "CAST(NULL AS BIGINT)",
-    **{
-        f"ali_{name}": time_text(name) if name == "notify_time" else f"CAST({name} AS STRING)"
-        for name in PROVIDER_FIELDS
-    },
-    "amount": "total_fee",
-    "time": local_time("notify_time"),
-    "payment_id": str(PAYMENT_PROVIDER),
-    "pay_status": "1",
-    "if_del": "0",
-}
-
-# Over a comment together with the salt and ordered_at of its order.
-COMMENT_COLUMNS = {
-    "id": "id",
-    "user_id": "user_id",
-    "goods_id": "product_id",
-    "order_no": "salt",
-    "contents": "content",
-    "status": "abs(disabled - 1)",
-    "is_like": "is_like",
-    "time": local_time("ordered_at"),
-    "comment_time": local_time("created_at"),
-}
-
-# How each figure of a campaign is combined, and what a single coupon contributes to it. Combining partial
-# results in the same way gives the same answer, which incremental loads rely on. Structs compare by their
-# first field, so "first" is the coupon with the lowest id, nulls included.
-_CAMPAIGN_FIGURES = {
-    "first": ("min", "struct(id, coupon_string, obtain_reason, coupon_name, limit_price, discount_fee)"),
-    "latest_start": ("max", "coupon_start"),
-    "latest_end": ("max", "coupon_end"),
-    "earliest_update": ("min", "updated_at"),
-    "coupon_count": ("sum", "1"),
-    "issued_count": ("sum", "if(user_id IS NOT NULL, 1, 0)"),
-    "used_count": ("sum", f"if(user_id IS NOT NULL AND {COUPON_NUMBER_COLUMNS['isUse']} = 1, 1, 0)"),
-}
+# The legacy user types that have a member group of their own.
+GROUP_OF_USER_TYPE = {"staff": MemberGroup.STAFF, "partner": MemberGroup.PARTNER}
+
+
+def _flag(value: bool) -> Column:
+    return F.lit(value).cast("tinyint")
 
 
 def map_areas(areas: DataFrame) -> DataFrame:
     """All areas, unrepaired. A root gets parent 0."""
-    return map_columns(areas, AREA_COLUMNS, SOURCE_ID)
+    return map_columns(
+        areas,
+        area_id="id",
+        parent_id=F.zeroifnull("parent_id"),
+        lft="lft",
+        rgt="rgt",
+        area_name="name",
+        active="active",
+        source_id="id",
+    )
+
+
+def user_columns() -> dict[str, Column | str]:
+    """The credentials of an account. Hashes and salts are opaque text."""
+    return dict(
+        id="id",
+        username="username",
+        password="encrypted_password",
+        password_salt="password_salt",
+        email="email",
+    )
+
+
+def member_columns() -> dict[str, Column | str]:
+    """The profile of an account. Group and status follow from the account's own row, so nothing is joined."""
+    groups = (F.when(matches("user_type", kind), group) for kind, group in GROUP_OF_USER_TYPE.items())
+    status = F.when(F.isnotnull("blocked_at"), MemberStatus.BLOCKED).otherwise(MemberStatus.NORMAL)
+    return dict(
+        user_id="id",
+        true_name="name",
+        telephone="telephone",
+        mobile="mobile",
+        contact_addr="address",
+        qq="qq",
+        msn="msn",
+        sex="gender",
+        birthday="birthday",
+        group_id=F.coalesce(*groups, F.lit(MemberGroup.ORDINARY)),
+        point="integral",
+        zip="zipcode",
+        status=status.cast("tinyint"),
+        time=local_time("created_at"),
+        last_login=local_time("last_sign_in_at"),
+    )
 
 
 def map_users(users: DataFrame) -> DataFrame:
-    """The credentials of each account. Hashes and salts are opaque text."""
-    return map_columns(users.where(MIGRATED[USERS]), USER_COLUMNS, SOURCE_ID)
+    return map_columns(users.where(is_migrated(USERS)), **user_columns(), source_id="id")
 
 
 def map_members(users: DataFrame) -> DataFrame:
-    """The profile of each account. Group and status follow from the account's own row, so nothing is joined."""
-    return map_columns(users.where(MIGRATED[USERS]), MEMBER_COLUMNS, SOURCE_ID)
+    return map_columns(users.where(is_migrated(USERS)), **member_columns(), source_id="id")
+
 
+def map_accounts(users: DataFrame) -> DataFrame:
+    """The user and member columns in one row, for jobs that judge an account as a whole."""
+    return map_columns(users.where(is_migrated(USERS)), **user_columns(), **member_columns(), source_id="id")
 
-def map_orders(orders: DataFrame) -> DataFrame:
+
+def map_orders(orders: DataFrame, **more: Column | str) -> DataFrame:
     """The orders that have an item total. States are carried over without recoding."""
-    return map_columns(orders.where(MIGRATED[ORDERS]), ORDER_COLUMNS, SOURCE_ID)
+    return map_columns(
+        orders.where(is_migrated(ORDERS)),
+        id="id",
+        order_no="salt",
+        user_id="user_id",
+        pay_type=F.lit(PAYMENT_PROVIDER),
+        status="state",
+        accept_name="shipping_contact_name",
+        postcode="shipping_zipcode",
+        telphone="shipping_telephone",
+        address="shipping_address",
+        mobile="shipping_mobile",
+        payable_amount="items_total_price",
+        real_amount="items_total_price",
+        payable_freight="shipping_fee",
+        real_freight="shipping_fee",
+        province="shipping_state",
+        city="shipping_city",
+        area="shipping_district",
+        cancel_time=local_time("cancel_time"),
+        request_refundment_time=local_time("request_refundment_time"),
+        affirm_refundment_time=local_time("affirm_refundment_time"),
+        complete_refundment_time=local_time("complete_refundment_time"),
+        create_time=local_time("created_at"),
+        pay_time=local_time("deal_time"),
+        send_time=local_time("send_goods_at"),
+        completion_time=local_time("complete_time"),
+        updated_at=local_time("updated_at"),
+        # The old shop writes "no invoice" as null and counts the kinds from 0; the new one starts with none.
+        invoice=F.zeroifnull(F.col("invoice_type").cast("bigint") + 1),
+        postscript="buyer_order_message",
+        note="seller_memo",
+        invoice_title="invoice_title",
+        order_amount="total_price",
+        point="integral",
+        order_type="order_type",
+        source_id="id",
+        **more,
+    )
 
 
 def map_order_goods(order_items: DataFrame) -> DataFrame:
     """All order lines, also those whose order is missing or is not migrated."""
-    return map_columns(order_items.where(MIGRATED[ORDER_ITEMS]), ORDER_GOODS_COLUMNS, SOURCE_ID)
+    return map_columns(
+        order_items.where(is_migrated(ORDER_ITEMS)),
+        id="id",
+        order_id="order_id",
+        goods_id="product_id",
+        goods_price="unit_price",
+        real_price="unit_price",
+        goods_nums="quantity",
+        color="swap_colors",
+        color_content="swap_colors_content",
+        source_id="id",
+    )
 
 
 def map_receipts(notifies: DataFrame) -> DataFrame:
     """One receipt per successful payment notification, resent ones included."""
-    return map_columns(notifies.where(MIGRATED[NOTIFIES]), RECEIPT_COLUMNS, SOURCE_ID)
-
-
-def summarize_campaigns(coupons: DataFrame) -> DataFrame:
-    """One row per ``coupon_key``, over issued and unissued coupons alike.
-
-    Every task reduces its coupons to one row per campaign before the shuffle, so a campaign may be any size.
-    """
-    keyed = coupons.where("coupon_string IS NOT NULL").selectExpr("*", f"{COUPON_KEY} AS coupon_key")
-    figures = {name: f"{combine}({value})" for name, (combine, value) in _CAMPAIGN_FIGURES.items()}
-    return aggregate(keyed, ["coupon_key"], **figures)
-
-
-def combine_campaigns(summaries: DataFrame, **more: str) -> DataFrame:
-    """Merge summaries of disjoint sets of coupons into one row per campaign."""
-    figures = {name: f"{combine}({name})" for name, (combine, _) in _CAMPAIGN_FIGURES.items()}
-    return aggregate(summaries, ["coupon_key"], **figures, **more)
-
-
-def number_campaigns(campaigns: DataFrame, after: int = 0) -> DataFrame:
-    """Add gap-free ``id``s in the order of the latest start. The key breaks ties, so reruns agree."""
-    return with_sequence(campaigns, ["latest_start", "coupon_key"], "id", after)
+    as_text = {"notify_time": time_text("notify_time"), "total_fee": F.col("total_fee").cast("string")}
+    return map_columns(
+        notifies.where(is_migrated(NOTIFIES)),
+        id="id",
+        order_id="order_id",
+        user_id=F.lit(None).cast("bigint"),
+        **{f"ali_{name}": as_text.get(name, name) for name in PROVIDER_FIELDS},
+        amount="total_fee",
+        time=local_time("notify_time"),
+        payment_id=F.lit(PAYMENT_PROVIDER),
+        pay_status=_flag(True),
+        if_del=_flag(False),
+        source_id="id",
+    )
 
 
 def map_campaigns(campaigns: DataFrame, *carried: str) -> DataFrame:
-    """Header columns from campaign summaries. A header stands for its lowest-id coupon."""
-    return map_columns(campaigns, COUPON_HEADER_COLUMNS, "first.id AS source_id", *carried)
+    """The ``carried`` columns of campaign summaries, then a header that stands for the lowest-id coupon."""
+    return map_columns(
+        campaigns,
+        **{name: name for name in carried},
+        old_string="first.coupon_string",
+        obtain_reason="first.obtain_reason",
+        name="first.coupon_name",
+        rule="first.limit_price",
+        money="first.discount_fee",
+        isActivity=_flag(True),
+        startTime=local_time("latest_start"),
+        endTime=local_time("latest_end"),
+        updateTime=local_time("earliest_update"),
+        source_id="first.id",
+    )
 
 
 def map_coupon_headers(coupons: DataFrame) -> DataFrame:
@@ -245,29 +194,67 @@ def map_coupon_numbers(coupons: DataFrame, headers: DataFrame | None, *carried:
 
     Without ``headers`` nothing is joined and ``cid`` stays null, which is enough for checking values.
     """
-    issued = coupons.where(MIGRATED[COUPONS])
+    issued = coupons.where(is_migrated(COUPONS))
     if headers is None:
-        return map_columns(issued, COUPON_NUMBER_COLUMNS | {"cid": "NULL"}, SOURCE_ID)
-    ids = headers.selectExpr(f"{match_key('old_string')} AS coupon_key", "id AS header_id", *carried)
-    linked = lookup(issued.selectExpr("*", f"{COUPON_KEY} AS coupon_key"), ids, "coupon_key")
-    return map_columns(linked, COUPON_NUMBER_COLUMNS, SOURCE_ID, *carried)
-
-
-def order_stamps(orders: DataFrame) -> DataFrame:
-    """What a comment takes from its order, by ``order_id``. Orders that are not migrated count too."""
-    return orders.selectExpr("id AS order_id", "salt", "created_at AS ordered_at")
+        linked = issued.withColumn("cid", F.lit(None).cast("bigint"))
+    else:
+        ids = headers.select(match_key("old_string").alias("coupon_key"), F.col("id").alias("cid"), *carried)
+        linked = lookup(with_coupon_key(issued), ids, "coupon_key")
+    return map_columns(
+        linked,
+        id="id",
+        number="coupon_number",
+        cid="cid",
+        userid="user_id",
+        money="discount_fee",
+        status=_flag(True),
+        isUse=used_flag(),
+        order_id=F.zeroifnull("order_id"),
+        startTime=local_time("coupon_start"),
+        endTime=local_time("coupon_end"),
+        createTime=local_time("created_at"),
+        source_id="id",
+        **{name: name for name in carried},
+    )
+
+
+def comment_status() -> Column:
+    """1 for a visible comment and 0 for a hidden one: the old shop's ``disabled`` flag, inverted."""
+    return F.abs(F.col("disabled") - 1)
 
 
 def line_links(order_items: DataFrame) -> DataFrame:
-    return order_items.selectExpr("id AS order_item_id", "order_id")
+    """The order of each line, by the name under which a comment knows the line."""
+    return map_columns(order_items, order_item_id="id", order_id="order_id")
 
 
 def map_comments(comments: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """All comments, with the number and time of the order that their line belongs to, if there is one."""
-    with_line = lookup(comments, line_links(order_items), "order_item_id")
-    return map_stamped_comments(lookup(with_line, order_stamps(orders), "order_id", costly_rows=True))
-
+    """All comments, with the number and time of the order that their line belongs to, if there is one.
 
-def map_stamped_comments(comments: DataFrame) -> DataFrame:
-    """For comments that already carry the columns of :func:`order_stamps`."""
-    return map_columns(comments, COMMENT_COLUMNS, SOURCE_ID)
+    Lines and orders that are not migrated count too.
+    """
+    stamps = map_columns(orders, order_id="id", order_no="salt", ordered_at="created_at")
+    with_line = lookup(comments, line_links(order_items), "order_item_id")
+    return _map_stamped_comments(lookup(with_line, stamps, "order_id", costly_rows=True))
+
+
+def map_unlinked_comments(comments: DataFrame) -> DataFrame:
+    """All comments as if none had an order, which needs no join and is enough for checking their values."""
+    no_order = {"order_no": F.lit(None).cast("string"), "ordered_at": F.lit(None).cast("timestamp_ntz")}
+    return _map_stamped_comments(comments.withColumns(no_order))
+
+
+def _map_stamped_comments(comments: DataFrame) -> DataFrame:
+    return map_columns(
+        comments,
+        id="id",
+        user_id="user_id",
+        goods_id="product_id",
+        order_no="order_no",
+        contents="content",
+        status=comment_status(),
+        is_like="is_like",
+        time=local_time("ordered_at"),
+        comment_time=local_time("created_at"),
+        source_id="id",
+    )

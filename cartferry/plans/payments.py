@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartferry.plans.scope import MIGRATED
+from cartferry.functions.text import non_empty
+from cartferry.plans.scope import is_migrated
 from cartferry.sources.legacy import NOTIFIES
 
 PAYMENT_KEY = ("trade_no", "lone_id")
@@ -16,4 +18,5 @@ def receipts_by_payment(notifies: DataFrame) -> DataFrame:
     The provider resends a message under new ids but with exactly the same trade number. A message without a
     trade number cannot be matched to any other, so ``lone_id`` makes it a payment by itself.
     """
-    return notifies.where(MIGRATED[NOTIFIES]).selectExpr("*", "if(trade_no <> '', NULL, id) AS lone_id")
+    lone_id = F.when(non_empty("trade_no").isNull(), F.col("id"))
+    return notifies.where(is_migrated(NOTIFIES)).withColumn("lone_id", lone_id)

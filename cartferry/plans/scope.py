@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from cartferry.functions.text import match_key
-from cartferry.sources.legacy import AREAS, COMMENTS, COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, USERS
-
-# Ids of 0 and below are the old shop's system rows.
-_REAL_ROW = {"id_not_positive": "id > 0"}
-
-# Per source: the conditions that a row must meet, each under the reason for which it is otherwise left
-# behind. None of them is ever null.
-REQUIREMENTS = {
-    AREAS: {},
-    USERS: _REAL_ROW,
-    ORDERS: _REAL_ROW | {"no_item_total": "items_total_price IS NOT NULL"},
-    ORDER_ITEMS: _REAL_ROW,
-    COUPONS: {"no_coupon_string": "coupon_string IS NOT NULL", "not_issued": "user_id IS NOT NULL"},
-    NOTIFIES: _REAL_ROW | {"not_successful": f"{match_key('trade_status')} <=> 'trade_success'"},
-    COMMENTS: {},
-}
-
-MIGRATED = {table: f"({' AND '.join(tests.values()) or 'true'})" for table, tests in REQUIREMENTS.items()}
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartferry.functions.columns import all_of
+from cartferry.functions.text import matches
+from cartferry.sources.legacy import COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, USERS
+
+# The tables that are loaded by ranges of positive ids. Ids of 0 and below are the old shop's system rows.
+RANGED_TABLES = (USERS, ORDERS, ORDER_ITEMS, NOTIFIES)
+
+FILTERED_TABLES = (*RANGED_TABLES, COUPONS)
+
+
+def requirements(table: str) -> dict[str, Column]:
+    """What a row must meet, each under the reason for which it is otherwise left behind. None is ever null."""
+    conditions = {}
+    if table in RANGED_TABLES:
+        conditions["id_not_positive"] = F.col("id") > 0
+    if table == ORDERS:
+        conditions["no_item_total"] = F.isnotnull("items_total_price")
+    if table == NOTIFIES:
+        conditions["not_successful"] = matches("trade_status", "TRADE_SUCCESS")
+    if table == COUPONS:
+        conditions["no_coupon_string"] = F.isnotnull("coupon_string")
+        conditions["not_issued"] = F.isnotnull("user_id")
+    return conditions
+
+
+def is_migrated(table: str) -> Column:
+    """Whether a row of the named legacy table is loaded. For coupons that means: as an issued coupon."""
+    return all_of(requirements(table).values())

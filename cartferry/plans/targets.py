@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cartferry.operators.layout import (
     BIGINT,
@@ -25,7 +26,7 @@ from cartferry.operators.layout import (
     evolve,
     layout,
 )
-from cartferry.plans.codes import Code, OrderState, Sex
+from cartferry.plans.codes import OrderState, Sex
 from cartferry.sources import legacy
 from cartferry.sources.warehouse import Warehouse
 
@@ -80,14 +81,14 @@ class TargetTable:
 
     def layout_in(self, target: Warehouse) -> StructType:
         """The changed layout of the table as ``target`` holds it, so a site's own columns are kept."""
-        return evolve(target.schema(self.name), self.changes) if self.name in target else self.layout
+        return evolve(target.table(self.name).schema, self.changes) if self.name in target else self.layout
 
 
-def _varchar(name: str, **rules):
+def _varchar(name: str, **rules) -> StructField:
     return column(name, TEXT, max_length=VARCHAR_LENGTH, **rules)
 
 
-def _legend(codes: type[Code]) -> str:
+def _legend(codes: type[IntEnum]) -> str:
     return ", ".join(f"{code} {code.name.lower().replace('_', ' ')}" for code in codes)
 
 
@@ -99,7 +100,7 @@ SHOP_AREAS = TargetTable(
     changes=[
         AddColumn(column("lft", INT, required=True, comment="Left nested-set bound"), after="parent_id"),
         AddColumn(column("rgt", INT, required=True, comment="Right nested-set bound"), after="lft"),
-        AddColumn(column("active", TINYINT, required=True, default="0", comment="1 in use"), after="area_name"),
+        AddColumn(column("active", TINYINT, required=True, default=0, comment="1 in use"), after="area_name"),
     ],
 )
 
@@ -147,7 +148,7 @@ SHOP_MEMBER = TargetTable(
     ),
     changes=[
         ChangeColumn(_varchar("qq", comment="Chat handle")),
-        ChangeColumn(column("sex", TINYINT, required=True, default=str(Sex.UNDISCLOSED), comment=_legend(Sex))),
+        ChangeColumn(column("sex", TINYINT, required=True, default=Sex.UNDISCLOSED, comment=_legend(Sex))),
         AddColumn(_varchar("history"), after="custom"),
     ],
 )
@@ -158,11 +159,11 @@ SHOP_ORDER = TargetTable(
     source=legacy.ORDERS,
     installed=evolve(
         legacy.SCHEMAS[legacy.PRIOR_ORDERS],
-        [ChangeColumn(column(flag, TINYINT, default="0")) for flag in ("pay_status", "if_del")],
+        [ChangeColumn(column(flag, TINYINT, default=0)) for flag in ("pay_status", "if_del")],
     ),
     changes=[
         ChangeColumn(_varchar("distribution", comment="Delivery details from the warehouse system")),
-        ChangeColumn(column("status", TINYINT, default="0", comment=_legend(OrderState))),
+        ChangeColumn(column("status", TINYINT, default=0, comment=_legend(OrderState))),
         ChangeColumn(_varchar("province", comment="Name of the province")),
         ChangeColumn(_varchar("city", comment="Name of the city")),
         ChangeColumn(_varchar("area", comment="Name of the district")),
@@ -212,7 +213,7 @@ SHOP_COUPON = TargetTable(
     changes=[
         AddColumn(_varchar("obtain_reason", required=True, comment="Why the coupons are handed out")),
         AddColumn(_varchar("old_string", required=True, comment="Campaign code in the old shop")),
-        AddColumn(column("reg_obtain", BOOLEAN, required=True, default="false", comment="Given on sign-up")),
+        AddColumn(column("reg_obtain", BOOLEAN, required=True, default=False, comment="Given on sign-up")),
     ],
 )
 
@@ -232,7 +233,7 @@ SHOP_COUPON_NUMBER = TargetTable(
         endTime=TIME,
         createTime=TIME,
     ),
-    changes=[AddColumn(column("order_id", BIGINT, default="0", comment="Order it was spent on, or 0"))],
+    changes=[AddColumn(column("order_id", BIGINT, default=0, comment="Order it was spent on, or 0"))],
 )
 
 SHOP_REFUNDMENT_DOC = TargetTable(
@@ -277,7 +278,7 @@ SHOP_COMMENT = TargetTable(
         disable=TINYINT,
     ),
     changes=[
-        ChangeColumn(column("status", TINYINT, required=True, default="0", comment="0 hidden, 1 visible")),
+        ChangeColumn(column("status", TINYINT, required=True, default=0, comment="0 hidden, 1 visible")),
         DropColumn("disable"),
     ],
 )

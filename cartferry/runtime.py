@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.files import Folder
 
@@ -19,6 +21,8 @@ MAX_CONCURRENT_ACTIONS = 16
 T = TypeVar("T")
 R = TypeVar("R")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -33,8 +37,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that lasts as long as the Spark application."""
-    return Folder(spark, shared_folder(spark)).make_temporary("cartferry-scratch")
+    """A new folder on shared storage. It lasts until the :func:`scratch_scope` or the application ends."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{uuid4().hex}"
+    return Folder(spark, shared_folder(spark)).subfolder_until_exit("cartferry-scratch")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space used within the block, so that a long-lived application does not fill up.
+
+    DataFrames built within the block must not be used after it.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_subfolder("cartferry-scratch") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,17 +65,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count in the same pass the rows that meet ``condition``."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate: based on file sizes for scans, and far too high for the result of a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -82,14 +95,15 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 class ActionPool(ThreadPoolExecutor):
-    """Runs Spark actions side by side, under the job group and tags of the thread that submits them."""
+    """Runs Spark actions side by side, under the job group and scratch scope of the submitting thread."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(MAX_CONCURRENT_ACTIONS)
         self._spark = spark
 
     def submit(self, action: Callable[..., R], /, *args, **kwargs) -> Future[R]:
-        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+        inheriting = inheritable_thread_target(self._spark)(action)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

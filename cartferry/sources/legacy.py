@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from cartferry.operators.layout import BIGINT, DATE, INT, MONEY, TEXT, TIME, TINYINT, layout, require_columns
 from cartferry.runtime import map_concurrently
+from cartferry.sources.warehouse import Warehouse
 
 AREAS = "legacy_areas"
 USERS = "legacy_users"
@@ -228,14 +229,28 @@ class CatalogDatabase:
         return self.spark.table(f"{self.database}.{name}")
 
 
+@dataclass(frozen=True)
+class Overlay:
+    """The tables that a clean-up job has rewritten, in front of the source that holds all the others."""
+
+    front: Warehouse
+    behind: Source
+
+    def read(self, name: str) -> DataFrame:
+        return (self.front if name in self.front else as_reader(self.front.spark, self.behind)).read(name)
+
+
+def as_reader(spark: SparkSession, source: Source) -> TableReader:
+    return source if hasattr(source, "read") else ParquetFolder(spark, source)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read one input table with exactly its declared columns and types.
 
     The stored schema is compared with the declared one first. Handing the declared schema to the Parquet
     reader instead would fill a missing column with nulls without a word.
     """
-    reader = source if hasattr(source, "read") else ParquetFolder(spark, source)
-    rows, declared = reader.read(name), SCHEMAS[name]
+    rows, declared = as_reader(spark, source).read(name), SCHEMAS[name]
     if rows.schema == declared:
         return rows
     require_columns(name, rows.columns, declared.names)

@@ -1,12 +1,13 @@
 """A target location whose tables change all at once or not at all.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and cannot span tables. So
-Spark always writes into a new folder here, and one small JSON manifest then names the folders that make up
-each table. Progress markers travel in the same manifest, which is what lets an interrupted load or a
-replayed stream batch neither lose nor double rows. Nothing is ever deleted. One application writes at a time.
+Spark always writes into a new folder here, and one small JSON manifest then names the paths that make up
+each table. A table's progress markers travel in the same manifest, which is what lets an interrupted load
+or a replayed stream batch neither lose nor double rows. Nothing is deleted, and one writer works at a time.
 
     <location>/_manifests/0000000007.json
-    <location>/shop_order/<write id>/order_month=2024-06/part-*.parquet
+    <location>/shop_user/<write id>/part-*.parquet
+    <location>/shop_order/<write id>/part=2024-06/part-*.parquet
 """
 
 from __future__ import annotations
@@ -14,84 +15,94 @@ from __future__ import annotations
 import json
 import logging
 import threading
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cartferry.files import Folder
-from cartferry.runtime import ActionPool, shared_folder
+from cartferry.runtime import ActionPool, scratch_folder
 
 log = logging.getLogger(__name__)
 
 
-class Partitioning(NamedTuple):
-    """One subfolder ``<name>=<value>`` per value of an expression that is never null or empty."""
+class StoredTable(NamedTuple):
+    """A table's entry in the manifest. Its paths are folders or files, relative to the location."""
 
-    name: str
-    expression: str
+    schema: StructType
+    paths: Sequence[str] = ()
+    partition_by: str | None = None
+    file_format: str = "parquet"
+    progress: Mapping[str, Any] = {}
 
+    @classmethod
+    def from_json(cls, entry: dict) -> StoredTable:
+        return cls(**entry | {"schema": StructType.fromJson(entry["schema"])})
 
-@dataclass(frozen=True)
-class _Table:
-    schema: dict
-    folders: list[str]
-    partitioning: Partitioning | None
-    file_format: str
-
-    def folders_of(self, partitions: Collection[str]) -> list[str]:
-        wanted = set(partitions)
-        return [folder for folder in self.folders if unquote(folder.rpartition("=")[2]) in wanted]
-
-
-class _Written(NamedTuple):
-    folders: list[str]
-    row_count: int
+    def to_json(self) -> dict:
+        return self._asdict() | {"schema": self.schema.jsonValue()}
 
 
 class Warehouse:
-    """The tables stored under one location. Without a location, a new one in the shared folder is used."""
+    """The tables under one location, as they were when it was opened or as its own commits left them.
+
+    Without a location they go to scratch space, which suits a trial run.
+    """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = str(location or f"{shared_folder(spark)}/cartferry-target-{uuid4().hex}")
-        self.root = Folder(spark, self.location)
+        self.root = Folder(spark, str(location or scratch_folder(spark)))
         self._lock = threading.Lock()
-        self._manifest = {"number": 0, "tables": {}, "progress": {}}
-        if latest := self.root.last_name("_manifests/*.json"):
-            self._manifest = json.loads(self.root.read_text(f"_manifests/{latest}"))
+        self._version, self._tables = 0, {}
+        if manifests := self.root.names("_manifests/*.json"):
+            latest = json.loads(self.root.read_text(f"_manifests/{manifests[-1]}"))
+            self._version = latest["version"]
+            self._tables = {name: StoredTable.from_json(entry) for name, entry in latest["tables"].items()}
+
+    @property
+    def location(self) -> str:
+        return self.root.location
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest["tables"]
+        return name in self._tables
 
     def table_names(self) -> list[str]:
-        return sorted(self._manifest["tables"])
-
-    def schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._table(name).schema)
+        return sorted(self._tables)
 
-    def partitioning(self, name: str) -> Partitioning | None:
-        return self._table(name).partitioning
+    def table(self, name: str) -> StoredTable:
+        if name not in self:
+            raise LookupError(f"no table {name} in {self.location}")
+        return self._tables[name]
 
-    def folders(self, name: str) -> list[str]:
+    def paths(self, name: str) -> list[str]:
         """Where the table's files are now, for tools other than this library."""
-        return [self.root.path(folder) for folder in self._table(name).folders]
+        return [self.root.path(path) for path in self.table(name).paths]
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions. Later commits do not affect the result."""
-        table = self._table(name)
-        return self._scan(table, table.folders if partitions is None else table.folders_of(partitions))
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now. Later commits do not affect the result."""
+        return self.scan(self.table(name))
 
-    def progress(self, key: str, default: Any = None) -> Any:
-        """What :meth:`Commit.record` last stored under ``key``."""
-        return self._manifest["progress"].get(key, default)
+    def scan(self, table: StoredTable) -> DataFrame:
+        if not table.paths:
+            return self.spark.range(0).select().limit(0).to(table.schema)
+        paths = [self.root.path(path) for path in table.paths]
+        return self.spark.read.load(paths, table.file_format, table.schema)
+
+    def progress(self, name: str) -> Mapping[str, Any]:
+        """What :meth:`Commit.record` has noted on a table since it was last replaced."""
+        return self._tables[name].progress if name in self else {}
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and unfinished writes, which an operator may remove while no job runs."""
+        used = {tuple(path.split("/")[:2]) for table in self._tables.values() for path in table.paths}
+        written = [(name, write) for name in self._tables for write in self.root.names(f"{name}/*")]
+        return [self.root.path("/".join(folder)) for folder in written if folder not in used]
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -99,41 +110,25 @@ class Warehouse:
         with ActionPool(self.spark) as pool:
             commit = Commit(self, pool)
             yield commit
-        self._publish({name: commit._finished(name) for name in commit._tables}, commit._progress)
+        if changed := commit.outcome():
+            self._publish(changed)
 
-    def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return the stored rows."""
         with self.commit() as commit:
-            commit.replace(name, rows, partitioning)
+            commit.replace(name, rows)
         return self.read(name)
 
-    def _table(self, name: str) -> _Table:
-        if name not in self:
-            raise LookupError(f"no table {name} in {self.location}")
-        table = _Table(**self._manifest["tables"][name])
-        return replace(table, partitioning=table.partitioning and Partitioning(*table.partitioning))
-
-    def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if not folders:
-            return self.spark.range(0).select().limit(0).to(schema)
-        paths = [self.root.path(folder) for folder in folders]
-        return self.spark.read.load(paths, format=table.file_format, schema=schema)
-
-    def _publish(self, tables: dict[str, _Table], progress: dict[str, Any]) -> None:
-        if not tables and not progress:
-            return
+    def _publish(self, changed: dict[str, StoredTable]) -> None:
         with self._lock:
-            manifest = {
-                "number": self._manifest["number"] + 1,
-                "tables": self._manifest["tables"] | {name: asdict(table) for name, table in tables.items()},
-                "progress": self._manifest["progress"] | progress,
-            }
+            version, tables = self._version + 1, self._tables | changed
+            entries = {name: table.to_json() for name, table in tables.items()}
+            manifest = json.dumps({"version": version, "tables": entries})
             try:
-                self.root.create_text(f"_manifests/{manifest['number']:010d}.json", json.dumps(manifest))
+                self.root.create_text(f"_manifests/{version:010d}.json", manifest)
             except FileExistsError as error:
-                raise RuntimeError(f"another writer changed {self.location}; nothing was published") from error
-            self._manifest = manifest
+                raise RuntimeError(f"nothing published: another writer changed {self.location}") from error
+            self._version, self._tables = version, tables
 
 
 class Commit:
@@ -142,89 +137,100 @@ class Commit:
     def __init__(self, target: Warehouse, pool: ActionPool):
         self.target = target
         self._pool = pool
-        self._tables: dict[str, _Table] = {}
-        self._writes: dict[str, list[Future[_Written]]] = {}
-        self._progress: dict[str, Any] = {}
-
-    def create_empty(
-        self,
-        name: str,
-        schema: StructType,
-        partitioning: Partitioning | None = None,
-        file_format: str = "parquet",
-    ) -> None:
-        """Start a table afresh, without rows."""
-        nullable = schema.toNullable().jsonValue()
-        self._tables[name] = _Table(nullable, [], partitioning, file_format)
-        self._writes[name] = []
+        self._tables: dict[str, StoredTable] = {}
+        self._writes: dict[str, list[Future[list[str]]]] = {}
+
+    def create_empty(self, name: str, schema: StructType, **storage: str | None) -> None:
+        """Start a table afresh, without rows. ``storage`` may give ``partition_by`` and ``file_format``."""
+        self._tables[name], self._writes[name] = StoredTable(schema.toNullable(), **storage), []
 
     def truncate(self, name: str) -> None:
         """Remove all rows and keep the schema."""
-        self._tables[name] = replace(self._table(name), folders=[])
-        self._writes[name] = []
+        self._tables[name], self._writes[name] = self._table(name)._replace(paths=()), []
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partitioning: Partitioning | None = None,
-        file_format: str = "parquet",
+        self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
     ) -> None:
-        self.create_empty(name, rows.schema, partitioning, file_format)
+        """Replace a table and its schema. ``partition_by`` is a text column that is never null or empty."""
+        self.create_empty(name, rows.schema, partition_by=partition_by, file_format=file_format)
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows and leave the existing files alone. A missing table is created."""
+        """Add rows, matching columns by name, and leave existing files alone. A missing table is created."""
         if name not in self._tables and name not in self.target:
             self.create_empty(name, rows.schema)
         table = self._tables[name] = self._table(name)
-        stored, offered = StructType.fromJson(table.schema).simpleString(), rows.schema.simpleString()
+        stored, offered = ({field.simpleString() for field in side.schema} for side in (table, rows))
         if stored != offered:
-            raise ValueError(f"{name} holds {stored}, but the new rows are {offered}")
+            raise ValueError(f"{name} and the rows to add differ in {', '.join(sorted(stored ^ offered))}")
         self._writes.setdefault(name, []).append(self._pool.submit(self._write, name, table, rows))
 
-    def replace_partitions(self, name: str, partitions: Collection[str], rows: DataFrame) -> None:
-        """Drop the published rows of ``partitions`` and add ``rows``. Other partitions keep their files."""
+    def add_column(self, name: str, field: StructField) -> None:
+        """Add a column at the end unless it is there. No file is touched: the old ones read it as null."""
         table = self._table(name)
-        dropped = set(table.folders_of(partitions))
-        self._tables[name] = replace(table, folders=[f for f in table.folders if f not in dropped])
-        self.append(name, rows)
+        if field.name not in table.schema.names:
+            self._tables[name] = table._replace(schema=StructType([*table.schema, field]))
+
+    def take_partitions(self, name: str, values: Collection[str]) -> DataFrame:
+        """Take whole partitions out of a table and return their rows, so that some can be appended again."""
+        table = self._table(name)
+        taken = [path for path in table.paths if unquote(path.rpartition("=")[2]) in values]
+        return self._take(name, table.paths, taken)
 
-    def record(self, key: str, value: Any) -> None:
-        """Store a JSON value that becomes visible exactly when the tables do."""
-        self._progress[key] = value
+    def take_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """Like :meth:`take_partitions`, for single files of an unpartitioned table, as Spark names them."""
+        table = self._table(name)
+        if table.partition_by:
+            raise ValueError(f"{name} can only be rewritten by {table.partition_by}")
+        taken = [_relative(file) for file in files]
+        opened = {file.rpartition("/")[0] for file in taken} & set(table.paths)
+        siblings = map(_relative, self.target.scan(table._replace(paths=sorted(opened))).inputFiles())
+        return self._take(name, [*(path for path in table.paths if path not in opened), *siblings], taken)
+
+    def record(self, name: str, **markers: Any) -> None:
+        """Note JSON values on a table. They become visible exactly when its rows do."""
+        table = self._table(name)
+        self._tables[name] = table._replace(progress={**table.progress, **markers})
 
     def abandon(self) -> None:
         """Publish none of the changes so far. Their files stay behind unseen, just as after a crash."""
-        self._tables, self._writes, self._progress = {}, {}, {}
+        self.outcome()
+        self._tables, self._writes = {}, {}
 
     def read(self, name: str) -> DataFrame:
         """Wait for the table's writes and read it as it would be published."""
-        table = self._finished(name)
-        return self.target._scan(table, table.folders)
+        return self.target.scan(self._finished(name))
+
+    def outcome(self) -> dict[str, StoredTable]:
+        """Wait for all writes, and return the changed tables."""
+        return {name: self._finished(name) for name in self._tables}
 
-    def rows_written(self, name: str) -> int:
-        return sum(write.result().row_count for write in self._writes.get(name, []))
+    def _table(self, name: str) -> StoredTable:
+        return self._tables.get(name) or self.target.table(name)
 
-    def _table(self, name: str) -> _Table:
-        return self._tables.get(name) or self.target._table(name)
+    def _take(self, name: str, paths: Sequence[str], taken: Sequence[str]) -> DataFrame:
+        table = self._table(name)
+        self._tables[name] = table._replace(paths=sorted(set(paths) - set(taken)))
+        return self.target.scan(table._replace(paths=taken))
 
-    def _finished(self, name: str) -> _Table:
+    def _finished(self, name: str) -> StoredTable:
         table = self._table(name)
-        added = [folder for write in self._writes.get(name, []) for folder in write.result().folders]
-        return replace(table, folders=table.folders + added)
+        added = [path for write in self._writes.get(name, []) for path in write.result()]
+        return table._replace(paths=[*table.paths, *added])
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> _Written:
-        root, folder, split = self.target.root, f"{name}/{uuid4().hex}", table.partitioning
-        if split:
-            rows = rows.selectExpr("*", f"{split.expression} AS {split.name}")
+    def _write(self, name: str, table: StoredTable, rows: DataFrame) -> list[str]:
+        root, folder = self.target.root, f"{name}/{uuid4().hex}"
+        if table.partition_by:
+            rows = rows.withColumn("part", F.col(table.partition_by))
         if log.isEnabledFor(logging.DEBUG):
             log.debug("plan for %s:\n%s", name, rows._jdf.queryExecution().simpleString())
-        observation = Observation()
-        counted = rows.observe(observation, F.expr("count(*) AS row_count"))
-        counted.write.save(root.path(folder), table.file_format, partitionBy=split and split.name)
-        row_count = observation.get["row_count"]
-        log.info("%s: wrote %d rows to %s", name, row_count, root.path(folder))
-        if split:
-            return _Written([f"{folder}/{part}" for part in root.names(f"{folder}/*=*")], row_count)
-        return _Written([folder], row_count)
+        rows.write.save(root.path(folder), table.file_format, partitionBy=table.partition_by and "part")
+        log.info("wrote %s", root.path(folder))
+        if table.partition_by:
+            return [f"{folder}/{partition}" for partition in root.names(f"{folder}/*=*")]
+        return [folder]
+
+
+def _relative(file: str) -> str:
+    """``<table>/<write id>/<file name>`` from the URL of a file."""
+    return "/".join(unquote(file).split("/")[-3:])
