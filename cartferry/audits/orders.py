@@ -1,4 +1,4 @@
-"""Whether the migrated orders agree with their lines, their payments and their own life cycle."""
+"""Whether the migrated orders agree with their lines, coupons and payments, and their own life cycle."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from cartferry.operators.layout import map_columns
 from cartferry.plans.codes import PAID_STATES, OrderState
 from cartferry.plans.payments import PAYMENT_KEY, receipts_by_payment
 from cartferry.plans.scope import is_migrated
-from cartferry.sources.legacy import NOTIFIES, ORDER_ITEMS, ORDERS, Source, read_table, read_tables
+from cartferry.sources.legacy import COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, Source, read_table, read_tables
 
 # The time at which an order entered each state.
 TIME_OF_STATE = {
@@ -74,6 +74,33 @@ def reconcile_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     return compared.where(F.isnotnull("verdict"))
 
 
+def reconcile_order_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the migrated orders whose total is not their goods plus shipping less their migrated coupons.
+
+    The new shop stores no discount on a migrated order, so only its coupons can explain one. ``difference`` is
+    the total less the expected amount. An order without a total or a shipping fee is ``incomplete``.
+    """
+    orders, coupons = read_tables(spark, source, ORDERS, COUPONS)
+    discounts = (
+        coupons.where(is_migrated(COUPONS))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("coupons"), F.sum("discount_fee").alias("discount"))
+    )
+    expected = F.col("items_total_price") + F.col("shipping_fee") - F.zeroifnull("discount")
+    difference = F.col("total_price") - expected
+    verdicts = {"incomplete": difference.isNull(), "undercharged": difference < 0, "overcharged": difference > 0}
+    compared = map_columns(
+        _migrated(orders).join(discounts, "order_id", "left"),
+        order_id="order_id",
+        coupon_count=F.zeroifnull("coupons"),
+        expected_amount=expected.cast(TOTAL_TYPE),
+        order_amount="total_price",
+        difference=difference.cast(TOTAL_TYPE),
+        verdict=first_label(verdicts),
+    )
+    return compared.where(F.isnotnull("verdict"))
+
+
 def reconcile_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each migrated order's state and amount with the payments received for it.
 

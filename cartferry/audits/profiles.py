@@ -9,9 +9,11 @@ from pyspark.sql.types import IntegralType, StructField
 from cartferry.functions.columns import is_one_of
 from cartferry.functions.numbers import total
 from cartferry.functions.text import match_key, without_accents
-from cartferry.operators.frames import constant_table, union_all
-from cartferry.operators.layout import DATE, MONEY, TEXT, TIME, map_columns
+from cartferry.operators.frames import constant_table, labelled, union_all
+from cartferry.operators.layout import BIGINT, DATE, MONEY, TEXT, TIME, map_columns
 from cartferry.plans.codes import OrderState, Sex
+from cartferry.plans.scope import is_migrated
+from cartferry.plans.targets import UNSIGNED_INT_RANGE
 from cartferry.runtime import map_concurrently
 from cartferry.sources.legacy import AREAS, COMMENTS, COUPONS, ORDERS, USERS, Source, read_shop, read_tables
 
@@ -24,6 +26,8 @@ DEFINED_CODES = {
     COMMENTS: ("disabled", [0, 1]),
 }
 
+INT_RANGE = (-(2**31), 2**31 - 1)
+
 # Every value is profiled in the one of these slots that holds it without loss.
 _SLOTS = {"text": "string", "number": "bigint", "time": "timestamp_ntz"}
 
@@ -107,6 +111,29 @@ def code_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(codes_in(table, rows) for table, rows in read_shop(spark, source, *DEFINED_CODES).items())
 
 
+def id_width_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Count per id column the migrated values that a signed or an unsigned 32-bit column could not hold.
+
+    The loads keep all 64 bits, but shop databases are often installed with narrower id columns, and those have
+    to be widened first.
+    """
+
+    def figures_of(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.min(name).alias("lowest"),
+            F.max(name).alias("highest"),
+            F.count_if(~F.col(name).between(*INT_RANGE)).alias("beyond_int"),
+            F.count_if(~F.col(name).between(*UNSIGNED_INT_RANGE)).alias("beyond_unsigned_int"),
+        )
+
+    def ids_in(table: str, rows: DataFrame) -> DataFrame:
+        figures = F.array(*(figures_of(field.name) for field in rows.schema if field.dataType == BIGINT))
+        return labelled(rows.where(is_migrated(table)).agg(F.inline(figures)), source_table=table)
+
+    return union_all(ids_in(table, rows) for table, rows in read_shop(spark, source).items())
+
+
 def text_matching_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many campaigns and clashing logins there are under each way of comparing text.
 

@@ -1,13 +1,18 @@
-"""One receipt per payment, where the plain migration keeps one per message."""
+"""Better receipts than the plain migration gives: one per payment, and with a payer."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartferry.functions.columns import first_label
+from cartferry.functions.text import match_key
 from cartferry.functions.times import stored_local_time
+from cartferry.operators.layout import map_columns
+from cartferry.operators.skew import lookup
 from cartferry.plans.payments import PAYMENT_KEY, receipts_by_payment
-from cartferry.sources.legacy import NOTIFIES, Source, read_table
+from cartferry.plans.scope import is_migrated
+from cartferry.sources.legacy import NOTIFIES, ORDERS, Source, read_table, read_tables
 
 
 def one_receipt_per_trade(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,3 +41,28 @@ def _varies(column: str) -> Column:
     """Whether a group has more than one value, null counting as one."""
     is_partly_null = F.count(column).between(1, F.count("*") - 1)
     return is_partly_null | ~F.min(column).eqNullSafe(F.max(column))
+
+
+def backfill_receipt_payers(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the account behind each receipt, whose ``user_id`` the migration leaves empty, through its order.
+
+    A receipt gets its order's buyer, unless there is an ``obstacle``: ``no_order_id``, ``order_missing``,
+    ``other_order_number`` (the provider quotes a different one, so the link is in doubt) or ``no_buyer``.
+    """
+    notifies, orders = read_tables(spark, source, NOTIFIES, ORDERS)
+    buyers = map_columns(orders, order_id="id", order_no="salt", user_id="user_id", has_order=F.lit(True))
+    obstacle = first_label(
+        {
+            "no_order_id": F.isnull("order_id"),
+            "order_missing": F.isnull("has_order"),
+            "other_order_number": match_key("out_trade_no") != match_key("order_no"),
+            "no_buyer": F.isnull("user_id"),
+        }
+    )
+    return map_columns(
+        lookup(notifies.where(is_migrated(NOTIFIES)), buyers, "order_id"),
+        receipt_id="id",
+        order_id="order_id",
+        user_id=F.when(obstacle.isNull(), F.col("user_id")),
+        obstacle=obstacle,
+    )

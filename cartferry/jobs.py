@@ -12,11 +12,21 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from cartferry.areas import bounds, parents, places
-from cartferry.audits import completeness, coupons, links, orders, profiles, rules, sales
+from cartferry.audits import completeness, coupons, links, orders, profiles, repeats, rules, sales
 from cartferry.changes import headers, history, merging
 from cartferry.cleanup import accounts, receipts, rehearsal, renumbering
 from cartferry.estimates import models, sketches
-from cartferry.migration import evolution, full, guarded, in_place, quarantine, ranges, tables, text_files
+from cartferry.migration import (
+    evolution,
+    full,
+    guarded,
+    in_place,
+    preview,
+    quarantine,
+    ranges,
+    tables,
+    text_files,
+)
 from cartferry.streaming import emails, loads, payments
 
 Job = Callable[..., DataFrame]
@@ -47,6 +57,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         ranges.key_range_load_restart,
         text_files.read_comment_dump,
         text_files.export_comment_load_files,
+        preview.preview_refresh,
     ],
     "The area tree": [
         bounds.audit_childless_areas,
@@ -67,6 +78,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         profiles.profile_source_columns,
         profiles.code_value_audit,
         profiles.text_matching_impact,
+        profiles.id_width_audit,
         completeness.rows_left_behind,
         completeness.money_control_totals,
         completeness.order_goods_range_checksums,
@@ -75,16 +87,20 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         orders.reconcile_order_lines,
         orders.reconcile_payments,
         orders.order_timeline_audit,
+        orders.reconcile_order_totals,
         coupons.coupon_header_conflicts,
         coupons.coupon_redemption_audit,
         sales.time_shift_daily_totals,
         sales.goods_totals_after_load,
+        repeats.repeated_source_rows,
+        repeats.repeated_numbers,
     ],
     "Cleaning up before the move": [
         accounts.merge_accounts_by_email,
         accounts.linked_account_groups,
         renumbering.renumber_orders,
         receipts.one_receipt_per_trade,
+        receipts.backfill_receipt_payers,
         rehearsal.rehearsal_subset,
     ],
     "Catching up with changes": [

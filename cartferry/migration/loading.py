@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.operators.frames import constant_table, union_all
+from cartferry.operators.frames import constant_table, empty_table, union_all
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.targets import (
     LOADED_TABLES,
@@ -35,13 +35,20 @@ def stored_violations(target: Warehouse) -> DataFrame:
     return union_all(target.read(name) for name in map(report_name, LOADED_TABLES) if name in target)
 
 
+def installed_rows(spark: SparkSession, source: Source, table: TargetTable) -> DataFrame:
+    """What the new shop holds in a table before the move: trial orders, trial refunds or nothing."""
+    if table in _PRIOR_ROWS:
+        return read_table(spark, source, _PRIOR_ROWS[table])
+    return empty_table(spark, table.installed)
+
+
 def install_tables(source: Source, target: Warehouse, tables: Sequence[TargetTable] = TARGET_TABLES) -> None:
     """Create the tables that ``target`` lacks as the new shop has them before the move, trial rows included."""
 
     def install(table: TargetTable) -> None:
         commit.create_empty(table.name, table.installed)
         if table in _PRIOR_ROWS:
-            commit.append(table.name, read_table(target.spark, source, _PRIOR_ROWS[table]))
+            commit.append(table.name, installed_rows(target.spark, source, table))
 
     with target.commit() as commit:
         map_concurrently(target.spark, install, [table for table in tables if table.name not in target])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.operators.kernels import contract_links
+from cartferry.operators.kernels import shorten_links
 from cartferry.operators.layout import map_columns
 from cartferry.operators.skew import lookup
 from cartferry.runtime import materialize
@@ -19,21 +19,22 @@ from cartferry.runtime import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, its lowest connected id, for every node that has an edge to another.
 
-    ``edges`` has two BIGINT columns ``a`` and ``b`` without nulls. Before each pass the tasks contract the
-    links that they happen to hold, which costs no shuffle and saves most passes.
+    ``edges`` has two BIGINT columns ``a`` and ``b`` without nulls. Before each pass the tasks shorten the
+    links that they hold, which saves most passes.
     """
     proper = edges.where(F.col("a") != F.col("b"))
     links = map_columns(proper, high=F.greatest("a", "b"), low=F.least("a", "b"))
-    # The graph is settled when it consists of stars: a node that has a lower neighbour has no other.
-    is_unsettled = (F.col("component") < F.col("id")) & (F.col("degree") > 1)
     while True:
-        links = materialize(links.mapInPandas(contract_links, "high long, low long").distinct())
-        ends = links.select("low", F.explode(F.array("high", "low")).alias("id"))
-        nodes = ends.groupBy("id").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
-        nodes = materialize(nodes)
-        if nodes.where(is_unsettled).isEmpty():
+        links = materialize(links.hint("rebalance", "high").mapInPandas(shorten_links, "high long, low long"))
+        # The graph consists of stars, and is settled, once all links of each node have the same lower end.
+        nodes = materialize(
+            links.select("low", F.explode(F.array("high", "low")).alias("id"))
+            .groupBy("id")
+            .agg(F.min("low").alias("component"), (F.min("low") < F.max("low")).alias("is_unsettled"))
+        )
+        if nodes.where("is_unsettled").isEmpty():
             return nodes.select("id", "component")
-        links = _small_star(materialize(_large_star(links, nodes)))
+        links = _small_star(materialize(_large_star(links, nodes).distinct()))
 
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.columns import first_label
 
+KINDS = ("added", "removed", "changed", "unchanged")
+
 
 def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key of either version, with ``kind`` and the sorted array ``changed_columns``.
 
-    Both versions have the same columns, and ``key`` is unique in each. ``kind`` is ``added``, ``removed``,
-    ``changed`` or ``unchanged``, and the array is null unless the row changed. Values compare exactly, and
-    null equals only null.
+    The columns of ``old`` are compared, and ``key`` is unique in each. ``kind`` is one of :data:`KINDS`,
+    and the array is null unless the row changed. Values compare exactly, and null equals only null.
     """
     names = sorted(set(old.columns) - {key})
     before, after = F.col("before"), F.col("after")
@@ -21,9 +22,7 @@ def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         new.select(key, F.struct(*names).alias("after")), key, "full"
     )
     is_changed = before != after
-    kind = first_label(
-        {"added": before.isNull(), "removed": after.isNull(), "changed": is_changed, "unchanged": F.lit(True)}
-    )
+    kind = first_label(dict(zip(KINDS, (before.isNull(), after.isNull(), is_changed, F.lit(True)))))
     differing = F.array(*(F.when(~before[name].eqNullSafe(after[name]), name) for name in names))
     return paired.select(
         key, kind.alias("kind"), F.when(is_changed, F.array_compact(differing)).alias("changed_columns")

@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartferry.functions.columns import ColumnOrName, any_of
 
@@ -22,6 +23,11 @@ def constant_table(spark: SparkSession, **columns: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a way that the optimizer can see."""
+    return spark.range(0).select().limit(0).to(schema)
+
+
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell the rows of several frames apart once they are stacked."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

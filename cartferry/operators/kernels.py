@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 # This module travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_CONTRACTED_LINKS = 1_000_000
+MAX_LINKS_AT_ONCE = 1_000_000
 
 # The sum and the maximum of no values.
 NOTHING = {"sum": 0, "max": -(1 << 63)}
@@ -68,13 +68,13 @@ class StripSolver:
         return strip.assign(value=np.where(is_probe, result, offered))
 
 
-def contract_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def shorten_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each run of at most about a million ``high``-``low`` links by stars that connect the same."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += len(batch)
-        if size >= MAX_CONTRACTED_LINKS:
+        if size >= MAX_LINKS_AT_ONCE:
             yield _stars(pd.concat(held))
             held, size = [], 0
     if held:

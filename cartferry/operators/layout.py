@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,17 +134,16 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     the rows with :mod:`cartferry.operators.constraints` before converting them.
     """
     supplied = {field.name: field for field in rows.schema}
-    values = {field.name: _conversion(field, supplied.get(field.name)) for field in schema}
-    return rows.withColumns({name: value for name, value in values.items() if value is not None}).to(schema)
+    return rows.select(*(_converted(field, supplied.get(field.name)) for field in schema))
 
 
-def _conversion(field: T.StructField, supplied: T.StructField | None) -> Column | None:
-    """The value to store, or None where ``DataFrame.to`` does all that is needed."""
+def _converted(field: T.StructField, supplied: T.StructField | None) -> ColumnOrName:
     if supplied is None:
-        return F.lit(field.metadata["default"]).cast(field.dataType) if "default" in field.metadata else None
-    if supplied.dataType == TIME:
-        return time_text(field.name) if field.dataType == TEXT else storable(field.name)
-    # A cast also sheds the rules of an earlier layout, which would otherwise stay on the column.
-    if supplied.dataType != field.dataType or supplied.metadata.keys() - field.metadata.keys():
-        return F.col(field.name).try_cast(field.dataType)
-    return None
+        value = F.lit(field.metadata.get("default")).cast(field.dataType)
+    elif supplied.dataType == TIME:
+        value = time_text(field.name) if field.dataType == TEXT else storable(field.name).cast(field.dataType)
+    elif (supplied.dataType, supplied.metadata) != (field.dataType, field.metadata):
+        value = F.col(field.name).try_cast(field.dataType)
+    else:
+        return field.name
+    return value.alias(field.name, metadata=field.metadata)

@@ -23,7 +23,7 @@ def with_sequence(rows: DataFrame, order_by: Sequence[str], name: str, after: in
     and is stored so that its sampled boundaries cannot move. Only one row per partition is collected.
     """
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order_by).withColumns(places))
+    placed = materialize(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumns(places))
     parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.min("_place")).collect())
     shifts, next_number = {}, after + 1
     for part, size, first_place in parts:

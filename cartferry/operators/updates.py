@@ -46,7 +46,7 @@ def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFr
     rewritten whole, which is cheaper than searching it. ``removed_keys`` is read twice.
     """
     keys, stored = removed_keys.columns, commit.target.read(name)
-    if fits_broadcast(stored):
+    if not commit.target.paths(name) or fits_broadcast(stored):
         commit.truncate(name)
     else:
         holding = stored.select(*keys, "_metadata.file_path").join(removed_keys, keys, "semi")

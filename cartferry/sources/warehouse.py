@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cartferry.files import Folder
+from cartferry.operators.frames import empty_table
 from cartferry.runtime import ActionPool, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,7 @@ class Warehouse:
 
     def scan(self, table: StoredTable) -> DataFrame:
         if not table.paths:
-            return self.spark.range(0).select().limit(0).to(table.schema)
+            return empty_table(self.spark, table.schema)
         paths = [self.root.path(path) for path in table.paths]
         return self.spark.read.load(paths, table.file_format, table.schema)
 

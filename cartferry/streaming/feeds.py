@@ -25,9 +25,10 @@ def read_feed(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear under ``location``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).load(
-        location, "parquet", recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT, maxFilesPerTrigger=files_per_batch
-    )
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(location)
 
 
 class Replay:
@@ -47,7 +48,7 @@ class Replay:
             folder.make("arrived")
             folder.move(draft, "held")
         files_per_slice = math.ceil(len(folder.names("{held,arrived}/*/part-*")) / REPLAY_SLICES)
-        self.stream = read_feed(spark, folder.path("arrived"), rows.schema, max(files_per_slice, 1))
+        self.stream = read_feed(spark, folder.path("arrived"), rows.schema, files_per_slice)
 
     def deliver(self, slices: int) -> None:
         """Let the first so many slices arrive, unless they have."""
