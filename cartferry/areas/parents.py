@@ -12,6 +12,7 @@ from cartferry.operators.frames import union_all
 from cartferry.operators.layout import map_columns
 from cartferry.operators.ordering import over_groups, split_hot_groups
 from cartferry.plans.mappings import map_areas
+from cartferry.runtime import materialize
 from cartferry.sources.legacy import AREAS, Source, read_table
 from cartferry.sources.warehouse import Warehouse
 
@@ -59,8 +60,8 @@ def depth_first_bounds(nodes: DataFrame) -> DataFrame:
     sized = subtree_sizes(nodes).withColumn("siblings", F.zeroifnull("parent"))
     placed = over_groups(split_hot_groups(sized, "siblings", "id"), "siblings", "id", running=["size"])
     distance = 1 + 2 * (F.col("running_size") - size)
-    opened = fold_from_root(placed.select("id", "parent", "size", distance.alias("lft")), lft=operator.add)
-    reached = opened.where(F.col("status") == "rooted")
+    steps = materialize(placed.select("id", "parent", "size", distance.alias("lft")))
+    reached = fold_from_root(steps, lft=operator.add).where(F.col("status") == "rooted")
     return reached.select("id", "lft", (F.col("lft") + 2 * size - 1).alias("rgt"))
 
 

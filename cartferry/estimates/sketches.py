@@ -12,7 +12,7 @@ from cartferry.operators.frames import constant_table, labelled, union_all
 from cartferry.operators.key_ranges import balanced_range_ends, range_number
 from cartferry.operators.layout import BIGINT, INT, TEXT, layout, map_columns
 from cartferry.plans.scope import RANGED_TABLES, is_migrated
-from cartferry.runtime import map_concurrently
+from cartferry.runtime import fits_broadcast, in_few_tasks, map_concurrently, measured
 from cartferry.sources.legacy import (
     COUPONS,
     NOTIFIES,
@@ -40,9 +40,9 @@ SKEW_PRONE_COLUMNS = {
     ORDERS: ["user_id", "shipping_city"],
     NOTIFIES: ["buyer_id"],
 }
-# With this many counters a count is off by less than 0.05% of the rows, so cutting at HOT_SHARE reports every
+# With this many counters a count is off by less than 0.1% of the rows, so cutting at HOT_SHARE reports every
 # value with 1% and none with under 0.5%. No more than MAX_HOT_KEYS values can reach that share.
-COUNTERS = 10_000
+COUNTERS = 3000
 HOT_SHARE = 0.0075
 MAX_HOT_KEYS = 200
 
@@ -94,7 +94,7 @@ def _per_column(
             key = match_key(name) if rows.schema[name].dataType == TEXT else F.col(name)
             about = (F.lit(name).alias("column_name"), F.count(name).alias("value_count"))
             summaries.append(F.struct(*about, summarize(F.col(name), key)))
-        return labelled(rows.agg(F.inline(F.array(*summaries))), source_table=table)
+        return labelled(in_few_tasks(rows).agg(F.inline(F.array(*summaries))), source_table=table)
 
     return union_all(summaries_of(table, rows) for table, rows in read_shop(spark, source, *columns).items())
 
@@ -133,7 +133,7 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         table, amount = AMOUNTS[measure]
         quantiles = F.percentile_approx(amount, shares, RANK_ACCURACY)
         summaries = (
-            shop[table]
+            in_few_tasks(shop[table])
             .where(F.isnotnull(amount))
             .groupBy(is_migrated(table).alias("is_loaded"))
             .agg(F.count("*").alias("value_count"), F.posexplode(quantiles).alias("position", "amount"))
@@ -151,11 +151,21 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, source: Source) -> DataFrame:
-    """Screen the order lines for those whose order will not be migrated, without false alarms."""
+    """Screen the order lines for those whose order will not be migrated, without false alarms.
+
+    The migrated ids are packed into a bitmap, up to 64 to a row. Where that can be broadcast, only the orphans
+    among the lines are shuffled. Beyond that size the lines are counted per order before they are joined.
+    Unlike a Bloom filter, neither way misses an orphan.
+    """
     order_items, orders = read_tables(spark, source, ORDER_ITEMS, ORDERS)
-    return (
-        order_items.where(is_migrated(ORDER_ITEMS) & F.isnotnull("order_id"))
-        .groupBy("order_id")
-        .agg(F.count("*").alias("line_count"), F.min("id").alias("first_line_id"))
-        .join(map_columns(orders.where(is_migrated(ORDERS)), order_id="id"), "order_id", "anti")
-    )
+    lines = order_items.where(is_migrated(ORDER_ITEMS) & F.isnotnull("order_id"))
+    migrated = map_columns(orders.where(is_migrated(ORDERS)), order_id="id")
+    figures = (F.count("*").alias("line_count"), F.min("id").alias("first_line_id"))
+
+    word, place = F.shiftright("order_id", 6), F.col("order_id").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = measured(migrated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    if not fits_broadcast(bitmap):
+        return lines.groupBy("order_id").agg(*figures).join(migrated, "order_id", "anti")
+    is_listed = (word == F.col("word")) & (F.bit_get("bits", place) == 1)
+    return lines.join(bitmap, is_listed, "anti").groupBy("order_id").agg(*figures)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,8 +29,15 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob pattern, in sorted order."""
-        matches = self._fs.globStatus(self._hadoop_path(pattern)) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
@@ -75,5 +83,8 @@ class Folder:
         self.make(name)
         return name
 
-    def _hadoop_path(self, name: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._hadoop_path(pattern)) or []
+
+    def _hadoop_path(self, name: str) -> JavaObject:
         return self._new_path(self.path(name))

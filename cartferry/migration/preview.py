@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.migration.loading import installed_rows
+from cartferry.migration.loading import independent_groups, installed_rows
 from cartferry.operators.differences import KINDS, compare_rows
 from cartferry.operators.frames import constant_table, labelled, union_all
 from cartferry.operators.layout import conform
@@ -19,7 +19,7 @@ from cartferry.sources.warehouse import Warehouse
 def preview_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Count per table the rows that a full refresh would add, remove, change and leave as they are.
 
-    Nothing is written. A table that ``target`` lacks is taken as the new shop has it before the move. Right
+    No table is changed. A table that ``target`` lacks is taken as the new shop has it before the move. Right
     after a migration every row is unchanged; anything else shows that the source or the target has moved on.
     Rows are compared by a 64-bit fingerprint, so two numbers per row are shuffled however wide the table is.
     """
@@ -34,9 +34,10 @@ def preview_refresh(spark: SparkSession, source: Source, target: str | None = No
         kinds = compare_rows(_fingerprints(stored, table.key), _fingerprints(fresh, table.key), table.key)
         return labelled(kinds.select("kind"), target_table=table.name)
 
+    groups = map_concurrently(spark, lambda tables: union_all(map(compared, tables)), independent_groups(TARGET_TABLES))
     even_if_empty = constant_table(spark, target_table=[table.name for table in TARGET_TABLES])
     return (
-        union_all([*map_concurrently(spark, compared, TARGET_TABLES), even_if_empty])
+        union_all([*groups, even_if_empty])
         .groupBy("target_table")
         .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in KINDS))
     )

@@ -28,6 +28,7 @@ from cartferry.operators.kernels import NOTHING, StripSolver
 from cartferry.operators.layout import map_columns
 from cartferry.operators.ordering import even_cuts, with_bucket
 
+MIN_STRIP_ROWS = 10_000
 MAX_STRIP_ROWS = 1_000_000
 
 # Coordinates are integers of at most this size, which leaves a double room for the tie-breaking fraction.
@@ -63,9 +64,9 @@ def aggregate_dominated(points: DataFrame, probes: DataFrame, how: str) -> DataF
         _events(probes.withColumn("value", nothing), is_probe=True)
     )
     size = events.count()
-    busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, math.isqrt(size))
+    busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, size // MIN_STRIP_ROWS)
     strips = max(2, busy_cores, math.ceil(size / MAX_STRIP_ROWS))
-    x_cuts, y_cuts = even_cuts(events, ["x", "y"], strips)
+    x_cuts, y_cuts = even_cuts(events, size, ["x", "y"], strips)
     solver = StripSolver(how, np.unique(y_cuts))
     answers = (
         with_bucket(events, "x", x_cuts, "vertical")

@@ -4,7 +4,8 @@ Both walks double the distance they have covered in each pass, so a chain of a m
 passes. A pass always finishes at least one node that can finish at all. When one finishes none, the nodes
 that are left lead into a cycle.
 
-Nodes have a unique ``id`` and a ``parent`` that is null for a root.
+Nodes have a unique ``id`` and a ``parent`` that is null for a root. They are read in every pass, so they
+should come from storage.
 """
 
 from __future__ import annotations

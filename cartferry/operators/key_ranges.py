@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.functions.columns import constant_array
+from cartferry.runtime import in_few_tasks
 
-# A KLL sketch of this size misplaces a cut by about 0.02% of the rows.
-SKETCH_SIZE = 16384
+# A KLL sketch of this size hardly ever misplaces a cut by more than 0.04% of the rows.
+SKETCH_SIZE = 8192
 
 
 def balanced_range_ends(rows: DataFrame, key: str, ranges: int) -> list[int]:
@@ -20,7 +21,8 @@ def balanced_range_ends(rows: DataFrame, key: str, ranges: int) -> list[int]:
     64-bit keys as they are, where ``percentile_approx`` would pass them through floating point.
     """
     shares = constant_array([number / ranges for number in range(1, ranges + 1)], "double")
-    summary = rows.agg(F.kll_sketch_agg_bigint(key, SKETCH_SIZE).alias("sketch"), F.max(key).alias("highest"))
+    sketch = F.kll_sketch_agg_bigint(key, SKETCH_SIZE)
+    summary = in_few_tasks(rows).agg(sketch.alias("sketch"), F.max(key).alias("highest"))
     cuts = F.when(F.isnotnull("highest"), F.kll_sketch_get_quantile_bigint("sketch", shares))
     [(ends, highest)] = summary.select(cuts, "highest").collect()
     return [] if highest is None else [*ends[:-1], highest]

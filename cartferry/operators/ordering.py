@@ -14,6 +14,7 @@ from cartferry.operators.skew import hot_keys
 from cartferry.runtime import fits_broadcast, materialize
 
 PIECE = "_piece"
+SAMPLE_ROWS_PER_PIECE = 500
 
 
 def with_sequence(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -40,10 +41,13 @@ def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float], name: str) -
     return bucketed.withColumn(name, F.col(name).cast("int"))
 
 
-def even_cuts(rows: DataFrame, values: Sequence[str], pieces: int) -> list[list[float]]:
-    """For each number column, the cut points that divide it into pieces of about equal row counts."""
-    shares = [piece / pieces for piece in range(1, pieces)]
-    return rows.approxQuantile(list(values), shares, relativeError=0.1 / pieces)
+def even_cuts(rows: DataFrame, row_count: int, values: Sequence[str], pieces: int) -> list[list[float]]:
+    """For each number column, the cut points that divide it into pieces of about equal row counts.
+
+    They come from a sample, which can only affect how evenly work is spread.
+    """
+    sample = rows.sample(min(1.0, SAMPLE_ROWS_PER_PIECE * pieces / max(row_count, 1)), seed=0)
+    return sample.approxQuantile(list(values), [piece / pieces for piece in range(1, pieces)], 0.1 / pieces)
 
 
 def split_hot_groups(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -56,7 +60,8 @@ def split_hot_groups(rows: DataFrame, key: str, order: str) -> DataFrame:
     if not hot:
         return rows
     is_hot = F.xxhash64(key).isin(*hot)
-    [cuts] = even_cuts(rows.where(is_hot), [order], sum(hot.values()))
+    hot_rows = rows.where(is_hot)
+    [cuts] = even_cuts(hot_rows, hot_rows.count(), [order], sum(hot.values()))
     return with_bucket(rows, order, cuts, PIECE).withColumn(PIECE, F.when(is_hot, F.col(PIECE)))
 
 

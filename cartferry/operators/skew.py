@@ -52,9 +52,9 @@ def lookup(
 
     * A table within the broadcast threshold is left to Spark, which does not shuffle ``rows`` at all.
     * If only the keys of ``rows`` are that small, the table is cut down to them while it is scanned.
-    * Otherwise the rows of each hot key are spread over several tasks by the hash of ``spread_by``, and the
-      table's rows for that key are repeated in each. Unlike adaptive skew handling, this also works when
-      the table is the result of an aggregation.
+    * Unless ``rows`` is that small as a whole, the rows of each hot key are spread over several tasks by the
+      hash of ``spread_by``, and the table's rows for that key are repeated in each. Unlike adaptive skew
+      handling, this also works when the table is the result of an aggregation.
 
     Looking for hot keys reads ``rows`` an extra time; ``costly_rows`` stores them first instead.
     """
@@ -66,8 +66,8 @@ def lookup(
     if costly_rows:
         rows = materialize(rows)
     if fits_broadcast(wanted := rows.select(*keys)):
-        return rows.join(table.join(wanted, keys, "semi"), keys, how)
-    hot = hot_keys(rows, keys)
+        table = table.join(wanted, keys, "semi")
+    hot = {} if fits_broadcast(rows) else hot_keys(rows, keys)
     return _salted_join(rows, table, keys, how, spread_by, hot) if hot else rows.join(table, keys, how)
 
 

@@ -98,6 +98,7 @@ class Candidates:
     def _rows_to_check(self, table: TargetTable, kinds: Collection[str]) -> DataFrame:
         """Like :meth:`rows`, without the numbering and the joins that cannot affect any rule."""
         shop = self.shop
+        # Headers that have been numbered for a load are in storage, and cheaper to check than the coupons.
         if table is targets.SHOP_COUPON and table not in self._mapped:
             return mappings.map_campaigns(summarize_campaigns(shop[COUPONS]))
         if table is not targets.SHOP_COMMENT:

@@ -94,6 +94,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Scan ``rows`` in no more tasks than a shuffle has, for an aggregate that merges one sketch per task."""
+    return rows.coalesce(shuffle_width(rows.sparkSession))
+
+
 class ActionPool(ThreadPoolExecutor):
     """Runs Spark actions side by side, under the job group and scratch scope of the submitting thread."""
 

@@ -61,8 +61,8 @@ class Warehouse:
         self.root = Folder(spark, str(location or scratch_folder(spark)))
         self._lock = threading.Lock()
         self._version, self._tables = 0, {}
-        if manifests := self.root.names("_manifests/*.json"):
-            latest = json.loads(self.root.read_text(f"_manifests/{manifests[-1]}"))
+        if newest := self.root.last_name("_manifests/*.json"):
+            latest = json.loads(self.root.read_text(f"_manifests/{newest}"))
             self._version = latest["version"]
             self._tables = {name: StoredTable.from_json(entry) for name, entry in latest["tables"].items()}
 

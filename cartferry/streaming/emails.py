@@ -35,14 +35,16 @@ def follow_accounts(users: DataFrame, target: Warehouse, interval: str | None =
 
 
 def _settle_claims(commit: Commit, arrivals: DataFrame) -> None:
+    """Let the arrivals compete with the present owners of their emails, of whom only id and email are read."""
     claimed = arrivals.select(match_key("email").alias("claimed")).distinct()
-    owners = commit.target.read(SHOP_USER.name).join(claimed, match_key("email") == F.col("claimed"), "semi")
-    claimants = union_all([arrivals, measured(owners).withColumn("was_owner", F.lit(True))])
-    judged = materialize(with_first_holder(claimants, "email", "id"))
+    stored = map_columns(commit.target.read(SHOP_USER.name), id="id", email="email", was_owner=F.lit(True))
+    owners = measured(stored.join(claimed, match_key("email") == F.col("claimed"), "semi"))
+    judged = materialize(with_first_holder(union_all([arrivals, owners]), "email", "id"))
     owns, was_owner = F.coalesce("first_holder", "id") == F.col("id"), F.isnotnull("was_owner")
-    commit.append(EMAIL_CONFLICTS, judged.where(~owns).select(*arrivals.columns))
-    displaced, admitted = judged.where(was_owner & ~owns), judged.where(owns & ~was_owner)
-    merge_rows(commit, SHOP_USER.name, displaced.select("id"), admitted.select(*arrivals.columns))
+    admitted = judged.where(~was_owner & owns).select(*arrivals.columns)
+    refused = judged.where(~was_owner & ~owns).select(*arrivals.columns)
+    displaced = merge_rows(commit, SHOP_USER.name, judged.where(was_owner & ~owns).select("id"), admitted)
+    commit.append(EMAIL_CONFLICTS, refused.unionByName(displaced))
 
 
 def email_conflicts(target: Warehouse) -> DataFrame:

@@ -47,7 +47,7 @@ class Replay:
             sliced.write.parquet(folder.path(draft), partitionBy="slice")
             folder.make("arrived")
             folder.move(draft, "held")
-        files_per_slice = math.ceil(len(folder.names("{held,arrived}/*/part-*")) / REPLAY_SLICES)
+        files_per_slice = math.ceil(folder.count("{held,arrived}/*/part-*") / REPLAY_SLICES)
         self.stream = read_feed(spark, folder.path("arrived"), rows.schema, files_per_slice)
 
     def deliver(self, slices: int) -> None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cartferry.operators.updates import merge_rows
+from cartferry.operators.updates import compact_table, merge_rows
 from cartferry.runtime import map_concurrently, materialize, scratch_scope, shared_folder
 from cartferry.sources.legacy import AREAS, SCHEMAS, CatalogDatabase, read_table
 from cartferry.sources.warehouse import Warehouse
@@ -78,6 +78,18 @@ def test_merging_rewrites_only_the_files_that_lose_a_row(spark_at_scale, target)
     assert stored(spark_at_scale, target, "a") == [(n,) for n in sorted(expected)]
 
 
+def test_compacting_keeps_rows_and_progress(spark, target):
+    warehouse = Warehouse(spark, target)
+    for batch in range(11):
+        with warehouse.commit() as commit:
+            commit.append("a", spark.range(batch, batch + 1, numPartitions=1))
+            commit.record("a", last_batch=batch)
+    compact_table(Warehouse(spark, target), "a")
+    compacted = Warehouse(spark, target)
+    assert (len(compacted.read("a").inputFiles()), compacted.progress("a")) == (1, {"last_batch": 10})
+    assert rows_of(compacted.read("a")) == [(n,) for n in range(11)]
+
+
 def test_a_scratch_scope_removes_its_own_files_and_no_others(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
