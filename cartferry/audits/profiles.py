@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from cartferry.functions.columns import is_one_of
 from cartferry.functions.numbers import total
 from cartferry.functions.text import match_key, without_accents
 from cartferry.operators.frames import constant_table, labelled, union_all
-from cartferry.operators.layout import BIGINT, DATE, MONEY, TEXT, TIME, map_columns
+from cartferry.operators.layout import BIGINT, TEXT, map_columns
 from cartferry.plans.codes import OrderState, Sex
 from cartferry.plans.scope import is_migrated
 from cartferry.plans.targets import UNSIGNED_INT_RANGE
@@ -28,9 +31,6 @@ DEFINED_CODES = {
 
 INT_RANGE = (-(2**31), 2**31 - 1)
 
-# Every value is profiled in the one of these slots that holds it without loss.
-_SLOTS = {"text": "string", "number": "bigint", "time": "timestamp_ntz"}
-
 
 def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the seven legacy tables: rows, nulls, exact distinct values, blanks, length."""
@@ -40,30 +40,24 @@ def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
 def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column, also for an empty table. ``blank_count`` and ``max_length`` apply to text only.
 
-    Each table is scanned once and turned into narrow (column, value) cells. Equal cells are counted before
-    the shuffle, which is keyed by value, so neither a large column nor a frequent value overloads a task.
+    The columns of each type are read together, once, and turned into narrow (position, value) cells. Equal
+    cells are counted before the shuffle, which is keyed by value, so neither a large column nor a frequent
+    value overloads a task.
     """
     columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
-    empty_slots = {slot: F.lit(None).cast(slot_type) for slot, slot_type in _SLOTS.items()}
-
-    def cells_of(name: str) -> DataFrame:
-        cells = [
-            (F.lit(position), *(empty_slots | _filled_slot(field)).values())
-            for position, (table, field) in enumerate(columns)
-            if table == name
-        ]
-        stacked = F.stack(F.lit(len(cells)), *(value for cell in cells for value in cell))
-        return tables[name].select(stacked.alias("position", *_SLOTS))
-
-    values = union_all(map_concurrently(spark, cells_of, tables)).groupBy("position", *_SLOTS).count()
-    cells, is_null = F.col("count"), F.isnull("text") & F.isnull("number") & F.isnull("time")
-    profiles = values.groupBy("position").agg(
-        F.sum(cells).alias("row_count"),
-        F.sum(F.when(is_null, cells)).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.sum(F.when(F.rtrim("text") == "", cells)).alias("blank_count"),
-        F.max(F.char_length("text")).alias("max_length"),
-    )
+    cells = defaultdict(lambda: defaultdict(list))
+    for position, (table, field) in enumerate(columns):
+        value_type = "bigint" if isinstance(field.dataType, IntegralType) else field.dataType.simpleString()
+        cells[value_type][table].append((F.lit(position), F.col(field.name).cast(value_type)))
+
+    def profiles_of(value_type: str) -> DataFrame:
+        stacked = (
+            tables[table].select(F.stack(F.lit(len(pairs)), *chain(*pairs)).alias("position", "value"))
+            for table, pairs in cells[value_type].items()
+        )
+        return _profile_cells(union_all(stacked))
+
+    profiles = union_all(map_concurrently(spark, profiles_of, cells))
     names = constant_table(
         spark,
         position=range(len(columns)),
@@ -80,17 +74,21 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
     )
 
 
-def _filled_slot(field: StructField) -> dict[str, Column]:
-    value = F.col(field.name)
-    if field.dataType == TEXT:
-        return {"text": value}
-    if isinstance(field.dataType, IntegralType):
-        return {"number": value.cast("bigint")}
-    if field.dataType == MONEY:
-        return {"number": (value * 100).cast("bigint")}
-    if field.dataType in (DATE, TIME):
-        return {"time": value.cast("timestamp_ntz")}
-    raise ValueError(f"cannot profile {field.simpleString()}")
+def _profile_cells(cells: DataFrame) -> DataFrame:
+    count = F.col("count")
+    text = F.col("value") if cells.schema["value"].dataType == TEXT else F.lit(None).cast("string")
+    return (
+        cells.groupBy("position", "value")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(F.isnull("value"), count)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum(F.when(F.rtrim(text) == "", count)).alias("blank_count"),
+            F.max(F.char_length(text)).alias("max_length"),
+        )
+    )
 
 
 def code_value_audit(spark: SparkSession, source: Source) -> DataFrame:

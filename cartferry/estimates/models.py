@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cartferry.functions.columns import first_label
 from cartferry.operators.layout import map_columns
 from cartferry.plans.scope import is_migrated
+from cartferry.runtime import materialize
 from cartferry.sources.legacy import COMMENTS, COUPONS, Source, read_table
 from cartferry.sources.warehouse import Warehouse
 
@@ -50,14 +51,14 @@ class FlagModel:
         is_held_out = F.col("id") % ONE_TEST_ROW_IN == 0
         role = first_label({"unknown": label.isNull(), "test": is_held_out, "train": F.lit(True)})
         cases = map_columns(rows, id="id", role=role, label=label, **self.inputs)
-        train = cases.where(F.col("role") == "train")
-        [(mean_label,)] = train.agg(F.avg("label")).collect()
-        if mean_label in (None, 0, 1):
-            answer = F.lit(self.untrained_answer if mean_label is None else mean_label)
+        # Equal cases become one weighted row, stored so that the many passes of the fit do not repeat the scan.
+        weighted = cases.where(F.col("role") == "train").groupBy(*self.inputs, "label").count()
+        train = materialize(self.encode(weighted).select("features", "label", "count"))
+        [(lowest, highest)] = train.agg(F.min("label"), F.max("label")).collect()
+        if lowest == highest:
+            answer = F.lit(self.untrained_answer if lowest is None else float(lowest))
             return cases.select("id", "role", "label", answer.alias("estimate"))
-        # Equal cases become one weighted row, so that the many passes of the fit go over far fewer rows.
-        weighted = train.groupBy(*self.inputs, "label").count()
-        model = self.classifier.setWeightCol("count").fit(self.encode(weighted))
+        model = self.classifier.setWeightCol("count").fit(train)
         _drop_training_summary(model, rows.sparkSession)
         answer = vector_to_array(F.col("probability"))[1]
         return model.transform(self.encode(cases)).select("id", "role", "label", answer.alias("estimate"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.operators.frames import constant_table, empty_table, union_all
+from cartferry.operators.frames import constant_table, union_all
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.targets import (
     LOADED_TABLES,
@@ -19,7 +19,7 @@ from cartferry.plans.targets import (
     TargetTable,
 )
 from cartferry.runtime import map_concurrently
-from cartferry.sources.legacy import PRIOR_ORDERS, PRIOR_REFUNDS, Source, TableReader, read_table
+from cartferry.sources.legacy import PRIOR_ORDERS, PRIOR_REFUNDS, Source, TableReader, as_reader, read_table
 from cartferry.sources.warehouse import Commit, Warehouse
 
 _PRIOR_ROWS = {SHOP_ORDER: PRIOR_ORDERS, SHOP_REFUNDMENT_DOC: PRIOR_REFUNDS}
@@ -35,23 +35,20 @@ def stored_violations(target: Warehouse) -> DataFrame:
     return union_all(target.read(name) for name in map(report_name, LOADED_TABLES) if name in target)
 
 
-def installed_rows(spark: SparkSession, source: Source, table: TargetTable) -> DataFrame:
-    """What the new shop holds in a table before the move: trial orders, trial refunds or nothing."""
-    if table in _PRIOR_ROWS:
-        return read_table(spark, source, _PRIOR_ROWS[table])
-    return empty_table(spark, table.installed)
+def trial_rows(spark: SparkSession, source: Source, table: TargetTable) -> DataFrame | None:
+    """What the new shop holds in a table before the move, if the source knows of any such rows."""
+    name = _PRIOR_ROWS.get(table)
+    return read_table(spark, source, name) if name and name in as_reader(spark, source) else None
 
 
 def install_tables(source: Source, target: Warehouse, tables: Sequence[TargetTable] = TARGET_TABLES) -> None:
     """Create the tables that ``target`` lacks as the new shop has them before the move, trial rows included."""
-
-    def install(table: TargetTable) -> None:
-        commit.create_empty(table.name, table.installed)
-        if table in _PRIOR_ROWS:
-            commit.append(table.name, installed_rows(target.spark, source, table))
-
     with target.commit() as commit:
-        map_concurrently(target.spark, install, [table for table in tables if table.name not in target])
+        for table in tables:
+            if table.name not in target:
+                commit.create_empty(table.name, table.installed)
+                if (rows := trial_rows(target.spark, source, table)) is not None:
+                    commit.append(table.name, rows)
 
 
 def independent_groups(tables: Sequence[TargetTable]) -> list[list[TargetTable]]:
@@ -76,7 +73,7 @@ def stage_report(commit: Commit, candidates: Candidates, table: TargetTable) ->
         commit.replace(report_name(table), candidates.violations(table))
 
 
-def table_totals(spark: SparkSession, target: TableReader) -> DataFrame:
+def table_totals(spark: SparkSession, target: TableReader | Commit) -> DataFrame:
     """``target_table``, ``row_count`` and ``key_sum`` of the ten tables, read back from their storage."""
 
     def keys_of(table: TargetTable) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.migration.loading import independent_groups, installed_rows
+from cartferry.migration.loading import independent_groups, trial_rows
 from cartferry.operators.differences import KINDS, compare_rows
-from cartferry.operators.frames import constant_table, labelled, union_all
+from cartferry.operators.frames import constant_table, empty_table, labelled, union_all
 from cartferry.operators.layout import conform
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.targets import SHOP_COUPON, SHOP_COUPON_NUMBER, TARGET_TABLES, TargetTable
@@ -27,8 +27,9 @@ def preview_refresh(spark: SparkSession, source: Source, target: str | None = No
     candidates = Candidates(spark, source, TARGET_TABLES, warehouse)
 
     def compared(table: TargetTable) -> DataFrame:
-        held = warehouse.read(table.name) if table.name in warehouse else installed_rows(spark, source, table)
-        stored = conform(held, candidates.layouts[table])
+        held = warehouse.read(table.name) if table.name in warehouse else trial_rows(spark, source, table)
+        layout = candidates.layouts[table]
+        stored = empty_table(spark, layout) if held is None else conform(held, layout)
         headers = candidates.rows(SHOP_COUPON) if table is SHOP_COUPON_NUMBER else None
         fresh = candidates.converted(table, candidates.rows(table, headers)) if table.source else stored.limit(0)
         kinds = compare_rows(_fingerprints(stored, table.key), _fingerprints(fresh, table.key), table.key)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.operators.frames import union_all
+from cartferry.operators.layout import map_columns
 from cartferry.plans.mappings import map_comments
 from cartferry.sources.legacy import (
     COMMENT_DUMP,
@@ -43,12 +44,9 @@ def read_comment_dump(spark: SparkSession, source: Source, target: str | None =
 def export_comment_load_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the migrated comments as UTF-8 text files for a bulk loader, and return the lines read back.
 
-    ``Warehouse.paths("shop_comment_load_files")`` names the folder. A second run publishes a complete new
-    folder in its place, so a loader that is still reading the old one is not disturbed.
+    The files are in the folder ``shop_comment_load_files`` under ``target``, which a second run replaces.
     """
     comments = map_comments(*read_tables(spark, source, COMMENTS, ORDER_ITEMS, ORDERS))
-    warehouse = Warehouse(spark, target)
-    with warehouse.commit() as commit:
-        commit.replace(COMMENT_LOAD_FILES, format_lines(comments.drop("source_id")), file_format="text")
-    first_field = F.substring_index("line", "\t", 1)
-    return warehouse.read(COMMENT_LOAD_FILES).select(first_field.cast("bigint").alias("id"), "line")
+    folder = Warehouse(spark, target).export_text(COMMENT_LOAD_FILES, format_lines(comments.drop("source_id")))
+    first_field = F.substring_index("value", "\t", 1)
+    return map_columns(spark.read.text(folder), id=first_field.cast("bigint"), line="value")

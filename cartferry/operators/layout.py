@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartferry.functions.columns import ColumnOrName, as_column
+from cartferry.functions.columns import ColumnOrName
 from cartferry.functions.times import storable, time_text
 
 BIGINT = T.LongType()
@@ -119,11 +119,7 @@ def evolve(schema: T.StructType, changes: Iterable[LayoutChange]) -> T.StructTyp
 
 def map_columns(rows: DataFrame, /, **mapping: ColumnOrName) -> DataFrame:
     """Project ``rows`` to the named columns, each given as a source column's name or as an expression."""
-    return rows.select(*(_named(value, name) for name, value in mapping.items()))
-
-
-def _named(value: ColumnOrName, name: str) -> ColumnOrName:
-    return name if isinstance(value, str) and value == name else as_column(value).alias(name)
+    return rows.select(*mapping.values()).toDF(*mapping)
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -138,12 +134,13 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _converted(field: T.StructField, supplied: T.StructField | None) -> ColumnOrName:
+    stored_type = field.dataType.simpleString()
     if supplied is None:
-        value = F.lit(field.metadata.get("default")).cast(field.dataType)
+        value = F.lit(field.metadata.get("default")).cast(stored_type)
     elif supplied.dataType == TIME:
-        value = time_text(field.name) if field.dataType == TEXT else storable(field.name).cast(field.dataType)
+        value = time_text(field.name) if field.dataType == TEXT else storable(field.name).cast(stored_type)
     elif (supplied.dataType, supplied.metadata) != (field.dataType, field.metadata):
-        value = F.col(field.name).try_cast(field.dataType)
+        value = F.col(field.name).try_cast(stored_type)
     else:
         return field.name
     return value.alias(field.name, metadata=field.metadata)

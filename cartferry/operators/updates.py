@@ -56,8 +56,11 @@ def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFr
 
 
 def compact_table(target: Warehouse, name: str) -> None:
-    """Gather the many small files that a stream leaves into a few, keeping the table's rows and progress."""
-    rows, partition_by = target.read(name), target.table(name).partition_by
+    """Gather the many small files that a stream leaves into a few, keeping the table's rows and progress.
+
+    Rows with neighbouring keys end up together, so that a later merge of recent keys touches few files.
+    """
+    rows = target.read(name)
     with target.commit() as commit:
         commit.truncate(name)
-        commit.append(name, rows.hint("rebalance", partition_by or rows.columns[0]))
+        commit.append(name, rows.repartitionByRange(*rows.columns[:2]))

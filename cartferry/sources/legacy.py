@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cartferry.files import Folder
 from cartferry.operators.layout import BIGINT, DATE, INT, MONEY, TEXT, TIME, TINYINT, layout, require_columns
 from cartferry.runtime import map_concurrently
 from cartferry.sources.warehouse import Warehouse
@@ -200,6 +201,8 @@ SCHEMAS = {
 class TableReader(Protocol):
     """Anything that hands out tables by name, such as a ``Warehouse`` or a ``Database``."""
 
+    def __contains__(self, name: str) -> bool: ...
+
     def read(self, name: str) -> DataFrame: ...
 
 
@@ -214,6 +217,9 @@ class ParquetFolder:
     spark: SparkSession
     location: str
 
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.location).exists(f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/{name}.parquet")
 
@@ -225,6 +231,9 @@ class CatalogDatabase:
     spark: SparkSession
     database: str
 
+    def __contains__(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 
@@ -236,12 +245,18 @@ class Overlay:
     front: Warehouse
     behind: Source
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._holder(name)
+
     def read(self, name: str) -> DataFrame:
-        return (self.front if name in self.front else as_reader(self.front.spark, self.behind)).read(name)
+        return self._holder(name).read(name)
+
+    def _holder(self, name: str) -> TableReader:
+        return self.front if name in self.front else as_reader(self.front.spark, self.behind)
 
 
 def as_reader(spark: SparkSession, source: Source) -> TableReader:
-    return source if hasattr(source, "read") else ParquetFolder(spark, source)
+    return source if hasattr(source, "read") else ParquetFolder(spark, str(source))
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:

@@ -32,6 +32,9 @@ from cartferry.runtime import ActionPool, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Holds the text exports that are unfinished or have been replaced.
+_EXPORTS = "_exports"
+
 
 class StoredTable(NamedTuple):
     """A table's entry in the manifest. Its paths are folders or files, relative to the location."""
@@ -39,7 +42,6 @@ class StoredTable(NamedTuple):
     schema: StructType
     paths: Sequence[str] = ()
     partition_by: str | None = None
-    file_format: str = "parquet"
     progress: Mapping[str, Any] = {}
 
     @classmethod
@@ -92,8 +94,7 @@ class Warehouse:
     def scan(self, table: StoredTable) -> DataFrame:
         if not table.paths:
             return empty_table(self.spark, table.schema)
-        paths = [self.root.path(path) for path in table.paths]
-        return self.spark.read.load(paths, table.file_format, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*map(self.root.path, table.paths))
 
     def progress(self, name: str) -> Mapping[str, Any]:
         """What :meth:`Commit.record` has noted on a table since it was last replaced."""
@@ -102,7 +103,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which an operator may remove while no job runs."""
         used = {tuple(path.split("/")[:2]) for table in self._tables.values() for path in table.paths}
-        written = [(name, write) for name in self._tables for write in self.root.names(f"{name}/*")]
+        written = [(name, write) for name in (*self._tables, _EXPORTS) for write in self.root.names(f"{name}/*")]
         return [self.root.path("/".join(folder)) for folder in written if folder not in used]
 
     @contextmanager
@@ -120,6 +121,18 @@ class Warehouse:
             commit.replace(name, rows)
         return self.read(name)
 
+    def export_text(self, name: str, lines: DataFrame) -> str:
+        """Write one text column to the folder ``<location>/<name>``, for a tool that knows no manifest.
+
+        An earlier export is moved aside only when the new one is complete. Returns the folder.
+        """
+        draft = f"{_EXPORTS}/{uuid4().hex}"
+        lines.write.text(self.root.path(draft))
+        if self.root.exists(name):
+            self.root.move(name, f"{_EXPORTS}/{uuid4().hex}")
+        self.root.move(draft, name)
+        return self.root.path(name)
+
     def _publish(self, changed: dict[str, StoredTable]) -> None:
         with self._lock:
             version, tables = self._version + 1, self._tables | changed
@@ -141,19 +154,17 @@ class Commit:
         self._tables: dict[str, StoredTable] = {}
         self._writes: dict[str, list[Future[list[str]]]] = {}
 
-    def create_empty(self, name: str, schema: StructType, **storage: str | None) -> None:
-        """Start a table afresh, without rows. ``storage`` may give ``partition_by`` and ``file_format``."""
-        self._tables[name], self._writes[name] = StoredTable(schema.toNullable(), **storage), []
+    def create_empty(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Start a table afresh, without rows. ``partition_by`` is a text column that is never null or empty."""
+        self._tables[name], self._writes[name] = StoredTable(schema.toNullable(), partition_by=partition_by), []
 
     def truncate(self, name: str) -> None:
         """Remove all rows and keep the schema."""
         self._tables[name], self._writes[name] = self._table(name)._replace(paths=()), []
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
-    ) -> None:
-        """Replace a table and its schema. ``partition_by`` is a text column that is never null or empty."""
-        self.create_empty(name, rows.schema, partition_by=partition_by, file_format=file_format)
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Replace a table, its schema and its progress."""
+        self.create_empty(name, rows.schema, partition_by)
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -225,7 +236,7 @@ class Commit:
             rows = rows.withColumn("part", F.col(table.partition_by))
         if log.isEnabledFor(logging.DEBUG):
             log.debug("plan for %s:\n%s", name, rows._jdf.queryExecution().simpleString())
-        rows.write.save(root.path(folder), table.file_format, partitionBy=table.partition_by and "part")
+        rows.write.parquet(root.path(folder), partitionBy=table.partition_by and "part")
         log.info("wrote %s", root.path(folder))
         if table.partition_by:
             return [f"{folder}/{partition}" for partition in root.names(f"{folder}/*=*")]

@@ -121,7 +121,10 @@ def follow_coupon_headers(coupons: DataFrame, target: Warehouse, interval: str |
 
 
 def stream_coupon_headers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Maintain each campaign's header and its numbers of coupons, issued and used, while coupons arrive."""
+    """Maintain each campaign's header and its numbers of coupons, issued and used, while coupons arrive.
+
+    The stream is stopped once, and the counts carry on from its saved state.
+    """
     warehouse = Warehouse(spark, target)
-    replay(follow_coupon_headers, warehouse, LIVE_HEADERS, read_table(spark, source, COUPONS))
+    replay(follow_coupon_headers, warehouse, LIVE_HEADERS, read_table(spark, source, COUPONS), stop_once=True)
     return warehouse.read(LIVE_HEADERS)

@@ -137,12 +137,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {name: rows(name, ids) for name in (*legacy.SHOP_TABLES, legacy.PRIOR_REFUNDS)}
     tables[legacy.PRIOR_ORDERS] = rows(legacy.PRIOR_ORDERS, range(30, 60))
     tables[legacy.AREAS] = rows(legacy.AREAS, range(-1, 120))
-    bounds = [*range(-3, 40), -(2**31), 2**31 - 1]
+    bounds = [*range(-3, 40), -(2**31)]
     for area in tables[legacy.AREAS]:
         parents = [None, 0, *[area["id"] // 4] * 12, rng.randrange(120), area["id"], 777]
-        area.update(parent_id=rng.choice(parents), lft=rng.choice([None, *bounds]), rgt=rng.choice(bounds))
+        area.update(parent_id=rng.choice(parents), lft=rng.choice([None, 2**31 - 1, *bounds]), rgt=rng.choice(bounds))
+    tables[legacy.AREAS][0].update(lft=-(2**31), rgt=2**31 - 1)
+    sound_root, *sound_leaves = tables[legacy.AREAS][-20:]
+    sound_root.update(lft=100, rgt=130)
+    for place, area in enumerate(sound_leaves):
+        area.update(lft=101 + 7 * place, rgt=101 + 7 * place + place % 4, active=min(place % 5, 1))
     for user in tables[legacy.USERS][5:]:
         user["address"] = "".join(rng.choices(_PLACES, k=4))
+    for name in (legacy.ORDER_ITEMS, legacy.COMMENTS, legacy.AREAS):
+        tables[name] += [row | {"id": 500 + n} for n, row in enumerate(rng.choices(tables[name][1:10], k=8))]
+    # These two have the same hash, since it passes over nulls.
+    tables[legacy.ORDER_ITEMS] += [{"id": 600, "order_id": 5}, {"id": 601, "product_id": 5}]
 
     changes = rows(legacy.ORDER_CHANGES, rng.choices(_BY_TYPE[BIGINT], k=150))
     for change_id, change in enumerate(changes, start=-3):

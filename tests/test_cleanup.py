@@ -7,6 +7,7 @@ from cartferry.audits.rules import duplicate_emails
 from cartferry.cleanup.accounts import ACCOUNT_MERGES, merge_accounts_by_email
 from cartferry.cleanup.rehearsal import rehearsal_subset
 from cartferry.cleanup.renumbering import ORDER_ID_MAP, renumber_orders
+from cartferry.migration.full import migrate_all
 from cartferry.sources.legacy import COMMENTS, COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, USERS, Overlay, read_shop
 from cartferry.sources.warehouse import Warehouse
 from tests.helpers import bag_of, rows_of, stored
@@ -45,7 +46,7 @@ def test_renumbered_orders_take_their_rows_along(spark_at_scale, make_shop, targ
         assert rows_of(renumbered[name], "id", "order_id") == [(1, 52), (2, None), (3, 51), (4, None), (5, None)]
 
 
-def test_the_rehearsal_shop_has_unchanged_rows_and_breaks_no_link(spark, make_shop, target):
+def test_the_rehearsal_shop_has_unchanged_rows_and_links_and_can_be_migrated(spark, make_shop, target):
     shop = make_shop(**awkward_tables(seed=2))
     rehearsal_subset(spark, shop, target)
     sample = Warehouse(spark, target)
@@ -53,3 +54,5 @@ def test_the_rehearsal_shop_has_unchanged_rows_and_breaks_no_link(spark, make_sh
         assert sample.read(name).schema == rows.schema
         assert bag_of(sample.read(name)) <= bag_of(rows)
     assert bag_of(orphan_references(spark, sample)) < bag_of(orphan_references(spark, shop))
+    loaded = dict(rows_of(migrate_all(spark, sample), "target_table", "row_count"))
+    assert loaded["shop_comment"] == sample.read(COMMENTS).count() > 0

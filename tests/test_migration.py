@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -18,7 +19,12 @@ from cartferry.migration.loading import stored_violations
 from cartferry.migration.preview import preview_refresh
 from cartferry.migration.quarantine import QUARANTINE, migrate_all_quarantine
 from cartferry.migration.ranges import RangeLoad, key_range_load_restart
-from cartferry.migration.text_files import REJECTED_LINES, export_comment_load_files, read_comment_dump
+from cartferry.migration.text_files import (
+    COMMENT_LOAD_FILES,
+    REJECTED_LINES,
+    export_comment_load_files,
+    read_comment_dump,
+)
 from cartferry.plans.mappings import map_order_goods
 from cartferry.plans.targets import SHOP_COUPON_NUMBER, SHOP_ORDER, SHOP_ORDER_GOODS, TARGET_TABLES
 from cartferry.sources.legacy import COMMENTS, COUPONS, ORDER_ITEMS, ORDERS, SCHEMAS, USERS, read_table
@@ -250,6 +256,7 @@ def test_a_second_export_takes_the_place_of_the_first(spark, make_shop, target):
     shop = make_shop(legacy_comments=table("id content disabled", (5, "a\r\nb", -128)))
     line = "\t".join(["5", r"\N", r"\N", r"\N", r"a\r\nb", "129", r"\N", r"\N", r"\N"])
     assert rows_of(export_comment_load_files(spark, shop, target)) == [(5, line)]
+    assert [file.read_text() for file in Path(target, COMMENT_LOAD_FILES).glob("part-*")] == [line + "\n"]
 
 
 def test_range_checksums_are_sums_of_standard_crc32(spark, make_shop):

@@ -52,3 +52,4 @@ def test_job_agrees_with_its_definition(name, shop, shops, results):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert as_bag(actual) == as_bag(expected)
+    assert shop != "awkward" or len(actual) > 0, "the awkward shop should give every job something to find"

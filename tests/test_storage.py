@@ -129,4 +129,6 @@ def test_a_source_that_does_not_fit_its_schema_is_refused(spark, tmp_path, chang
 
 def test_a_source_can_be_a_catalog_database(spark, tmp_path):
     spark.read.parquet(f"{write_areas(tmp_path)}/{AREAS}.parquet").createOrReplaceGlobalTempView(AREAS)
-    assert rows_of(read_table(spark, CatalogDatabase(spark, "global_temp"), AREAS), "id") == [(5,)]
+    database = CatalogDatabase(spark, "global_temp")
+    assert AREAS in database and "other" not in database
+    assert rows_of(read_table(spark, database, AREAS), "id") == [(5,)]
