@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 from cartferry.functions.times import clock_time
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import conform
-from cartferry.operators.updates import merge_rows
 from cartferry.plans.campaigns import CAMPAIGN_FIGURES, combine_campaigns, number_campaigns, summarize_campaigns
 from cartferry.plans.mappings import map_campaigns
 from cartferry.plans.targets import SHOP_COUPON
 from cartferry.runtime import materialize, measured
 from cartferry.sources.legacy import COUPONS, Source, read_table
+from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Warehouse
 
 SECOND_LOAD_FROM = datetime(2024, 1, 1)
@@ -35,6 +35,8 @@ def upsert_coupon_headers(target: Warehouse, coupons: DataFrame, load_number: in
     last_load = target.progress(name).get("coupon_load", 0)
     if load_number <= last_load:
         return
+    if last_load == 0 and name in target and target.paths(name):
+        raise ValueError(f"{name} comes from a full load; starting it afresh would change ids that are in use")
     arriving = summarize_campaigns(coupons).withColumn("first_load", F.lit(load_number))
     with target.commit() as commit:
         if last_load == 0:

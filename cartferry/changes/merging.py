@@ -14,12 +14,12 @@ from cartferry.functions.times import local_time, month_text
 from cartferry.migration.loading import stage_table
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import BIGINT, TEXT, AddColumn, column, conform, evolve, layout, map_columns
-from cartferry.operators.updates import merge_rows
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.mappings import map_orders
 from cartferry.plans.targets import SHOP_ORDER
 from cartferry.runtime import materialize
 from cartferry.sources.legacy import ORDER_CHANGES, ORDERS, Source, read_table
+from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 
 # The changes that have been applied. It remembers removed orders too, so a late change cannot revive them.

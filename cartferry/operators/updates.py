@@ -1,4 +1,4 @@
-"""Keyed updates of rows, and inserts, updates and deletes in a stored table."""
+"""Updating the rows whose key is in a set that another query selects."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.columns import count_true
 from cartferry.operators.frames import union_all
-from cartferry.runtime import fits_broadcast
-from cartferry.sources.warehouse import Commit, Warehouse
 
 
 class KeyedUpdate(NamedTuple):
@@ -37,30 +35,3 @@ def update_where_in(rows: DataFrame, key: str, updates: Sequence[KeyedUpdate]) -
         }
         updated = updated.withColumns(assigned)
     return updated.withColumn("updates_applied", count_true(map(F.col, marks))).drop(*marks)
-
-
-def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFrame) -> DataFrame:
-    """Remove the rows with the given keys from a stored table, add others, and return the removed rows.
-
-    Only the files that lose a row are rewritten, and finding them reads nothing but the key. A small table is
-    rewritten whole, which is cheaper than searching it. ``removed_keys`` is read twice.
-    """
-    keys, stored = removed_keys.columns, commit.target.read(name)
-    if not commit.target.paths(name) or fits_broadcast(stored):
-        commit.truncate(name)
-    else:
-        holding = stored.select(*keys, "_metadata.file_path").join(removed_keys, keys, "semi")
-        stored = commit.take_files(name, [path for (path,) in holding.drop(*keys).distinct().collect()])
-    commit.append(name, stored.join(removed_keys, keys, "anti").unionByName(added))
-    return stored.join(removed_keys, keys, "semi")
-
-
-def compact_table(target: Warehouse, name: str) -> None:
-    """Gather the many small files that a stream leaves into a few, keeping the table's rows and progress.
-
-    Rows with neighbouring keys end up together, so that a later merge of recent keys touches few files.
-    """
-    rows = target.read(name)
-    with target.commit() as commit:
-        commit.truncate(name)
-        commit.append(name, rows.repartitionByRange(*rows.columns[:2]))

@@ -11,11 +11,11 @@ from cartferry.operators.constraints import with_first_holder
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import conform, map_columns
 from cartferry.operators.skew import lookup
-from cartferry.operators.updates import merge_rows
 from cartferry.plans.mappings import map_users
 from cartferry.plans.targets import SHOP_USER
 from cartferry.runtime import materialize, measured
 from cartferry.sources.legacy import USERS, Source, read_table
+from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 from cartferry.streaming.batches import apply_batches
 from cartferry.streaming.feeds import replay

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartferry.changes.merging import APPLIED_CHANGES, APPLIED_CHANGES_LAYOUT, apply_changes, prepare_for_changes
 from cartferry.operators.layout import BIGINT, MONEY, TEXT, TIME, conform, layout
-from cartferry.operators.updates import merge_rows
 from cartferry.plans.campaigns import summarize_campaigns
 from cartferry.plans.mappings import map_campaigns, map_comments, map_receipts
 from cartferry.plans.targets import SHOP_COLLECTION_DOC, SHOP_COMMENT, SHOP_ORDER
@@ -23,6 +22,7 @@ from cartferry.sources.legacy import (
     read_table,
     read_tables,
 )
+from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 from cartferry.streaming.batches import apply_batches
 from cartferry.streaming.feeds import replay

@@ -15,11 +15,11 @@ from cartferry.functions.times import hours, local_time, seconds_between, start_
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import BIGINT, BOOLEAN, MONEY_TOTAL, TIME, layout, map_columns
 from cartferry.operators.skew import lookup
-from cartferry.operators.updates import merge_rows
 from cartferry.plans.payments import PAYMENT_KEY, receipts_by_payment
 from cartferry.plans.scope import is_migrated
 from cartferry.runtime import materialize
 from cartferry.sources.legacy import NOTIFIES, ORDERS, Source, read_table, read_tables
+from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 from cartferry.streaming.batches import apply_batches
 from cartferry.streaming.feeds import replay

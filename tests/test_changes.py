@@ -9,12 +9,13 @@ import pytest
 from cartferry.changes import merging
 from cartferry.changes.headers import extend_coupon_headers, upsert_coupon_headers
 from cartferry.changes.history import order_status_history
+from cartferry.migration.quarantine import migrate_all_quarantine
 from cartferry.migration.tables import migrate_orders
 from cartferry.plans.targets import SHOP_ORDER
-from cartferry.sources.legacy import COUPONS, read_table
+from cartferry.sources.legacy import COUPONS, ORDERS, read_table
 from cartferry.sources.warehouse import Warehouse
 from tests.helpers import rows_of, stored
-from tests.shops import order_change, table
+from tests.shops import clean_tables, order_change, table
 
 SNAPSHOT = table(
     "id salt state items_total_price created_at",
@@ -45,6 +46,15 @@ def test_reloading_the_snapshot_lets_the_log_be_merged_again(spark, make_shop, t
         assert rows_of(merging.merge_order_changes(spark, shop, target), "id") == [(2,), (3,), (4,)]
 
 
+def test_catching_up_respects_what_a_full_load_has_stored(spark, make_shop, target):
+    orders = table("id items_total_price order_type", (1, "1", "normal"), (2, "1", None))
+    shop = make_shop(**clean_tables() | {ORDERS: orders})
+    migrate_all_quarantine(spark, shop, target)
+    assert rows_of(merging.merge_order_changes(spark, shop, target), "id") == [(1,)]
+    with pytest.raises(ValueError, match="ids that are in use"):
+        extend_coupon_headers(spark, shop, target)
+
+
 def test_a_failed_merge_leaves_the_earlier_table_and_can_be_repeated(spark, make_shop, target, monkeypatch):
     shop = make_shop(legacy_orders=SNAPSHOT, legacy_order_changes=[order_change(1, 1, "delete")])
     merge_rows = merging.merge_rows

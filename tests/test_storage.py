@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cartferry.operators.updates import compact_table, merge_rows
 from cartferry.runtime import map_concurrently, materialize, scratch_scope, shared_folder
 from cartferry.sources.legacy import AREAS, SCHEMAS, CatalogDatabase, read_table
+from cartferry.sources.rewriting import compact_table, merge_rows
 from cartferry.sources.warehouse import Warehouse
 from tests.helpers import frame, rows_of, stored
 
