@@ -100,14 +100,15 @@ def refresh_changed_order_months(spark: SparkSession, source: Source, target: st
     warehouse, name = Warehouse(spark, target), SHOP_ORDER.name
     with warehouse.commit() as commit:
         if name not in warehouse or warehouse.table(name).partition_by != ORDER_MONTH:
-            commit.replace(name, _by_month(read_table(spark, source, ORDERS)), partition_by=ORDER_MONTH)
+            commit.replace(name, _clustered(_by_month(read_table(spark, source, ORDERS))), ORDER_MONTH)
         latest = materialize(latest_changes(read_table(spark, source, ORDER_CHANGES)))
 
     before, logged, arriving = warehouse.read(name), latest.select("id"), _by_month(supplied_rows(latest))
     touched = before.join(logged, "id", "semi").unionByName(arriving)
     months = [month for (month,) in touched.select(ORDER_MONTH).distinct().collect()]
     with warehouse.commit() as commit:
-        commit.append(name, commit.take_partitions(name, months).join(logged, "id", "anti").unionByName(arriving))
+        unchanged = commit.take_partitions(name, months).join(logged, "id", "anti")
+        commit.append(name, _clustered(unchanged.unionByName(arriving)))
 
     versions = [
         map_columns(before, order_month=ORDER_MONTH, was_there=F.lit(True)),
@@ -128,3 +129,8 @@ def refresh_changed_order_months(spark: SparkSession, source: Source, target: st
 def _by_month(orders: DataFrame) -> DataFrame:
     month = F.coalesce(month_text(local_time("created_at")), F.lit("unknown"))
     return conform(map_orders(orders, order_month=month), _MONTHLY_LAYOUT)
+
+
+def _clustered(orders: DataFrame) -> DataFrame:
+    """Give each task few months, or it would leave a small file in all of them. A large month gets many tasks."""
+    return orders.repartitionByRange(ORDER_MONTH, "id")

@@ -34,15 +34,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    source = arguments.source or CatalogDatabase(spark, arguments.source_database)
     options = {name: getattr(arguments, name) for name in ("target", "resume") if name in arguments}
-    return JOBS[arguments.job](spark, source, **options)
+    return JOBS[arguments.job](spark, _source(spark, arguments), **options)
 
 
 def _run_between_databases(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    connections = json.loads(arguments.connections.read_text(encoding="utf-8"))
-    source, target = (Database(spark, **connections[side]) for side in ("source", "target"))
-    return migrate_between_databases(spark, source, target, arguments.staging)
+    target = _database(spark, arguments.target_connection)
+    return migrate_between_databases(spark, _source(spark, arguments), target, arguments.staging)
+
+
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    if arguments.source_connection:
+        return _database(spark, arguments.source_connection)
+    return arguments.source or CatalogDatabase(spark, arguments.source_catalog)
+
+
+def _database(spark: SparkSession, connection_file: Path) -> Database:
+    return Database(spark, **json.loads(connection_file.read_text(encoding="utf-8")))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,16 +60,17 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(job: Job) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=as_written)
-        command.add_argument("--report", help="new Parquet folder for the whole result; without it some is shown")
-        command.add_argument("--trace", action="store_true", help="log every plan and statement as it runs")
+        sources = command.add_mutually_exclusive_group(required=True)
+        sources.add_argument("--source", help="folder with one <table>.parquet per legacy table")
+        sources.add_argument("--source-catalog", help="database in Spark's catalog that holds the legacy tables")
+        sources.add_argument("--source-connection", type=Path, help="JSON file that describes the old database")
+        command.add_argument("--report", help="new Parquet folder for the result, in place of showing its first rows")
+        command.add_argument("--trace", action="store_true", help="show every plan and statement as it runs")
         return command
 
     for job in JOBS.values():
         command, parameters = add_command(job), inspect.signature(job).parameters
         command.set_defaults(run=_run_job)
-        sources = command.add_mutually_exclusive_group(required=True)
-        sources.add_argument("--source", help="folder with one <table>.parquet per legacy table")
-        sources.add_argument("--source-database", help="catalog database that holds the legacy tables")
         if "target" in parameters:
             command.add_argument("--target", help="location of the stored tables; without it none is kept")
         if "resume" in parameters:
@@ -69,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add_command(migrate_between_databases)
     command.set_defaults(run=_run_between_databases)
-    command.add_argument("--connections", type=Path, required=True, help="JSON file with source and target")
+    command.add_argument("--target-connection", type=Path, required=True, help="JSON file for the new database")
     command.add_argument("--staging", help="location of the staged tables and the quarantine")
     return parser
 

@@ -293,7 +293,7 @@ def read_shop(spark: SparkSession, source: Source, *names: str) -> dict[str, Dat
 def _convertible(found: T.DataType, declared: T.DataType) -> bool:
     """Exact numbers may differ in width: a value that does not fit then fails the read."""
     if isinstance(declared, T.IntegralType):
-        return isinstance(found, T.IntegralType)
+        return isinstance(found, T.IntegralType) or (isinstance(found, T.DecimalType) and found.scale == 0)
     if isinstance(declared, T.DecimalType):
         return isinstance(found, T.DecimalType) and found.scale <= declared.scale
     return found == declared

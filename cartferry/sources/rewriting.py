@@ -11,8 +11,9 @@ from cartferry.sources.warehouse import Commit, Warehouse
 def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFrame) -> DataFrame:
     """Remove the rows with the given keys from a stored table, add others, and return the removed rows.
 
-    Only the files that lose a row are rewritten, and finding them reads nothing but the key. A small table is
-    rewritten whole, which is cheaper than searching it. ``removed_keys`` is read twice.
+    Only the files that lose a row are rewritten, and finding them reads nothing but the key. Their names are
+    collected, as Spark does with all file names for any scan. A small table is rewritten whole, which is cheaper
+    than searching it. ``removed_keys`` is read twice.
     """
     keys, stored = removed_keys.columns, commit.target.read(name)
     if not commit.target.paths(name) or fits_broadcast(stored):

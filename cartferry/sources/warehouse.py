@@ -235,7 +235,8 @@ class Commit:
         if table.partition_by:
             rows = rows.withColumn("part", F.col(table.partition_by))
         if log.isEnabledFor(logging.DEBUG):
-            log.debug("plan for %s:\n%s", name, rows._jdf.queryExecution().simpleString())
+            log.debug("plan for %s:", name)
+            rows.explain()
         rows.write.parquet(root.path(folder), partitionBy=table.partition_by and "part")
         log.info("wrote %s", root.path(folder))
         if table.partition_by:

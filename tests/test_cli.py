@@ -26,7 +26,8 @@ def test_help_lists_every_job_with_its_purpose(capsys):
 def test_a_load_stores_its_table_and_traces_its_plan(spark, make_shop, target, capsys, caplog):
     main(["migrate_areas", "--source", make_shop(**clean_tables()), "--target", target, "--trace"])
     assert stored(spark, target, "shop_areas", "area_id", "parent_id") == [(1, 0), (2, 1)]
-    assert "area_name" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "|area_name|" in shown and "coalesce(parent_id" in shown
     assert "plan for shop_areas" in caplog.text
 
 

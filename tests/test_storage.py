@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cartferry.runtime import map_concurrently, materialize, scratch_scope, shared_folder
+from cartferry.runtime import fits_broadcast, map_concurrently, materialize, scratch_scope, shared_folder
 from cartferry.sources.legacy import AREAS, SCHEMAS, CatalogDatabase, read_table
 from cartferry.sources.rewriting import compact_table, merge_rows
 from cartferry.sources.warehouse import Warehouse
@@ -100,6 +100,13 @@ def test_a_scratch_scope_removes_its_own_files_and_no_others(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("threshold, fits", [("8192", True), ("8191b", False), ("8KB", True), ("-1", False)])
+def test_the_size_check_follows_the_broadcast_threshold(spark, threshold, fits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert fits_broadcast(session.range(1024)) == fits
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
