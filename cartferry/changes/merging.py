@@ -14,6 +14,7 @@ from cartferry.functions.times import local_time, month_text
 from cartferry.migration.loading import stage_table
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import BIGINT, TEXT, AddColumn, column, conform, evolve, layout, map_columns
+from cartferry.operators.skew import narrowed
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.mappings import map_orders
 from cartferry.plans.targets import SHOP_ORDER
@@ -50,7 +51,8 @@ def prepare_for_changes(source: Source, target: Warehouse) -> None:
     with target.commit() as commit:
         if not progress.get("migrated"):
             stage_table(commit, Candidates(target.spark, source, [SHOP_ORDER], target), SHOP_ORDER)
-        commit.add_column(SHOP_ORDER.name, column("last_change_id", BIGINT))
+        tracked = evolve(SHOP_ORDER.layout_in(target), [AddColumn(column("last_change_id", BIGINT))])
+        commit.widen(SHOP_ORDER.name, tracked)
         commit.create_empty(APPLIED_CHANGES, APPLIED_CHANGES_LAYOUT)
         commit.record(SHOP_ORDER.name, follows_changes=True)
 
@@ -58,7 +60,8 @@ def prepare_for_changes(source: Source, target: Warehouse) -> None:
 def apply_changes(commit: Commit, changes: DataFrame) -> None:
     """Insert, update and delete in ``shop_order`` by any part of the log, skipping what is out of date."""
     is_known = (F.col("order_id") == F.col("id")) & (F.col("applied_change_id") >= F.col("change_id"))
-    news = materialize(latest_changes(changes).join(commit.target.read(APPLIED_CHANGES), is_known, "anti"))
+    applied = narrowed(commit.target.read(APPLIED_CHANGES), map_columns(changes, order_id="id"))
+    news = materialize(latest_changes(changes).join(applied, is_known, "anti"))
     commit.append(APPLIED_CHANGES, map_columns(news, order_id="id", applied_change_id="change_id"))
     orders = map_orders(supplied_rows(news), last_change_id="change_id")
     stored_layout = commit.target.table(SHOP_ORDER.name).schema

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from cartferry.migration.loading import install_tables, report_name
 from cartferry.operators.constraints import violations
 from cartferry.operators.frames import constant_table, labelled, union_all
-from cartferry.operators.layout import conform
+from cartferry.operators.layout import conform, default_of
 from cartferry.plans.targets import LOADED_TABLES, SHOP_ORDER, TargetTable
 from cartferry.sources.legacy import Source
 from cartferry.sources.warehouse import Warehouse
@@ -20,19 +20,37 @@ from cartferry.sources.warehouse import Warehouse
 def evolve_tables(target: Warehouse, tables: Sequence[TargetTable]) -> None:
     """Bring stored tables to their changed layout in one commit. A table that has it is not touched.
 
-    Stored values that break a new rule stay, and are listed in ``<table>_violations``.
+    Only a table whose stored values change is rewritten. Values that break a new rule stay, and are listed in
+    ``<table>_violations``.
     """
     with target.commit() as commit:
         for table in tables:
             stored, layout = target.table(table.name), table.layout_in(target)
             if stored.schema == layout:
                 continue
-            commit.create_empty(table.name, layout)
-            if stored.paths:
-                rows = target.read(table.name)
-                commit.append(table.name, conform(rows, layout))
-                found = violations(rows.withColumn("source_id", F.col(table.key)), layout)
-                commit.replace(report_name(table), labelled(found, target_table=table.name))
+            if not stored.paths:
+                commit.create_empty(table.name, layout)
+                continue
+            rows = target.read(table.name)
+            if _keeps_all_values(stored.schema, layout):
+                commit.widen(table.name, layout)
+            else:
+                commit.replace(table.name, conform(rows, layout))
+            commit.replace(report_name(table), _violations(rows, table, layout))
+
+
+def _keeps_all_values(before: StructType, after: StructType) -> bool:
+    """Whether every column keeps its type, and every added one starts out as null."""
+    types = {field.name: field.dataType for field in after}
+    is_filled_in = any("default" in field.metadata for field in after if field.name not in before.names)
+    return not is_filled_in and all(types.get(field.name) == field.dataType for field in before)
+
+
+def _violations(rows: DataFrame, table: TargetTable, layout: StructType) -> DataFrame:
+    """Check the old values as they are, and the added columns with the values that they start with."""
+    added = {field.name: default_of(field) for field in layout if field.name not in rows.columns}
+    checked = rows.withColumns(added | {"source_id": F.col(table.key)})
+    return labelled(violations(checked, layout), target_table=table.name)
 
 
 def evolve_order_schema(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from cartferry.plans.codes import MemberGroup, MemberStatus
 from cartferry.plans.mappings import GROUP_OF_USER_TYPE, map_orders
 from cartferry.plans.scope import is_migrated
 from cartferry.plans.targets import SHOP_MEMBER, SHOP_ORDER
+from cartferry.runtime import measured
 from cartferry.sources.legacy import ORDERS, PRIOR_ORDERS, USERS, Source, read_table, read_tables
 from cartferry.sources.warehouse import Warehouse
 
@@ -33,10 +34,11 @@ def append_new_keys(target: Warehouse, name: str, rows: DataFrame, key: str) ->
     """Append rows by column name, giving the other columns their defaults. ``key`` is unique in both.
 
     Rows whose key is taken go to ``<name>_refused`` instead. Of the stored rows only the key is read, and
-    none is rewritten.
+    none is rewritten. The clashes are found among the keys alone; if they are few, no row is shuffled.
     """
-    layout, taken = target.table(name).schema, target.read(name).select(key)
+    layout = target.table(name).schema
     require_columns(name, layout.names, rows.columns)
+    taken = measured(target.read(name).select(key).join(rows, key, "semi"))
     with target.commit() as commit:
         commit.append(name, conform(rows.join(taken, key, "anti"), layout))
         commit.replace(f"{name}_refused", rows.join(taken, key, "semi"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,10 +133,15 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*(_converted(field, supplied.get(field.name)) for field in schema))
 
 
+def default_of(field: T.StructField) -> Column:
+    """The value of a column that nobody supplies: its default, or null."""
+    return F.lit(field.metadata.get("default")).cast(field.dataType.simpleString())
+
+
 def _converted(field: T.StructField, supplied: T.StructField | None) -> ColumnOrName:
     stored_type = field.dataType.simpleString()
     if supplied is None:
-        value = F.lit(field.metadata.get("default")).cast(stored_type)
+        value = default_of(field)
     elif supplied.dataType == TIME:
         value = time_text(field.name) if field.dataType == TEXT else storable(field.name).cast(stored_type)
     elif (supplied.dataType, supplied.metadata) != (field.dataType, field.metadata):

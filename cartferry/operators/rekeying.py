@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.operators.frames import union_all
-from cartferry.operators.skew import lookup
-from cartferry.runtime import fits_broadcast
+from cartferry.operators.skew import lookup, narrowed
 
 
 def repoint(rows: DataFrame, column: str, id_map: DataFrame, keep_unmapped: bool) -> DataFrame:
@@ -29,7 +28,6 @@ def with_pointer_counts(id_map: DataFrame, column: str, **tables: DataFrame) ->
         rows.select(F.col(column).alias("old_id"), F.lit(number).alias("table"))
         for number, rows in enumerate(tables.values())
     )
-    if fits_broadcast(old_ids := id_map.select("old_id")):
-        pointers = pointers.join(old_ids, "old_id", "semi")
     counts = (F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(tables))
-    return id_map.join(pointers.groupBy("old_id").agg(*counts), "old_id", "left").fillna(0, list(tables))
+    counted = narrowed(pointers, id_map.select("old_id")).groupBy("old_id").agg(*counts)
+    return id_map.join(counted, "old_id", "left").fillna(0, list(tables))

@@ -37,6 +37,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a large table for a join with few ``keys``, by dropping its other rows while it is scanned.
+
+    Where that would save no shuffle, the table is returned whole.
+    """
+    return table.join(keys, keys.columns, "semi") if fits_broadcast(keys) and not fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -65,8 +73,7 @@ def lookup(
         return rows.join(table, keys, how)
     if costly_rows:
         rows = materialize(rows)
-    if fits_broadcast(wanted := rows.select(*keys)):
-        table = table.join(wanted, keys, "semi")
+    table = narrowed(table, rows.select(*keys))
     hot = {} if fits_broadcast(rows) else hot_keys(rows, keys)
     return _salted_join(rows, table, keys, how, spread_by, hot) if hot else rows.join(table, keys, how)
 

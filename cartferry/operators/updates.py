@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.columns import count_true
 from cartferry.operators.frames import union_all
+from cartferry.runtime import measured
 
 
 class KeyedUpdate(NamedTuple):
@@ -27,7 +28,8 @@ def update_where_in(rows: DataFrame, key: str, updates: Sequence[KeyedUpdate]) -
     """
     marks = {f"_in_{number}": update for number, update in enumerate(updates)}
     marked = union_all(update.keys.toDF(key).withColumn(mark, F.lit(True)) for mark, update in marks.items())
-    updated = rows.join(marked.groupBy(key).agg(*(F.max(mark).alias(mark) for mark in marks)), key, "left")
+    reached = measured(marked.groupBy(key).agg(*(F.max(mark).alias(mark) for mark in marks)))
+    updated = rows.join(reached, key, "left")
     for mark, update in marks.items():
         assigned = {
             name: F.when(F.col(mark), F.lit(value).cast(rows.schema[name].dataType)).otherwise(F.col(name))

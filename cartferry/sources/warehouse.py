@@ -24,7 +24,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from cartferry.files import Folder
 from cartferry.operators.frames import empty_table
@@ -177,11 +177,9 @@ class Commit:
             raise ValueError(f"{name} and the rows to add differ in {', '.join(sorted(stored ^ offered))}")
         self._writes.setdefault(name, []).append(self._pool.submit(self._write, name, table, rows))
 
-    def add_column(self, name: str, field: StructField) -> None:
-        """Add a column at the end unless it is there. No file is touched: the old ones read it as null."""
-        table = self._table(name)
-        if field.name not in table.schema.names:
-            self._tables[name] = table._replace(schema=StructType([*table.schema, field]))
+    def widen(self, name: str, schema: StructType) -> None:
+        """Give a table more columns or other rules. No file is touched: the old ones read new columns as null."""
+        self._tables[name] = self._table(name)._replace(schema=schema)
 
     def take_partitions(self, name: str, values: Collection[str]) -> DataFrame:
         """Take whole partitions out of a table and return their rows, so that some can be appended again."""

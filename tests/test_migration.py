@@ -12,7 +12,7 @@ import pytest
 from cartferry.audits.completeness import order_goods_range_checksums
 from cartferry.audits.profiles import id_width_audit
 from cartferry.migration import full, tables
-from cartferry.migration.evolution import evolve_all_target_schemas, evolve_order_schema
+from cartferry.migration.evolution import evolve_all_target_schemas, evolve_order_schema, evolve_tables
 from cartferry.migration.guarded import COERCION_WARNINGS, coerce_users_to_target, migrate_all_strict
 from cartferry.migration.in_place import COMBINED_ORDERS, append_orders_with_defaults, update_members_by_keys
 from cartferry.migration.loading import stored_violations
@@ -25,8 +25,9 @@ from cartferry.migration.text_files import (
     export_comment_load_files,
     read_comment_dump,
 )
+from cartferry.operators.layout import conform
 from cartferry.plans.mappings import map_order_goods
-from cartferry.plans.targets import SHOP_COUPON_NUMBER, SHOP_ORDER, SHOP_ORDER_GOODS, TARGET_TABLES
+from cartferry.plans.targets import SHOP_COUPON_NUMBER, SHOP_ORDER, SHOP_ORDER_GOODS, SHOP_USER, TARGET_TABLES
 from cartferry.sources.legacy import COMMENTS, COUPONS, ORDER_ITEMS, ORDERS, SCHEMAS, USERS, read_table
 from cartferry.sources.text_lines import format_lines, parse_lines
 from cartferry.sources.warehouse import Warehouse
@@ -187,6 +188,19 @@ def test_all_layout_changes_are_described_and_happen_once(spark, make_shop, targ
     assert set(rows_of(evolve_all_target_schemas(spark, shop, target), "change")) == {("unchanged",)}
 
 
+def test_a_layout_change_rewrites_only_tables_whose_values_change(spark, target):
+    warehouse, changed = Warehouse(spark, target), [SHOP_USER, SHOP_COUPON_NUMBER]
+    for stored_table in changed:
+        warehouse.replace(stored_table.name, conform(spark.range(7, 8), stored_table.installed))
+    coupon_paths = warehouse.paths(SHOP_COUPON_NUMBER.name)
+    evolve_tables(warehouse, changed)
+    assert warehouse.unused_folders() == coupon_paths
+    assert warehouse.read(SHOP_USER.name).schema == SHOP_USER.layout
+    assert stored(spark, target, "shop_user", "id", "password_salt") == [(7, None)]
+    assert stored(spark, target, "shop_coupon_number", "id", "order_id") == [(7, 0)]
+    assert ("password_salt", "required") in stored(spark, target, "shop_user_violations", "column_name", "rule")
+
+
 def test_appending_keeps_the_existing_files_and_sets_taken_ids_aside(spark, make_shop, target):
     orders = table("id salt items_total_price", (1, "taken", "1"), (2, "free", "1"))
     shop = make_shop(**clean_tables() | {ORDERS: orders})
