@@ -27,14 +27,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     slots = 2 * shuffle_width(rows.sparkSession)
     narrow = rows.select(*keys)
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(estimated_bytes(narrow), 1)))
-    counts = narrow.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    hits = dict(counts.orderBy(F.desc("count"), "hash").take(slots + 1))
-    sampled = hits.pop(None, 0)
-    return {
-        hashed: math.ceil(count * slots / sampled)
-        for hashed, count in hits.items()
-        if count >= MIN_SAMPLE_HITS and count * slots > sampled
-    }
+    counts = narrow.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    sample_size = counts.agg(F.sum("count")).scalar()
+    pieces = F.ceil(F.col("count") * slots / sample_size).alias("pieces")
+    frequent = counts.where(F.col("count") >= MIN_SAMPLE_HITS).select("hash", pieces)
+    return dict(frequent.where(F.col("pieces") > 1).collect())
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
