@@ -19,13 +19,14 @@ from cartferry.plans.candidates import Candidates
 from cartferry.plans.mappings import map_orders
 from cartferry.plans.targets import SHOP_ORDER
 from cartferry.runtime import materialize
-from cartferry.sources.legacy import ORDER_CHANGES, ORDERS, Source, read_table
+from cartferry.sources.legacy import ORDER_CHANGES, ORDERS, SCHEMAS, Source, read_table
 from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 
 # The changes that have been applied. It remembers removed orders too, so a late change cannot revive them.
 APPLIED_CHANGES = "applied_order_changes"
-APPLIED_CHANGES_LAYOUT = layout(order_id=BIGINT, applied_change_id=BIGINT)
+# The changes that a stream has received and not yet merged.
+ORDER_BACKLOG = "order_change_backlog"
 
 ORDER_MONTH = "order_month"
 
@@ -53,19 +54,29 @@ def prepare_for_changes(source: Source, target: Warehouse) -> None:
             stage_table(commit, Candidates(target.spark, source, [SHOP_ORDER], target), SHOP_ORDER)
         tracked = evolve(SHOP_ORDER.layout_in(target), [AddColumn(column("last_change_id", BIGINT))])
         commit.widen(SHOP_ORDER.name, tracked)
-        commit.create_empty(APPLIED_CHANGES, APPLIED_CHANGES_LAYOUT)
+        commit.create_empty(APPLIED_CHANGES, layout(order_id=BIGINT, applied_change_id=BIGINT))
+        commit.create_empty(ORDER_BACKLOG, SCHEMAS[ORDER_CHANGES])
         commit.record(SHOP_ORDER.name, follows_changes=True)
 
 
-def apply_changes(commit: Commit, changes: DataFrame) -> None:
-    """Insert, update and delete in ``shop_order`` by any part of the log, skipping what is out of date."""
+def unapplied_changes(target: Warehouse, changes: DataFrame) -> DataFrame:
+    """The deciding changes among any part of the log, less those that are out of date for ``shop_order``."""
+    applied = narrowed(target.read(APPLIED_CHANGES), map_columns(changes, order_id="id"))
     is_known = (F.col("order_id") == F.col("id")) & (F.col("applied_change_id") >= F.col("change_id"))
-    applied = narrowed(commit.target.read(APPLIED_CHANGES), map_columns(changes, order_id="id"))
-    news = materialize(latest_changes(changes).join(applied, is_known, "anti"))
+    return latest_changes(changes).join(applied, is_known, "anti")
+
+
+def changed_orders(target: Warehouse, deciding: DataFrame) -> DataFrame:
+    """The rows of ``shop_order`` that deciding changes supply."""
+    orders = map_orders(supplied_rows(deciding), last_change_id="change_id")
+    return conform(orders, target.table(SHOP_ORDER.name).schema)
+
+
+def apply_changes(commit: Commit, changes: DataFrame) -> None:
+    """Insert, update and delete in ``shop_order`` by any part of the log."""
+    news = materialize(unapplied_changes(commit.target, changes))
     commit.append(APPLIED_CHANGES, map_columns(news, order_id="id", applied_change_id="change_id"))
-    orders = map_orders(supplied_rows(news), last_change_id="change_id")
-    stored_layout = commit.target.table(SHOP_ORDER.name).schema
-    merge_rows(commit, SHOP_ORDER.name, news.select("id"), conform(orders, stored_layout))
+    merge_rows(commit, SHOP_ORDER.name, news.select("id"), changed_orders(commit.target, news))
 
 
 def merge_order_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from cartferry.migration import (
     tables,
     text_files,
 )
-from cartferry.streaming import emails, loads, payments
+from cartferry.streaming import emails, loads, order_changes, payments
 
 Job = Callable[..., DataFrame]
 
@@ -113,8 +113,8 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
     "Streams": [
         loads.stream_receipts,
         loads.stream_comments,
-        loads.stream_order_changes,
         loads.stream_coupon_headers,
+        order_changes.stream_order_changes,
         emails.stream_email_conflicts,
         payments.stream_hourly_receipts,
         payments.stream_payment_matches,

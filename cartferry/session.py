@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream runs the same plans in every batch, and their generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind each column makes wide mappings several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

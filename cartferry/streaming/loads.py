@@ -1,27 +1,16 @@
-"""Keeping the migrated receipts, comments, orders and campaign headers in step with the old shop."""
+"""Keeping the migrated receipts, comments and campaign headers in step with the old shop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartferry.changes.merging import APPLIED_CHANGES, APPLIED_CHANGES_LAYOUT, apply_changes, prepare_for_changes
 from cartferry.operators.layout import BIGINT, MONEY, TEXT, TIME, conform, layout
 from cartferry.plans.campaigns import summarize_campaigns
 from cartferry.plans.mappings import map_campaigns, map_comments, map_receipts
-from cartferry.plans.targets import SHOP_COLLECTION_DOC, SHOP_COMMENT, SHOP_ORDER
+from cartferry.plans.targets import SHOP_COLLECTION_DOC, SHOP_COMMENT
 from cartferry.runtime import materialize
-from cartferry.sources.legacy import (
-    COMMENTS,
-    COUPONS,
-    NOTIFIES,
-    ORDER_CHANGES,
-    ORDER_ITEMS,
-    ORDERS,
-    Source,
-    read_table,
-    read_tables,
-)
+from cartferry.sources.legacy import COMMENTS, COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, Source, read_table, read_tables
 from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 from cartferry.streaming.batches import apply_batches
@@ -86,24 +75,6 @@ def stream_comments(spark: SparkSession, source: Source, target: str | None = No
     )
 
 
-def follow_order_changes(changes: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Apply each batch of the log to a ``shop_order`` that ``prepare_for_changes`` has made ready."""
-    return apply_batches(changes, target, {APPLIED_CHANGES: APPLIED_CHANGES_LAYOUT}, apply_changes, interval)
-
-
-def stream_order_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Keep ``shop_order`` in step with a stream of late and repeated changes that is stopped once.
-
-    An older change never overwrites a newer one or revives a removed order.
-    """
-    changes, warehouse = read_table(spark, source, ORDER_CHANGES), Warehouse(spark, target)
-    prepare_for_changes(source, warehouse)
-    replay(follow_order_changes, warehouse, APPLIED_CHANGES, changes, stop_once=True)
-    return warehouse.read(SHOP_ORDER.name).select(
-        "id", "order_no", "status", "real_amount", "order_amount", "updated_at", "last_change_id"
-    )
-
-
 def follow_coupon_headers(coupons: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep one header per campaign in ``live_coupon_headers``.
 

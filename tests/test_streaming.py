@@ -5,20 +5,22 @@ from __future__ import annotations
 import os
 import time
 from datetime import datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartferry.changes.merging import ORDER_BACKLOG, prepare_for_changes
 from cartferry.migration.tables import migrate_receipts
 from cartferry.plans.targets import SHOP_COLLECTION_DOC
-from cartferry.sources.legacy import COUPONS, NOTIFIES, ORDERS, SCHEMAS, USERS
+from cartferry.sources.legacy import COUPONS, NOTIFIES, ORDER_CHANGES, ORDERS, SCHEMAS, USERS
 from cartferry.sources.warehouse import Warehouse
-from cartferry.streaming import emails, loads, payments
+from cartferry.streaming import emails, loads, order_changes, payments
 from cartferry.streaming.feeds import REPLAY_SLICES, read_feed
 from tests.helpers import rows_of, stored
-from tests.shops import account, clean_tables, table, write_rows
+from tests.shops import account, clean_tables, order_change, table, write_rows
 
 
 class Feeds:
@@ -84,6 +86,28 @@ def test_an_order_and_its_payment_match_whichever_arrives_first(feeds_for):
     assert rows_of(shop.read(payments.UNPAID_ORDERS)) == [(3,)]
 
 
+@pytest.mark.parametrize("backlog_share", [0, 100], ids=["merged at once", "left in the backlog"])
+def test_orders_are_current_after_every_batch_of_changes(spark, feeds_for, make_shop, target, backlog_share):
+    feeds = feeds_for(partial(order_changes.follow_order_changes, backlog_share=backlog_share), ORDER_CHANGES)
+    with pytest.raises(ValueError, match="not ready"):
+        feeds.deliver()
+    snapshot = table("id salt items_total_price", (1, "one", "1"), (2, "two", "1"), (3, "three", "1"))
+    prepare_for_changes(make_shop(legacy_orders=snapshot), Warehouse(spark, target))
+    snapshot_paths = Warehouse(spark, target).paths("shop_order")
+
+    shop = feeds.deliver(legacy_order_changes=[order_change(5, 1, "delete"), order_change(6, 2, salt="new")])
+    assert rows_of(order_changes.current_orders(shop), "id", "order_no") == [(2, "new"), (3, "three")]
+    late = [order_change(1, 1, salt="stale"), order_change(2, 2, salt="stale"), order_change(3, 4, salt="four")]
+    shop = feeds.deliver(legacy_order_changes=late)
+    expected = [(2, "new"), (3, "three"), (4, "four")]
+    assert rows_of(order_changes.current_orders(shop), "id", "order_no") == expected
+    assert (shop.paths("shop_order") == snapshot_paths) == (backlog_share > 0)
+
+    with shop.commit() as commit:
+        order_changes.merge_backlog(commit)
+    assert (stored(spark, target, "shop_order", "id", "order_no"), shop.paths(ORDER_BACKLOG)) == (expected, [])
+
+
 @pytest.mark.parametrize("is_published", [True, False], ids=["after the commit", "before the commit"])
 def test_a_crash_within_a_batch_neither_loses_nor_doubles_counts(feeds_for, monkeypatch, is_published):
     feeds, publish = feeds_for(loads.follow_coupon_headers, COUPONS), Warehouse._publish
