@@ -34,21 +34,22 @@ INT_RANGE = (-(2**31), 2**31 - 1)
 
 def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the seven legacy tables: rows, nulls, exact distinct values, blanks, length."""
-    return profile_tables(spark, read_shop(spark, source))
+    return profile_tables(spark, read_shop(spark, source), primary_key="id")
 
 
-def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], primary_key: str | None = None) -> DataFrame:
     """One row per column, also for an empty table. ``blank_count`` and ``max_length`` apply to text only.
 
     The columns of each type are read together, once, and turned into narrow (position, value) cells. Equal
     cells are counted before the shuffle, which is keyed by value, so neither a large column nor a frequent
-    value overloads a task.
+    value overloads a task. The values of a ``primary_key`` are known to differ, so they are not shuffled.
     """
     columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
     cells = defaultdict(lambda: defaultdict(list))
     for position, (table, field) in enumerate(columns):
         value_type = "bigint" if isinstance(field.dataType, IntegralType) else field.dataType.simpleString()
-        cells[value_type][table].append((F.lit(position), F.col(field.name).cast(value_type)))
+        value = F.lit(0) if field.name == primary_key else F.col(field.name)
+        cells[value_type][table].append((F.lit(position), value.cast(value_type)))
 
     def profiles_of(value_type: str) -> DataFrame:
         stacked = (
@@ -65,12 +66,16 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
         column_name=[field.name for _, field in columns],
         is_text=[field.dataType == TEXT for _, field in columns],
     )
-    return names.join(profiles, "position", "left").select(
-        "source_table",
-        "column_name",
-        *(F.zeroifnull(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),
-        F.when(F.col("is_text"), F.zeroifnull("blank_count")).alias("blank_count"),
-        "max_length",
+    is_key = F.col("column_name") == F.lit(primary_key)
+    return map_columns(
+        names.join(profiles, "position", "left"),
+        source_table="source_table",
+        column_name="column_name",
+        row_count=F.zeroifnull("row_count"),
+        null_count=F.zeroifnull("null_count"),
+        distinct_count=F.zeroifnull(F.when(is_key, F.col("row_count")).otherwise(F.col("distinct_count"))),
+        blank_count=F.when(F.col("is_text"), F.zeroifnull("blank_count")),
+        max_length="max_length",
     )
 
 

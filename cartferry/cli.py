@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,15 @@ from cartferry.sources.legacy import CatalogDatabase
 
 SHOWN_ROWS = 40
 
+# The parameters that only some jobs have, as command-line options.
+JOB_OPTIONS = {
+    "target": {"help": "location of the stored tables; without it none is kept"},
+    "resume": {"action": "store_true", "help": "carry on after an interrupted run"},
+    "one_user_in": {"type": int, "help": "sample one user in so many"},
+    "ranges": {"type": int, "help": "number of ranges per table"},
+    "second_load_from": {"type": datetime.fromisoformat, "help": "creation time at which the second load begins"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -34,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    options = {name: getattr(arguments, name) for name in ("target", "resume") if name in arguments}
+    options = {name: getattr(arguments, name) for name in JOB_OPTIONS if name in arguments}
     return JOBS[arguments.job](spark, _source(spark, arguments), **options)
 
 
@@ -71,10 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     for job in JOBS.values():
         command, parameters = add_command(job), inspect.signature(job).parameters
         command.set_defaults(run=_run_job)
-        if "target" in parameters:
-            command.add_argument("--target", help="location of the stored tables; without it none is kept")
-        if "resume" in parameters:
-            command.add_argument("--resume", action="store_true", help="carry on after an interrupted run")
+        for name in list(parameters)[2:]:
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameters[name].default, **JOB_OPTIONS[name])
 
     command = add_command(migrate_between_databases)
     command.set_defaults(run=_run_between_databases)

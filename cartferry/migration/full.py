@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +40,9 @@ class Migration:
         self.run_number = 1 + max(self.finished_in_run(table) or 0 for table in TARGET_TABLES)
 
     def run(self, tables: Sequence[TargetTable] = TARGET_TABLES) -> None:
-        """Load those of the tables that are not finished, side by side."""
-        unfinished = [table for table in tables if not self.finished_in_run(table)]
-        map_concurrently(self.target.spark, self._load_in_turn, independent_groups(unfinished))
+        """Load those of the tables that are not finished, and any that depend on them."""
+        remaining = [list(dropwhile(self.finished_in_run, group)) for group in independent_groups(tables)]
+        map_concurrently(self.target.spark, self._load_in_turn, remaining)
 
     def finished_in_run(self, table: TargetTable) -> int | None:
         return self.target.progress(table.name).get("finished_in_run")

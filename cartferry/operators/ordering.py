@@ -21,7 +21,8 @@ def with_sequence(rows: DataFrame, order_by: Sequence[str], name: str, after: in
     """Number the rows ``after + 1``, ``after + 2``, ... without gaps, ascending with nulls first.
 
     ``order_by`` must identify a row. A distributed sort counts off the rows within each of its partitions,
-    and is stored so that its sampled boundaries cannot move. Only one row per partition is collected.
+    and is stored so that its sampled boundaries cannot move. Only one row per partition is collected. Its
+    offset turns those counters into numbers that no longer depend on the partitioning.
     """
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumns(places))

@@ -37,6 +37,11 @@ def test_an_audit_writes_its_whole_result(spark, make_shop, tmp_path):
     assert rows_of(spark.read.parquet(report)) == [("legacy_coupons", 3, "not_issued")]
 
 
+def test_a_job_gets_its_own_options(spark, make_shop, target):
+    main(["rehearsal_subset", "--source", make_shop(**clean_tables()), "--target", target, "--one-user-in", "2"])
+    assert stored(spark, target, "legacy_users", "id") == [(2,), (4,)]
+
+
 def test_an_audit_takes_no_target(capsys):
     with pytest.raises(SystemExit):
         main(["rows_left_behind", "--source", "old", "--target", "new"])

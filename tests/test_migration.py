@@ -27,7 +27,14 @@ from cartferry.migration.text_files import (
 )
 from cartferry.operators.layout import conform
 from cartferry.plans.mappings import map_order_goods
-from cartferry.plans.targets import SHOP_COUPON_NUMBER, SHOP_ORDER, SHOP_ORDER_GOODS, SHOP_USER, TARGET_TABLES
+from cartferry.plans.targets import (
+    SHOP_COUPON,
+    SHOP_COUPON_NUMBER,
+    SHOP_ORDER,
+    SHOP_ORDER_GOODS,
+    SHOP_USER,
+    TARGET_TABLES,
+)
 from cartferry.sources.legacy import COMMENTS, COUPONS, ORDER_ITEMS, ORDERS, SCHEMAS, USERS, read_table
 from cartferry.sources.text_lines import format_lines, parse_lines
 from cartferry.sources.warehouse import Warehouse
@@ -89,6 +96,16 @@ def test_a_failed_migration_is_resumed_without_touching_finished_tables(spark, m
     assert rewritten == [SHOP_COUPON_NUMBER]
 
 
+def test_resuming_reloads_the_issued_coupons_if_their_headers_have_been_replaced(spark, make_shop, target):
+    legacy, coupon_tables = clean_tables(), [SHOP_COUPON, SHOP_COUPON_NUMBER]
+    full.Migration(make_shop(**legacy), Warehouse(spark, target)).run(coupon_tables)
+    legacy[COUPONS].append({"id": 4, "coupon_string": "0 comes first"})
+    shop = make_shop(**legacy)
+    tables.migrate_coupon_headers(spark, shop, target)
+    full.Migration(shop, Warehouse(spark, target), resume=True).run(coupon_tables)
+    assert stored(spark, target, "shop_coupon_number", "id", "cid") == [(1, 3), (2, 2)]
+
+
 def test_strict_migration_leaves_the_target_alone_until_the_source_is_clean(spark, make_shop, target):
     spoilt = clean_tables()
     spoilt[USERS].append(account(5, email="USER1@shop.example "))
