@@ -31,6 +31,7 @@ JOB_OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and show or store its result."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartferry").setLevel(logging.DEBUG if arguments.trace else logging.INFO)

@@ -13,6 +13,7 @@ TOTAL_TYPE = "decimal(38,2)"
 
 
 def money_or_zero(amount: ColumnOrName) -> Column:
+    """An amount in the type of a total, with 0.00 for null."""
     return F.zeroifnull(amount).cast(TOTAL_TYPE)
 
 

@@ -41,6 +41,7 @@ def storable(time: ColumnOrName) -> Column:
 
 
 def stored_local_time(time: ColumnOrName) -> Column:
+    """A legacy time as the new shop stores it: local, or null past year 9999."""
     return storable(local_time(time))
 
 

@@ -57,6 +57,7 @@ def layout(**types: T.DataType) -> T.StructType:
 
 
 def require_columns(table: str, present: Iterable[str], needed: Iterable[str]) -> None:
+    """Fail with the names of all missing columns. Case does not count, as in Spark."""
     known = {name.lower() for name in present}
     missing = [name for name in needed if name.lower() not in known]
     if missing:

@@ -6,6 +6,8 @@ from enum import IntEnum
 
 
 class OrderState(IntEnum):
+    """The same in both shops, so states are carried over as they are."""
+
     AWAITING_PAYMENT = 0
     PAID = 1
     SHIPPED = 2
@@ -17,18 +19,24 @@ class OrderState(IntEnum):
 
 
 class Sex(IntEnum):
+    """The old shop's ``gender`` and the new shop's ``sex``."""
+
     MALE = 1
     FEMALE = 2
     UNDISCLOSED = 3
 
 
 class MemberGroup(IntEnum):
+    """The new shop's ``group_id``, which takes the place of the old ``user_type``."""
+
     ORDINARY = 4
     STAFF = 5
     PARTNER = 6
 
 
 class MemberStatus(IntEnum):
+    """The new shop's member ``status``, which takes the place of the old ``blocked_at``."""
+
     NORMAL = 1
     BLOCKED = 3
 

@@ -25,6 +25,7 @@ GROUP_OF_USER_TYPE = {"staff": MemberGroup.STAFF, "partner": MemberGroup.PARTNER
 
 
 def _flag(value: bool) -> Column:
+    """Yes or no as the new shop stores it: 1 or 0."""
     return F.lit(value).cast("tinyint")
 
 
@@ -77,10 +78,12 @@ def member_columns() -> dict[str, Column | str]:
 
 
 def map_users(users: DataFrame) -> DataFrame:
+    """The login half of each account."""
     return map_columns(users.where(is_migrated(USERS)), **user_columns(), source_id="id")
 
 
 def map_members(users: DataFrame) -> DataFrame:
+    """The profile half of each account, under the same id as its login."""
     return map_columns(users.where(is_migrated(USERS)), **member_columns(), source_id="id")
 
 

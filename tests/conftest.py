@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
+    "spark.default.parallelism": "8",
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "America/New_York",
