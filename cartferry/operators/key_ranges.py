@@ -1,4 +1,4 @@
-"""Cutting a sparse id space into ranges that hold about equally many rows."""
+"""Cutting a sparse id space into ranges of about equal size, and reading only the range that matters."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cartferry.functions.columns import constant_array
 from cartferry.runtime import in_few_tasks
@@ -35,3 +36,16 @@ def range_number(key: Column, ends: Sequence[int], first: int = 1) -> Column:
     half = len(ends) // 2
     lower, upper = range_number(key, ends[:half], first), range_number(key, ends[half:], first + half)
     return F.when(key <= ends[half - 1], lower).otherwise(upper)
+
+
+def within_key_span(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that lie outside the lowest and highest of ``keys``, ahead of a join with them.
+
+    Unlike the join, this filter reaches the scan, which then skips the row groups of older ids. Only a single
+    integer key is worth it; for any other the table is returned whole.
+    """
+    key, *further = keys.schema
+    if further or not isinstance(key.dataType, IntegralType):
+        return table
+    [(lowest, highest)] = keys.agg(F.min(key.name), F.max(key.name)).collect()
+    return table.where(F.col(key.name).between(lowest, highest))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import hash_bucket
 from cartferry.operators.frames import constant_table
+from cartferry.operators.key_ranges import within_key_span
 from cartferry.runtime import estimated_bytes, fits_broadcast, materialize, shuffle_width
 
 SAMPLE_BYTES = 1 << 20
@@ -38,7 +39,9 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
 
     Where that would save no shuffle, the table is returned whole.
     """
-    return table.join(keys, keys.columns, "semi") if fits_broadcast(keys) and not fits_broadcast(table) else table
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return within_key_span(table, keys).join(keys, keys.columns, "semi")
 
 
 def lookup(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cartferry.operators.key_ranges import within_key_span
 from cartferry.runtime import fits_broadcast
 from cartferry.sources.warehouse import Commit, Warehouse
 
@@ -13,13 +14,14 @@ def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFr
 
     Only the files that lose a row are rewritten, and finding them reads nothing but the key. Their names are
     collected, as Spark does with all file names for any scan. A small table is rewritten whole, which is cheaper
-    than searching it. ``removed_keys`` is read twice.
+    than searching it. ``removed_keys`` is read several times, so it should come from storage.
     """
     keys, stored = removed_keys.columns, commit.target.read(name)
     if not commit.target.paths(name) or fits_broadcast(stored):
         commit.truncate(name)
     else:
-        holding = stored.select(*keys, "_metadata.file_path").join(removed_keys, keys, "semi")
+        located = within_key_span(stored.select(*keys, "_metadata.file_path"), removed_keys)
+        holding = located.join(removed_keys, keys, "semi")
         stored = commit.take_files(name, [path for (path,) in holding.drop(*keys).distinct().collect()])
     commit.append(name, stored.join(removed_keys, keys, "anti").unionByName(added))
     return stored.join(removed_keys, keys, "semi")

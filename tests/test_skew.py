@@ -10,6 +10,7 @@ from cartferry.operators.key_ranges import balanced_range_ends, range_number
 from cartferry.operators.ordering import PIECE, over_groups, split_hot_groups, with_sequence
 from cartferry.operators.skew import hot_keys, lookup
 from cartferry.operators.updates import KeyedUpdate, update_where_in
+from cartferry.runtime import materialize
 from tests.helpers import bag_of, frame, largest_partition_share, plan_of, rows_of
 
 
@@ -48,6 +49,16 @@ def test_few_rows_filter_a_large_table_while_it_is_scanned(spark):
     assert bag_of(found) == bag_of(rows.join(odd_keys(spark, 30), "key", "left"))
 
 
+def test_few_rows_read_only_their_span_of_a_stored_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    table = materialize(odd_keys(session))
+    found = lookup(frame(session, "id long, key int", [(1, 2001), (2, 2010), (3, None)]), table, "key")
+    assert "GreaterThanOrEqual(key,2001), LessThanOrEqual(key,2010)" in plan_of(found)
+    assert rows_of(found, "id", "value") == [(1, -2001), (2, None), (3, None)]
+    assert rows_of(lookup(frame(session, "id long, key int", [(1, None)]), table, "key")) == [(None, 1, None)]
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed(spark), odd_keys(spark), "key", "full")
