@@ -132,3 +132,17 @@ def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
     judged = with_leaks(read_corpus(spark, corpus), read_corpus(spark, corpus, "benchmark"))
     coverage = F.array_max("leaks.coverage").alias("coverage")
     return judged.select("doc_id", "contaminated", coverage, F.col("leaks.item_id").alias("item_ids"))
+
+
+JOBS = [
+    quality_verdicts,
+    quality_scores,
+    license_report,
+    url_verdicts,
+    deduplicated_lines,
+    simhash_groups,
+    benchmark_leaks,
+    token_counts,
+    token_round_trip,
+    shard_documents,
+]
