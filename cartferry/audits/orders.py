@@ -78,7 +78,8 @@ def reconcile_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Find the migrated orders whose total is not their goods plus shipping less their migrated coupons.
 
     The new shop stores no discount on a migrated order, so only its coupons can explain one. ``difference`` is
-    the total less the expected amount. An order without a total or a shipping fee is ``incomplete``.
+    the total less the expected amount. An order without a total or a shipping fee is ``incomplete``. One whose
+    coupons are worth more than it costs cannot be charged the expected amount, and is ``coupon_exceeds_order``.
     """
     orders, coupons = read_tables(spark, source, ORDERS, COUPONS)
     discounts = (
@@ -88,7 +89,12 @@ def reconcile_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     )
     expected = F.col("items_total_price") + F.col("shipping_fee") - F.zeroifnull("discount")
     difference = F.col("total_price") - expected
-    verdicts = {"incomplete": difference.isNull(), "undercharged": difference < 0, "overcharged": difference > 0}
+    verdicts = {
+        "incomplete": difference.isNull(),
+        "coupon_exceeds_order": (difference != 0) & (expected < 0) & (F.col("discount") > 0),
+        "undercharged": difference < 0,
+        "overcharged": difference > 0,
+    }
     compared = map_columns(
         _migrated(orders).join(discounts, "order_id", "left"),
         order_id="order_id",

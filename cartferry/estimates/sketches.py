@@ -12,7 +12,7 @@ from cartferry.operators.frames import constant_table, labelled, union_all
 from cartferry.operators.key_ranges import balanced_range_ends, range_number
 from cartferry.operators.layout import BIGINT, INT, TEXT, layout, map_columns
 from cartferry.plans.scope import RANGED_TABLES, is_migrated
-from cartferry.runtime import fits_broadcast, in_few_tasks, map_concurrently, measured
+from cartferry.runtime import in_few_tasks, map_concurrently
 from cartferry.sources.legacy import (
     COUPONS,
     NOTIFIES,
@@ -153,9 +153,8 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_orphan_screen(spark: SparkSession, source: Source) -> DataFrame:
     """Screen the order lines for those whose order will not be migrated, without false alarms.
 
-    The migrated ids are packed into a bitmap, up to 64 to a row. Where that can be broadcast, only the orphans
-    among the lines are shuffled. Beyond that size the lines are counted per order before they are joined.
-    Unlike a Bloom filter, neither way misses an orphan.
+    The lines are counted per order and then held against a bitmap of the migrated ids, up to 64 to a row, which can
+    be broadcast long after the ids themselves could not. Unlike a Bloom filter, it misses no orphan.
     """
     order_items, orders = read_tables(spark, source, ORDER_ITEMS, ORDERS)
     lines = order_items.where(is_migrated(ORDER_ITEMS) & F.isnotnull("order_id"))
@@ -164,8 +163,6 @@ def approx_orphan_screen(spark: SparkSession, source: Source) -> DataFrame:
 
     word, place = F.shiftright("order_id", 6), F.col("order_id").bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmap = measured(migrated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    if not fits_broadcast(bitmap):
-        return lines.groupBy("order_id").agg(*figures).join(migrated, "order_id", "anti")
+    bitmap = migrated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_listed = (word == F.col("word")) & (F.bit_get("bits", place) == 1)
-    return lines.join(bitmap, is_listed, "anti").groupBy("order_id").agg(*figures)
+    return lines.groupBy("order_id").agg(*figures).join(bitmap, is_listed, "anti")

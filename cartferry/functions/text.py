@@ -32,7 +32,10 @@ def non_empty(text: ColumnOrName) -> Column:
 
 
 def without_accents(text: ColumnOrName) -> Column:
-    """Replace accented Latin letters by their base letters, whether the accent is composed or separate."""
+    """Replace accented Latin letters by their base letters, whether the accent is composed or separate.
+
+    An accent is a mark that Unicode can split off. Letters with a stroke, such as ø, ł and đ, have none and stay.
+    """
     folded = F.regexp_replace(F.translate(text, *_latin_accents()), r"(?<=\p{IsLatin})\p{Mn}+", "")
     is_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(is_ascii, as_column(text)).otherwise(folded)
