@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartferry.migration.loading import loaded_rows
 from cartferry.operators.dominance import Span, aggregate_dominated, count_in_boxes
 from cartferry.operators.frames import faults, union_all
-from cartferry.operators.intervals import join_covering
+from cartferry.operators.intervals import join_enclosing
 from cartferry.operators.layout import map_columns
 from cartferry.operators.ordering import with_sequence
 from cartferry.operators.skew import lookup
 from cartferry.plans.mappings import map_areas
+from cartferry.plans.targets import SHOP_AREAS
 from cartferry.runtime import measured
 from cartferry.sources.legacy import AREAS, Source, read_table
 
@@ -54,16 +56,19 @@ def depths(areas: DataFrame, of: DataFrame | None = None) -> DataFrame:
 
 
 def childless_areas(areas: DataFrame, depth: int = CITY_DEPTH) -> DataFrame:
-    """The active areas at one depth that have no descendants, numbered by id. Inactive ancestors count."""
+    """The active areas at one depth that have no descendants. Inactive ancestors count."""
     leaves = areas.where((F.col("active") == 1) & (descendant_count() == 0))
     at_depth = depths(areas, leaves).where(F.col("depth") == depth)
-    found = leaves.join(at_depth, "area_id").select("area_id", "area_name")
-    return with_sequence(found, ["area_id"], "position").select("position", "area_id", "area_name")
+    return leaves.join(at_depth, "area_id").select("area_id", "area_name")
+
 
+def audit_childless_areas(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Name the active cities that have nothing below them: an address form would offer no district there.
 
-def audit_childless_areas(spark: SparkSession, source: Source) -> DataFrame:
-    """Name the active cities that have nothing below them: an address form would offer no district there."""
-    return childless_areas(_migrated_areas(spark, source))
+    With a ``target``, its stored ``shop_areas`` are audited and the source is not read. The cities are numbered by id.
+    """
+    found = childless_areas(loaded_rows(spark, source, target, SHOP_AREAS))
+    return with_sequence(found, ["area_id"], "position").select("position", "area_id", "area_name")
 
 
 def area_depth_and_size(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,22 +80,11 @@ def area_depth_and_size(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def area_enclosing_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Build the ancestor table: every area paired with each area that encloses it, itself included.
-
-    An enclosing area either covers the area's ``lft``, or it closes before that, which only swapped bounds
-    allow. Both cases are point-in-interval joins, and no pair falls under both.
-    """
+    """Build the ancestor table: every area paired with each area that encloses it, itself included."""
     areas = _migrated_areas(spark, source).where(_has_bounds())
-    inner = areas.select("area_id", "lft", "rgt")
+    inner = map_columns(areas, area_id="area_id", low="lft", high="rgt")
     outer = map_columns(areas, enclosing_id="area_id", enclosing_name="area_name", opens="lft", closes="rgt")
-    lft, rgt, opens, closes = map(F.col, ("lft", "rgt", "opens", "closes"))
-    covering = join_covering(
-        inner.withColumn("position", lft), outer.withColumns({"low": opens, "high": closes}), "area_id"
-    )
-    swapped = measured(inner.where(rgt < lft).withColumns({"low": rgt, "high": F.try_add(lft, F.lit(-1))}))
-    closing_early = join_covering(outer.withColumn("position", closes), swapped, "enclosing_id")
-    pairs = covering.unionByName(closing_early).where((opens <= lft) & (closes >= rgt))
-    return pairs.select("area_id", "enclosing_id", "enclosing_name")
+    return join_enclosing(inner, outer).select("area_id", "enclosing_id", "enclosing_name")
 
 
 def area_parent_mismatches(spark: SparkSession, source: Source) -> DataFrame:

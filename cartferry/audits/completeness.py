@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.columns import first_label
 from cartferry.functions.numbers import id_range_start, money_total
+from cartferry.migration.loading import loaded_rows
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import map_columns
 from cartferry.plans import targets
-from cartferry.plans.candidates import Candidates
-from cartferry.plans.mappings import map_order_goods
 from cartferry.plans.scope import FILTERED_TABLES, is_migrated, requirements
 from cartferry.plans.targets import TargetTable
 from cartferry.runtime import map_concurrently
-from cartferry.sources.legacy import ORDER_ITEMS, Source, read_shop, read_table
+from cartferry.sources.legacy import Source, read_shop, read_table
 
 
 class Measure(NamedTuple):
@@ -56,42 +55,57 @@ def rows_left_behind(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(dropped_from(name, rows) for name, rows in shop.items())
 
 
-def money_control_totals(spark: SparkSession, source: Source) -> DataFrame:
+def money_control_totals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Balance six amounts to the cent: the source total must equal the loaded plus the dropped total.
 
-    The loaded total is summed over the migrated rows by their new column names, independently of the other
-    two, so a wrong mapping or filter shows up as an imbalance.
+    The loaded total is summed by the new column names, independently of the other two: over the rows stored in
+    ``target``, or without one over the mapped rows. So a lost row, a wrong mapping or a wrong filter shows up as an
+    imbalance.
     """
-    candidates = Candidates(spark, source, list(MEASURES))
 
     def both_sides(table: TargetTable) -> DataFrame:
-        is_dropped, in_source, in_target = ~is_migrated(table.source), [], []
-        for measure in MEASURES[table]:
-            name = F.lit(measure.name).alias("measure")
-            old, new = _product(measure.in_source), _product(measure.in_target)
-            dropped_total = money_total(F.when(is_dropped, old)).alias("dropped_total")
-            in_source.append(F.struct(name, money_total(old).alias("source_total"), dropped_total))
-            null_amounts = F.count_if(new.isNull()).alias("null_amounts")
-            in_target.append(F.struct(name, money_total(new).alias("loaded_total"), null_amounts))
-        sides = ((candidates.shop[table.source], in_source), (candidates.rows(table), in_target))
-        return union_all(rows.agg(F.inline(F.array(*figures))) for rows, figures in sides)
+        in_source = _source_totals(table, read_table(spark, source, table.source))
+        return union_all([in_source, loaded_totals(table, loaded_rows(spark, source, target, table))])
 
     figures = ("source_total", "loaded_total", "dropped_total", "null_amounts")
     sides = union_all(map_concurrently(spark, both_sides, MEASURES))
     return sides.groupBy("measure").agg(*(F.sum(name).alias(name) for name in figures))
 
 
+def loaded_totals(table: TargetTable, rows: DataFrame) -> DataFrame:
+    """``measure``, ``loaded_total`` and ``null_amounts`` of mapped or stored rows."""
+
+    def figures(measure: Measure) -> Column:
+        amount = _product(measure.in_target)
+        nulls = F.count_if(amount.isNull()).alias("null_amounts")
+        return F.struct(F.lit(measure.name).alias("measure"), money_total(amount).alias("loaded_total"), nulls)
+
+    return rows.agg(F.inline(F.array(*map(figures, MEASURES[table]))))
+
+
+def _source_totals(table: TargetTable, rows: DataFrame) -> DataFrame:
+    def figures(measure: Measure) -> Column:
+        amount = _product(measure.in_source)
+        dropped = money_total(F.when(~is_migrated(table.source), amount)).alias("dropped_total")
+        return F.struct(F.lit(measure.name).alias("measure"), money_total(amount).alias("source_total"), dropped)
+
+    return rows.agg(F.inline(F.array(*map(figures, MEASURES[table]))))
+
+
 def _product(factors: list[str]) -> Column:
     return reduce(operator.mul, map(F.col, factors))
 
 
-def order_goods_range_checksums(spark: SparkSession, source: Source) -> DataFrame:
-    """Fingerprint the migrated order lines per range of 1000 ids.
+def order_goods_range_checksums(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Fingerprint the migrated order lines per range of 1000 ids; with a ``target``, those stored there.
 
     A range's checksum is the sum of the CRC-32 of each row's values joined by ``|``. The target database can
     compute the same with plain SQL, and a differing range locates a differing row.
     """
-    lines = map_order_goods(read_table(spark, source, ORDER_ITEMS))
+    return range_checksums(loaded_rows(spark, source, target, targets.SHOP_ORDER_GOODS))
+
+
+def range_checksums(lines: DataFrame) -> DataFrame:
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("<null>")) for name in FINGERPRINTED_COLUMNS)
     fingerprint = F.crc32(F.concat_ws("|", *fields).cast("binary"))
     return lines.groupBy(id_range_start("id").alias("range_start")).agg(

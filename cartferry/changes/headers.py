@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartferry.functions.times import clock_time
 from cartferry.operators.frames import union_all
-from cartferry.operators.layout import conform
+from cartferry.operators.layout import column, conform
 from cartferry.plans.campaigns import CAMPAIGN_FIGURES, combine_campaigns, number_campaigns, summarize_campaigns
 from cartferry.plans.mappings import map_campaigns
 from cartferry.plans.targets import SHOP_COUPON
@@ -58,7 +58,8 @@ def _continue_campaigns(stored: DataFrame, arriving: DataFrame) -> tuple[DataFra
 
 
 def _as_headers(campaigns: DataFrame) -> DataFrame:
-    layout = StructType([*SHOP_COUPON.layout, *(campaigns.schema[name] for name in _BOOKKEEPING)])
+    bookkeeping = (column(name, campaigns.schema[name].dataType, working=True) for name in _BOOKKEEPING)
+    layout = StructType([*SHOP_COUPON.layout, *bookkeeping])
     return conform(map_campaigns(campaigns, "id", *_BOOKKEEPING), layout)
 
 

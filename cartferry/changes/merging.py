@@ -2,35 +2,40 @@
 
 Of an order's changes, the one with the highest ``change_id`` decides, whenever and however often it is
 delivered. A ``delete`` removes the order; any other change supplies its whole row.
+
+Supplied rows are checked like loaded ones, and ``shop_order_violations`` is kept current. If the table comes from a
+guarded load, a row that breaks a rule goes to the quarantine instead, and a later change can release it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartferry.functions.columns import ColumnOrName
 from cartferry.functions.numbers import money_total
 from cartferry.functions.times import local_time, month_text
-from cartferry.migration.loading import stage_table
+from cartferry.migration.loading import stage_report
+from cartferry.migration.quarantine import merge_checked
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import BIGINT, TEXT, AddColumn, column, conform, evolve, layout, map_columns
 from cartferry.operators.skew import narrowed
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.mappings import map_orders
 from cartferry.plans.targets import SHOP_ORDER
-from cartferry.runtime import materialize
-from cartferry.sources.legacy import ORDER_CHANGES, ORDERS, SCHEMAS, Source, read_table
-from cartferry.sources.rewriting import merge_rows
+from cartferry.runtime import map_concurrently, materialize
+from cartferry.sources.legacy import ORDER_CHANGES, ORDERS, Source, read_table
+from cartferry.sources.rewriting import append_clustered, merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 
-# The changes that have been applied. It remembers removed orders too, so a late change cannot revive them.
+# The last change applied to each order. It remembers removed orders too, so a late change cannot revive them.
 APPLIED_CHANGES = "applied_order_changes"
-# The changes that a stream has received and not yet merged.
-ORDER_BACKLOG = "order_change_backlog"
+APPLIED_LAYOUT = layout(order_id=BIGINT, applied_change_id=BIGINT)
 
 ORDER_MONTH = "order_month"
 
-_MONTHLY_LAYOUT = evolve(SHOP_ORDER.layout, [AddColumn(column(ORDER_MONTH, TEXT))])
+_LAST_CHANGE = AddColumn(column("last_change_id", BIGINT, working=True))
+_MONTH = AddColumn(column(ORDER_MONTH, TEXT, working=True))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -44,39 +49,55 @@ def supplied_rows(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op") != "delete")
 
 
-def prepare_for_changes(source: Source, target: Warehouse) -> None:
-    """Make ``shop_order`` ready for :func:`apply_changes`, loading the snapshot unless it has been migrated."""
-    progress = target.progress(SHOP_ORDER.name)
-    if progress.get("follows_changes"):
-        return
+def prepare_for_changes(
+    source: Source, target: Warehouse, *, note_last_change: bool = True, by_month: bool = False
+) -> None:
+    """Make ``shop_order`` ready for :func:`apply_changes`, loading the snapshot only if it has not been migrated.
+
+    ``note_last_change`` adds the working column ``last_change_id``, and ``by_month`` moves the rows into one folder
+    per month. Both then last until the table is loaded afresh.
+    """
+    name, progress = SHOP_ORDER.name, target.progress(SHOP_ORDER.name)
+    working = [_LAST_CHANGE] * note_last_change + [_MONTH] * by_month
     with target.commit() as commit:
         if not progress.get("migrated"):
-            stage_table(commit, Candidates(target.spark, source, [SHOP_ORDER], target), SHOP_ORDER)
-        tracked = evolve(SHOP_ORDER.layout_in(target), [AddColumn(column("last_change_id", BIGINT))])
-        commit.widen(SHOP_ORDER.name, tracked)
-        commit.create_empty(APPLIED_CHANGES, layout(order_id=BIGINT, applied_change_id=BIGINT))
-        commit.create_empty(ORDER_BACKLOG, SCHEMAS[ORDER_CHANGES])
-        commit.record(SHOP_ORDER.name, follows_changes=True)
-
-
-def unapplied_changes(target: Warehouse, changes: DataFrame) -> DataFrame:
-    """The deciding changes among any part of the log, less those that are out of date for ``shop_order``."""
+            candidates = Candidates(target.spark, source, [SHOP_ORDER], target)
+            stage_report(commit, candidates, SHOP_ORDER)
+            schema, rows = candidates.layouts[SHOP_ORDER], _as_orders(candidates.shop[ORDERS])
+        elif by_month and target.table(name).partition_by != ORDER_MONTH:
+            schema, rows = target.table(name).schema, target.read(name).withColumn(ORDER_MONTH, _month("create_time"))
+        else:
+            schema, rows = target.table(name).schema, None
+        schema = evolve(schema, working)
+        if rows is None:
+            commit.widen(name, schema)
+        else:
+            commit.create_empty(name, schema, ORDER_MONTH if by_month else None)
+            append_clustered(commit, name, conform(rows, schema), "id")
+        if not progress.get("follows_changes"):
+            commit.create_empty(APPLIED_CHANGES, APPLIED_LAYOUT)
+        commit.record(name, **{**progress, "migrated": True, "follows_changes": True})
+
+
+def current_changes(target: Warehouse, changes: DataFrame) -> DataFrame:
+    """The deciding changes among any part of the log that no applied one outdates, each with ``is_applied``."""
     applied = narrowed(target.read(APPLIED_CHANGES), map_columns(changes, order_id="id"))
-    is_known = (F.col("order_id") == F.col("id")) & (F.col("applied_change_id") >= F.col("change_id"))
-    return latest_changes(changes).join(applied, is_known, "anti")
-
-
-def changed_orders(target: Warehouse, deciding: DataFrame) -> DataFrame:
-    """The rows of ``shop_order`` that deciding changes supply."""
-    orders = map_orders(supplied_rows(deciding), last_change_id="change_id")
-    return conform(orders, target.table(SHOP_ORDER.name).schema)
-
-
-def apply_changes(commit: Commit, changes: DataFrame) -> None:
-    """Insert, update and delete in ``shop_order`` by any part of the log."""
-    news = materialize(unapplied_changes(commit.target, changes))
-    commit.append(APPLIED_CHANGES, map_columns(news, order_id="id", applied_change_id="change_id"))
-    merge_rows(commit, SHOP_ORDER.name, news.select("id"), changed_orders(commit.target, news))
+    compared = latest_changes(changes).join(applied, F.col("order_id") == F.col("id"), "left")
+    known, own = F.col("applied_change_id"), F.col("change_id")
+    return compared.where(known.isNull() | (known <= own)).withColumn("is_applied", known.eqNullSafe(own))
+
+
+def apply_changes(commit: Commit, changes: DataFrame) -> DataFrame:
+    """Insert, update and delete in ``shop_order`` by any part of the log. Returns the changes that were news."""
+    news = materialize(current_changes(commit.target, changes).where(~F.col("is_applied")))
+    applied = map_columns(news, order_id="id", applied_change_id="change_id")
+    orders = _as_orders(supplied_rows(news), last_change_id="change_id")
+    merges = (
+        lambda: merge_rows(commit, APPLIED_CHANGES, applied.select("order_id"), applied),
+        lambda: merge_checked(commit, SHOP_ORDER, news.select("id"), orders),
+    )
+    map_concurrently(commit.target.spark, lambda merge: merge(), merges)
+    return news
 
 
 def merge_order_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -106,45 +127,36 @@ def merge_order_changes(spark: SparkSession, source: Source, target: str | None
 
 
 def refresh_changed_order_months(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Keep ``shop_order`` in one folder per local month, and replace only the months that the log affects.
+    """Keep ``shop_order`` in one folder per local month, and rewrite only in the months that the log affects.
 
-    A month is affected if it holds a logged order before or after. Orders without a creation time are in month
-    ``unknown``. Returns each month's rows before and after, its amount afterwards and whether it was rewritten.
+    A month is affected if it holds a newly changed order before or after. Orders without a creation time are in
+    month ``unknown``. Returns each month's rows before and after, its amount afterwards and whether it was rewritten.
     """
-    warehouse, name = Warehouse(spark, target), SHOP_ORDER.name
+    changes, warehouse, name = read_table(spark, source, ORDER_CHANGES), Warehouse(spark, target), SHOP_ORDER.name
+    prepare_for_changes(source, warehouse, by_month=True)
+    before = warehouse.read(name)
     with warehouse.commit() as commit:
-        if name not in warehouse or warehouse.table(name).partition_by != ORDER_MONTH:
-            commit.replace(name, _clustered(_by_month(read_table(spark, source, ORDERS))), ORDER_MONTH)
-        latest = materialize(latest_changes(read_table(spark, source, ORDER_CHANGES)))
-
-    before, logged, arriving = warehouse.read(name), latest.select("id"), _by_month(supplied_rows(latest))
-    touched = before.join(logged, "id", "semi").unionByName(arriving)
-    months = [month for (month,) in touched.select(ORDER_MONTH).distinct().collect()]
-    with warehouse.commit() as commit:
-        unchanged = commit.take_partitions(name, months).join(logged, "id", "anti")
-        commit.append(name, _clustered(unchanged.unionByName(arriving)))
-
+        changed = map_columns(apply_changes(commit, changes), id="id", is_changed=F.lit(True))
     versions = [
-        map_columns(before, order_month=ORDER_MONTH, was_there=F.lit(True)),
-        map_columns(warehouse.read(name), order_month=ORDER_MONTH, is_there=F.lit(True), amount="order_amount"),
+        before.select("id", ORDER_MONTH, F.lit(True).alias("was_there")),
+        warehouse.read(name).select("id", ORDER_MONTH, F.lit(True).alias("is_there"), "order_amount"),
     ]
     return (
         union_all(versions)
+        .join(changed, "id", "left")
         .groupBy(ORDER_MONTH)
         .agg(
             F.count("was_there").alias("rows_before"),
             F.count("is_there").alias("rows_after"),
-            money_total("amount").alias("amount_after"),
-            F.col(ORDER_MONTH).isin(months).alias("rewritten"),
+            money_total("order_amount").alias("amount_after"),
+            (F.count("is_changed") > 0).alias("rewritten"),
         )
     )
 
 
-def _by_month(orders: DataFrame) -> DataFrame:
-    month = F.coalesce(month_text(local_time("created_at")), F.lit("unknown"))
-    return conform(map_orders(orders, order_month=month), _MONTHLY_LAYOUT)
+def _as_orders(orders: DataFrame, **more: ColumnOrName) -> DataFrame:
+    return map_orders(orders, order_month=_month(local_time("created_at")), **more)
 
 
-def _clustered(orders: DataFrame) -> DataFrame:
-    """Give each task few months, or it would leave a small file in all of them. A large month gets many tasks."""
-    return orders.repartitionByRange(ORDER_MONTH, "id")
+def _month(time: ColumnOrName) -> Column:
+    return F.coalesce(month_text(time), F.lit("unknown"))

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.functions.columns import first_label
 from cartferry.functions.text import match_key
 from cartferry.functions.times import stored_local_time
-from cartferry.operators.layout import map_columns
+from cartferry.migration.loading import loaded_rows, stage_report
+from cartferry.operators.layout import conform, map_columns
 from cartferry.operators.skew import lookup
+from cartferry.plans.candidates import Candidates
 from cartferry.plans.payments import PAYMENT_KEY, receipts_by_payment
-from cartferry.plans.scope import is_migrated
-from cartferry.sources.legacy import NOTIFIES, ORDERS, Source, read_table, read_tables
+from cartferry.plans.targets import SHOP_COLLECTION_DOC, SHOP_USER, TargetTable
+from cartferry.runtime import materialize
+from cartferry.sources.legacy import NOTIFIES, ORDERS, Source, read_table
+from cartferry.sources.warehouse import Warehouse
 
 
 def one_receipt_per_trade(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,26 +49,51 @@ def _varies(column: str) -> Column:
     return is_partly_null | ~F.min(column).eqNullSafe(F.max(column))
 
 
-def backfill_receipt_payers(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the account behind each receipt, whose ``user_id`` the migration leaves empty, through its order.
+def backfill_receipt_payers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Store in each receipt, whose ``user_id`` the migration leaves empty, the buyer of its order.
 
-    A receipt gets its order's buyer, unless there is an ``obstacle``: ``no_order_id``, ``order_missing``,
-    ``other_order_number`` (the provider quotes a different one, so the link is in doubt) or ``no_buyer``.
+    Returns every stored receipt with its payer or its first ``obstacle``: ``no_order_id``, ``order_missing``,
+    ``other_order_number`` (the provider quotes a different one, so the link is in doubt), ``no_buyer``,
+    ``buyer_not_migrated`` or ``buyer_out_of_range`` (of the column). Receipts and accounts are taken from ``target``
+    where it has them, so a quarantined account pays for nothing; otherwise they are mapped from the source.
     """
-    notifies, orders = read_tables(spark, source, NOTIFIES, ORDERS)
+    warehouse, table = Warehouse(spark, target), SHOP_COLLECTION_DOC
+
+    def rows_of(loaded: TargetTable) -> DataFrame:
+        return loaded_rows(spark, source, warehouse.location if _is_loaded(warehouse, loaded) else None, loaded)
+
+    schema = table.layout_in(warehouse)
+    receipts = warehouse.read(table.name) if _is_loaded(warehouse, table) else rows_of(table)
+    orders, id_range = read_table(spark, source, ORDERS), schema["user_id"].metadata["value_range"]
+    payers = materialize(_payers(receipts, orders, rows_of(SHOP_USER), id_range))
+    paid = receipts.drop("user_id").join(map_columns(payers, id="receipt_id", user_id="user_id"), "id", "left")
+    with warehouse.commit() as commit:
+        if not _is_loaded(warehouse, table):
+            commit.create_empty(table.name, schema)
+            commit.record(table.name, migrated=True)
+            stage_report(commit, Candidates(spark, source, [table], warehouse), table)
+        commit.rewrite(table.name, conform(paid, schema))
+    return payers
+
+
+def _is_loaded(target: Warehouse, table: TargetTable) -> bool:
+    """Whether a load or a stream has filled the table, as opposed to the new shop's own trials."""
+    return bool(target.progress(table.name).keys() & {"migrated", "checkpoint"})
+
+
+def _payers(receipts: DataFrame, orders: DataFrame, accounts: DataFrame, id_range: Sequence[int]) -> DataFrame:
     buyers = map_columns(orders, order_id="id", order_no="salt", user_id="user_id", has_order=F.lit(True))
+    ordered = lookup(receipts.select("id", "order_id", "ali_out_trade_no"), buyers, "order_id")
+    known = lookup(ordered, map_columns(accounts, user_id="id", has_account=F.lit(True)), "user_id", costly_rows=True)
     obstacle = first_label(
         {
             "no_order_id": F.isnull("order_id"),
             "order_missing": F.isnull("has_order"),
-            "other_order_number": match_key("out_trade_no") != match_key("order_no"),
+            "other_order_number": match_key("ali_out_trade_no") != match_key("order_no"),
             "no_buyer": F.isnull("user_id"),
+            "buyer_not_migrated": F.isnull("has_account"),
+            "buyer_out_of_range": ~F.col("user_id").between(*id_range),
         }
     )
-    return map_columns(
-        lookup(notifies.where(is_migrated(NOTIFIES)), buyers, "order_id"),
-        receipt_id="id",
-        order_id="order_id",
-        user_id=F.when(obstacle.isNull(), F.col("user_id")),
-        obstacle=obstacle,
-    )
+    payer = F.when(obstacle.isNull(), F.col("user_id"))
+    return map_columns(known, receipt_id="id", order_id="order_id", user_id=payer, obstacle=obstacle)

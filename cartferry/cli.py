@@ -16,13 +16,15 @@ from cartferry.jobs import JOBS, JOBS_BY_TOPIC, Job
 from cartferry.migration.databases import migrate_between_databases
 from cartferry.session import build_session
 from cartferry.sources.database import Database
-from cartferry.sources.legacy import CatalogDatabase
+from cartferry.sources.legacy import SCHEMAS, CatalogDatabase, ParquetFolder, Renamed, Source
 
 SHOWN_ROWS = 40
 
 # The parameters that only some jobs have, as command-line options.
 JOB_OPTIONS = {
     "target": {"help": "location of the stored tables; without it none is kept"},
+    "backup": {"help": "location of the saved tables"},
+    "change_source": {"help": "folder that holds the change log, if the source does not"},
     "resume": {"action": "store_true", "help": "carry on after an interrupted run"},
     "one_user_in": {"type": int, "help": "sample one user in so many"},
     "ranges": {"type": int, "help": "number of ranges per table"},
@@ -56,8 +58,19 @@ def _run_between_databases(spark: SparkSession, arguments: argparse.Namespace) -
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     if arguments.source_connection:
-        return _database(spark, arguments.source_connection)
-    return arguments.source or CatalogDatabase(spark, arguments.source_catalog)
+        tables = _database(spark, arguments.source_connection)
+    elif arguments.source_catalog:
+        tables = CatalogDatabase(spark, arguments.source_catalog)
+    else:
+        tables = ParquetFolder(spark, arguments.source)
+    return Renamed(tables, dict(arguments.table_name)) if arguments.table_name else tables
+
+
+def _table_name(text: str) -> tuple[str, str]:
+    name, _, own_name = text.partition("=")
+    if name not in SCHEMAS or not own_name:
+        raise argparse.ArgumentTypeError(f"expected TABLE=NAME, where TABLE is one of {', '.join(SCHEMAS)}")
+    return name, own_name
 
 
 def _database(spark: SparkSession, connection_file: Path) -> Database:
@@ -75,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
         sources.add_argument("--source", help="folder with one <table>.parquet per legacy table")
         sources.add_argument("--source-catalog", help="database in Spark's catalog that holds the legacy tables")
         sources.add_argument("--source-connection", type=Path, help="JSON file that describes the old database")
+        command.add_argument(
+            "--table-name", type=_table_name, action="append", help="the source's own name, as in legacy_users=users"
+        )
         command.add_argument("--report", help="new Parquet folder for the result, in place of showing its first rows")
         command.add_argument("--trace", action="store_true", help="show every plan and statement as it runs")
         return command

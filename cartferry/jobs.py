@@ -12,8 +12,8 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from cartferry.areas import bounds, parents, places
-from cartferry.audits import completeness, coupons, links, orders, profiles, repeats, rules, sales
-from cartferry.changes import headers, history, merging
+from cartferry.audits import completeness, coupons, links, orders, profiles, repeats, rules, sales, sign_off
+from cartferry.changes import cut_over, headers, history, merging
 from cartferry.cleanup import accounts, receipts, rehearsal, renumbering
 from cartferry.estimates import models, sketches
 from cartferry.migration import (
@@ -24,6 +24,7 @@ from cartferry.migration import (
     preview,
     quarantine,
     ranges,
+    rollback,
     tables,
     text_files,
 )
@@ -58,6 +59,8 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         text_files.read_comment_dump,
         text_files.export_comment_load_files,
         preview.preview_refresh,
+        sign_off.audit_stored_target,
+        rollback.roll_back_migration,
     ],
     "The area tree": [
         bounds.audit_childless_areas,
@@ -104,6 +107,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         rehearsal.rehearsal_subset,
     ],
     "Catching up with changes": [
+        cut_over.cut_over_shop,
         merging.merge_order_changes,
         merging.refresh_changed_order_months,
         history.order_drift_since_snapshot,

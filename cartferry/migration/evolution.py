@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cartferry.migration.loading import install_tables, report_name
+from cartferry.migration.loading import PRIOR_ROWS, install_tables, report_name
 from cartferry.operators.constraints import violations
 from cartferry.operators.frames import constant_table, labelled, union_all
-from cartferry.operators.layout import conform, default_of
+from cartferry.operators.layout import conform, default_of, evolve
 from cartferry.plans.targets import LOADED_TABLES, SHOP_ORDER, TargetTable
 from cartferry.sources.legacy import Source
 from cartferry.sources.warehouse import Warehouse
@@ -25,7 +25,8 @@ def evolve_tables(target: Warehouse, tables: Sequence[TargetTable]) -> None:
     """
     with target.commit() as commit:
         for table in tables:
-            stored, layout = target.table(table.name), table.layout_in(target)
+            stored = target.table(table.name)
+            layout = evolve(stored.schema, table.changes)
             if stored.schema == layout:
                 continue
             if not stored.paths:
@@ -73,7 +74,7 @@ def evolve_all_target_schemas(spark: SparkSession, source: Source, target: str |
     they differ exactly where the change has lost or filled in some.
     """
     warehouse = Warehouse(spark, target)
-    install_tables(source, warehouse, LOADED_TABLES)
+    install_tables(source, warehouse, LOADED_TABLES, filled=PRIOR_ROWS)
     before = Warehouse(spark, warehouse.location)
     evolve_tables(warehouse, LOADED_TABLES)
     described = [

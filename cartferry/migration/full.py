@@ -8,10 +8,12 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.migration.loading import (
+    QUARANTINE,
     independent_groups,
     install_tables,
     stage_report,
     stage_table,
+    stored_counts,
     table_totals,
 )
 from cartferry.operators.frames import constant_table
@@ -43,6 +45,9 @@ class Migration:
         """Load those of the tables that are not finished, and any that depend on them."""
         remaining = [list(dropwhile(self.finished_in_run, group)) for group in independent_groups(tables)]
         map_concurrently(self.target.spark, self._load_in_turn, remaining)
+        if QUARANTINE in self.target and all(map(self.finished_in_run, TARGET_TABLES)):
+            with self.target.commit() as commit:
+                commit.truncate(QUARANTINE)
 
     def finished_in_run(self, table: TargetTable) -> int | None:
         return self.target.progress(table.name).get("finished_in_run")
@@ -93,9 +98,12 @@ def migrate_all_restart(spark: SparkSession, source: Source, target: str | None
     return totals.withColumn("finished_in_run", runs.finished_in_run.cast("int"))
 
 
-def load_report(spark: SparkSession, source: Source) -> DataFrame:
+def load_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Report for each loaded table its source rows, the highest source id and the rows that the load keeps.
 
-    Ids have holes, so the highest id says nothing about the count.
+    With a ``target``, the loaded rows are counted there. Ids have holes, so the highest says nothing about the count.
     """
-    return Candidates(spark, source).counts()
+    counts = Candidates(spark, source).counts()
+    if target is None:
+        return counts
+    return counts.drop("loaded_rows").join(stored_counts(Warehouse(spark, target)), "target_table")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cartferry.functions.numbers import total
 from cartferry.migration.loading import (
+    clear_findings,
     install_tables,
     stage_report,
     stage_table,
@@ -44,6 +45,8 @@ def migrate_all_strict(spark: SparkSession, source: Source, target: str | None =
         with warehouse.commit() as commit:
             for table in TARGET_TABLES:
                 stage_table(commit, candidates, table)
+                commit.record(table.name, guarded=True)
+            clear_findings(commit)
     bad = found.groupBy("target_table").agg(F.count_distinct("source_id").alias("bad_rows"))
     return (
         union_all([table_totals(spark, warehouse), candidates.counts(), bad])

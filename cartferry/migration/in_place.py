@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartferry.functions.text import matches
-from cartferry.operators.layout import BOOLEAN, column, conform, map_columns, require_columns
+from cartferry.operators.layout import BOOLEAN, TINYINT, column, conform, map_columns, require_columns
 from cartferry.operators.updates import KeyedUpdate, update_where_in
 from cartferry.plans.codes import MemberGroup, MemberStatus
 from cartferry.plans.mappings import GROUP_OF_USER_TYPE, map_orders
@@ -23,7 +23,8 @@ _SUPPLIED_ORDER_COLUMNS = ("id", "order_no", "user_id", "status", "order_amount"
 
 _COMBINED_ORDERS_LAYOUT = StructType(
     [
-        *(SHOP_ORDER.layout[name] for name in ("id", "order_no", "user_id", "status", "pay_status", "if_del")),
+        *(SHOP_ORDER.layout[name] for name in ("id", "order_no", "user_id", "status")),
+        *(column(flag, TINYINT, default=0) for flag in ("pay_status", "if_del")),
         *(SHOP_ORDER.installed[name] for name in ("distribution", "order_amount", "create_time")),
         column("appended", BOOLEAN, default=False),
     ]
@@ -80,5 +81,6 @@ def update_members_by_keys(spark: SparkSession, source: Source, target: str | No
         for user_type, group in GROUP_OF_USER_TYPE.items()
     ]
     blocked = KeyedUpdate(users.where(F.isnotnull("blocked_at")).select("id"), {"status": MemberStatus.BLOCKED})
-    updated = warehouse.replace(name, update_where_in(warehouse.read(name), "user_id", [*regrouped, blocked]))
-    return updated.select("user_id", "group_id", "status", "updates_applied")
+    with warehouse.commit() as commit:
+        commit.rewrite(name, update_where_in(warehouse.read(name), "user_id", [*regrouped, blocked]))
+    return warehouse.read(name).select("user_id", "group_id", "status", "updates_applied")

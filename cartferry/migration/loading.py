@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.operators.frames import constant_table, union_all
+from cartferry.operators.frames import constant_table, empty_table, labelled, union_all
+from cartferry.operators.layout import conform
+from cartferry.plans import targets
 from cartferry.plans.candidates import Candidates
-from cartferry.plans.targets import (
-    LOADED_TABLES,
-    SHOP_COUPON,
-    SHOP_COUPON_NUMBER,
-    SHOP_ORDER,
-    SHOP_REFUNDMENT_DOC,
-    TARGET_TABLES,
-    TargetTable,
-)
+from cartferry.plans.targets import LOADED_TABLES, SHOP_COUPON, SHOP_COUPON_NUMBER, TARGET_TABLES, TargetTable
 from cartferry.runtime import map_concurrently
-from cartferry.sources.legacy import PRIOR_ORDERS, PRIOR_REFUNDS, Source, TableReader, as_reader, read_table
+from cartferry.sources import legacy
+from cartferry.sources.legacy import Source, TableReader, as_reader, read_table
 from cartferry.sources.warehouse import Commit, Warehouse
 
-_PRIOR_ROWS = {SHOP_ORDER: PRIOR_ORDERS, SHOP_REFUNDMENT_DOC: PRIOR_REFUNDS}
+QUARANTINE = "quarantine"
+
+# Where a source may have the rows that the new shop holds before the move.
+PRIOR_ROWS = {
+    targets.SHOP_AREAS: legacy.PRIOR_AREAS,
+    targets.SHOP_USER: legacy.PRIOR_USERS,
+    targets.SHOP_MEMBER: legacy.PRIOR_MEMBERS,
+    targets.SHOP_ORDER: legacy.PRIOR_ORDERS,
+    targets.SHOP_ORDER_GOODS: legacy.PRIOR_ORDER_GOODS,
+    targets.SHOP_REFUNDMENT_DOC: legacy.PRIOR_REFUNDS,
+    targets.SHOP_COMMENT: legacy.PRIOR_COMMENTS,
+}
+# A load starts from these alone. Copying the others into a target only to replace them would be wasted.
+_TRIAL_TRADE = (targets.SHOP_ORDER, targets.SHOP_REFUNDMENT_DOC)
 
 
 def report_name(table: TargetTable) -> str:
-    """The table that lists the values which broke ``table``'s rules at its latest load."""
+    """The table that lists the values which have broken ``table``'s rules since its latest load began."""
     return f"{table.name}_violations"
 
 
@@ -35,19 +43,53 @@ def stored_violations(target: Warehouse) -> DataFrame:
     return union_all(target.read(name) for name in map(report_name, LOADED_TABLES) if name in target)
 
 
-def trial_rows(spark: SparkSession, source: Source, table: TargetTable) -> DataFrame | None:
-    """What the new shop holds in a table before the move, if the source knows of any such rows."""
-    name = _PRIOR_ROWS.get(table)
-    return read_table(spark, source, name) if name and name in as_reader(spark, source) else None
+def clear_findings(commit: Commit) -> None:
+    """Empty the violation reports and the quarantine, when the rows that they speak of are all replaced."""
+    for name in (QUARANTINE, *map(report_name, LOADED_TABLES)):
+        if name in commit:
+            commit.truncate(name)
+
+
+def stored_rows(target: Warehouse, table: TargetTable) -> DataFrame:
+    """A table as it stands, read in the layout that a load gives it. A missing one has no rows."""
+    if table.name not in target:
+        return empty_table(target.spark, table.layout)
+    return conform(target.read(table.name), table.layout)
+
+
+def stored_counts(target: Warehouse) -> DataFrame:
+    """``target_table`` and ``loaded_rows`` of the nine loaded tables as they stand."""
+    counts = {table.name: stored_rows(target, table).agg(F.count("*").alias("loaded_rows")) for table in LOADED_TABLES}
+    return union_all(labelled(count, target_table=name) for name, count in counts.items())
+
+
+def loaded_rows(spark: SparkSession, source: Source, target: str | None, table: TargetTable) -> DataFrame:
+    """The rows stored in ``target``, or without a target those that a load would store."""
+    if target is None:
+        return Candidates(spark, source, [table]).rows(table)
+    return stored_rows(Warehouse(spark, target), table)
+
+
+def trial_rows(
+    spark: SparkSession, source: Source, table: TargetTable, filled: Collection[TargetTable] = _TRIAL_TRADE
+) -> DataFrame | None:
+    """What the new shop holds before the move in one of the ``filled`` tables, if the source knows of such rows."""
+    is_known = table in filled and PRIOR_ROWS[table] in as_reader(spark, source)
+    return read_table(spark, source, PRIOR_ROWS[table]) if is_known else None
 
 
-def install_tables(source: Source, target: Warehouse, tables: Sequence[TargetTable] = TARGET_TABLES) -> None:
-    """Create the tables that ``target`` lacks as the new shop has them before the move, trial rows included."""
+def install_tables(
+    source: Source,
+    target: Warehouse,
+    tables: Sequence[TargetTable] = TARGET_TABLES,
+    filled: Collection[TargetTable] = _TRIAL_TRADE,
+) -> None:
+    """Create the tables that ``target`` lacks as the new shop has them before the move, the ``filled`` with rows."""
     with target.commit() as commit:
         for table in tables:
             if table.name not in target:
                 commit.create_empty(table.name, table.installed)
-                if (rows := trial_rows(target.spark, source, table)) is not None:
+                if (rows := trial_rows(target.spark, source, table, filled)) is not None:
                     commit.append(table.name, rows)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.migration.loading import independent_groups, trial_rows
-from cartferry.operators.differences import KINDS, compare_rows
+from cartferry.operators.differences import KINDS, compare_rows, fingerprint
 from cartferry.operators.frames import constant_table, empty_table, labelled, union_all
 from cartferry.operators.layout import conform
 from cartferry.plans.candidates import Candidates
@@ -45,5 +45,4 @@ def preview_refresh(spark: SparkSession, source: Source, target: str | None = No
 
 
 def _fingerprints(rows: DataFrame, key: str) -> DataFrame:
-    # The hash passes over nulls, so a value that moved to the next column would otherwise go unnoticed.
-    return rows.select(key, F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("fingerprint"))
+    return rows.select(key, fingerprint(rows.columns).alias("fingerprint"))

@@ -50,13 +50,16 @@ class RangeLoad:
     """One run that appends mapped rows to a table in id order, behind a saved cursor.
 
     A range and the cursor are published together. Whatever a stopped run wrote beyond its cursor is never
-    seen, and committed ranges are never written again. Column ``load_run`` numbers the runs.
+    seen, and committed ranges are never written again. Column ``load_run`` numbers the runs. A table that
+    another job has filled is refused.
     """
 
     def __init__(self, rows: DataFrame, table: TargetTable, target: Warehouse):
         self._rows, self._table, self._target = rows, table, target
-        self._layout = evolve(table.layout_in(target), [AddColumn(column("load_run", INT))])
+        self._layout = evolve(table.layout_in(target), [AddColumn(column("load_run", INT, working=True))])
         if "cursor" not in target.progress(table.name):
+            if table.name in target and not target.read(table.name).isEmpty():
+                raise ValueError(f"{table.name} already holds rows from another job; load into a new target")
             with target.commit() as commit:
                 commit.create_empty(table.name, self._layout)
                 commit.record(table.name, cursor=0, load_run=0)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.functions.columns import first_label
@@ -10,6 +12,12 @@ from cartferry.functions.columns import first_label
 KINDS = ("added", "removed", "changed", "unchanged")
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's values, for comparing rows without shuffling them."""
+    # The hash passes over nulls, so a value that moved to the next column would otherwise go unnoticed.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key of either version, with ``kind`` and the sorted array ``changed_columns``.
 

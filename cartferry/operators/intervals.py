@@ -1,34 +1,72 @@
-"""A point-in-interval join that runs as an equi-join instead of a nested loop."""
+"""A containment join of intervals that runs as equi-joins and costs about as much as it returns.
+
+If ``a < b``, exactly one of the numbers that arise from rounding ``a`` up to a power of two also arises from
+rounding ``b`` down: the one at which their binary digits first part. Joining on these *split points* is therefore
+a join on the inequality, with one row per binary digit and no pair formed twice.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.functions.columns import constant_array
 from cartferry.operators.skew import lookup
+from cartferry.runtime import materialize
 
-# Each grid is 2**3 times coarser than the one before.
-GRID_STEP_BITS = 3
+# Up to this many outer intervals at one split point are simply tried, which is cheaper than splitting again.
+FEW_INTERVALS = 8
 
 
-def join_covering(points: DataFrame, intervals: DataFrame, spread_by: str) -> DataFrame:
-    """Pair every row of ``points`` with every interval where ``low <= position <= high``.
+def join_enclosing(inner: DataFrame, outer: DataFrame) -> DataFrame:
+    """Pair every ``inner`` row with every ``outer`` row where ``opens <= low`` and ``high <= closes``.
 
-    The three columns are 32-bit integers. An interval is filed in the coarsest grid whose cells are no longer
-    than itself, so it touches at most nine cells and overhangs by at most one on each side. A point looks up
-    its own cell in each grid that is in use, of which there are at most eleven. Wide intervals make hot
-    cells, whose points are spread by the hash of ``spread_by``.
+    The four bounds are 32-bit integers without nulls, and may be equal, swapped or crossing. The first column of
+    each side is a key by which the rows of a hot split point are spread.
     """
-    low, high, position = F.col("low"), F.col("high"), F.col("position")
-    grid = F.floor(F.log2(high.cast("bigint") - low + 1) / GRID_STEP_BITS).cast("int") * GRID_STEP_BITS
-    graded = intervals.where(low <= high).withColumn("_grid", grid)
-    grids = constant_array(sorted(bits for (bits,) in graded.select("_grid").distinct().collect()), "int")
-    filed = graded.withColumn("_cell", F.explode(F.sequence(_cell_of(low), _cell_of(high))))
-    visits = points.withColumn("_grid", F.explode(grids)).withColumn("_cell", _cell_of(position))
-    candidates = lookup(visits, filed, ["_grid", "_cell"], "inner", spread_by=spread_by)
-    return candidates.where(position.between(low, high)).drop("_grid", "_cell")
-
-
-def _cell_of(position: Column) -> Column:
-    return F.call_function("shiftright", position, F.col("_grid"))
+    return enclosing_candidates(inner, outer).where(F.col("high") <= F.col("closes"))
+
+
+def enclosing_candidates(inner: DataFrame, outer: DataFrame) -> DataFrame:
+    """All enclosing pairs, among at most ``FEW_INTERVALS`` times as many pairs in all.
+
+    The sides meet at the split points of their lower bounds, and each keeps only the rows that have a partner
+    there. Where many outer intervals remain, the split points of the upper bounds become part of the key.
+    """
+    inner_key, outer_key = inner.columns[0], outer.columns[0]
+    bounds = inner.select(F.array("low", "high").alias("both")).union(outer.select(F.array("opens", "closes")))
+    [(least, most)] = bounds.agg(F.min(F.array_min("both")), F.max(F.array_max("both"))).collect()
+    splits = _SplitPoints(least or 0, most or 0)
+
+    visits = splits.of_greater(inner, "low", "_split")
+    lowest = materialize(visits.groupBy("_split").agg(F.min("high").alias("_lowest")))
+    filed = lookup(splits.of_lesser(outer, "opens", "_split"), lowest, "_split", "inner", spread_by=outer_key)
+    filed = materialize(filed.where(F.col("_lowest") <= F.col("closes")).drop("_lowest"))
+    is_crowded = (F.count("*") > FEW_INTERVALS).alias("_is_crowded")
+    reach = materialize(filed.groupBy("_split").agg(F.max("closes").alias("_highest"), is_crowded))
+
+    visits = lookup(visits, reach, "_split", "inner", spread_by=inner_key).where(F.col("high") <= F.col("_highest"))
+    filed = lookup(filed, reach, "_split", "inner", spread_by=outer_key)
+    left = splits.of_lesser(visits, "high", "_upper_split", F.col("_is_crowded")).drop("_highest", "_is_crowded")
+    right = splits.of_greater(filed, "closes", "_upper_split", F.col("_is_crowded")).drop("_highest", "_is_crowded")
+    key = ["_split", "_upper_split"]
+    return lookup(left, materialize(right), key, "inner", spread_by=inner_key, costly_rows=True).drop(*key)
+
+
+class _SplitPoints:
+    """Gives rows their split points for ``lesser <= greater``, or just 0 where the inequality is not ``wanted``."""
+
+    def __init__(self, least: int, most: int):
+        self._least, self._digits = least, (most - least + 1).bit_length()
+
+    def of_lesser(self, rows: DataFrame, bound: str, name: str, wanted: Column | bool = True) -> DataFrame:
+        return self._exploded(rows, F.col(bound).cast("bigint") - self._least, 0, name, F.lit(wanted))
+
+    def of_greater(self, rows: DataFrame, bound: str, name: str, wanted: Column | bool = True) -> DataFrame:
+        return self._exploded(rows, F.col(bound).cast("bigint") - self._least + 1, 1, name, F.lit(wanted))
+
+    def _exploded(self, rows: DataFrame, value: Column, digit: int, name: str, wanted: Column) -> DataFrame:
+        place, last_place = F.col("_place"), F.when(wanted, self._digits - 1).otherwise(0)
+        placed = rows.withColumn("_place", F.explode(F.sequence(F.lit(0), last_place)))
+        point = F.call_function("shiftleft", F.call_function("shiftright", value, place).bitwiseOR(1), place)
+        parting = placed.where(~wanted | (F.bit_get(value, place) == digit))
+        return parting.withColumn(name, F.when(wanted, point).otherwise(0)).drop("_place")

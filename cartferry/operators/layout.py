@@ -37,8 +37,12 @@ def column(
     unique: bool = False,
     default: str | int | bool | None = None,
     comment: str | None = None,
+    working: bool = False,
 ) -> T.StructField:
-    """A field with its rules. ``max_length`` counts code points, and both ends of the range fit."""
+    """A field with its rules. ``max_length`` counts code points, and both ends of the range fit.
+
+    A ``working`` column is a job's own bookkeeping and no part of the table that it stands in.
+    """
     rules = {
         "max_length": max_length,
         "value_range": value_range and list(value_range),
@@ -46,6 +50,7 @@ def column(
         "unique": unique or None,
         "default": default,
         "comment": comment,
+        "working": working or None,
     }
     metadata = {rule: value for rule, value in rules.items() if value is not None}
     return T.StructField(name, data_type, metadata=metadata)

@@ -21,7 +21,7 @@ class KeyedUpdate(NamedTuple):
 
 
 def update_where_in(rows: DataFrame, key: str, updates: Sequence[KeyedUpdate]) -> DataFrame:
-    """Apply updates in order to rows with a unique key, and count them in column ``updates_applied``.
+    """Apply updates in order to rows with a unique key, and count them in the working column ``updates_applied``.
 
     A later update sees and overrides the earlier ones. The key sets may be empty, hold repeats or be as large
     as the table. They are merged first, so any number of updates costs one join.
@@ -36,4 +36,5 @@ def update_where_in(rows: DataFrame, key: str, updates: Sequence[KeyedUpdate]) -
             for name, value in update.assignments.items()
         }
         updated = updated.withColumns(assigned)
-    return updated.withColumn("updates_applied", count_true(map(F.col, marks))).drop(*marks)
+    counted = updated.withColumn("updates_applied", count_true(map(F.col, marks))).drop(*marks)
+    return counted.withMetadata("updates_applied", {"working": True})

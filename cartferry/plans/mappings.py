@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from cartferry.functions.text import match_key, matches
 from cartferry.functions.times import local_time, time_text
 from cartferry.operators.layout import map_columns
-from cartferry.operators.skew import lookup
+from cartferry.operators.skew import lookup, narrowed
 from cartferry.plans.campaigns import number_campaigns, summarize_campaigns, used_flag, with_coupon_key
 from cartferry.plans.codes import PAYMENT_PROVIDER, MemberGroup, MemberStatus
 from cartferry.plans.scope import is_migrated
 from cartferry.plans.targets import PROVIDER_FIELDS
+from cartferry.runtime import fits_broadcast
 from cartferry.sources.legacy import COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, USERS
 
 # The legacy user types that have a member group of their own.
@@ -231,23 +232,34 @@ def line_links(order_items: DataFrame) -> DataFrame:
     return map_columns(order_items, order_item_id="id", order_id="order_id")
 
 
+def order_stamps(orders: DataFrame) -> DataFrame:
+    """What a comment takes from its order."""
+    return map_columns(orders, order_id="id", order_no="salt", ordered_at="created_at")
+
+
 def map_comments(comments: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """All comments, with the number and time of the order that their line belongs to, if there is one.
 
-    Lines and orders that are not migrated count too.
+    Lines and orders that are not migrated count too. Unless both can be broadcast, the commented lines are joined
+    to their orders first, so that the comments' text is shuffled only once.
     """
-    stamps = map_columns(orders, order_id="id", order_no="salt", ordered_at="created_at")
-    with_line = lookup(comments, line_links(order_items), "order_item_id")
-    return _map_stamped_comments(lookup(with_line, stamps, "order_id", costly_rows=True))
+    lines, stamps = line_links(order_items), order_stamps(orders)
+    if fits_broadcast(lines) and fits_broadcast(stamps):
+        return map_stamped_comments(comments.join(lines, "order_item_id", "left").join(stamps, "order_id", "left"))
+    wanted = comments.select("order_item_id")
+    commented = narrowed(lines, wanted).join(wanted.distinct(), "order_item_id", "semi")
+    stamped = lookup(commented, stamps, "order_id", "inner", spread_by="order_item_id", costly_rows=True)
+    return map_stamped_comments(lookup(comments, stamped, "order_item_id"))
 
 
 def map_unlinked_comments(comments: DataFrame) -> DataFrame:
     """All comments as if none had an order, which needs no join and is enough for checking their values."""
     no_order = {"order_no": F.lit(None).cast("string"), "ordered_at": F.lit(None).cast("timestamp_ntz")}
-    return _map_stamped_comments(comments.withColumns(no_order))
+    return map_stamped_comments(comments.withColumns(no_order))
 
 
-def _map_stamped_comments(comments: DataFrame) -> DataFrame:
+def map_stamped_comments(comments: DataFrame) -> DataFrame:
+    """Comments that have been joined with their :func:`order_stamps`."""
     return map_columns(
         comments,
         id="id",

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructField, StructType
 from cartferry.operators.layout import (
     BIGINT,
     BOOLEAN,
-    DATE,
     INT,
     MONEY,
     TEXT,
@@ -80,8 +79,9 @@ class TargetTable:
         return evolve(self.installed, self.changes)
 
     def layout_in(self, target: Warehouse) -> StructType:
-        """The changed layout of the table as ``target`` holds it, so a site's own columns are kept."""
-        return evolve(target.table(self.name).schema, self.changes) if self.name in target else self.layout
+        """The changed layout of the table as ``target`` holds it: with a site's own columns, without working ones."""
+        held = target.table(self.name).schema if self.name in target else self.installed
+        return evolve(StructType([field for field in held if not field.metadata.get("working")]), self.changes)
 
 
 def _varchar(name: str, **rules) -> StructField:
@@ -96,7 +96,7 @@ SHOP_AREAS = TargetTable(
     "shop_areas",
     key="area_id",
     source=legacy.AREAS,
-    installed=layout(area_id=BIGINT, parent_id=BIGINT, area_name=TEXT, sort=INT),
+    installed=legacy.SCHEMAS[legacy.PRIOR_AREAS],
     changes=[
         AddColumn(column("lft", INT, required=True, comment="Left nested-set bound"), after="parent_id"),
         AddColumn(column("rgt", INT, required=True, comment="Right nested-set bound"), after="lft"),
@@ -108,9 +108,7 @@ SHOP_USER = TargetTable(
     "shop_user",
     key="id",
     source=legacy.USERS,
-    installed=StructType(
-        [column("id", BIGINT), column("username", TEXT, unique=True), *layout(password=TEXT, email=TEXT)]
-    ),
+    installed=evolve(legacy.SCHEMAS[legacy.PRIOR_USERS], [ChangeColumn(column("username", TEXT, unique=True))]),
     changes=[
         ChangeColumn(_varchar("username", required=True, comment="Display name; may repeat")),
         ChangeColumn(column("password", TEXT, max_length=128, required=True, comment="Password hash")),
@@ -123,29 +121,7 @@ SHOP_MEMBER = TargetTable(
     "shop_member",
     key="user_id",
     source=legacy.USERS,
-    installed=layout(
-        user_id=BIGINT,
-        true_name=TEXT,
-        telephone=TEXT,
-        mobile=TEXT,
-        contact_addr=TEXT,
-        qq=TEXT,
-        msn=TEXT,
-        sex=TINYINT,
-        birthday=DATE,
-        group_id=INT,
-        point=INT,
-        zip=TEXT,
-        status=TINYINT,
-        time=TIME,
-        last_login=TIME,
-        area=TEXT,
-        exp=INT,
-        message_ids=TEXT,
-        prop=TEXT,
-        balance=MONEY,
-        custom=TEXT,
-    ),
+    installed=legacy.SCHEMAS[legacy.PRIOR_MEMBERS],
     changes=[
         ChangeColumn(_varchar("qq", comment="Chat handle")),
         ChangeColumn(column("sex", TINYINT, required=True, default=Sex.UNDISCLOSED, comment=_legend(Sex))),
@@ -157,10 +133,7 @@ SHOP_ORDER = TargetTable(
     "shop_order",
     key="id",
     source=legacy.ORDERS,
-    installed=evolve(
-        legacy.SCHEMAS[legacy.PRIOR_ORDERS],
-        [ChangeColumn(column(flag, TINYINT, default=0)) for flag in ("pay_status", "if_del")],
-    ),
+    installed=legacy.SCHEMAS[legacy.PRIOR_ORDERS],
     changes=[
         ChangeColumn(_varchar("distribution", comment="Delivery details from the warehouse system")),
         ChangeColumn(column("status", TINYINT, default=0, comment=_legend(OrderState))),
@@ -177,19 +150,7 @@ SHOP_ORDER_GOODS = TargetTable(
     "shop_order_goods",
     key="id",
     source=legacy.ORDER_ITEMS,
-    installed=layout(
-        id=BIGINT,
-        order_id=BIGINT,
-        goods_id=BIGINT,
-        goods_price=MONEY,
-        real_price=MONEY,
-        goods_nums=INT,
-        color=TEXT,
-        img=TEXT,
-        product_id=BIGINT,
-        goods_weight=MONEY,
-        goods_array=TEXT,
-    ),
+    installed=legacy.SCHEMAS[legacy.PRIOR_ORDER_GOODS],
     changes=[
         AddColumn(_varchar("color_content", required=True, comment="Name of the colour"), after="color"),
         ChangeColumn(_varchar("img", comment="Product picture")),
@@ -264,19 +225,7 @@ SHOP_COMMENT = TargetTable(
     "shop_comment",
     key="id",
     source=legacy.COMMENTS,
-    installed=layout(
-        id=BIGINT,
-        user_id=BIGINT,
-        goods_id=BIGINT,
-        order_no=TEXT,
-        contents=TEXT,
-        status=TINYINT,
-        is_like=TINYINT,
-        time=TIME,
-        comment_time=TIME,
-        point=INT,
-        disable=TINYINT,
-    ),
+    installed=legacy.SCHEMAS[legacy.PRIOR_COMMENTS],
     changes=[
         ChangeColumn(column("status", TINYINT, required=True, default=0, comment="0 hidden, 1 visible")),
         DropColumn("disable"),

@@ -6,6 +6,7 @@ Only the first column of a table is known to be filled. Any other value may be n
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -26,7 +27,12 @@ NOTIFIES = "legacy_payment_notifies"
 COMMENTS = "legacy_comments"
 COMMENT_DUMP = "legacy_comment_dump"
 ORDER_CHANGES = "legacy_order_changes"
+PRIOR_AREAS = "prior_shop_areas"
+PRIOR_USERS = "prior_shop_user"
+PRIOR_MEMBERS = "prior_shop_member"
 PRIOR_ORDERS = "prior_shop_order"
+PRIOR_ORDER_GOODS = "prior_shop_order_goods"
+PRIOR_COMMENTS = "prior_shop_comment"
 PRIOR_REFUNDS = "prior_shop_refund"
 
 SHOP_TABLES = (AREAS, USERS, ORDERS, ORDER_ITEMS, COUPONS, NOTIFIES, COMMENTS)
@@ -192,6 +198,57 @@ SCHEMAS = {
         order_amount=MONEY,
         order_type=TINYINT,
     ),
+    PRIOR_AREAS: layout(area_id=BIGINT, parent_id=BIGINT, area_name=TEXT, sort=INT),
+    PRIOR_USERS: layout(id=BIGINT, username=TEXT, password=TEXT, email=TEXT),
+    PRIOR_MEMBERS: layout(
+        user_id=BIGINT,
+        true_name=TEXT,
+        telephone=TEXT,
+        mobile=TEXT,
+        area=TEXT,
+        contact_addr=TEXT,
+        qq=TEXT,
+        msn=TEXT,
+        sex=TINYINT,
+        birthday=DATE,
+        group_id=INT,
+        exp=INT,
+        point=INT,
+        message_ids=TEXT,
+        time=TIME,
+        zip=TEXT,
+        status=TINYINT,
+        prop=TEXT,
+        balance=MONEY,
+        custom=TEXT,
+        last_login=TIME,
+    ),
+    PRIOR_ORDER_GOODS: layout(
+        id=BIGINT,
+        order_id=BIGINT,
+        goods_id=BIGINT,
+        img=TEXT,
+        product_id=BIGINT,
+        goods_price=MONEY,
+        real_price=MONEY,
+        goods_nums=INT,
+        goods_weight=MONEY,
+        color=TEXT,
+        goods_array=TEXT,
+    ),
+    PRIOR_COMMENTS: layout(
+        id=BIGINT,
+        user_id=BIGINT,
+        goods_id=BIGINT,
+        order_no=TEXT,
+        contents=TEXT,
+        point=INT,
+        disable=TINYINT,
+        status=TINYINT,
+        is_like=TINYINT,
+        time=TIME,
+        comment_time=TIME,
+    ),
     PRIOR_REFUNDS: layout(
         id=BIGINT, order_id=BIGINT, user_id=BIGINT, amount=MONEY, requested_at=TIME, reason=TEXT
     ),
@@ -255,6 +312,20 @@ class Overlay:
         return self.front if name in self.front else as_reader(self.front.spark, self.behind)
 
 
+@dataclass(frozen=True)
+class Renamed:
+    """A source that has some tables under names of its own, such as ``{"legacy_users": "users"}``."""
+
+    tables: TableReader
+    table_names: Mapping[str, str]
+
+    def __contains__(self, name: str) -> bool:
+        return self.table_names.get(name, name) in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        return self.tables.read(self.table_names.get(name, name))
+
+
 def as_reader(spark: SparkSession, source: Source) -> TableReader:
     return source if hasattr(source, "read") else ParquetFolder(spark, str(source))
 

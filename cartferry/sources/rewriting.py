@@ -5,34 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cartferry.operators.key_ranges import within_key_span
-from cartferry.runtime import fits_broadcast
 from cartferry.sources.warehouse import Commit, Warehouse
 
 
+def append_clustered(commit: Commit, name: str, rows: DataFrame, *keys: str) -> None:
+    """Append rows in key order, so that a later merge finds neighbouring keys in few files and skips the rest.
+
+    Each task gets few of a table's folders, or it would leave a small file in all of them; a large folder still
+    gets many tasks.
+    """
+    order = [column for column in (commit.table(name).partition_by, *keys) if column]
+    commit.append(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
 def merge_rows(commit: Commit, name: str, removed_keys: DataFrame, added: DataFrame) -> DataFrame:
     """Remove the rows with the given keys from a stored table, add others, and return the removed rows.
 
     Only the files that lose a row are rewritten, and finding them reads nothing but the key. Their names are
-    collected, as Spark does with all file names for any scan. A small table is rewritten whole, which is cheaper
-    than searching it. ``removed_keys`` is read several times, so it should come from storage.
+    collected, as Spark does with all file names for any scan. Both frames are read several times, so they should
+    come from storage.
     """
-    keys, stored = removed_keys.columns, commit.target.read(name)
-    if not commit.target.paths(name) or fits_broadcast(stored):
-        commit.truncate(name)
-    else:
+    keys, files = removed_keys.columns, []
+    if (stored := commit.read(name)).inputFiles():
         located = within_key_span(stored.select(*keys, "_metadata.file_path"), removed_keys)
-        holding = located.join(removed_keys, keys, "semi")
-        stored = commit.take_files(name, [path for (path,) in holding.drop(*keys).distinct().collect()])
-    commit.append(name, stored.join(removed_keys, keys, "anti").unionByName(added))
-    return stored.join(removed_keys, keys, "semi")
+        files = [path for (path,) in located.join(removed_keys, keys, "semi").drop(*keys).distinct().collect()]
+    opened = commit.take_files(name, files)
+    append_clustered(commit, name, opened.join(removed_keys, keys, "anti").unionByName(added), *keys)
+    return opened.join(removed_keys, keys, "semi")
 
 
 def compact_table(target: Warehouse, name: str) -> None:
-    """Gather the many small files that a stream leaves into a few, keeping the table's rows and progress.
-
-    Rows with neighbouring keys end up together, so that a later merge of recent keys touches few files.
-    """
+    """Gather the many small files that a stream leaves into a few, keeping the table's rows and progress."""
     rows = target.read(name)
     with target.commit() as commit:
         commit.truncate(name)
-        commit.append(name, rows.repartitionByRange(*rows.columns[:2]))
+        append_clustered(commit, name, rows, *rows.columns[:2])

@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 
 # Holds the text exports that are unfinished or have been replaced.
 _EXPORTS = "_exports"
+# Holds the copies of source rows that are replayed as streams.
+FEEDS = "_feeds"
 
 
 class StoredTable(NamedTuple):
@@ -51,6 +53,9 @@ class StoredTable(NamedTuple):
     def to_json(self) -> dict:
         return self._asdict() | {"schema": self.schema.jsonValue()}
 
+    def paths_of(self, partitions: Collection[str]) -> list[str]:
+        return [path for path in self.paths if unquote(path.split("/")[2].partition("=")[2]) in partitions]
+
 
 class Warehouse:
     """The tables under one location, as they were when it was opened or as its own commits left them.
@@ -91,6 +96,11 @@ class Warehouse:
         """The table as it is now. Later commits do not affect the result."""
         return self.scan(self.table(name))
 
+    def read_partitions(self, name: str, values: Collection[str]) -> DataFrame:
+        """Some partitions of a table. The folders of the others are not even listed."""
+        table = self.table(name)
+        return self.scan(table._replace(paths=table.paths_of(values)))
+
     def scan(self, table: StoredTable) -> DataFrame:
         if not table.paths:
             return empty_table(self.spark, table.schema)
@@ -101,9 +111,13 @@ class Warehouse:
         return self._tables[name].progress if name in self else {}
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished writes, which an operator may remove while no job runs."""
-        used = {tuple(path.split("/")[:2]) for table in self._tables.values() for path in table.paths}
-        written = [(name, write) for name in (*self._tables, _EXPORTS) for write in self.root.names(f"{name}/*")]
+        """The folders of replaced and unfinished writes and of ended replays.
+
+        An operator may remove them while no job runs. A table's ``open_folder`` marker keeps a folder off the list.
+        """
+        needed = (path for table in self._tables.values() for path in (*table.paths, table.progress.get("open_folder")))
+        used = {tuple(path.split("/")[:2]) for path in needed if path}
+        written = [(name, write) for name in (*self._tables, _EXPORTS, FEEDS) for write in self.root.names(f"{name}/*")]
         return [self.root.path("/".join(folder)) for folder in written if folder not in used]
 
     @contextmanager
@@ -154,24 +168,37 @@ class Commit:
         self._tables: dict[str, StoredTable] = {}
         self._writes: dict[str, list[Future[list[str]]]] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables or name in self.target
+
+    def table(self, name: str) -> StoredTable:
+        """The table with this commit's changes, except for the paths of writes that it has started."""
+        return self._tables.get(name) or self.target.table(name)
+
     def create_empty(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Start a table afresh, without rows. ``partition_by`` is a text column that is never null or empty."""
         self._tables[name], self._writes[name] = StoredTable(schema.toNullable(), partition_by=partition_by), []
 
     def truncate(self, name: str) -> None:
         """Remove all rows and keep the schema."""
-        self._tables[name], self._writes[name] = self._table(name)._replace(paths=()), []
+        self._tables[name], self._writes[name] = self.table(name)._replace(paths=()), []
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table, its schema and its progress."""
         self.create_empty(name, rows.schema, partition_by)
         self.append(name, rows)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a table's rows and schema, and keep its progress and partitioning."""
+        self.truncate(name)
+        self.widen(name, rows.schema.toNullable())
+        self.append(name, rows)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name, and leave existing files alone. A missing table is created."""
-        if name not in self._tables and name not in self.target:
+        if name not in self:
             self.create_empty(name, rows.schema)
-        table = self._tables[name] = self._table(name)
+        table = self._tables[name] = self.table(name)
         stored, offered = ({field.simpleString() for field in side.schema} for side in (table, rows))
         if stored != offered:
             raise ValueError(f"{name} and the rows to add differ in {', '.join(sorted(stored ^ offered))}")
@@ -179,27 +206,24 @@ class Commit:
 
     def widen(self, name: str, schema: StructType) -> None:
         """Give a table more columns or other rules. No file is touched: the old ones read new columns as null."""
-        self._tables[name] = self._table(name)._replace(schema=schema)
+        self._tables[name] = self.table(name)._replace(schema=schema)
 
     def take_partitions(self, name: str, values: Collection[str]) -> DataFrame:
         """Take whole partitions out of a table and return their rows, so that some can be appended again."""
-        table = self._table(name)
-        taken = [path for path in table.paths if unquote(path.rpartition("=")[2]) in values]
-        return self._take(name, table.paths, taken)
+        table = self._finished(name)
+        return self._take(name, table.paths, table.paths_of(values))
 
     def take_files(self, name: str, files: Collection[str]) -> DataFrame:
-        """Like :meth:`take_partitions`, for single files of an unpartitioned table, as Spark names them."""
-        table = self._table(name)
-        if table.partition_by:
-            raise ValueError(f"{name} can only be rewritten by {table.partition_by}")
-        taken = [_relative(file) for file in files]
+        """Like :meth:`take_partitions`, for single files as Spark names them."""
+        table = self._finished(name)
+        taken = [_relative(table, file) for file in files]
         opened = {file.rpartition("/")[0] for file in taken} & set(table.paths)
-        siblings = map(_relative, self.target.scan(table._replace(paths=sorted(opened))).inputFiles())
+        siblings = [_relative(table, file) for file in self.target.scan(table._replace(paths=[*opened])).inputFiles()]
         return self._take(name, [*(path for path in table.paths if path not in opened), *siblings], taken)
 
     def record(self, name: str, **markers: Any) -> None:
         """Note JSON values on a table. They become visible exactly when its rows do."""
-        table = self._table(name)
+        table = self.table(name)
         self._tables[name] = table._replace(progress={**table.progress, **markers})
 
     def abandon(self) -> None:
@@ -215,16 +239,13 @@ class Commit:
         """Wait for all writes, and return the changed tables."""
         return {name: self._finished(name) for name in self._tables}
 
-    def _table(self, name: str) -> StoredTable:
-        return self._tables.get(name) or self.target.table(name)
-
     def _take(self, name: str, paths: Sequence[str], taken: Sequence[str]) -> DataFrame:
-        table = self._table(name)
-        self._tables[name] = table._replace(paths=sorted(set(paths) - set(taken)))
+        table = self.table(name)
+        self._tables[name], self._writes[name] = table._replace(paths=sorted(set(paths) - set(taken))), []
         return self.target.scan(table._replace(paths=taken))
 
     def _finished(self, name: str) -> StoredTable:
-        table = self._table(name)
+        table = self.table(name)
         added = [path for write in self._writes.get(name, []) for path in write.result()]
         return table._replace(paths=[*table.paths, *added])
 
@@ -242,6 +263,6 @@ class Commit:
         return [folder]
 
 
-def _relative(file: str) -> str:
-    """``<table>/<write id>/<file name>`` from the URL of a file."""
-    return "/".join(unquote(file).split("/")[-3:])
+def _relative(table: StoredTable, file: str) -> str:
+    """``<table>/<write id>[/<partition>]/<file name>`` from the URL of a file."""
+    return "/".join(unquote(file).split("/")[-4 if table.partition_by else -3 :])

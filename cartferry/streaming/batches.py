@@ -11,27 +11,30 @@ from pyspark.sql.types import StructType
 
 from cartferry.runtime import scratch_scope
 from cartferry.sources.warehouse import Commit, Warehouse
+from cartferry.streaming.buckets import BUCKET
 
 
 def apply_batches(
     stream: DataFrame,
     target: Warehouse,
     tables: Mapping[str, StructType],
-    apply: Callable[[Commit, DataFrame], None],
+    apply: Callable[[Commit, DataFrame], object],
     interval: str | None = None,
     output_mode: str = "append",
+    begin: Callable[[Commit], None] | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch to ``apply``, within a commit that also records the batch's number.
 
     Spark repeats a batch if it stops between that commit and its own checkpoint; the number tells that the
-    batch has been applied. ``tables`` are created if they are missing. The stream's progress belongs to the
-    first of them, so replacing that table makes the stream start from the beginning.
+    batch has been applied. The stream's progress belongs to the first of ``tables``, which is created if it is
+    missing; replacing it makes the stream start from the beginning. At the beginning, the other tables are made
+    empty and ``begin`` is called.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it ends when it
     has caught up.
     """
     main_table = next(iter(tables))
-    checkpoint = _prepare(target, main_table, tables)
+    checkpoint = _prepare(target, tables, begin)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number <= target.progress(main_table)["last_batch"]:
@@ -47,13 +50,16 @@ def apply_batches(
     return timed.foreachBatch(apply_once).start()
 
 
-def _prepare(target: Warehouse, main_table: str, tables: Mapping[str, StructType]) -> str:
-    """Create what is missing, and return the location of the stream's checkpoint."""
-    with target.commit() as commit:
-        for name, schema in tables.items():
-            if name not in target:
-                commit.create_empty(name, schema)
-        if "checkpoint" not in target.progress(main_table):
+def _prepare(target: Warehouse, tables: Mapping[str, StructType], begin: Callable[[Commit], None] | None) -> str:
+    """Set a new stream up, and return the location of the stream's checkpoint."""
+    main_table = next(iter(tables))
+    if "checkpoint" not in target.progress(main_table):
+        with target.commit() as commit:
+            for name, schema in tables.items():
+                if name != main_table or name not in target:
+                    commit.create_empty(name, schema, BUCKET if BUCKET in schema.names else None)
+            if begin:
+                begin(commit)
             commit.record(main_table, checkpoint=f"_checkpoints/{main_table}-{uuid4().hex}", last_batch=-1)
     progress = target.progress(main_table)
     if progress["last_batch"] >= 0 and not target.root.exists(progress["checkpoint"]):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartferry.functions.text import match_key
 from cartferry.operators.constraints import with_first_holder
 from cartferry.operators.frames import union_all
-from cartferry.operators.layout import conform, map_columns
+from cartferry.operators.layout import BIGINT, TEXT, conform, layout, map_columns
 from cartferry.operators.skew import lookup
 from cartferry.plans.mappings import map_users
 from cartferry.plans.targets import SHOP_USER
@@ -18,32 +18,61 @@ from cartferry.sources.legacy import USERS, Source, read_table
 from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 from cartferry.streaming.batches import apply_batches
+from cartferry.streaming.buckets import (
+    append_to_buckets,
+    bucketed,
+    buckets_of,
+    fix_hash_buckets,
+    merge_into_buckets,
+    with_hash_bucket,
+)
 from cartferry.streaming.feeds import replay
 
 EMAIL_CONFLICTS = "email_conflicts"
+# The emails of ``shop_user``, by bucket.
+EMAIL_OWNERS = "email_owners"
 
+_OWNERS_LAYOUT = bucketed(layout(email_key=TEXT, id=BIGINT))
 
-def follow_accounts(users: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
+
+def follow_accounts(
+    users: DataFrame, target: Warehouse, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep the owner of each email in ``shop_user`` and every other claimant in ``email_conflicts``.
 
     The lowest id owns an email, so a late account can displace the owner. A conflict does not name the owner;
-    displacing one therefore moves a single row, however many accounts share the email.
+    displacing one therefore moves a single row, however many accounts share the email. A batch looks for owners
+    only in those of the ``buckets`` that its own emails fall in.
     """
     schema = SHOP_USER.layout_in(target)
-    tables = {SHOP_USER.name: schema, EMAIL_CONFLICTS: schema}
-    return apply_batches(conform(map_users(users), schema), target, tables, _settle_claims, interval)
+    tables = {SHOP_USER.name: schema, EMAIL_CONFLICTS: schema, EMAIL_OWNERS: _OWNERS_LAYOUT}
+
+    def list_owners(commit: Commit) -> None:
+        fix_hash_buckets(commit, EMAIL_OWNERS, buckets)
+        append_to_buckets(commit, EMAIL_OWNERS, _claims(commit, commit.read(SHOP_USER.name)))
+
+    return apply_batches(conform(map_users(users), schema), target, tables, _settle_claims, interval, begin=list_owners)
+
+
+def _claims(commit: Commit, accounts: DataFrame) -> DataFrame:
+    claims = map_columns(accounts.where(F.isnotnull("email")), email_key=match_key("email"), id="id")
+    return with_hash_bucket(commit, EMAIL_OWNERS, claims, "email_key")
 
 
 def _settle_claims(commit: Commit, arrivals: DataFrame) -> None:
-    """Let the arrivals compete with the present owners of their emails, of whom only id and email are read."""
-    claimed = arrivals.select(match_key("email").alias("claimed")).distinct()
-    stored = map_columns(commit.target.read(SHOP_USER.name), id="id", email="email", was_owner=F.lit(True))
-    owners = measured(stored.join(claimed, match_key("email") == F.col("claimed"), "semi"))
+    """Let the arrivals compete with the present owners of their emails."""
+    claims = _claims(commit, arrivals)
+    touched = buckets_of(claims)
+    listed = commit.target.read_partitions(EMAIL_OWNERS, touched)
+    challenged = listed.join(claims.select("email_key").distinct(), "email_key", "semi")
+    owners = measured(map_columns(challenged, id="id", email="email_key", was_owner=F.lit(True)))
     judged = materialize(with_first_holder(union_all([arrivals, owners]), "email", "id"))
     owns, was_owner = F.coalesce("first_holder", "id") == F.col("id"), F.isnotnull("was_owner")
     admitted = judged.where(~was_owner & owns).select(*arrivals.columns)
     refused = judged.where(~was_owner & ~owns).select(*arrivals.columns)
-    displaced = merge_rows(commit, SHOP_USER.name, judged.where(was_owner & ~owns).select("id"), admitted)
+    displaced_ids = judged.where(was_owner & ~owns).select("id")
+    merge_into_buckets(commit, EMAIL_OWNERS, touched, displaced_ids, _claims(commit, admitted))
+    displaced = merge_rows(commit, SHOP_USER.name, displaced_ids, admitted)
     commit.append(EMAIL_CONFLICTS, refused.unionByName(displaced))
 
 

@@ -1,4 +1,4 @@
-"""Folders of arriving Parquet files as streams, and replaying a stored table through such a folder."""
+"""Folders of arriving Parquet files as streams, and replaying stored tables through such folders."""
 
 from __future__ import annotations
 
@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartferry.files import Folder
 from cartferry.functions.numbers import hash_bucket
 from cartferry.runtime import map_concurrently
-from cartferry.sources.warehouse import Warehouse
+from cartferry.sources.warehouse import FEEDS, Warehouse
 
 REPLAY_SLICES = 3
 
@@ -32,29 +31,41 @@ def read_feed(
 
 
 class Replay:
-    """The unchanged rows of a table, cut into slices that are delivered to a feed on request.
+    """The rows of a table that a stream has not had yet, cut into slices that are delivered on request.
 
-    Slices go by a hash of the first column, so that most rows arrive after rows that are younger. What has
-    been delivered is known from the folders alone, which lets a later run carry on.
+    A row is known by its first column, and the table ``ledger`` lists those that have been sliced. Slices go by a
+    hash of that column, so that most rows arrive after rows that are younger.
     """
 
-    def __init__(self, rows: DataFrame, location: str):
-        spark = rows.sparkSession
-        self._folder = folder = Folder(spark, location)
-        if not folder.exists("held"):
-            draft = f"draft-{uuid4().hex}"
-            sliced = rows.withColumn("slice", hash_bucket(rows.columns[0], REPLAY_SLICES))
-            sliced.write.parquet(folder.path(draft), partitionBy="slice")
-            folder.make("arrived")
-            folder.move(draft, "held")
-        files_per_slice = math.ceil(folder.count("{held,arrived}/*/part-*") / REPLAY_SLICES)
-        self.stream = read_feed(spark, folder.path("arrived"), rows.schema, files_per_slice)
+    def __init__(self, rows: DataFrame, target: Warehouse, ledger: str, afresh: bool):
+        self._target, self._ledger = target, ledger
+        key, root, load = rows.columns[0], target.root, uuid4().hex
+        with target.commit() as commit:
+            if afresh:
+                commit.create_empty(ledger, rows.select(key).schema)
+                commit.record(ledger, feed=f"{FEEDS}/{ledger}-{uuid4().hex}", loads=[])
+            progress = commit.table(ledger).progress
+            self._feed, self._loads = progress["feed"], [*progress["loads"], load]
+            held = root.path(f"{self._feed}/held/{load}")
+            unseen = rows.join(commit.read(ledger), key, "anti")
+            unseen.withColumn("slice", hash_bucket(key, REPLAY_SLICES)).write.parquet(held, partitionBy="slice")
+            commit.append(ledger, target.spark.read.schema(rows.schema).parquet(held).select(key))
+            commit.record(ledger, loads=self._loads, open_folder=self._feed)
+        root.make(f"{self._feed}/arrived")
+        files_per_slice = math.ceil(root.count(f"{self._feed}/held/*/*/part-*") / REPLAY_SLICES)
+        self.stream = read_feed(target.spark, root.path(f"{self._feed}/arrived"), rows.schema, files_per_slice)
 
     def deliver(self, slices: int) -> None:
-        """Let the first so many slices arrive, unless they have."""
-        for number in range(slices):
-            if self._folder.exists(f"held/slice={number}"):
-                self._folder.move(f"held/slice={number}", f"arrived/{number}")
+        """Let the first so many slices arrive, those of an interrupted run included."""
+        for load in self._loads:
+            for number in range(slices):
+                if self._target.root.exists(held := f"{self._feed}/held/{load}/slice={number}"):
+                    self._target.root.move(held, f"{self._feed}/arrived/{load}-{number}")
+
+    def close(self) -> None:
+        """Note that everything has been applied, so that the copied rows are no longer needed."""
+        with self._target.commit() as commit:
+            commit.record(self._ledger, loads=[], open_folder=None)
 
 
 def replay(
@@ -63,19 +74,27 @@ def replay(
     main_table: str,
     *tables: DataFrame,
     stop_once: bool = False,
+    ignores_repeats: bool = False,
 ) -> None:
-    """Feed whole tables to ``follow(*streams, target)`` in several batches, and wait until all are applied.
+    """Feed tables to ``follow(*streams, target)`` in several batches, and wait until all are applied.
+
+    A later run on the same target feeds the rows that the tables have gained. With ``stop_once`` the query ends
+    after the first slice, and a new one resumes from the saved progress. A table that another job has filled is
+    refused, unless the stream ``ignores_repeats``.
 
-    With ``stop_once`` the query ends after the first slice, and a new one resumes from the saved progress.
+    The fed rows are copied to ``<target>/_feeds``, credentials included. Once the replay has ended,
+    ``Warehouse.unused_folders`` lists that copy for removal.
     """
-    if main_table in target and target.paths(main_table) and "checkpoint" not in target.progress(main_table):
+    afresh = "checkpoint" not in target.progress(main_table)
+    ledgers = [f"{main_table}_replayed_{number}" for number in range(len(tables))]
+    if afresh and not ignores_repeats and main_table in target and not target.read(main_table).isEmpty():
         raise ValueError(f"{main_table} already holds rows from another job; replay into a new target")
-    feeds = map_concurrently(
-        target.spark,
-        lambda number: Replay(tables[number], target.root.path(f"_feeds/{main_table}-{number}")),
-        range(len(tables)),
-    )
+    if not afresh and ledgers[0] not in target:
+        raise ValueError(f"{main_table} follows a live feed; replay into a new target")
+    feeds = map_concurrently(target.spark, lambda pair: Replay(pair[0], target, pair[1], afresh), zip(tables, ledgers))
     for slices in (1, REPLAY_SLICES) if stop_once else (REPLAY_SLICES,):
         for feed in feeds:
             feed.deliver(slices)
         follow(*(feed.stream for feed in feeds), target).awaitTermination()
+    for feed in feeds:
+        feed.close()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +13,9 @@ from cartferry.plans.mappings import map_campaigns, map_comments, map_receipts
 from cartferry.plans.targets import SHOP_COLLECTION_DOC, SHOP_COMMENT
 from cartferry.runtime import materialize
 from cartferry.sources.legacy import COMMENTS, COUPONS, NOTIFIES, ORDER_ITEMS, ORDERS, Source, read_table, read_tables
-from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 from cartferry.streaming.batches import apply_batches
+from cartferry.streaming.buckets import bucketed, buckets_of, fix_hash_buckets, merge_into_buckets, with_hash_bucket
 from cartferry.streaming.feeds import replay
 
 LIVE_HEADERS = "live_coupon_headers"
@@ -75,8 +77,10 @@ def stream_comments(spark: SparkSession, source: Source, target: str | None = No
     )
 
 
-def follow_coupon_headers(coupons: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep one header per campaign in ``live_coupon_headers``.
+def follow_coupon_headers(
+    coupons: DataFrame, target: Warehouse, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
+    """Keep one header per campaign in ``live_coupon_headers``, rewriting only the ``buckets`` that a batch changes.
 
     Spark's state store holds one summary per campaign and hands over those that a batch has changed. These
     are stored first, because computing them twice would update the state twice.
@@ -85,10 +89,12 @@ def follow_coupon_headers(coupons: DataFrame, target: Warehouse, interval: str |
     headers = conform(map_campaigns(summarize_campaigns(coupons), "coupon_key", *counts), _LIVE_HEADERS_LAYOUT)
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        merge_rows(commit, LIVE_HEADERS, changed.select("coupon_key"), changed)
+        changed = materialize(with_hash_bucket(commit, LIVE_HEADERS, batch, "coupon_key"))
+        merge_into_buckets(commit, LIVE_HEADERS, buckets_of(changed), changed.select("coupon_key"), changed)
 
-    return apply_batches(headers, target, {LIVE_HEADERS: _LIVE_HEADERS_LAYOUT}, upsert, interval, "update")
+    tables = {LIVE_HEADERS: bucketed(_LIVE_HEADERS_LAYOUT)}
+    begin = partial(fix_hash_buckets, name=LIVE_HEADERS, buckets=buckets)
+    return apply_batches(headers, target, tables, upsert, interval, "update", begin)
 
 
 def stream_coupon_headers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -98,4 +104,4 @@ def stream_coupon_headers(spark: SparkSession, source: Source, target: str | Non
     """
     warehouse = Warehouse(spark, target)
     replay(follow_coupon_headers, warehouse, LIVE_HEADERS, read_table(spark, source, COUPONS), stop_once=True)
-    return warehouse.read(LIVE_HEADERS)
+    return warehouse.read(LIVE_HEADERS).select(*_LIVE_HEADERS_LAYOUT.names)

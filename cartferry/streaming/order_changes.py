@@ -1,62 +1,26 @@
-"""Keeping the order table in step with the change log while the log is being written.
-
-Merging rewrites every file that holds a changed order, however few the changes are. So a batch is first only
-appended to a backlog, which :func:`current_orders` applies while reading. The backlog is merged as soon as it
-is large enough to be worth it, which keeps the rewriting in proportion to the changes and not to the table.
-"""
+"""Keeping the order table in step with the change log while the log is being written."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartferry.changes.merging import (
-    ORDER_BACKLOG,
-    apply_changes,
-    changed_orders,
-    prepare_for_changes,
-    unapplied_changes,
-)
+from cartferry.changes.merging import APPLIED_CHANGES, APPLIED_LAYOUT, apply_changes, prepare_for_changes
 from cartferry.plans.targets import SHOP_ORDER
-from cartferry.runtime import estimated_bytes
-from cartferry.sources.legacy import ORDER_CHANGES, SCHEMAS, Source, read_table
-from cartferry.sources.warehouse import Commit, Warehouse
+from cartferry.sources.legacy import ORDER_CHANGES, Source, read_table
+from cartferry.sources.warehouse import Warehouse
 from cartferry.streaming.batches import apply_batches
 from cartferry.streaming.feeds import replay
 
-BACKLOG_SHARE = 0.02
-
 
-def follow_order_changes(
-    changes: DataFrame, target: Warehouse, interval: str | None = None, backlog_share: float = BACKLOG_SHARE
-) -> StreamingQuery:
-    """Apply each batch of the log to a ``shop_order`` that ``prepare_for_changes`` has made ready.
+def follow_order_changes(changes: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Merge each batch of the log into a ``shop_order`` that ``prepare_for_changes`` has made ready.
 
-    The backlog is merged when it reaches ``backlog_share`` of the table's bytes; with 0, every batch is.
+    The table is kept in the order of its ids, so a batch rewrites only the files around the orders that it changes.
     """
     if not target.progress(SHOP_ORDER.name).get("follows_changes"):
         raise ValueError(f"{SHOP_ORDER.name} is not ready for changes; call prepare_for_changes first")
-
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        commit.append(ORDER_BACKLOG, batch)
-        if estimated_bytes(commit.read(ORDER_BACKLOG)) >= backlog_share * estimated_bytes(commit.read(SHOP_ORDER.name)):
-            merge_backlog(commit)
-
-    return apply_batches(changes, target, {ORDER_BACKLOG: SCHEMAS[ORDER_CHANGES]}, apply, interval)
-
-
-def merge_backlog(commit: Commit) -> None:
-    """Write the waiting changes into the files of ``shop_order``, as is due once the stream has ended."""
-    backlog = commit.read(ORDER_BACKLOG)
-    if backlog.inputFiles():
-        apply_changes(commit, backlog)
-        commit.truncate(ORDER_BACKLOG)
-
-
-def current_orders(target: Warehouse) -> DataFrame:
-    """``shop_order`` as of the latest batch, whether or not that has been merged yet."""
-    news = unapplied_changes(target, target.read(ORDER_BACKLOG))
-    return target.read(SHOP_ORDER.name).join(news, "id", "anti").unionByName(changed_orders(target, news))
+    return apply_batches(changes, target, {APPLIED_CHANGES: APPLIED_LAYOUT}, apply_changes, interval)
 
 
 def stream_order_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -66,9 +30,7 @@ def stream_order_changes(spark: SparkSession, source: Source, target: str | None
     """
     changes, warehouse = read_table(spark, source, ORDER_CHANGES), Warehouse(spark, target)
     prepare_for_changes(source, warehouse)
-    replay(follow_order_changes, warehouse, ORDER_BACKLOG, changes, stop_once=True)
-    with warehouse.commit() as commit:
-        merge_backlog(commit)
+    replay(follow_order_changes, warehouse, APPLIED_CHANGES, changes, stop_once=True, ignores_repeats=True)
     return warehouse.read(SHOP_ORDER.name).select(
         "id", "order_no", "status", "real_amount", "order_amount", "updated_at", "last_change_id"
     )

@@ -1,11 +1,14 @@
 """Watching payments during the cut-over: totals per hour, and orders that are not paid in time.
 
 Spark's own stream joins and stream deduplication would need a watermark to take anything back, and would keep
-all rows of one key in one task. So what has been seen is kept in narrow tables that are only appended to.
+all rows of one key in one task. So what has been seen is kept in narrow tables, of which a batch reads only
+the buckets that its own keys fall in.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,18 +17,27 @@ from cartferry.functions.numbers import money_total, total
 from cartferry.functions.times import hours, local_time, seconds_between, start_of_hour
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import BIGINT, BOOLEAN, MONEY_TOTAL, TIME, layout, map_columns
-from cartferry.operators.skew import lookup
+from cartferry.operators.skew import lookup, narrowed
 from cartferry.plans.payments import PAYMENT_KEY, receipts_by_payment
 from cartferry.plans.scope import is_migrated
 from cartferry.runtime import materialize
 from cartferry.sources.legacy import NOTIFIES, ORDERS, Source, read_table, read_tables
-from cartferry.sources.rewriting import merge_rows
 from cartferry.sources.warehouse import Commit, Warehouse
 from cartferry.streaming.batches import apply_batches
+from cartferry.streaming.buckets import (
+    BUCKET,
+    append_to_buckets,
+    bucketed,
+    buckets_of,
+    fix_hash_buckets,
+    id_bucket,
+    merge_into_buckets,
+    with_hash_bucket,
+)
 from cartferry.streaming.feeds import replay
 
 HOURLY_RECEIPTS = "hourly_receipts"
-# Every notification that has ever been the earliest known one of its payment.
+# The earliest known notification of each payment.
 EARLIEST_NOTIFIES = "earliest_notifies"
 
 PAYMENT_MATCHES = "payment_matches"
@@ -45,7 +57,7 @@ def _timed_receipts(notifies: DataFrame) -> DataFrame:
 
 
 def follow_hourly_receipts(
-    notifies: DataFrame, target: Warehouse, interval: str | None = None
+    notifies: DataFrame, target: Warehouse, interval: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_receipts`` current. A payment counts in the local hour of its earliest notification.
 
@@ -53,23 +65,21 @@ def follow_hourly_receipts(
     """
     message = F.struct("notify_time", "id", "total_fee").alias("message")
     receipts = _timed_receipts(notifies).select(*PAYMENT_KEY, message)
-    tables = {HOURLY_RECEIPTS: _HOURLY_LAYOUT, EARLIEST_NOTIFIES: receipts.drop("lone_id").schema}
-    return apply_batches(receipts, target, tables, _correct_hours, interval)
+    tables = {HOURLY_RECEIPTS: _HOURLY_LAYOUT, EARLIEST_NOTIFIES: bucketed(receipts.drop("lone_id").schema)}
+    begin = partial(fix_hash_buckets, name=EARLIEST_NOTIFIES, buckets=buckets)
+    return apply_batches(receipts, target, tables, _correct_hours, interval, begin=begin)
 
 
 def _correct_hours(commit: Commit, receipts: DataFrame) -> None:
     has_trade_no = F.isnull("lone_id")
-    trades = receipts.where(has_trade_no).select("trade_no").distinct()
-    counted = (
-        commit.target.read(EARLIEST_NOTIFIES)
-        .join(trades, "trade_no", "semi")
-        .groupBy("trade_no")
-        .agg(F.min("message").alias("counted"))
-    )
-    earliest = receipts.where(has_trade_no).groupBy("trade_no").agg(F.min("message").alias("message"))
+    trades = with_hash_bucket(commit, EARLIEST_NOTIFIES, receipts.where(has_trade_no), "trade_no")
+    earliest = materialize(trades.groupBy("trade_no", BUCKET).agg(F.min("message").alias("message")))
+    touched = buckets_of(earliest)
+    known = narrowed(commit.target.read_partitions(EARLIEST_NOTIFIES, touched), earliest.select("trade_no"))
+    counted = map_columns(known, trade_no="trade_no", counted="message")
     is_earlier = F.isnull("counted") | (F.col("message") < F.col("counted"))
     promoted = materialize(earliest.join(counted, "trade_no", "left").where(is_earlier))
-    commit.append(EARLIEST_NOTIFIES, promoted.drop("counted"))
+    merge_into_buckets(commit, EARLIEST_NOTIFIES, touched, promoted.select("trade_no"), promoted.drop("counted"))
 
     corrections = [
         map_columns(receipts, hour_start=_hour_of("message"), receipt_count=F.lit(1)),
@@ -114,20 +124,22 @@ def follow_payment_matches(
         .where(F.isnotnull("order_id"))
         .select("order_id", F.col("id").alias("receipt_id"), "notify_time", "total_fee"),
     }
-    results = {PAYMENT_MATCHES: _MATCH_LAYOUT, UNPAID_ORDERS: layout(order_id=BIGINT)}
-    tables = results | {name: side.schema for name, side in sides.items()}
+    results = {PAYMENT_MATCHES: _MATCH_LAYOUT, UNPAID_ORDERS: bucketed(layout(order_id=BIGINT))}
+    tables = results | {name: bucketed(side.schema) for name, side in sides.items()}
     return apply_batches(union_all(sides.values()), target, tables, _match_arrivals, interval)
 
 
 def _match_arrivals(commit: Commit, arrivals: DataFrame) -> None:
     """Each pair is formed in the batch that brings the later of its two sides, and so exactly once."""
-    old_orders, old_receipts = commit.target.read(SEEN_ORDERS), commit.target.read(SEEN_RECEIPTS)
-    new_orders = arrivals.where(F.isnull("receipt_id")).select(*old_orders.columns)
-    new_receipts = arrivals.where(F.isnotnull("receipt_id")).select(*old_receipts.columns)
-    commit.append(SEEN_ORDERS, new_orders)
-    commit.append(SEEN_RECEIPTS, new_receipts)
-
-    sides = ((new_receipts, old_orders.union(new_orders)), (old_receipts, new_orders))
+    arrivals = arrivals.select("*", id_bucket("order_id"))
+    new_orders = arrivals.where(F.isnull("receipt_id")).select(*commit.table(SEEN_ORDERS).schema.names)
+    new_receipts = arrivals.where(F.isnotnull("receipt_id")).select(*commit.table(SEEN_RECEIPTS).schema.names)
+    append_to_buckets(commit, SEEN_ORDERS, new_orders)
+    append_to_buckets(commit, SEEN_RECEIPTS, new_receipts)
+    old_orders = commit.target.read_partitions(SEEN_ORDERS, buckets_of(new_receipts))
+    old_receipts = commit.target.read_partitions(SEEN_RECEIPTS, buckets_of(new_orders))
+
+    sides = ((new_receipts, old_orders.union(new_orders).drop(BUCKET)), (old_receipts, new_orders.drop(BUCKET)))
     pairs = union_all(lookup(*side, "order_id", "inner", spread_by="receipt_id") for side in sides)
     created_at = F.col("created_at")
     matches = map_columns(
@@ -140,7 +152,8 @@ def _match_arrivals(commit: Commit, arrivals: DataFrame) -> None:
     matches = materialize(matches)
     commit.append(PAYMENT_MATCHES, matches)
     paid = matches.select("order_id").distinct()
-    merge_rows(commit, UNPAID_ORDERS, paid, new_orders.select("order_id").join(paid, "order_id", "anti"))
+    unpaid = new_orders.select("order_id", BUCKET).join(paid, "order_id", "anti")
+    merge_into_buckets(commit, UNPAID_ORDERS, buckets_of(matches.select(id_bucket("order_id"))), paid, unpaid)
 
 
 def stream_payment_matches(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -152,4 +165,4 @@ def stream_payment_matches(spark: SparkSession, source: Source, target: str | No
     orders = orders.select("id", "items_total_price", "created_at", "total_price")
     warehouse = Warehouse(spark, target)
     replay(follow_payment_matches, warehouse, PAYMENT_MATCHES, orders, notifies.select(*_REPLAYED_NOTIFY_COLUMNS))
-    return union_all([warehouse.read(PAYMENT_MATCHES), warehouse.read(UNPAID_ORDERS)])
+    return union_all([warehouse.read(PAYMENT_MATCHES), warehouse.read(UNPAID_ORDERS).drop(BUCKET)])

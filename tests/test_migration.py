@@ -67,7 +67,7 @@ def test_full_migration_replaces_trial_rows_and_can_be_repeated_and_verified(spa
         assert rows_of(full.migrate_all(spark, shop, target)) == CLEAN_TOTALS
     warehouse = Warehouse(spark, target)
     assert [warehouse.read(table.name).schema for table in TARGET_TABLES] == [t.layout for t in TARGET_TABLES]
-    assert rows_of(warehouse.read("shop_order"), "order_no", "pay_status", "country") == [("A", 0, None)]
+    assert rows_of(warehouse.read("shop_order"), "order_no", "pay_status", "country") == [("A", None, None)]
     assert stored_violations(warehouse).isEmpty()
 
     legacy[USERS][0]["qq"] = "new"

@@ -8,6 +8,7 @@ import pytest
 
 from cartferry.audits import orders
 from cartferry.jobs import JOBS_BY_TOPIC
+from cartferry.operators import skew
 from cartferry.plans import targets
 from cartferry.plans.candidates import Candidates
 from tests.helpers import plan_of
@@ -56,6 +57,14 @@ def test_checks_do_not_repeat_the_joins_of_a_load(candidates, table):
     assert shuffles_in(plan_of(candidates.violations(table))) == 0
 
 
+def test_the_text_of_comments_is_shuffled_once_and_never_stored_on_the_way(candidates, monkeypatch):
+    scratch_columns, materialize = [], skew.materialize
+    monkeypatch.setattr(skew, "materialize", lambda rows: scratch_columns.extend(rows.columns) or materialize(rows))
+    plan = plan_of(candidates.rows(targets.SHOP_COMMENT))
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput .*content#", plan, re.MULTILINE)) == 1
+    assert scratch_columns == ["order_item_id", "order_id"]
+
+
 def test_lines_are_summed_and_joined_on_one_partitioning(spark_at_scale, shop):
     assert shuffles_in(plan_of(orders.reconcile_order_lines(spark_at_scale, shop))) == 2
 

@@ -78,6 +78,22 @@ def test_merging_rewrites_only_the_files_that_lose_a_row(spark_at_scale, target)
     assert stored(spark_at_scale, target, "a") == [(n,) for n in sorted(expected)]
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_a_partitioned_table_can_be_merged_twice_in_one_commit(request, target, session):
+    warehouse = Warehouse(request.getfixturevalue(session), target)
+    rows = frame(warehouse.spark, "id long, shelf string", [(1, "a"), (2, "a"), (3, "b c/d"), (4, "e")])
+    with warehouse.commit() as commit:
+        commit.replace("a", rows.coalesce(1), partition_by="shelf")
+    untouched = warehouse.read_partitions("a", ["e"]).inputFiles()
+    with warehouse.commit() as commit:
+        for key in (1, 3):
+            moved = rows.where(F.col("id") == key).withColumn("shelf", F.lit("b c/d" if key == 1 else "f"))
+            merge_rows(commit, "a", moved.select("id"), moved)
+    assert rows_of(warehouse.read("a")) == [(1, "b c/d"), (2, "a"), (3, "f"), (4, "e")]
+    assert rows_of(warehouse.read_partitions("a", ["b c/d"])) == [(1, "b c/d")]
+    assert warehouse.read_partitions("a", ["e"]).inputFiles() == untouched
+
+
 def test_compacting_keeps_rows_and_progress(spark, target):
     warehouse = Warehouse(spark, target)
     for batch in range(11):

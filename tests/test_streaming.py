@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
+from collections import Counter
 from datetime import datetime
-from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartferry.changes.merging import ORDER_BACKLOG, prepare_for_changes
+from cartferry.changes.merging import APPLIED_CHANGES, prepare_for_changes
+from cartferry.jobs import JOBS_BY_TOPIC, sql_definition
 from cartferry.migration.tables import migrate_receipts
 from cartferry.plans.targets import SHOP_COLLECTION_DOC
-from cartferry.sources.legacy import COUPONS, NOTIFIES, ORDER_CHANGES, ORDERS, SCHEMAS, USERS
+from cartferry.sources.legacy import COMMENTS, COUPONS, NOTIFIES, ORDER_CHANGES, ORDERS, SCHEMAS, USERS
 from cartferry.sources.warehouse import Warehouse
 from cartferry.streaming import emails, loads, order_changes, payments
+from cartferry.streaming.buckets import ID_RUN_BITS
 from cartferry.streaming.feeds import REPLAY_SLICES, read_feed
-from tests.helpers import rows_of, stored
-from tests.shops import account, clean_tables, order_change, table, write_rows
+from tests.helpers import bag_of, in_duckdb, rows_of, stored
+from tests.shops import account, awkward_tables, clean_tables, order_change, table, write_rows
 
 
 class Feeds:
@@ -79,33 +82,102 @@ def test_an_order_and_its_payment_match_whichever_arrives_first(feeds_for):
     first, second, third = ({"id": n, "items_total_price": "1", "created_at": "2024-07-01"} for n in (1, 2, 3))
     early = [success(20, "2024-07-01", order_id=2), success(30, "2024-07-02 00:00:01", order_id=3)]
     shop = feeds.deliver(legacy_orders=[first], legacy_payment_notifies=early)
-    assert rows_of(shop.read(payments.UNPAID_ORDERS)) == [(1,)]
+    assert rows_of(shop.read(payments.UNPAID_ORDERS), "order_id") == [(1,)]
     late = [success(10, "2024-07-02", order_id=1)]
     shop = feeds.deliver(legacy_orders=[second, third], legacy_payment_notifies=late)
     assert rows_of(shop.read(payments.PAYMENT_MATCHES)) == [(1, 10, 86400, None), (2, 20, 0, None)]
-    assert rows_of(shop.read(payments.UNPAID_ORDERS)) == [(3,)]
+    assert rows_of(shop.read(payments.UNPAID_ORDERS), "order_id") == [(3,)]
 
 
-@pytest.mark.parametrize("backlog_share", [0, 100], ids=["merged at once", "left in the backlog"])
-def test_orders_are_current_after_every_batch_of_changes(spark, feeds_for, make_shop, target, backlog_share):
-    feeds = feeds_for(partial(order_changes.follow_order_changes, backlog_share=backlog_share), ORDER_CHANGES)
+def test_stored_orders_are_current_after_every_batch_of_changes(spark, feeds_for, make_shop, target):
+    feeds = feeds_for(order_changes.follow_order_changes, ORDER_CHANGES)
     with pytest.raises(ValueError, match="not ready"):
         feeds.deliver()
     snapshot = table("id salt items_total_price", (1, "one", "1"), (2, "two", "1"), (3, "three", "1"))
     prepare_for_changes(make_shop(legacy_orders=snapshot), Warehouse(spark, target))
-    snapshot_paths = Warehouse(spark, target).paths("shop_order")
 
-    shop = feeds.deliver(legacy_order_changes=[order_change(5, 1, "delete"), order_change(6, 2, salt="new")])
-    assert rows_of(order_changes.current_orders(shop), "id", "order_no") == [(2, "new"), (3, "three")]
+    feeds.deliver(legacy_order_changes=[order_change(5, 1, "delete"), order_change(6, 2, salt="new")])
+    assert stored(spark, target, "shop_order", "id", "order_no") == [(2, "new"), (3, "three")]
     late = [order_change(1, 1, salt="stale"), order_change(2, 2, salt="stale"), order_change(3, 4, salt="four")]
-    shop = feeds.deliver(legacy_order_changes=late)
-    expected = [(2, "new"), (3, "three"), (4, "four")]
-    assert rows_of(order_changes.current_orders(shop), "id", "order_no") == expected
-    assert (shop.paths("shop_order") == snapshot_paths) == (backlog_share > 0)
-
-    with shop.commit() as commit:
-        order_changes.merge_backlog(commit)
-    assert (stored(spark, target, "shop_order", "id", "order_no"), shop.paths(ORDER_BACKLOG)) == (expected, [])
+    feeds.deliver(legacy_order_changes=late)
+    assert stored(spark, target, "shop_order", "id", "order_no") == [(2, "new"), (3, "three"), (4, "four")]
+    feeds.deliver(legacy_order_changes=[order_change(7, 2)])
+    assert stored(spark, target, APPLIED_CHANGES) == [(1, 5), (2, 7), (4, 3)]
+
+
+def test_one_delete_reaches_a_table_of_many_files_and_rewrites_one_of_them(spark_at_scale, make_shop, tmp_path, target):
+    snapshot = [{"id": n * 37 % 401, "items_total_price": "1"} for n in range(1, 401)]
+    prepare_for_changes(make_shop(legacy_orders=snapshot), Warehouse(spark_at_scale, target))
+    files = set(Warehouse(spark_at_scale, target).read("shop_order").inputFiles())
+    feeds = Feeds(spark_at_scale, tmp_path, target, order_changes.follow_order_changes, ORDER_CHANGES)
+    for deleted in ([400], [398, 399]):
+        orders = feeds.deliver(legacy_order_changes=[order_change(n, n, "delete") for n in deleted]).read("shop_order")
+        assert rows_of(orders, "id") == [(n,) for n in range(1, deleted[0])]
+        assert (len(files), len(files - set(orders.inputFiles()))) == (4, 1)
+
+
+def far_order(number: int) -> dict:
+    return {"id": number << ID_RUN_BITS, "items_total_price": "1", "created_at": "2024-07-01"}
+
+
+def far_receipt(number: int, sent: str) -> dict:
+    return success(number, sent, order_id=number % 100 << ID_RUN_BITS, trade_no=f"T{number % 100}")
+
+
+@pytest.mark.parametrize(
+    ("follow", "states", "history", "one_row"),
+    [
+        (
+            emails.follow_accounts,
+            [emails.EMAIL_OWNERS],
+            {USERS: [account(n) for n in range(10, 40)]},
+            {USERS: [account(1, email="USER17@shop.example")]},
+        ),
+        (
+            loads.follow_coupon_headers,
+            [loads.LIVE_HEADERS],
+            {COUPONS: table("id coupon_string", *((n, f"c{n}") for n in range(30)))},
+            {COUPONS: table("id coupon_string", (99, "C17"))},
+        ),
+        (
+            payments.follow_hourly_receipts,
+            [payments.EARLIEST_NOTIFIES],
+            {NOTIFIES: [far_receipt(n, "2024-07-05") for n in range(1, 30)]},
+            {NOTIFIES: [far_receipt(107, "2024-07-01")]},
+        ),
+        (
+            payments.follow_payment_matches,
+            [payments.SEEN_ORDERS, payments.SEEN_RECEIPTS, payments.UNPAID_ORDERS],
+            {ORDERS: [*map(far_order, range(1, 9))], NOTIFIES: [far_receipt(n, "2024-07-05") for n in range(1, 9)]},
+            {NOTIFIES: [far_receipt(107, "2024-07-01")]},
+        ),
+    ],
+    ids=["emails", "coupon headers", "hourly receipts", "payment matches"],
+)
+def test_a_batch_of_one_row_reads_and_writes_only_its_own_bucket(
+    feeds_for, monkeypatch, follow, states, history, one_row
+):
+    feeds, scan, read = feeds_for(follow, *history), Warehouse.scan, set()
+    before = feeds.deliver(**history)
+    monkeypatch.setattr(Warehouse, "scan", lambda shop, table: read.update(table.paths) or scan(shop, table))
+    after = feeds.deliver(**one_row)
+    for name in states:
+        old, new = set(before.table(name).paths), set(after.table(name).paths)
+        assert len(old) > 4
+        assert len({path.rpartition("=")[2] for path in old & read | old ^ new}) == 1
+
+
+@pytest.mark.parametrize("job", JOBS_BY_TOPIC["Streams"], ids=lambda job: job.__name__)
+def test_a_replay_of_a_grown_source_equals_one_replay_of_all_of_it(spark, make_shop, target, job):
+    whole = awkward_tables(seed=3)
+    growing = [USERS, COUPONS, NOTIFIES, COMMENTS, ORDER_CHANGES, *[ORDERS] * (job is payments.stream_payment_matches)]
+    job(spark, make_shop(**whole | {name: whole[name][1::2] for name in growing}), target)
+    copies = [folder for folder in Warehouse(spark, target).unused_folders() if "/_feeds/" in folder]
+    assert copies
+    for folder in copies:
+        shutil.rmtree(folder)
+    shop = make_shop(**whole)
+    assert bag_of(job(spark, shop, target)) == Counter(in_duckdb(shop).sql(sql_definition(job)).fetchall())
 
 
 @pytest.mark.parametrize("is_published", [True, False], ids=["after the commit", "before the commit"])

@@ -15,7 +15,7 @@ from cartferry.areas.places import backfill_member_areas, resolve_order_areas
 from cartferry.operators import dominance, kernels
 from cartferry.operators.components import connected_components
 from cartferry.operators.forest import fold_from_root
-from cartferry.operators.intervals import join_covering
+from cartferry.operators.intervals import enclosing_candidates, join_enclosing
 from cartferry.sources.warehouse import Warehouse
 from tests.helpers import frame, plan_of, rows_of, stored
 from tests.shops import table
@@ -46,22 +46,33 @@ def test_depth_of_a_chain_and_of_copies_with_billions_of_enclosing_pairs(spark):
     assert found.where(F.col("depth") == F.least(F.col("area_id") + 1, F.lit(size))).count() == 2 * size
 
 
-def test_interval_join_equals_brute_force_without_a_nested_loop(spark_at_scale):
+def as_intervals(spark, bounds):
+    rows = frame(spark, "inner long, low int, high int", [(n, *pair) for n, pair in enumerate(bounds)])
+    return rows, rows.toDF("outer", "opens", "closes")
+
+
+def test_containment_join_equals_brute_force_on_equal_swapped_and_crossing_bounds(spark_at_scale):
     rng = random.Random(0)
-    places = [*range(-70, 70), -(2**31), 2**31 - 1]
-    points = [(n, rng.choice(places)) for n in range(150)]
-    intervals = [(n, rng.choice(places), rng.choice(places)) for n in range(150)]
-    pairs = join_covering(
-        frame(spark_at_scale, "point long, position int", [*points, (-1, None)]),
-        frame(spark_at_scale, "interval long, low int, high int", intervals),
-        spread_by="point",
-    )
+    places = [*range(-30, 30), -(2**31), 2**31 - 1]
+    bounds = [(rng.choice(places), rng.choice(places)) for _ in range(200)] + [(3, 3), (3, 9)] * 12
+    pairs = join_enclosing(*as_intervals(spark_at_scale, bounds))
     assert "NestedLoop" not in plan_of(pairs)
-    assert rows_of(pairs, "point", "interval") == [
-        (point, interval) for point, at in points for interval, low, high in intervals if low <= at <= high
+    assert rows_of(pairs, "inner", "outer") == [
+        (inner, outer)
+        for inner, (low, high) in enumerate(bounds)
+        for outer, (opens, closes) in enumerate(bounds)
+        if opens <= low and high <= closes
     ]
 
 
+@pytest.mark.parametrize("size", [1000, 8000])
+def test_crossing_intervals_give_few_more_candidates_than_pairs(spark, size):
+    crossing = [(n, n + size) for n in range(size)]
+    # One interval around all and one within all give every other a partner, so that none is dropped early.
+    for bounds, pairs in ((crossing, size), ([*crossing, (-1, 3 * size), (size - 1, size)], 3 * size + 3)):
+        assert pairs <= enclosing_candidates(*as_intervals(spark, bounds)).count() < 2 * pairs
+
+
 def test_walk_to_the_root_tells_deep_chains_from_cycles_and_lost_branches(spark):
     chain = [(n, n - 1 or None) for n in range(1, 201)]
     lost = [(n, n - 1) for n in range(301, 320)]
