@@ -59,19 +59,19 @@ def drop_recurring_lines(
     """
     recurring = recurring_lines(docs, tree, id_column, text_column)
     dropped = recurring.where(F.col("document") != F.col("first_document")) if keep_first else recurring
-    per_document = materialize(dropped.groupBy("document").agg(F.collect_set("line_number").alias("dropped")))
+    numbers = dropped.groupBy("document").agg(F.sort_array(F.collect_set("line_number")).alias("dropped"))
+    per_document = materialize(numbers.withColumn("mask", _as_mask(F.col("dropped"))))
 
     # Only a row that is repeated whole can make a key hot here, and adaptive execution splits such a join.
     keyed = packed(docs, document=row_identity(id_column, text_column)).join(per_document, "document", "left")
     text = F.col("row")[text_column]
-    split = keyed.withColumn("lines", F.split(text, "\n"))
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rest = F.array_join(F.transform(kept_numbers, lambda number: F.col("lines")[number]), "\n")
+    lines = F.split(text, "\n")
+    kept = F.zip_with(lines, "mask", lambda line, is_dropped: F.when(~is_dropped.eqNullSafe(True), line))
     return unpacked(
-        split,
-        **{text_column: F.when(F.isnull("dropped"), text).otherwise(rest)},
-        n_lines=F.zeroifnull(F.array_size("lines")).cast("long"),
-        dropped_lines=F.coalesce(F.sort_array("dropped"), F.array()),
+        keyed,
+        **{text_column: F.when(F.isnull("mask"), text).otherwise(F.array_join(kept, "\n"))},
+        n_lines=F.zeroifnull(F.array_size(lines)).cast("long"),
+        dropped_lines=F.coalesce("dropped", F.array()),
     )
 
 
@@ -102,6 +102,16 @@ def recurring_templates(
     return spelled.select(F.array_join(template, " ").alias("template"), "n_documents")
 
 
+def _as_mask(numbers: Column) -> Column:
+    """Ascending line numbers as one flag per line up to the last, so that no line has to search for its number."""
+
+    def up_to(number: Column, place: Column) -> Column:
+        skipped = number - F.coalesce(F.get(numbers, place - 1), F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(False), skipped), True)
+
+    return F.flatten(F.transform(numbers, up_to))
+
+
 def _crowded_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
     """The lines in leaves that are full enough to hold a recurring template.
 

@@ -12,8 +12,8 @@ from cartferry.llm.line_templates import TemplateTree, drop_recurring_lines, rec
 from tests.helpers import frame, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-# Made-up authors and places.
-POSTS = list(zip("ann bob cyd dee eli".split(), "Oslo Rome Bern Riga Graz".split()))
+# Made-up authors, places and days.
+POSTS = list(zip("ann bob cyd dee eli".split(), "Oslo Rome Bern Riga Graz".split(), range(10, 15)))
 
 
 def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[list[int]]:
@@ -59,7 +59,7 @@ def test_dropped_lines_equal_a_plain_version(request, monkeypatch, sample_texts,
 
 
 def test_fields_that_vary_become_wildcards_and_unlike_lines_of_the_leaf_stay(spark):
-    footers = [f"Posted by {name} on 2024-0{n} from {place} with the mobile app" for n, (name, place) in enumerate(POSTS)]
+    footers = [f"Posted by {name} on 2024-05-{day} from {place} with the mobile app" for name, place, day in POSTS]
     bodies = [f"{prose(seed)}\n" for seed in range(4)] + ["Posted by hand since the stamps were all gone again today"]
     docs = documents(spark, [f"{body}\n{footer}" for body, footer in zip(bodies, footers)])
     assert rows_of(recurring_templates(docs)) == [("Posted by <*> on <*> from <*> with the mobile app", 5)]
@@ -73,6 +73,12 @@ def test_a_template_must_recur_in_enough_different_documents(spark):
     assert rows_of(drop_recurring_lines(docs), "doc_id", "text") == rows
 
 
+def test_a_text_of_very_many_lines_is_cleaned_in_linear_time_even_under_a_filter(spark):
+    docs = documents(spark, ["again"] * 4 + ["again\nstays\n" * 50_000])
+    cleaned = drop_recurring_lines(docs).where("text like '%stays%'")
+    assert rows_of(cleaned, "text") == [("stays\n" * 50_000,)]
+
+
 def test_of_many_copies_the_lowest_id_keeps_the_text(spark):
     docs = frame(spark, "doc_id long, text string", [(n, "first line\nsecond line") for n in (None, 9, 8, 7, 6, 6)])
     cleaned = rows_of(drop_recurring_lines(docs), "doc_id", "text", "n_lines")
