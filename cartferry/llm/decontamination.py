@@ -21,15 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import hash_bucket, total
-from cartferry.llm.blocks import ALPHANUMERIC, TextBlock, expand_ranges
+from cartferry.llm.blocks import ALPHANUMERIC, TextBlock, expand_ranges, number_values, offsets_of
 from cartferry.llm.columns import packed, unpacked, whole_text, with_kernel_columns
-from cartferry.llm.tiling import RollingHash, greedy_tiles
+from cartferry.llm.tiling import RollingHash, Tile, greedy_tiles
 from cartferry.operators.frames import union_all
 from cartferry.operators.skew import lookup
 from cartferry.runtime import materialize
 
 # The benchmark text in one block. Its index takes about five times as much memory.
 BLOCK_BYTES = 8 << 20
+# A seed is common if a block has it more often than this.
+COMMON_SEED_USES = 8
 
 _FILTER_BITS = 22
 _LEAKS = (
@@ -94,55 +96,68 @@ def _combined(docs: DataFrame, scans: Iterator[DataFrame], text_column: str) ->
 
 
 class SeedIndex:
-    """One block of the benchmark with its seeds in sorted order. Called with texts, it gives their leaks."""
+    """One block of the benchmark with its seeds in sorted order. Called with texts, it gives their leaks.
+
+    A stock phrase would pair a document with every item that has it. So common seeds are taken as shared without
+    being joined, for every item that they could not cover enough by themselves. That loses no leak.
+    """
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         items = items.sort_by("item_id", null_placement="at_start")
         words = TextBlock.of(items["text"].combine_chunks()).lower().words(ALPHANUMERIC)
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
-        self._tokens, self._offsets = words.hashes(), words.offsets
+        self._tokens, self._offsets, self._lengths = words.hashes(), words.offsets, words.per_text()
         starts = words.window_starts(rule.min_tile)
         seeds = RollingHash(self._tokens).windows(starts, rule.min_tile)
-        order = np.argsort(seeds)
-        self._seeds, self._seed_starts = seeds[order], starts[order]
         # Rules out most of a document's seeds more cheaply than a search would.
         self._may_have = np.zeros(1 << _FILTER_BITS, bool)
         self._may_have[seeds >> (64 - _FILTER_BITS)] = True
 
+        numbers, owners = number_values(seeds)[0], self._item_at(starts)
+        is_common = np.bincount(numbers)[numbers] > COMMON_SEED_USES
+        self._under_common = np.bincount(self._item_at(self._under_seeds(starts[is_common])), minlength=len(items))
+        is_joined = ~is_common | self._is_enough(owners, self._under_common[owners])
+        order = np.argsort(seeds[is_joined])
+        self._seeds, self._seed_starts = seeds[is_joined][order], starts[is_joined][order]
+
     def __call__(self, texts: pa.Array) -> dict[str, list]:
         words = TextBlock.of(texts).lower().words(ALPHANUMERIC)
         tokens, starts = words.hashes(), words.window_starts(self._rule.min_tile)
         seeds = RollingHash(tokens).windows(starts, self._rule.min_tile)
-        shared = np.flatnonzero(self._may_have[seeds >> (64 - _FILTER_BITS)])
-        shared = shared[np.less(*self._postings(seeds[shared]))]
-        starts, seeds = starts[shared], seeds[shared]
+        may_be_shared = self._may_have[seeds >> (64 - _FILTER_BITS)]
+        starts, seeds = starts[may_be_shared], seeds[may_be_shared]
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         bounds = np.searchsorted(starts, words.offsets)
-        for text in np.flatnonzero(np.diff(bounds)):
+        joined_before = offsets_of(np.less(*self._postings(seeds)))
+        for text in np.flatnonzero(np.diff(joined_before[bounds])):
             own, (first, end) = slice(bounds[text], bounds[text + 1]), words.offsets[text : text + 2]
-            leaks[text] = list(self._leaks(tokens[first:end], starts[own] - first, seeds[own]))
+            for item in self._candidates(seeds[own]):
+                tiles = self._tiles(item, tokens[first:end], starts[own] - first, seeds[own])
+                if self._is_enough(item, covered := sum(tile.length for tile in tiles)):
+                    leaks[text].append((self._item_ids[item], covered / self._lengths[item], tiles))
         return {"leaks": leaks}
 
+    def _candidates(self, seeds: np.ndarray) -> np.ndarray:
+        """The items that a document with these seeds might cover enough."""
+        postings = expand_ranges(*self._postings(np.unique(seeds)))[1]
+        items, covered = np.unique(self._item_at(self._under_seeds(self._seed_starts[postings])), return_counts=True)
+        return items[self._is_enough(items, covered + self._under_common[items])]
+
+    def _tiles(self, item: int, tokens: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> list[Tile]:
+        """Tiles lie under shared seeds, so only those stretches of the document are tiled, with a blank between."""
+        pattern, width = self._tokens[self._offsets[item] : self._offsets[item + 1]], self._rule.min_tile
+        item_seeds = RollingHash(pattern).windows(np.arange(len(pattern) - width + 1), width)
+        near = self._under_seeds(starts[np.isin(seeds, item_seeds)])
+        excerpt = np.union1d(near, near + 1)[:-1]
+        tiles = greedy_tiles(pattern, tokens[excerpt] * np.isin(excerpt, near), width)
+        return [tile._replace(text_start=excerpt[tile.text_start]) for tile in tiles]
+
+    def _is_enough(self, item: np.ndarray, covered: np.ndarray) -> np.ndarray:
+        return covered / self._lengths[item] >= self._rule.min_coverage
+
     def _postings(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.searchsorted(self._seeds, seeds), np.searchsorted(self._seeds, seeds, side="right")
 
-    def _leaks(self, tokens: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
-        """Tile one document with each item that its shared seeds, which begin at ``starts``, could cover."""
-        postings = expand_ranges(*self._postings(np.unique(seeds)))[1]
-        coverable = self._item_at(self._under_seeds(self._seed_starts[postings]))
-        for item, at_most in zip(*np.unique(coverable, return_counts=True)):
-            pattern = self._tokens[self._offsets[item] : self._offsets[item + 1]]
-            if at_most / len(pattern) < self._rule.min_coverage:
-                continue
-            item_seeds = self._seeds[postings[self._item_at(self._seed_starts[postings]) == item]]
-            # Tiles lie under shared seeds. Of the rest, one token after each stretch is kept to separate them.
-            near = self._under_seeds(starts[np.isin(seeds, item_seeds)])
-            excerpt = np.union1d(near, near + 1)[:-1]
-            tiles = greedy_tiles(pattern, tokens[excerpt] * np.isin(excerpt, near), self._rule.min_tile)
-            coverage = sum(tile.length for tile in tiles) / len(pattern)
-            if coverage >= self._rule.min_coverage:
-                yield self._item_ids[item], coverage, [(own, excerpt[other], length) for own, other, length in tiles]
-
     def _under_seeds(self, starts: np.ndarray) -> np.ndarray:
         return np.unique(starts[:, None] + np.arange(self._rule.min_tile))
 

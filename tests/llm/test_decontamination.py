@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from cartferry.llm import jobs
+from cartferry.llm import decontamination, jobs
 from cartferry.llm.decontamination import LeakRule, drop_contaminated, with_leaks
 from cartferry.llm.tiling import greedy_tiles
 from tests.helpers import frame, rows_of
@@ -44,8 +44,11 @@ def test_long_repetitions_on_both_sides_are_tiled_without_pairing_them():
     assert greedy_tiles(np.ones(20_000, np.uint64), np.ones(200_000, np.uint64), 4) == [(0, 0, 20_000)]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 150], ids=["one block", "several blocks"])
-def test_leaks_equal_tiling_every_document_with_every_item(spark, block_bytes):
+@pytest.mark.parametrize(
+    ("block_bytes", "common_uses"), [(1 << 20, 2), (150, 8)], ids=["one block with common seeds", "several blocks"]
+)
+def test_leaks_equal_tiling_every_document_with_every_item(spark, monkeypatch, block_bytes, common_uses):
+    monkeypatch.setattr(decontamination, "COMMON_SEED_USES", common_uses)
     rng, rule = random.Random(1), LeakRule(min_tile=3, min_coverage=0.5)
     items = [" ".join(rng.choices("abcd", k=rng.randrange(5, 16))) for _ in range(20)]
     texts = [*ODD_TEXTS, *(", ".join(rng.choices("ABcde", k=rng.randrange(50))) for _ in range(40))] * 2
@@ -81,6 +84,6 @@ def test_reordered_and_scattered_items_are_caught_and_a_short_quote_is_not(spark
 def test_the_sample_corpus_leaks_exactly_where_it_quotes_an_item(spark, data_dir):
     corpus = str(data_dir / "sf0.01")
     items = [" ".join(text.split()) for (text,) in rows_of(jobs.read_corpus(spark, corpus, "benchmark"), "text")]
-    texts = {doc_id: " ".join(text.split()) for doc_id, text in rows_of(jobs.read_corpus(spark, corpus), "doc_id", "text")}
-    quoting = [(doc_id,) for doc_id, text in texts.items() if any(item in text for item in items)]
+    texts = rows_of(jobs.read_corpus(spark, corpus), "doc_id", "text")
+    quoting = [(doc_id,) for doc_id, text in texts if any(map(" ".join(text.split()).__contains__, items))]
     assert quoting and rows_of(jobs.benchmark_leaks(spark, corpus).where("contaminated"), "doc_id") == quoting

@@ -30,7 +30,8 @@ def test_unusable_tables_are_refused(shards, size):
 
 
 def test_a_document_goes_where_its_hash_points_without_python_or_a_shuffle(spark):
-    table, assigned = fill_table([3, 5, 8], 101), assign_shards(documents(spark, ["x"] * 300), [8, 5, 3], table_size=101)
+    table = fill_table([3, 5, 8], 101)
+    assigned = assign_shards(documents(spark, ["x"] * 300), [8, 5, 3], table_size=101)
     hashes = (xxhash.xxh64_digest(number.to_bytes(8, "little"), 42) for number in range(300))
     slots = [int.from_bytes(digest, signed=True) % 101 for digest in hashes]
     assert rows_of(assigned, "doc_id", "slot", "shard") == [(n, slot, table[slot]) for n, slot in enumerate(slots)]

@@ -7,7 +7,7 @@ import xxhash
 from cartferry.llm import jobs, vantage_tree
 from cartferry.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from cartferry.llm.vantage_tree import NeighbourIndex, VantageTree, distance
-from tests.helpers import frame, largest_partition_share, rows_of
+from tests.helpers import bag_of, frame, largest_partition_share, rows_of
 from tests.llm.corpora import ODD_TEXTS, document_rows, documents, prose
 
 
@@ -75,7 +75,7 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     first, second, third = map(prose, range(3))
     rows = [(None, first), (5, first), (5, first), (9, first.upper()), (5, second), (None, third), (None, third)]
     docs = frame(spark, "doc_id long, text string", rows)
-    assert sorted(rows_of(drop_near_duplicates(docs)), key=str) == sorted([(None, third), (5, first), (5, second)], key=str)
+    assert bag_of(drop_near_duplicates(docs)) == {(None, third): 1, (5, first): 1, (5, second): 1}
     expected = [(None, None), (None, None), (None, 5), (5, 5), (5, 5), (5, 5), (9, 5)]
     assert rows_of(near_duplicate_groups(docs), "doc_id", "component_id") == expected
 
