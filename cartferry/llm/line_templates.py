@@ -5,16 +5,19 @@ Templates are found with a parse tree of fixed depth, as in log parsing (He et a
 1. A line is split at white space, and tokens that are plainly values (with a digit, ``@`` or ``://``) become
    wildcards.
 2. Its token count and its leading tokens lead it to a leaf of the tree.
-3. Within the leaf, each token is supported by the lines that have it in the same position. The line's template
+3. It is compared with the other lines of the leaf if enough of them have one of its quarters word for word. Lines
+   that differ in up to three tokens always do, and unrelated prose hardly ever does, however full the leaf is.
+4. Each token is supported by the distinct compared lines that have it in the same position. The line's template
    keeps its best supported tokens, at least ``similarity`` of them, and turns the others into wildcards.
 
-Step 3 replaces the original's merging of lines one after another, so the result does not depend on their order,
-and a leaf or template of any size is only ever counted, never gathered in a task. All steps are DataFrame functions.
+Steps 3 and 4 replace the original's merging of lines one after another, so the result does not depend on their
+order, and a leaf or template of any size is only counted, never gathered in a task. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from cartferry.runtime import materialize
 
 WILDCARD = "<*>"
 
-# Crowded leaves are marked in a bitmap of so many 64-bit words. It is broadcast, and never has more rows than this.
+# Keys are screened by a bitmap of so many 64-bit words. It is broadcast, and never has more rows than this.
 BITMAP_WORDS = 1 << 18
 
 _VALUE = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
@@ -37,6 +40,7 @@ class TemplateTree:
     """How lines are parsed, and in how many documents a template must occur to be dropped."""
 
     leading_tokens: int = 2
+    segments: int = 4
     similarity: float = 0.7
     min_documents: int = 5
 
@@ -82,7 +86,7 @@ def recurring_lines(
 
     ``leaf`` and ``template_id`` identify the template, which occurs in ``n_documents`` from ``first_document`` on.
     """
-    lines = _crowded_lines(docs, tree, id_column, text_column)
+    lines = _compared_lines(docs, tree, id_column, text_column)
     return _recurring(lines, _templates(lines, tree), tree)
 
 
@@ -90,7 +94,7 @@ def recurring_templates(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The text of every recurring ``template`` and its ``n_documents``, to review what would be dropped."""
-    lines = _crowded_lines(docs, tree, id_column, text_column)
+    lines = _compared_lines(docs, tree, id_column, text_column)
     templates = _templates(lines, tree)
     examples = _recurring(lines, templates, tree).groupBy("leaf", "template_id", "n_documents")
     described = examples.agg(F.min("shape").alias("shape")).join(templates, ["leaf", "shape"])
@@ -112,27 +116,41 @@ def _as_mask(numbers: Column) -> Column:
     return F.flatten(F.transform(numbers, up_to))
 
 
-def _crowded_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
-    """The lines in leaves that are full enough to hold a recurring template.
+def _compared_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
+    """The lines that share a segment with enough others. One scan finds them by hashes, and a second fetches them.
 
-    Finding those leaves shuffles only hashes, and a second scan picks their lines through a bitmap. A leaf that
-    shares its bit with a crowded one comes along whole, which costs work and changes no result.
+    Lines that are equal after masking have the same ``shape``.
     """
-    split = F.posexplode(F.split(text_column, "\n")).alias("line_number", "line")
     lines = (
-        docs.select(row_identity(id_column, text_column).alias("document"), F.col(text_column))
-        .select("document", split)
+        docs.select(row_identity(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+        # A generated column is computed once, where a projected one would be computed again for each filter.
         .select("document", "line_number", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
         .where(F.size("tokens") > 0)
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)))
+        .withColumn("shape", F.xxhash64("tokens"))
     )
-    word = F.pmod(F.shiftright("leaf", 6), F.lit(BITMAP_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("leaf", F.lit(64)).cast("int"))
-    crowded = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    bitmap = F.broadcast(materialize(crowded.groupBy(word).agg(F.bit_or(bit).alias("bits"))))
-    marked = lines.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    masked = F.array_join("tokens", " ").alias("masked")
-    return materialize(marked.select("document", "line_number", "leaf", F.xxhash64("tokens").alias("shape"), masked))
+    cuts = [F.floor(F.size("tokens") * number / tree.segments).cast("int") for number in range(tree.segments + 1)]
+    segments = {
+        f"segment_{number}": F.xxhash64("leaf", start, F.slice("tokens", start + 1, end - start))
+        for number, (start, end) in enumerate(pairwise(cuts))
+    }
+    outlines = (F.min(segment).alias(name) for name, segment in segments.items())
+    shapes = materialize(lines.groupBy("shape").agg(F.count("*").alias("lines"), *outlines))
+    uses = shapes.select("shape", "lines", F.explode(F.array_distinct(F.array(*segments))).alias("segment"))
+    crowded = uses.groupBy("segment").agg(F.sum("lines").alias("lines")).where(F.col("lines") >= tree.min_documents)
+    compared = _among(uses, crowded.select("segment"), spread_by="shape").select("shape").distinct()
+    return _among(lines.withColumn("masked", F.array_join("tokens", " ")).drop("tokens"), compared, "document")
+
+
+def _among(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose hash is in the one column of ``keys``. A bitmap spares most others the shuffle."""
+    [key], keys = keys.columns, materialize(keys)
+    word = F.pmod(F.shiftright(key, 6), F.lit(BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = rows.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return lookup(materialize(marked.select(*rows.columns)), keys, key, "semi", spread_by=spread_by)
 
 
 def _tokens(line: Column) -> Column:
@@ -142,7 +160,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each ``shape``, that is each distinct masked line: its ``template_id`` and its ``variable`` positions."""
+    """For each ``shape``, its ``template_id`` and its ``variable`` positions."""
     shapes = lines.select("leaf", "shape", "masked").distinct()
     tokens = shapes.select("leaf", "shape", F.posexplode(F.split("masked", " ")).alias("position", "token"))
     fields = materialize(tokens.withColumn("field", F.xxhash64("leaf", "position", "token")).drop("token"))

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -26,6 +27,13 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
     def fields(shape: tuple) -> list[tuple]:
         return [(len(shape), shape[: tree.leading_tokens], position, token) for position, token in enumerate(shape)]
 
+    def segments(shape: tuple) -> set[tuple]:
+        cuts = [len(shape) * number // tree.segments for number in range(tree.segments + 1)]
+        return {(len(shape), shape[: tree.leading_tokens], start, shape[start:end]) for start, end in pairwise(cuts)}
+
+    uses = Counter(segment for shape in shapes.values() for segment in segments(shape))
+    crowded = {segment for segment, count in uses.items() if count >= tree.min_documents}
+    shapes = {line: shape for line, shape in shapes.items() if segments(shape) & crowded}
     support = Counter(field for shape in set(shapes.values()) for field in fields(shape))
     lines_of_template = defaultdict(list)
     for line, shape in shapes.items():
@@ -42,7 +50,7 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
 
 @pytest.mark.parametrize(
     ("session", "tree", "bitmap_words"),
-    [("spark", TemplateTree(), 1 << 18), ("spark_at_scale", TemplateTree(1, 0.5, 3), 1)],
+    [("spark", TemplateTree(), 1 << 18), ("spark_at_scale", TemplateTree(1, 2, 0.5, 3), 1)],
     ids=["usual", "without broadcasts and with a full bitmap"],
 )
 def test_dropped_lines_equal_a_plain_version(request, monkeypatch, sample_texts, session, tree, bitmap_words):
