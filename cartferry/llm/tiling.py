@@ -49,7 +49,7 @@ class _Side:
 def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
     """The tiles of at least ``min_length`` tokens, longest first; of equal ones the earliest in pattern, then text.
 
-    Each round finds the longest free match by halving the search length, and lays all tiles of that length.
+    Each pass finds the longest free match by halving the search length, and lays all tiles of that length.
     Matching windows are never paired up, so long repetitions on both sides cost no more than other text.
     """
     sides, tiles = (_Side(pattern), _Side(text)), []
