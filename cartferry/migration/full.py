@@ -8,9 +8,9 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.migration.loading import (
-    QUARANTINE,
     independent_groups,
     install_tables,
+    release_quarantined,
     stage_report,
     stage_table,
     stored_counts,
@@ -45,9 +45,8 @@ class Migration:
         """Load those of the tables that are not finished, and any that depend on them."""
         remaining = [list(dropwhile(self.finished_in_run, group)) for group in independent_groups(tables)]
         map_concurrently(self.target.spark, self._load_in_turn, remaining)
-        if QUARANTINE in self.target and all(map(self.finished_in_run, TARGET_TABLES)):
-            with self.target.commit() as commit:
-                commit.truncate(QUARANTINE)
+        with self.target.commit() as commit:
+            release_quarantined(commit, tables)
 
     def finished_in_run(self, table: TargetTable) -> int | None:
         return self.target.progress(table.name).get("finished_in_run")

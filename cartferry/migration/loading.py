@@ -50,6 +50,13 @@ def clear_findings(commit: Commit) -> None:
             commit.truncate(name)
 
 
+def release_quarantined(commit: Commit, tables: Sequence[TargetTable]) -> None:
+    """Take out of the quarantine the rows of tables that are loaded with all their candidates."""
+    if QUARANTINE in commit:
+        is_released = F.col("target_table").isin([table.name for table in tables])
+        commit.rewrite(QUARANTINE, commit.read(QUARANTINE).where(~is_released))
+
+
 def stored_rows(target: Warehouse, table: TargetTable) -> DataFrame:
     """A table as it stands, read in the layout that a load gives it. A missing one has no rows."""
     if table.name not in target:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.migration.loading import install_tables, stage_report, stage_table
+from cartferry.migration.loading import install_tables, release_quarantined, stage_report, stage_table
 from cartferry.plans import targets
 from cartferry.plans.candidates import Candidates
 from cartferry.plans.targets import TargetTable
@@ -26,6 +26,7 @@ def _load(source: Source, target: Warehouse, tables: list[TargetTable], *default
         for table in tables:
             stage_table(commit, candidates, table)
             stage_report(commit, candidates, table)
+        release_quarantined(commit, tables)
     return target.read(tables[-1].name).select(*candidates.filled_columns(tables[-1]), *defaulted)
 
 

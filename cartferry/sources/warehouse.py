@@ -66,6 +66,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.root = Folder(spark, str(location or scratch_folder(spark)))
+        # Streams that share this object hold the turn for a whole batch, since two may write to one table.
+        self.turn = threading.Lock()
         self._lock = threading.Lock()
         self._version, self._tables = 0, {}
         if newest := self.root.last_name("_manifests/*.json"):

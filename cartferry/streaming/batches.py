@@ -41,7 +41,7 @@ def apply_batches(
             # An aggregation saves its state only when the batch is computed.
             batch.write.save(format="noop", mode="append")
             return
-        with scratch_scope(target.spark), target.commit() as commit:
+        with target.turn, scratch_scope(target.spark), target.commit() as commit:
             apply(commit, batch)
             commit.record(main_table, last_batch=number)
 

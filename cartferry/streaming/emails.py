@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartferry.functions.text import match_key
+from cartferry.migration.quarantine import is_guarded
 from cartferry.operators.constraints import with_first_holder
 from cartferry.operators.frames import union_all
 from cartferry.operators.layout import BIGINT, TEXT, conform, layout, map_columns
@@ -44,6 +45,8 @@ def follow_accounts(
     displacing one therefore moves a single row, however many accounts share the email. A batch looks for owners
     only in those of the ``buckets`` that its own emails fall in.
     """
+    if is_guarded(target, SHOP_USER):
+        raise ValueError(f"{SHOP_USER.name} is guarded, and a login cannot be judged without its member profile")
     schema = SHOP_USER.layout_in(target)
     tables = {SHOP_USER.name: schema, EMAIL_CONFLICTS: schema, EMAIL_OWNERS: _OWNERS_LAYOUT}
 

@@ -1,4 +1,7 @@
-"""Keeping the migrated receipts, comments and campaign headers in step with the old shop."""
+"""Keeping the migrated receipts, comments and campaign headers in step with the old shop.
+
+Arriving receipts and comments are checked like loaded ones, so a table that a guarded load has filled stays guarded.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartferry.migration.quarantine import append_checked
 from cartferry.operators.layout import BIGINT, MONEY, TEXT, TIME, conform, layout
 from cartferry.plans.campaigns import summarize_campaigns
 from cartferry.plans.mappings import map_campaigns, map_comments, map_receipts
@@ -36,12 +40,12 @@ _LIVE_HEADERS_LAYOUT = layout(
 
 def follow_receipts(notifies: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append a receipt to ``shop_collection_doc`` for each successful notification."""
-    name, schema = SHOP_COLLECTION_DOC.name, SHOP_COLLECTION_DOC.layout_in(target)
 
     def append(commit: Commit, receipts: DataFrame) -> None:
-        commit.append(name, receipts)
+        append_checked(commit, SHOP_COLLECTION_DOC, receipts)
 
-    return apply_batches(conform(map_receipts(notifies), schema), target, {name: schema}, append, interval)
+    tables = {SHOP_COLLECTION_DOC.name: SHOP_COLLECTION_DOC.layout_in(target)}
+    return apply_batches(map_receipts(notifies), target, tables, append, interval)
 
 
 def stream_receipts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -59,12 +63,11 @@ def follow_comments(
 
     The lookup is planned per batch, so a small batch filters the large tables instead of shuffling them.
     """
-    name, schema = SHOP_COMMENT.name, SHOP_COMMENT.layout_in(target)
 
     def append(commit: Commit, batch: DataFrame) -> None:
-        commit.append(name, conform(map_comments(batch, order_items, orders), schema))
+        append_checked(commit, SHOP_COMMENT, materialize(map_comments(batch, order_items, orders)))
 
-    return apply_batches(comments, target, {name: schema}, append, interval)
+    return apply_batches(comments, target, {SHOP_COMMENT.name: SHOP_COMMENT.layout_in(target)}, append, interval)
 
 
 def stream_comments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartferry.changes.merging import APPLIED_CHANGES, prepare_for_changes
 from cartferry.jobs import JOBS_BY_TOPIC, sql_definition
+from cartferry.migration.quarantine import migrate_all_quarantine
 from cartferry.migration.tables import migrate_receipts
 from cartferry.plans.targets import SHOP_COLLECTION_DOC
 from cartferry.sources.legacy import COMMENTS, COUPONS, NOTIFIES, ORDER_CHANGES, ORDERS, SCHEMAS, USERS
@@ -212,6 +213,24 @@ def test_a_running_stream_adds_to_the_snapshot_even_from_very_old_files(spark, f
     assert stored(spark, target, SHOP_COLLECTION_DOC.name, "id") == [(1,), (2,), (3,)]
 
 
+def test_streams_side_by_side_keep_a_guarded_target_guarded(spark, feeds_for, make_shop, target):
+    shop = make_shop(**clean_tables())
+    migrate_all_quarantine(spark, shop, target)
+    warehouse, feeds = Warehouse(spark, target), feeds_for(None, NOTIFIES, ORDER_CHANGES, USERS)
+    notifies, changes, users = feeds.streams
+    prepare_for_changes(shop, warehouse)
+    feeds.drop(NOTIFIES, [success(2), success(3, body="x" * 256)])
+    feeds.drop(ORDER_CHANGES, [order_change(1, 9, order_type=None)])
+    for query in [loads.follow_receipts(notifies, warehouse), order_changes.follow_order_changes(changes, warehouse)]:
+        query.awaitTermination()
+    assert stored(spark, target, SHOP_COLLECTION_DOC.name, "id") == [(1,), (2,)]
+    assert stored(spark, target, "quarantine", "source_id", "reason") == [(3, "domain"), (9, "required")]
+    with pytest.raises(ValueError, match="guarded"):
+        emails.follow_accounts(users, warehouse)
+    migrate_receipts(spark, shop, target)
+    assert stored(spark, target, "quarantine", "target_table") == [("shop_order",)]
+
+
 def test_a_stream_whose_checkpoint_is_gone_refuses_to_start(feeds_for):
     feeds = feeds_for(loads.follow_receipts, NOTIFIES)
     shop = feeds.deliver(legacy_payment_notifies=[success(1)])
