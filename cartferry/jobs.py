@@ -139,5 +139,7 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for
 
 def sql_definition(job: Job) -> str | None:
     """What a job returns, stated in DuckDB's SQL with no regard for speed, or None if SQL cannot state it."""
-    definition = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    definition = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
