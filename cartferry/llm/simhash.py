@@ -25,6 +25,7 @@ from cartferry.llm.blocks import NOT_SPACE, TextBlock, expand_ranges, flat_bytes
 from cartferry.llm.columns import packed, row_identity, whole_text, with_kernel_columns
 from cartferry.llm.vantage_tree import BITS, NeighbourIndex, VantageTree
 from cartferry.operators.components import connected_components
+from cartferry.operators.kernels import shorten_links
 from cartferry.operators.skew import lookup
 from cartferry.runtime import materialize
 
@@ -103,7 +104,9 @@ def _with_first_of_component(
     printed = materialize(with_fingerprints(texts, "text", shingle_words).drop("text"))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("document").alias("first")))
     links = materialize(near_links(distinct.select("fingerprint"), max_distance))
-    members = connected_components(links).withColumnRenamed("id", "fingerprint")
+    # The links still lie together by shard, where a dense cluster shrinks to one link per fingerprint.
+    stars = links.toDF("high", "low").mapInPandas(shorten_links, "high long, low long").toDF("a", "b")
+    members = connected_components(stars).withColumnRenamed("id", "fingerprint")
     leaders = members.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(members, materialize(leaders), "component", spread_by="fingerprint")
     first = F.coalesce("leader", "first").alias("first")
