@@ -125,10 +125,9 @@ def _compared_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_co
         docs.select(row_identity(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         # A generated column is computed once, where a projected one would be computed again for each filter.
-        .select("document", "line_number", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
-        .where(F.size("tokens") > 0)
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)))
-        .withColumn("shape", F.xxhash64("tokens"))
+        .select("document", "line_number", F.explode(F.array(_masked(F.col("line")))).alias("masked"))
+        .where(F.col("masked") != "")
+        .withColumn("shape", F.xxhash64("masked"))
     )
     cuts = [F.floor(F.size("tokens") * number / tree.segments).cast("int") for number in range(tree.segments + 1)]
     segments = {
@@ -136,11 +135,16 @@ def _compared_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_co
         for number, (start, end) in enumerate(pairwise(cuts))
     }
     outlines = (F.min(segment).alias(name) for name, segment in segments.items())
-    shapes = materialize(lines.groupBy("shape").agg(F.count("*").alias("lines"), *outlines))
+    shapes = materialize(_with_leaf(lines, tree).groupBy("shape").agg(F.count("*").alias("lines"), *outlines))
     uses = shapes.select("shape", "lines", F.explode(F.array_distinct(F.array(*segments))).alias("segment"))
     crowded = uses.groupBy("segment").agg(F.sum("lines").alias("lines")).where(F.col("lines") >= tree.min_documents)
     compared = _among(uses, crowded.select("segment"), spread_by="shape").select("shape").distinct()
-    return _among(lines.withColumn("masked", F.array_join("tokens", " ")).drop("tokens"), compared, "document")
+    return _with_leaf(_among(lines, compared, spread_by="document"), tree).drop("tokens")
+
+
+def _with_leaf(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+    return lines.withColumn("tokens", F.split("masked", " ")).withColumn("leaf", leaf)
 
 
 def _among(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
@@ -153,10 +157,10 @@ def _among(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
     return lookup(materialize(marked.select(*rows.columns)), keys, key, "semi", spread_by=spread_by)
 
 
-def _tokens(line: Column) -> Column:
-    """Most lines have nothing to mask, and looking for that is much cheaper than replacing."""
-    cleaned = F.regexp_replace(F.regexp_replace(line, _VALUE, WILDCARD), r"\s", " ")
-    return F.array_remove(F.split(F.when(line.rlike(_NEEDS_CLEANING), cleaned).otherwise(line), " "), "")
+def _masked(line: Column) -> Column:
+    """The line with wildcards and single spaces. Most need no change, and checking is much cheaper than replacing."""
+    cleaned = F.regexp_replace(F.regexp_replace(line, _VALUE, WILDCARD), r"\s+", " ")
+    return F.trim(F.when(line.contains("  ") | line.rlike(_NEEDS_CLEANING), cleaned).otherwise(line))
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
