@@ -2,8 +2,8 @@ r"""Dropping lines whose template recurs across documents, such as footers, noti
 
 Templates are found with a parse tree of fixed depth, as in log parsing (He et al., "Drain", 2017):
 
-1. A line is split at white space, and tokens that are plainly values (with a digit, ``@`` or ``://``) become
-   wildcards.
+1. A line is split at white space, and tokens that are plainly values (ASCII with a digit, ``@`` or ``://``) become
+   wildcards, unless that would leave nothing else of the line.
 2. Its token count and its leading tokens lead it to a leaf of the tree.
 3. It is compared with the other lines of the leaf if enough of them have one of its quarters word for word. Lines
    that differ in up to three tokens always do, and unrelated prose hardly ever does, however full the leaf is.
@@ -31,7 +31,8 @@ WILDCARD = "<*>"
 # Keys are screened by a bitmap of so many 64-bit words. It is broadcast, and never has more rows than this.
 BITMAP_WORDS = 1 << 18
 
-_VALUE = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
+# Only ASCII, since in a script without spaces a whole paragraph is one token.
+_VALUE = r"(?<!\S)(?=[!-~]*?(?:[0-9@]|://))[!-~]++(?!\S)"
 _NEEDS_CLEANING = r"[0-9@/\t\x0B\f\r]"
 
 
@@ -159,7 +160,8 @@ def _among(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
 
 def _masked(line: Column) -> Column:
     """The line with wildcards and single spaces. Most need no change, and checking is much cheaper than replacing."""
-    cleaned = F.regexp_replace(F.regexp_replace(line, _VALUE, WILDCARD), r"\s+", " ")
+    generalized = F.regexp_replace(line, _VALUE, WILDCARD)
+    cleaned = F.regexp_replace(F.when(generalized.rlike(r"[^<*>\s]"), generalized).otherwise(line), r"\s+", " ")
     return F.trim(F.when(line.contains("  ") | line.rlike(_NEEDS_CLEANING), cleaned).otherwise(line))
 
 

@@ -22,7 +22,8 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
     for document, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
             if tokens := re.findall(r"\S+", line, re.ASCII):
-                shapes[document, number] = tuple("<*>" if re.search("[0-9@]|://", token) else token for token in tokens)
+                masked = ["<*>" if re.fullmatch("[!-~]*([0-9@]|://)[!-~]*", token) else token for token in tokens]
+                shapes[document, number] = tuple(masked if "".join(masked).strip("<*>") else tokens)
 
     def fields(shape: tuple) -> list[tuple]:
         return [(len(shape), shape[: tree.leading_tokens], position, token) for position, token in enumerate(shape)]
@@ -55,7 +56,7 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
 )
 def test_dropped_lines_equal_a_plain_version(request, monkeypatch, sample_texts, session, tree, bitmap_words):
     monkeypatch.setattr(line_templates, "BITMAP_WORDS", bitmap_words)
-    rng, tokens = random.Random(0), ["a ", "a\t", " b ", "c ", "x1 ", "a/b ", "p://q ", "\n"]
+    rng, tokens = random.Random(0), ["a ", "a\t", " b ", "c ", "x1 ", "a/b ", "p://q ", "é2 ", "\n"]
     texts = [*ODD_TEXTS, *sample_texts, *("".join(rng.choices(tokens, k=40)) for _ in range(150))]
     cleaned = drop_recurring_lines(documents(request.getfixturevalue(session), texts), tree)
     expected = []
@@ -81,6 +82,11 @@ def test_a_template_must_recur_in_enough_different_documents(spark):
     assert rows_of(drop_recurring_lines(docs), "doc_id", "text") == rows
 
 
+def test_bare_values_and_paragraphs_without_spaces_are_not_one_template(spark):
+    texts = [f"第{number}章很长。\n{number}.5 17\nNote 第{number}章" for number in range(6)]
+    assert [text for _, text in rows_of(drop_recurring_lines(documents(spark, texts)), "doc_id", "text")] == texts
+
+
 def test_a_text_of_very_many_lines_is_cleaned_in_linear_time_even_under_a_filter(spark):
     docs = documents(spark, ["again"] * 4 + ["again\nstays\n" * 50_000])
     cleaned = drop_recurring_lines(docs).where("text like '%stays%'")
