@@ -44,8 +44,9 @@ def fit_quality_model(
     Without any labelled document, every score is one half.
     """
     vectors = learn_word_vectors(docs, text_column)
-    usable = labels.where(F.isnotnull(id_column) & F.col(label_column).isin(0, 1))
-    targets = usable.groupBy(F.col(id_column).alias("id")).agg(F.avg(label_column).alias("target"))
+    label = F.col(label_column).cast("double")
+    usable = labels.where(F.isnotnull(id_column) & label.isin(0, 1))
+    targets = usable.groupBy(F.col(id_column).alias("id")).agg(F.avg(label).alias("target"))
     chosen = F.broadcast(targets.orderBy(F.xxhash64("id")).limit(max_examples))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
     pooled = with_kernel_columns(
