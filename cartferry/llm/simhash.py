@@ -92,8 +92,10 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each group: that with the lowest id, null last, ties by a hash of the text."""
     grouped = _with_first_of_component(docs, id_column, text_column, shingle_words, max_distance)
     firsts = materialize(grouped.where(F.col("document") == F.col("first")).select("document"))
-    # Reducing repeated rows before the shuffle keeps any key from being hot, and the join reuses that shuffle.
-    distinct = packed(docs, document=row_identity(id_column, text_column)).dropDuplicates(["document"])
+    # Reducing repeated rows before the shuffle keeps any key from being hot. The join can reuse that shuffle only
+    # if the key already has the stored type, whose fields are nullable.
+    document = row_identity(id_column, text_column).cast(firsts.schema["document"].dataType)
+    distinct = packed(docs, document=document).dropDuplicates(["document"])
     return distinct.join(firsts, "document", "semi").select("row.*")
 
 
