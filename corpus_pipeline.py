@@ -27,7 +27,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and correct ``n_chars``. A document goes only if that leaves it without a word."""
-    cleaned = drop_recurring_lines(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The packed row keeps only the place of its text, or that would be shuffled twice.
+    cleaned = drop_recurring_lines(texts.withColumn("row", F.col("row").withField("text", F.lit(""))))
     remaining = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return unpacked(remaining, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
