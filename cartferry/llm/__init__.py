@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filters, deduplication, tokens and shards.
 
-An operator takes a DataFrame and returns its rows, repeated ones included, with result columns added. A result
+Most operators take a DataFrame and return its rows, repeated ones included, with result columns added. A result
 column replaces an input column of the same name; all others pass through. A null text counts as an empty one.
 The jobs in :mod:`cartferry.llm.jobs` apply the operators to the tables of a corpus folder.
 """

@@ -1,4 +1,4 @@
-"""A few megabytes of texts as flat arrays, so that a task handles all their bytes or words at once."""
+"""A block of texts as flat arrays, so that a task handles all their bytes or words at once."""
 
 from __future__ import annotations
 

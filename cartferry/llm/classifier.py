@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.columns import whole_text, with_kernel_columns
+from cartferry.llm.columns import whole_text
+from cartferry.llm.kernels import with_kernel_columns
 from cartferry.llm.network import Network
 from cartferry.llm.random_indexing import POOLED_DIMENSIONS, WordVectors, learn_word_vectors
 

@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator, Mapping
-from itertools import count, pairwise
-from typing import Any
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-# A kernel gets about this many bytes or list elements at a time, which bounds its arrays whatever Spark's batch size.
-PIECE_SIZE = 1 << 20
-
-# Computes the named result columns for a piece of one input column.
-Kernel = Callable[[pa.Array], Mapping[str, Any]]
 
 
 def whole_text(name: str) -> Column:
@@ -51,50 +36,10 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The inverse of :func:`packed`, with result columns added."""
     name = unused_name(rows.select("row.*"))
     added = F.struct(*(value.alias(field) for field, value in results.items())).alias(name)
-    return _flattened(rows.select("row.*", added), name)
-
-
-def with_kernel_columns(rows: DataFrame, argument: Column, kernel: Kernel, schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which ``kernel`` computes from a text or array column without nulls.
-
-    Only that column goes to Python, and nothing is shuffled. The kernel is broadcast, so its size must be bounded
-    by the caller; each Python worker loads it once and keeps it, with any cache that it has, from task to task.
-    """
-    declared = StructType.fromDDL(schema)
-    fields = list(to_arrow_schema(declared))
-    shipped = rows.sparkSession.sparkContext.broadcast(_WithCode(kernel))
-
-    @F.arrow_udf(declared)
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for piece in pieces(batch):
-                result = shipped.value(piece)
-                columns = [pa.array(result[field.name], field.type) for field in fields]
-                yield pa.StructArray.from_arrays(columns, fields=fields)
-
-    # Unless marked nondeterministic, the function is copied into every filter on its result and runs for each.
-    name = unused_name(rows)
-    return _flattened(rows.withColumn(name, compute.asNondeterministic()(argument)), name)
+    return flattened(rows.select("row.*", added), name)
 
 
-def pieces(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``PIECE_SIZE``. A longer value stays whole."""
-    sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    piece = np.cumsum(sizes.to_numpy(), dtype=np.int64) // PIECE_SIZE
-    for start, end in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(values)]):
-        yield values[start:end]
-
-
-def _flattened(rows: DataFrame, struct: str) -> DataFrame:
+def flattened(rows: DataFrame, struct: str) -> DataFrame:
+    """Turn a struct column's fields into columns, each replacing any of the same name."""
     fields = rows.schema[struct].dataType.names
     return rows.withColumns({field: F.col(struct)[field] for field in fields}).drop(struct)
-
-
-class _WithCode:
-    """Unpickles as the wrapped value. A plain broadcast would refer to its class by name and not include it."""
-
-    def __init__(self, value: Any):
-        self._value = value
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)

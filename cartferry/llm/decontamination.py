@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import hash_bucket, total
 from cartferry.llm.blocks import ALPHANUMERIC, TextBlock, expand_ranges, number_values, offsets_of
-from cartferry.llm.columns import packed, unpacked, whole_text, with_kernel_columns
+from cartferry.llm.columns import packed, unpacked, whole_text
+from cartferry.llm.kernels import with_kernel_columns
 from cartferry.llm.tiling import RollingHash, Tile, greedy_tiles
 from cartferry.operators.frames import union_all
 from cartferry.operators.skew import lookup

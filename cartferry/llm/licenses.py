@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.blocks import ALPHANUMERIC, TextBlock, offsets_of
-from cartferry.llm.columns import whole_text, with_kernel_columns
+from cartferry.llm.columns import whole_text
+from cartferry.llm.kernels import with_kernel_columns
 
 # The label of signatures that only serve to suppress others.
 NO_LICENSE = "none"

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from cartferry.llm import quantiles
 from cartferry.llm.blocks import NOT_SPACE, TextBlock, Words, byte_class, byte_strings, number_values
-from cartferry.llm.columns import packed, unpacked, whole_text, with_kernel_columns
+from cartferry.llm.columns import packed, unpacked, whole_text
+from cartferry.llm.kernels import with_kernel_columns
 from cartferry.operators.skew import lookup
 from cartferry.runtime import materialize
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.blocks import TextBlock, byte_class
-from cartferry.llm.columns import pieces, whole_text
+from cartferry.llm.columns import whole_text
+from cartferry.llm.kernels import pieces
 from cartferry.runtime import in_few_tasks
 
 ROWS = 1 << 16

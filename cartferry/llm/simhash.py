@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.blocks import NOT_SPACE, TextBlock, expand_ranges, flat_bytes, offsets_of
-from cartferry.llm.columns import packed, row_identity, whole_text, with_kernel_columns
+from cartferry.llm.columns import packed, row_identity, whole_text
+from cartferry.llm.kernels import with_kernel_columns
 from cartferry.llm.vantage_tree import BITS, NeighbourIndex, VantageTree
 from cartferry.operators.components import connected_components
 from cartferry.operators.kernels import shorten_links

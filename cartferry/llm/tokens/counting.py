@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartferry.llm.blocks import TextBlock, expand_ranges, offsets_of
-from cartferry.llm.columns import whole_text, with_kernel_columns
+from cartferry.llm.columns import whole_text
+from cartferry.llm.kernels import with_kernel_columns
 from cartferry.llm.tokens.automaton import NO_TOKEN, ROOT, START, TokenAutomaton
 from cartferry.llm.tokens.scan import CHUNK_LENGTH, as_chunks, scan_state_maps
 from cartferry.llm.tokens.splitting import WordSplitter

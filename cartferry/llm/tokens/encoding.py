@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.blocks import TextBlock, byte_strings, flat_bytes, number_values, offsets_of
-from cartferry.llm.columns import whole_text, with_kernel_columns
+from cartferry.llm.columns import whole_text
+from cartferry.llm.kernels import with_kernel_columns
 from cartferry.llm.tokens.automaton import TokenAutomaton
 from cartferry.llm.tokens.splitting import WordSplitter
 

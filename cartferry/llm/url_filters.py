@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.columns import packed, unpacked, whole_text, with_kernel_columns
+from cartferry.llm.columns import packed, unpacked, whole_text
+from cartferry.llm.kernels import with_kernel_columns
 from cartferry.llm.wildcards import FIELD_SEPARATOR, WildcardAutomaton
 
 ALLOW, BLOCK = "allow", "block"

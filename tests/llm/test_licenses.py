@@ -12,6 +12,7 @@ from cartferry.llm.licenses import Match, Scanner, scan_licenses, standard_signa
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, document_rows, documents
 
+# Made-up notices, each with its labels. They say nothing about this library.
 STATEMENTS = {
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],
     "SPDX-License-Identifier: GPL-2.0-or-later": ["gpl"],
