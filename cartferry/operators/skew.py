@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartferry.functions.columns import constant_array
 from cartferry.functions.numbers import hash_bucket
-from cartferry.operators.frames import constant_table
 from cartferry.operators.key_ranges import within_key_span
 from cartferry.runtime import estimated_bytes, fits_broadcast, materialize, shuffle_width
 
@@ -80,7 +80,9 @@ def lookup(
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str, hot: dict[int, int]
 ) -> DataFrame:
-    hot_table = F.broadcast(constant_table(rows.sparkSession, _hash=hot.keys(), _pieces=hot.values()))
+    entries = F.arrays_zip(constant_array(list(hot), "bigint"), constant_array(list(hot.values()), "bigint"))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    hot_table = F.broadcast(one_row.select(F.inline(entries).alias("_hash", "_pieces")))
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)) == F.col("_hash")
     pieces = F.coalesce("_pieces", F.lit(1))
     spread = rows.join(hot_table, is_hot, "left").withColumn("_salt", hash_bucket(spread_by, pieces))
