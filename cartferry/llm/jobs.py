@@ -120,8 +120,12 @@ def deduplicated_lines(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, corpus: str, site_verdicts: Mapping[str, str] = SITE_VERDICTS) -> DataFrame:
-    """Allow or block each page: by the longest site ``rule`` that fits, or else by a ``pattern`` of unwanted pages."""
-    judged = judge_urls(read_corpus(spark, corpus, "pages"), [*site_rules(site_verdicts), *UNWANTED_PAGES])
+    """Allow or block each page: by the longest site ``rule`` that fits, or else by a ``pattern`` of unwanted pages.
+
+    Site rules are held against the reported ``host`` and ``path``, and patterns against their canonical form.
+    """
+    rules = [*site_rules(site_verdicts, as_written=True), *UNWANTED_PAGES]
+    judged = judge_urls(read_corpus(spark, corpus, "pages"), rules)
     by_site = F.col("rule").isin(list(site_verdicts))
     rule, pattern = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
     return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern"))

@@ -1,4 +1,4 @@
--- Each page's longest fitting site rule, or else its first fitting pattern of unwanted pages.
+-- Each page's longest fitting site rule, or else the first pattern of unwanted pages that fits its canonical URL.
 WITH parts AS (
     SELECT
         page_id,
@@ -9,6 +9,29 @@ WITH parts AS (
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
         regexp_extract(coalesce(url, ''), '://[^?#]*\??([^#]*)', 1) AS query
     FROM pages
+), unescaped AS (
+    SELECT page_id, [
+        coalesce(array_to_string([
+            if(regexp_full_match(piece, '(?i)%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)'), url_decode(piece), piece)
+            FOR piece IN regexp_extract_all(part, '%[0-9A-Fa-f]{2}|%|[^%]+')
+        ], ''), '')
+        FOR part IN [host, path, query]
+    ] AS plain
+    FROM parts
+), canonical AS (
+    SELECT
+        page_id,
+        translate(
+            rtrim(regexp_replace(string_split(plain[1], '@')[-1], ':[0-9]*$', ''), '.'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS host,
+        list_reduce(string_split(plain[2], '/'), lambda kept, segment: CASE
+            WHEN segment = '..' THEN regexp_replace(kept, '/[^/]*$', '')
+            WHEN segment IN ('', '.') THEN kept
+            ELSE kept || '/' || segment
+        END) || if(string_split(plain[2], '/')[-1] IN ('', '.', '..'), '/', '') AS path,
+        plain[3] AS query
+    FROM unescaped
 ), sites(site, prefix, verdict) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
         ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
@@ -31,7 +54,7 @@ WITH parts AS (
     GROUP BY page_id
 ), by_pattern AS (
     SELECT page_id, first(topic || ' ' || shape ORDER BY place, turn) AS pattern
-    FROM parts JOIN patterns
+    FROM canonical JOIN patterns
         ON (CASE part WHEN 'host' THEN '.' || host WHEN 'path' THEN path ELSE '&' || query END) GLOB shape
     GROUP BY page_id
 )

@@ -1,17 +1,24 @@
 """Allowing or blocking pages by their URL, with all rules simulated together in one wildcard automaton.
 
-A URL's canonical form is its host, path and query. The host runs from the first ``://`` to the next ``/``, ``?``
-or ``#`` and has A to Z in lower case; scheme and fragment are left out. Judging is one pass without a shuffle, and
-what is broadcast depends on the rules alone.
+A URL is read as its host, path and query. The host runs from the first ``://`` to the next ``/``, ``?`` or ``#`` and
+has A to Z in lower case; scheme and fragment are left out. Rules see the canonical form of these parts, so another
+spelling of the same address does not get past them:
+
+* escapes of letters, digits and ``-._~`` are decoded
+* the host loses its user name, port and final dots
+* the path loses empty and ``.`` segments, ``..`` takes away the segment before it, and an empty path is ``/``
+
+Judging is one pass without a shuffle, and what is broadcast depends on the rules alone.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.columns import packed, unpacked, whole_text
@@ -22,13 +29,18 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# The escapes of the characters that RFC 3986 calls unreserved.
+_NEEDLESS_ESCAPE = re.compile(rb"%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)", re.IGNORECASE)
+_PORT = re.compile(rb":[0-9]*\Z")
+_ANY_URL = ("*", "*", "*")
 
 
 class UrlRule(NamedTuple):
     """Globs for the three parts of a URL, which must all match.
 
     The host is matched with a dot in front, so ``*.example.org`` fits that domain and its subdomains. Likewise the
-    query has ``&`` in front, so ``*&id=*`` fits the parameter ``id`` in any place.
+    query has ``&`` in front, so ``*&id=*`` fits the parameter ``id`` in any place. With ``as_written`` the rule sees
+    the parts before they are made canonical.
     """
 
     name: str
@@ -36,9 +48,10 @@ class UrlRule(NamedTuple):
     host: str = "*"
     path: str = "*"
     query: str = "*"
+    as_written: bool = False
 
 
-def site_rules(verdicts: Mapping[str, str]) -> list[UrlRule]:
+def site_rules(verdicts: Mapping[str, str], as_written: bool = False) -> list[UrlRule]:
     """Rules from entries like ``example.org/docs/``: a host with its subdomains, and the start of a path.
 
     The longest entry comes first and so wins; of equally long ones, a block does.
@@ -46,7 +59,7 @@ def site_rules(verdicts: Mapping[str, str]) -> list[UrlRule]:
     rules = []
     for entry in sorted(verdicts, key=lambda entry: (-len(entry), verdicts[entry] != BLOCK, entry)):
         host, slash, path = entry.partition("/")
-        rules.append(UrlRule(entry, verdicts[entry], f"*.{host.lower()}", f"{slash}{path}*"))
+        rules.append(UrlRule(entry, verdicts[entry], f"*.{host.lower()}", f"{slash}{path}*", as_written=as_written))
     return rules
 
 
@@ -72,22 +85,46 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the name of the first ``rule`` that fits or null, and its ``verdict`` or the default.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and is judged by those. URLs of any length are
-    read whole.
+    Host and path are given as written. A URL that is null or lacks ``://`` has an empty host and path, and is judged
+    by those. URLs of any length are read whole.
     """
-    automaton = WildcardAutomaton([(rule.host, rule.path, rule.query) for rule in rules])
+    automaton = WildcardAutomaton(list(map(_pattern, rules)))
     names, verdicts = (pa.array([rule[field] for rule in rules], pa.string()) for field in (0, 1))
 
-    def judge(canonical: pa.Array) -> dict[str, pa.Array]:
-        first = automaton.first_match(canonical)
+    def judge(urls: pa.Array) -> dict[str, pa.Array]:
+        first = automaton.first_match(pa.array(map(_subject, urls.to_numpy(zero_copy_only=False)), pa.large_binary()))
         return {"rule": names.take(first), "verdict": verdicts.take(first).fill_null(default)}
 
     host, path, query = (F.regexp_extract(whole_text(url_column), _URL, group) for group in (1, 2, 3))
     parts = packed(pages, host=F.translate(host, _UPPER, _LOWER), path=path, query=query)
-    judged = with_kernel_columns(parts, _canonical(), judge, "rule string, verdict string")
+    host, path, query = (F.col(name).cast("binary") for name in ("host", "path", "query"))
+    written = F.concat(host, F.lit(FIELD_SEPARATOR), path, F.lit(FIELD_SEPARATOR), query)
+    judged = with_kernel_columns(parts, written, judge, "rule string, verdict string")
     return unpacked(judged, **{name: F.col(name) for name in ("host", "path", "rule", "verdict")})
 
 
-def _canonical() -> Column:
-    host, path, query = (F.col(name).cast("binary") for name in ("host", "path", "query"))
-    return F.concat(F.lit(b"."), host, F.lit(FIELD_SEPARATOR), path, F.lit(FIELD_SEPARATOR + b"&"), query)
+def _pattern(rule: UrlRule) -> tuple[str, ...]:
+    globs = (rule.host, rule.path, rule.query)
+    return globs + _ANY_URL if rule.as_written else _ANY_URL + globs
+
+
+def _subject(written: bytes) -> bytes:
+    """What the automaton reads: the three parts as written, and then in canonical form."""
+    host, path, query = written.split(FIELD_SEPARATOR)
+    fields = [b"." + host, path, b"&" + query]
+    host, path, query = _NEEDLESS_ESCAPE.sub(lambda code: bytes([int(code[1], 16)]), written).split(FIELD_SEPARATOR)
+    return FIELD_SEPARATOR.join([*fields, b"." + _canonical_host(host), _canonical_path(path), b"&" + query])
+
+
+def _canonical_host(host: bytes) -> bytes:
+    return _PORT.sub(b"", host.rpartition(b"@")[2]).rstrip(b".").lower()
+
+
+def _canonical_path(path: bytes) -> bytes:
+    kept, segments = [], path.split(b"/")
+    for segment in segments:
+        if segment == b"..":
+            del kept[-1:]
+        elif segment not in (b"", b"."):
+            kept.append(b"/" + segment)
+    return b"".join(kept) + (b"/" if segments[-1] in (b"", b".", b"..") else b"")

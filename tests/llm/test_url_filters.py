@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from cartferry.jobs import sql_definition
 from cartferry.llm import jobs
-from cartferry.llm.url_filters import BLOCK, judge_urls
+from cartferry.llm.url_filters import BLOCK, judge_urls, site_rules
 from cartferry.llm.wildcards import FIELD_SEPARATOR, WildcardAutomaton
 from tests.helpers import frame, rows_of
 
@@ -29,6 +29,14 @@ URLS = {
     "http://a.example.net/casino": ("a.example.net", "/casino", None, "allow"),
     "http://a.example.net/setup.exe#top": ("a.example.net", "/setup.exe", None, "block"),
     "http://a.example.net/?sessionid=1": ("a.example.net", "/", None, "block"),
+    "http://example.xxx.:8080/": ("example.xxx.:8080", "/", None, "block"),
+    "http://big-%43asino.example.net/": ("big-%43asino.example.net", "/", None, "block"),
+    "http://casino@a.example.net/": ("casino@a.example.net", "/", None, "allow"),
+    "http://a.example.net/setup%2e%65xe": ("a.example.net", "/setup%2e%65xe", None, "block"),
+    "http://a.example.net/wp-admin/../news": ("a.example.net", "/wp-admin/../news", None, "allow"),
+    "http://a.example.net/%ff%/a%2Flogin": ("a.example.net", "/%ff%/a%2Flogin", None, "allow"),
+    "http://a.example.net?%73essionid=1": ("a.example.net", "", None, "block"),
+    "http://example.org:80/es/": ("example.org:80", "/es/", None, "allow"),
 }
 
 
@@ -45,6 +53,16 @@ def test_verdicts_equal_their_sql_definition(spark, make_corpus, data_dir):
         assert rows_of(jobs.url_verdicts(spark, corpus)) == sorted(expected)
 
 
+def test_no_other_spelling_of_a_blocked_address_gets_through(spark):
+    hosts = ["example.org", "me:x@EXAMPLE.org", "example.org.:443", "www.%45xample.org"]
+    paths = ["/es/", "//es//a", "/en/../es/.", "/../%65s/a/..", "/a/%2E%2e/./es/"]
+    blocked = [f"https://{host}{path}" for host in hosts for path in paths] + ["http://example.net"]
+    allowed = ["http://example.org@a.com/es/", "http://example.org/es/..", "http://example.org/es%2F", "http://[::1]:8"]
+    pages = frame(spark, "url string", zip(blocked + allowed))
+    judged = judge_urls(pages, site_rules({"example.org/es/": BLOCK, "example.net/": BLOCK}))
+    assert rows_of(judged.where("verdict = 'block'"), "url") == sorted(zip(blocked))
+
+
 def test_the_automaton_finds_the_first_glob_that_matches_across_many_words():
     rng = random.Random(0)
 
