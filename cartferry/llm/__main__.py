@@ -1,27 +1,57 @@
-"""Run one corpus job and store its result."""
+"""Run one corpus job, and show or store its result."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from cartferry.llm.jobs import JOBS
+from cartferry.llm.url_filters import ALLOW, BLOCK
 from cartferry.session import build_session
 
 
+def _site_verdicts(file: str) -> dict[str, str]:
+    verdicts = json.loads(Path(file).read_text(encoding="utf-8"))
+    if not isinstance(verdicts, dict) or any(verdict not in (ALLOW, BLOCK) for verdict in verdicts.values()):
+        raise argparse.ArgumentTypeError(f"expected an object that maps sites to '{ALLOW}' or '{BLOCK}'")
+    return verdicts
+
+
+# The parameters that only some jobs have, as command-line options.
+JOB_OPTIONS = {
+    "target": {"required": True, "help": "new folder for the shards"},
+    "shards": {"type": int, "help": "number of shards"},
+    "tokenizer": {"help": "byte-level BPE file, if not the one in $TOKENIZER_DIR"},
+    "token_limit": {"type": int, "help": "number of tokens above which a document is marked"},
+    "site_verdicts": {"type": _site_verdicts, "help": 'JSON file such as {"example.org/docs/": "block"}'},
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    options = {name: getattr(arguments, name) for name in JOB_OPTIONS if name in arguments}
+    result = arguments.job(build_session(f"cartferry {arguments.job.__name__}"), arguments.corpus, **options)
+    if arguments.report:
+        result.write.parquet(arguments.report)
+    else:
+        result.show(truncate=60)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("python -m cartferry.llm", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in JOBS:
-        purpose = inspect.getdoc(job)
+        purpose, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(job.__name__, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--corpus", required=True, help="folder with one <table>.parquet per table")
-        command.add_argument("--report", required=True, help="new Parquet folder for the result")
+        command.add_argument("--report", help="new Parquet folder for the result, in place of showing its first rows")
+        for name in list(parameters)[2:]:
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameters[name].default, **JOB_OPTIONS[name])
         command.set_defaults(job=job)
-    arguments = parser.parse_args(argv)
-    spark = build_session(f"cartferry {arguments.job.__name__}")
-    arguments.job(spark, arguments.corpus).write.parquet(arguments.report)
+    return parser
 
 
 if __name__ == "__main__":

@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from cartferry.llm.__main__ import main
 from tests.helpers import rows_of
 from tests.llm.corpora import document_rows
@@ -8,3 +12,24 @@ from tests.llm.corpora import document_rows
 def test_a_job_is_run_by_name_and_its_result_stored(spark, make_corpus, target):
     main(["token_counts", "--corpus", make_corpus(documents=document_rows(["two words"])), "--report", target])
     assert rows_of(spark.read.parquet(target)) == [(0, 9, 2, False)]
+
+
+def test_shards_go_to_a_folder_that_outlasts_the_run(spark, make_corpus, target):
+    command = ["shard_documents", "--corpus", make_corpus(documents=document_rows(["text"] * 20)), "--shards", "2"]
+    with pytest.raises(SystemExit):
+        main(command)
+    main([*command, "--target", target])
+    assert sorted(folder.name for folder in Path(target).glob("shard=*")) == ["shard=0", "shard=1"]
+    assert spark.read.parquet(target).count() == 20
+
+
+def test_site_verdicts_come_from_a_file_and_must_be_known_ones(spark, make_corpus, target, tmp_path):
+    # A made-up address.
+    corpus, sites = make_corpus(pages=[(1, "http://example.net/old/1")]), tmp_path / "sites.json"
+    command = ["url_verdicts", "--corpus", corpus, "--site-verdicts", str(sites), "--report", target]
+    sites.write_text('{"example.net/old/": "deny"}')
+    with pytest.raises(SystemExit):
+        main(command)
+    sites.write_text('{"example.net/old/": "block"}')
+    main(command)
+    assert rows_of(spark.read.parquet(target), "rule", "verdict") == [("example.net/old/", "block")]
