@@ -1,14 +1,19 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
-Each stage takes the session, what the stage before it kept, and the corpus folder. Its result is written to the
-shared scratch folder and read again, so the loss of an executor never repeats an earlier stage.
+Each stage takes the session, what the stage before it kept, and the corpus folder. Its result is written to
+shared storage and read again, so the loss of an executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartferry.files import Folder
 from cartferry.llm.columns import packed, unpacked, whole_text
 from cartferry.llm.decontamination import drop_contaminated
 from cartferry.llm.jobs import read_corpus
@@ -17,7 +22,8 @@ from cartferry.llm.quality_rules import filter_by_quality
 from cartferry.llm.simhash import drop_near_duplicates
 from cartferry.llm.tokens.automaton import load_automaton
 from cartferry.llm.tokens.encoding import encode_and_decode
-from cartferry.runtime import materialize
+from cartferry.runtime import scratch_folder, scratch_scope
+from cartferry.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +70,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents`` and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's ``documents`` and return the last one's result.
+
+    Each result appears as the Parquet folder ``<target>/<stage name>`` once it is complete, and the stage's scratch
+    space is then given back. Without a ``target`` the results last until the application ends. A used target is
+    refused, unless ``resume`` asks to carry on after its finished stages, for which the corpus must be unchanged.
+    """
+    results = Folder(spark, target or scratch_folder(spark))
+    finished = [results.exists(name) for name, _ in STAGES]
+    if any(finished) and not resume:
+        raise FileExistsError(f"{results.location} holds an earlier run; resume that or choose a new target")
+    if finished != sorted(finished, reverse=True):
+        raise ValueError(f"{results.location} lacks a stage that a later one was made from; choose a new target")
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for (name, stage), is_finished in zip(STAGES, finished):
+        if not is_finished:
+            draft = f"_unfinished-{name}-{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(results.path(draft))
+            results.move(draft, name)
+        docs = spark.read.parquet(results.path(name))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline into a lasting folder, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--target", required=True, help="folder that gets one Parquet folder per stage")
+    parser.add_argument("--resume", action="store_true", help="carry on after an interrupted run")
+    arguments = parser.parse_args(argv)
+    spark = build_session("cartferry corpus pipeline")
+    run(spark, arguments.corpus, arguments.target, arguments.resume)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{arguments.target}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
