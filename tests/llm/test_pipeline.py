@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cartferry.llm.tokens.automaton import load_automaton
 from cartferry.llm.tokens.encoding import decode
@@ -19,3 +24,28 @@ def test_each_stage_removes_its_kind_of_text_and_clean_documents_arrive_whole(sp
     result = decode(corpus_pipeline.run(spark_at_scale, corpus), load_automaton())
     expected = [(number, text, len(text), True) for number, text in enumerate([*clean, with_footer[0], *bodies[1:]])]
     assert rows_of(result, "doc_id", "decoded", "n_chars", "round_trips") == expected
+
+
+def test_an_interrupted_run_is_resumed_after_its_last_finished_stage(spark, make_corpus, target, monkeypatch, capsys):
+    def filtering(condition):
+        return lambda spark, docs, corpus: docs.where(condition)
+
+    corpus, failing = make_corpus(documents=document_rows("abcd")), filtering(F.isnull(F.raise_error("interrupted")))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", filtering("doc_id > 0")), ("second", failing)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, corpus, target)
+    assert not Path(target, "second").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", filtering("doc_id < 3"))])
+    with pytest.raises(FileExistsError, match="earlier run"):
+        corpus_pipeline.run(spark, corpus, target)
+    capsys.readouterr()
+    corpus_pipeline.main(["--corpus", corpus, "--target", target, "--resume"])
+    assert capsys.readouterr().out == "first 3\nsecond 2\n"
+    assert rows_of(spark.read.parquet(f"{target}/second"), "text") == [("b",), ("c",)]
+
+
+def test_a_result_whose_input_is_gone_is_not_taken_for_current(spark, make_corpus, target):
+    Path(target, "line_dedup").mkdir(parents=True)
+    with pytest.raises(ValueError, match="lacks a stage"):
+        corpus_pipeline.run(spark, make_corpus(), target, resume=True)
