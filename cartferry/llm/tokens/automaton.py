@@ -39,7 +39,9 @@ class Merge(NamedTuple):
 class TokenAutomaton:
     """The transition table, the bytes that label each token's arcs, and a trie that finds labels in a word.
 
-    ``special`` maps the strings that are a token wherever they stand to their ids.
+    ``special`` maps the strings that are a token wherever they stand to their ids. By token, ``successor`` is the state
+    in which its arcs end, ``column`` its place in the table, and ``next_shorter`` the longest token that is a proper
+    prefix of it. By state, ``gaps`` has the ascending bounds of the ranges of columns without an arc.
     """
 
     def __init__(self, labels: Sequence[bytes], merges: Sequence[Merge], special: Mapping[bytes, int]):
@@ -49,18 +51,18 @@ class TokenAutomaton:
             raise ValueError("the vocabulary must have a token for every byte")
         _require_training_order(single_bytes, merges)
         self.successor = array("i", [START]) * len(labels)
-        self._column, widths = _arrange_columns(len(labels), single_bytes, merges)
-        self._gaps = {START: array("H" if len(labels) < 1 << 16 else "I")}
+        self.column, widths = _arrange_columns(len(labels), single_bytes, merges)
+        self.gaps = {START: array("H" if len(labels) < 1 << 16 else "I")}
         reachable = set(single_bytes)
         for merge, width in zip(merges, widths):
             if {merge.left, merge.right} <= reachable and self.has_arc(self.successor[merge.left], merge.right):
                 self._add_gadget(merge, width)
                 reachable.add(merge.merged)
-        self._gaps = {state: self._gaps[state] for state in {START, *self.successor}}
+        self.gaps = {state: self.gaps[state] for state in {START, *self.successor}}
         self._index_labels(reachable)
 
     def has_arc(self, state: int, token: int) -> bool:
-        return not bisect_right(self._gaps[state], self._column[token]) & 1
+        return not bisect_right(self.gaps[state], self.column[token]) & 1
 
     def path(self, word: bytes) -> list[int]:
         """The tokens along the only path from the start whose labels spell ``word``.
@@ -75,21 +77,21 @@ class TokenAutomaton:
             if token == NO_TOKEN:
                 dead_end = tokens.pop()
                 position -= len(self.labels[dead_end])
-                token = self._next_shorter[dead_end]
+                token = self.next_shorter[dead_end]
             elif not tokens or self.has_arc(self.successor[tokens[-1]], token):
                 tokens.append(token)
                 position += len(self.labels[token])
                 token = self._longest_label(word, position)
             else:
-                token = self._next_shorter[token]
+                token = self.next_shorter[token]
         return tokens
 
     def _add_gadget(self, merge: Merge, width: int) -> None:
-        gaps, low = self._gaps[self.successor[merge.left]], self._column[merge.right]
+        gaps, low = self.gaps[self.successor[merge.left]], self.column[merge.right]
         first, last = bisect_left(gaps, low), bisect_right(gaps, low + width)
         new_bounds = [bound for bound, position in ((low, first), (low + width, last)) if position % 2 == 0]
-        copy = len(self._gaps)
-        self._gaps[copy] = gaps[:first] + array(gaps.typecode, new_bounds) + gaps[last:]
+        copy = len(self.gaps)
+        self.gaps[copy] = gaps[:first] + array(gaps.typecode, new_bounds) + gaps[last:]
         self.successor[merge.merged] = self.successor[merge.right]
         self.successor[merge.left] = copy
 
@@ -97,12 +99,12 @@ class TokenAutomaton:
         """Build the trie: ``child`` by ``node << 8 | byte``, and the token that ends at each node."""
         self.child: dict[int, int] = {}
         self.token_at = array("i", [NO_TOKEN])
-        self._next_shorter = array("i", [NO_TOKEN]) * len(self.labels)
+        self.next_shorter = array("i", [NO_TOKEN]) * len(self.labels)
         for token in sorted(tokens, key=self.labels.__getitem__):
             node = ROOT
             for byte in self.labels[token]:
                 if self.token_at[node] != NO_TOKEN:
-                    self._next_shorter[token] = self.token_at[node]
+                    self.next_shorter[token] = self.token_at[node]
                 node = self.child.setdefault(node << 8 | byte, len(self.token_at))
                 if node == len(self.token_at):
                     self.token_at.append(NO_TOKEN)

@@ -7,8 +7,6 @@ what is broadcast depends on the vocabulary alone.
 
 from __future__ import annotations
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,13 +16,10 @@ from pyspark.sql import functions as F
 from cartferry.llm.blocks import TextBlock, byte_strings, flat_bytes, number_values, offsets_of
 from cartferry.llm.columns import whole_text
 from cartferry.llm.kernels import with_kernel_columns
-from cartferry.llm.tokens.automaton import TokenAutomaton
+from cartferry.llm.tokens.automaton import NO_TOKEN, TokenAutomaton
+from cartferry.llm.tokens.paths import PathSearch
 from cartferry.llm.tokens.splitting import WordSplitter
 
-# A worker remembers the paths of words up to about this many bytes, bookkeeping included, and then starts afresh.
-PATH_CACHE_BYTES = 48 << 20
-_BYTES_PER_CACHE_ENTRY = 120
-
 # No UTF-8 text holds this byte.
 _END_OF_TEXT = b"\xff"
 _ID_BYTES = 4
@@ -63,8 +58,9 @@ class Encoder:
     """Splits texts into words, and follows the automaton once for each distinct word."""
 
     def __init__(self, automaton: TokenAutomaton):
-        self._automaton, self._splitter = automaton, WordSplitter(automaton.special)
-        self._forget()
+        self._splitter, self._search = WordSplitter(automaton.special), PathSearch(automaton)
+        self._reserved_words = pa.array([_END_OF_TEXT, *automaton.special], pa.large_binary())
+        self._reserved_ids = np.array([NO_TOKEN, *automaton.special.values()])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         block = TextBlock.of(texts)
@@ -72,23 +68,19 @@ class Encoder:
         data = np.frombuffer(block.data, np.uint8).copy()
         data[block.offsets[1:] - 1] = ord(_END_OF_TEXT)
         numbers, distinct = number_values(byte_strings(data, word_offsets))
-        ids, id_offsets = flat_bytes(self._paths_of(distinct.to_numpy(zero_copy_only=False)).take(numbers))
+        ids, id_offsets = flat_bytes(self._paths_of(distinct).take(numbers))
         text_offsets = id_offsets[np.searchsorted(word_offsets, block.offsets)] // _ID_BYTES
         return pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), np.frombuffer(ids, np.int32))
 
-    def _paths_of(self, words: np.ndarray) -> pa.Array:
+    def _paths_of(self, words: pa.Array) -> pa.Array:
         """The ids of each word, packed as bytes."""
-        if self._cached_bytes > PATH_CACHE_BYTES:
-            self._forget()
-        paths = list(map(self._paths.get, words))
-        for number in [number for number, path in enumerate(paths) if path is None]:
-            word = words[number]
-            paths[number] = self._paths[word] = array("i", self._automaton.path(word)).tobytes()
-            self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(word) + len(paths[number])
-        return pa.array(paths, pa.large_binary())
-
-    def _forget(self) -> None:
-        self._paths, self._cached_bytes = {_END_OF_TEXT: b""}, 0
+        data, offsets = flat_bytes(words)
+        reserved = pc.index_in(words, self._reserved_words).fill_null(-1).to_numpy()
+        starts, ends, is_plain = offsets[:-1], offsets[1:], reserved < 0
+        ending = self._search.token_ends(data, starts[is_plain], ends[is_plain])
+        ending[ends[~is_plain] - 1] = self._reserved_ids[reserved[~is_plain]]
+        is_end = ending != NO_TOKEN
+        return byte_strings(ending[is_end], offsets_of(is_end)[offsets] * _ID_BYTES)
 
 
 class Decoder:

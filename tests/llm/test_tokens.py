@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartferry.llm import jobs
-from cartferry.llm.tokens import counting, encoding
+from cartferry.llm.tokens import counting, encoding, paths
 from cartferry.llm.tokens.automaton import DEFAULT_TOKENIZER, Merge, TokenAutomaton, load_automaton
 from cartferry.llm.tokens.scan import scan_state_maps
 from tests.helpers import frame, rows_of
@@ -55,7 +55,6 @@ def test_counts_are_those_of_the_library(spark, make_corpus, library, texts):
 
 
 def test_full_caches_change_no_result(monkeypatch, library, sample_texts):
-    monkeypatch.setattr(encoding, "PATH_CACHE_BYTES", 0)
     monkeypatch.setattr(counting, "MAX_STATES", 50)
     monkeypatch.setattr(counting, "_SLOT_BITS", 4)
     encoder, counter = encoding.Encoder(load_automaton()), counting.TokenCounter(load_automaton())
@@ -64,6 +63,15 @@ def test_full_caches_change_no_result(monkeypatch, library, sample_texts):
         assert (encoder(pa.array([text])).to_pylist(), *counter(pa.array([text]))["n_tokens"]) == ([ids], len(ids))
 
 
+@pytest.mark.parametrize("stragglers", [0, 10**9], ids=["all words together", "one by one"])
+def test_ids_do_not_depend_on_how_many_words_are_followed_together(monkeypatch, library, texts, stragglers):
+    monkeypatch.setattr(paths, "STRAGGLERS", stragglers)
+    encoder = encoding.Encoder(load_automaton())
+    for block in (texts, [None], ["<|endoftext|>"]):
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in block]
+        assert encoder(pa.array(block, pa.string())).to_pylist() == expected
+
+
 def merged_by_rank(word: bytes, merges: list[Merge]) -> list[int]:
     tokens = list(word)
     for left, right, merged in merges:
@@ -86,6 +94,7 @@ def test_random_merges_give_an_automaton_with_exactly_the_arcs_of_plain_merging(
     words = [bytes(rng.choices(b"ab", [seed % 5 + 1, 1], k=rng.randrange(1, 200))) for _ in range(60)]
     expected = [merged_by_rank(word, merges) for word in words]
     assert list(map(automaton.path, words)) == expected
+    assert encoding.Encoder(automaton)(pa.array(words)).to_pylist() == expected
     assert counting.TokenCounter(automaton)(pa.array(words))["n_tokens"].tolist() == list(map(len, expected))
     possible = [token for token in usable if merged_by_rank(labels[token], merges) == [token]]
     for first, second in product(possible, possible):
