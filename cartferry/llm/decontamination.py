@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import hash_bucket, total
@@ -62,7 +62,7 @@ def with_leaks(
     id. An item shorter than a tile cannot leak, nor can a null one; a null or empty document leaks nothing. A
     coverage equal to the threshold is a leak.
     """
-    blocks = _benchmark_blocks(benchmark, block_bytes)
+    blocks = benchmark_blocks(benchmark, block_bytes)
     indexes = (SeedIndex(block.toArrow(), rule) for block in blocks)
     scans = (with_kernel_columns(docs, whole_text(text_column), index, _LEAKS) for index in indexes)
     found = next(scans) if len(blocks) == 1 else _combined(docs, scans, text_column)
@@ -77,13 +77,21 @@ def drop_contaminated(
     return judged.where(~F.col("contaminated")).select("row.*")
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[DataFrame]:
+    """The distinct items, laid end to end and cut every ``block_bytes``. Only a block's last item can overhang."""
     items = benchmark.groupBy(whole_text("text").alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    count = math.ceil(items.agg(total(F.octet_length("text"))).first()[0] / block_bytes)
+    size = F.octet_length("text")
+    count = math.ceil(items.agg(total(size)).first()[0] / block_bytes)
     if count <= 1:
         return [items]
-    stored = materialize(items)
-    return [stored.where(hash_bucket("text", count) == number) for number in range(count)]
+    # An item's offset is that of its bucket plus that within it, so no task has to sort the whole benchmark.
+    bucketed = materialize(items.withColumn("bucket", hash_bucket("text", count)))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    starts = bucketed.groupBy("bucket").agg(F.sum(F.sum(size)).over(earlier.orderBy("bucket")).alias("start"))
+    within = F.sum(size).over(earlier.partitionBy("bucket").orderBy("text"))
+    block = F.floor((F.zeroifnull("start") + F.zeroifnull(within)) / block_bytes)
+    placed = materialize(bucketed.join(starts, "bucket").select("item_id", "text", block.alias("block")))
+    return [placed.where(F.col("block") == number).drop("block") for number in range(count)]
 
 
 def _combined(docs: DataFrame, scans: Iterator[DataFrame], text_column: str) -> DataFrame:

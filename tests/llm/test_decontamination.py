@@ -6,9 +6,10 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartferry.llm import decontamination, jobs
-from cartferry.llm.decontamination import LeakRule, drop_contaminated, with_leaks
+from cartferry.llm.decontamination import LeakRule, benchmark_blocks, drop_contaminated, with_leaks
 from cartferry.llm.tiling import greedy_tiles
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import COLUMNS, ODD_TEXTS, documents, prose
@@ -63,6 +64,21 @@ def test_leaks_equal_tiling_every_document_with_every_item(spark, monkeypatch, b
     assert any(expected) and [leaks for _, leaks in found] == expected
 
 
+def test_blocks_stay_within_their_size_even_if_all_items_hash_alike(spark):
+    numbered = frame(spark, COLUMNS["benchmark"], ((number, f"item: {number}") for number in range(1000, 2000)))
+    items = rows_of(numbered.where(F.pmod(F.xxhash64("text"), F.lit(4)) == 0))[:40]
+    blocks = [rows_of(block) for block in benchmark_blocks(frame(spark, COLUMNS["benchmark"], items), 100)]
+    assert [len(block) for block in blocks] == [10] * 4
+    assert sorted(item for block in blocks for item in block) == items
+
+
+def test_an_item_longer_than_several_blocks_is_found_whole(spark):
+    item = prose(1, words=60)
+    benchmark = frame(spark, COLUMNS["benchmark"], [(1, item), (2, ""), (3, None)])
+    found = with_leaks(documents(spark, [prose(2), item]), benchmark, block_bytes=len(item) // 3)
+    assert rows_of(found, "doc_id", "leaks.item_id", "leaks.coverage") == [(0, [], []), (1, [1], [1.0])]
+
+
 def test_reordered_and_scattered_items_are_caught_and_a_short_quote_is_not(spark):
     item = prose(1, words=48, line_words=6)
     sentences = item.split("\n")
