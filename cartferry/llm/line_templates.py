@@ -5,9 +5,8 @@ Templates are found with a parse tree of fixed depth, as in log parsing (He et a
 1. A line is split at white space, and tokens that are plainly values (ASCII with a digit, ``@`` or ``://``) become
    wildcards, unless that would leave nothing else of the line.
 2. Its token count and its leading tokens lead it to a leaf of the tree.
-3. It is compared with the other lines of the leaf if enough of them have one of its quarters word for word. Lines
-   that differ in up to three tokens always do, and unrelated prose hardly ever does, however full the leaf is.
-4. Each token is supported by the distinct compared lines that have it in the same position. The line's template
+3. A leaf with too few lines for any template to recur is skipped whole, which cannot change the result.
+4. Each token is supported by the distinct lines of the leaf that have it in the same position. The line's template
    keeps its best supported tokens, at least ``similarity`` of them, and turns the others into wildcards.
 
 Steps 3 and 4 replace the original's merging of lines one after another, so the result does not depend on their
@@ -17,7 +16,6 @@ order, and a leaf or template of any size is only counted, never gathered in a t
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +39,6 @@ class TemplateTree:
     """How lines are parsed, and in how many documents a template must occur to be dropped."""
 
     leading_tokens: int = 2
-    segments: int = 4
     similarity: float = 0.7
     min_documents: int = 5
 
@@ -118,9 +115,9 @@ def _as_mask(numbers: Column) -> Column:
 
 
 def _compared_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
-    """The lines that share a segment with enough others. One scan finds them by hashes, and a second fetches them.
+    """The lines that share a leaf with enough others. One scan finds them by hashes, and a second fetches them.
 
-    Lines that are equal after masking have the same ``shape``.
+    Lines that are equal after masking have the same ``shape``, and a leaf of several shapes is ``varied``.
     """
     lines = (
         docs.select(row_identity(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
@@ -128,34 +125,24 @@ def _compared_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_co
         # A generated column is computed once, where a projected one would be computed again for each filter.
         .select("document", "line_number", F.explode(F.array(_masked(F.col("line")))).alias("masked"))
         .where(F.col("masked") != "")
+        .select("*", F.explode(F.array(F.size(F.split("masked", " ")))).alias("n_tokens"))
+        .withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("masked", " ", tree.leading_tokens)))
         .withColumn("shape", F.xxhash64("masked"))
     )
-    cuts = [F.floor(F.size("tokens") * number / tree.segments).cast("int") for number in range(tree.segments + 1)]
-    segments = {
-        f"segment_{number}": F.xxhash64("leaf", start, F.slice("tokens", start + 1, end - start))
-        for number, (start, end) in enumerate(pairwise(cuts))
-    }
-    outlines = (F.min(segment).alias(name) for name, segment in segments.items())
-    shapes = materialize(_with_leaf(lines, tree).groupBy("shape").agg(F.count("*").alias("lines"), *outlines))
-    uses = shapes.select("shape", "lines", F.explode(F.array_distinct(F.array(*segments))).alias("segment"))
-    crowded = uses.groupBy("segment").agg(F.sum("lines").alias("lines")).where(F.col("lines") >= tree.min_documents)
-    compared = _among(uses, crowded.select("segment"), spread_by="shape").select("shape").distinct()
-    return _with_leaf(_among(lines, compared, spread_by="document"), tree).drop("tokens")
-
-
-def _with_leaf(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    return lines.withColumn("tokens", F.split("masked", " ")).withColumn("leaf", leaf)
-
-
-def _among(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
-    """The rows whose hash is in the one column of ``keys``. A bitmap spares most others the shuffle."""
-    [key], keys = keys.columns, materialize(keys)
+    varied = (F.min("shape") != F.max("shape")).alias("varied")
+    leaves = lines.groupBy("leaf", "n_tokens").agg(F.count("*").alias("lines"), varied)
+    crowded = leaves.where(F.col("lines") >= tree.min_documents).select("leaf", "varied")
+    return _among(lines, crowded, "leaf", spread_by="document")
+
+
+def _among(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose hash ``key`` is in ``keys``, joined to it. A bitmap spares most others the shuffle."""
+    keys = materialize(keys)
     word = F.pmod(F.shiftright(key, 6), F.lit(BITMAP_WORDS)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
     bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("bits")))
     marked = rows.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return lookup(materialize(marked.select(*rows.columns)), keys, key, "semi", spread_by=spread_by)
+    return lookup(materialize(marked.select(*rows.columns)), keys, key, "inner", spread_by=spread_by)
 
 
 def _masked(line: Column) -> Column:

@@ -4,7 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from collections.abc import Iterable
 
 import pytest
 
@@ -17,6 +17,17 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 POSTS = list(zip("ann bob cyd dee eli".split(), "Oslo Rome Bern Riga Graz".split(), range(10, 15)))
 
 
+def edited(line: str, positions: Iterable[int], seed: int) -> str:
+    """The line with a made-up word, which differs by seed, in the given positions."""
+    word, positions = prose(seed, 1, syllables=(6, 6)), set(positions)
+    return " ".join(word if position in positions else token for position, token in enumerate(line.split()))
+
+
+def untouched(spark, texts: list[str]) -> list[int]:
+    cleaned = drop_recurring_lines(documents(spark, texts))
+    return [doc_id for doc_id, dropped in rows_of(cleaned, "doc_id", "dropped_lines") if not dropped]
+
+
 def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[list[int]]:
     shapes = {}
     for document, text in enumerate(texts):
@@ -28,13 +39,6 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
     def fields(shape: tuple) -> list[tuple]:
         return [(len(shape), shape[: tree.leading_tokens], position, token) for position, token in enumerate(shape)]
 
-    def segments(shape: tuple) -> set[tuple]:
-        cuts = [len(shape) * number // tree.segments for number in range(tree.segments + 1)]
-        return {(len(shape), shape[: tree.leading_tokens], start, shape[start:end]) for start, end in pairwise(cuts)}
-
-    uses = Counter(segment for shape in shapes.values() for segment in segments(shape))
-    crowded = {segment for segment, count in uses.items() if count >= tree.min_documents}
-    shapes = {line: shape for line, shape in shapes.items() if segments(shape) & crowded}
     support = Counter(field for shape in set(shapes.values()) for field in fields(shape))
     lines_of_template = defaultdict(list)
     for line, shape in shapes.items():
@@ -51,7 +55,7 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
 
 @pytest.mark.parametrize(
     ("session", "tree", "bitmap_words"),
-    [("spark", TemplateTree(), 1 << 18), ("spark_at_scale", TemplateTree(1, 2, 0.5, 3), 1)],
+    [("spark", TemplateTree(), 1 << 18), ("spark_at_scale", TemplateTree(1, 0.5, 3), 1)],
     ids=["usual", "without broadcasts and with a full bitmap"],
 )
 def test_dropped_lines_equal_a_plain_version(request, monkeypatch, sample_texts, session, tree, bitmap_words):
@@ -76,6 +80,11 @@ def test_fields_that_vary_become_wildcards_and_unlike_lines_of_the_leaf_stay(spa
     assert rows_of(drop_recurring_lines(docs).where("text like '%mobile app'"), "doc_id") == [(0,)]
 
 
+def test_a_template_is_found_when_its_variable_tokens_are_spread_over_the_line(spark):
+    texts = [edited(prose(0, 40, 40), [5, 15, 25, 35], seed) for seed in range(5)]
+    assert untouched(spark, texts) == [0]
+
+
 def test_a_template_must_recur_in_enough_different_documents(spark):
     rows = [(1, "again and again\n" * 9), *[(2, "a repeated row")] * 9, *((n, "only in four") for n in range(3, 7))]
     docs = frame(spark, "doc_id long, text string", rows)
