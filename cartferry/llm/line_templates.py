@@ -8,9 +8,15 @@ Templates are found with a parse tree of fixed depth, as in log parsing (He et a
 3. A leaf with too few lines for any template to recur is skipped whole, which cannot change the result.
 4. Each token is supported by the distinct lines of the leaf that have it in the same position. The line's template
    keeps its best supported tokens, at least ``similarity`` of them, and turns the others into wildcards.
-
-Steps 3 and 4 replace the original's merging of lines one after another, so the result does not depend on their
-order, and a leaf or template of any size is only counted, never gathered in a task. All steps are DataFrame functions.
+5. Each shared token names one of the lines that have it, and a line follows the one that it names most often. The
+   followers' commonest shared token in each position makes a consensus, a second template for those that fit it.
+   A line fits if at least ``similarity`` of its tokens agree by position.
+6. Templates are counted, and a line takes the recurring one of its own that is in the most documents. A line without
+   one is held against all that recurs in its leaf: each consensus, each template's commonest line, and each line that
+   recurs word for word. Of those it fits, it takes the template that is in the most documents.
+
+Steps 4 to 6 replace the original's merging of lines one after another, so the result does not depend on their
+order, and a leaf or template of any size is never gathered in a task. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -84,24 +90,26 @@ def recurring_lines(
 
     ``leaf`` and ``template_id`` identify the template, which occurs in ``n_documents`` from ``first_document`` on.
     """
-    lines = _compared_lines(docs, tree, id_column, text_column)
-    return _recurring(lines, _templates(lines, tree), tree)
+    return _recurring(_compared_lines(docs, tree, id_column, text_column), tree)
 
 
 def recurring_templates(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The text of every recurring ``template`` and its ``n_documents``, to review what would be dropped."""
+    """The text of every recurring ``template`` and its ``n_documents``, to review what would be dropped.
+
+    A token is spelled out if more than half of the template's distinct lines have it.
+    """
     lines = _compared_lines(docs, tree, id_column, text_column)
-    templates = _templates(lines, tree)
-    examples = _recurring(lines, templates, tree).groupBy("leaf", "template_id", "n_documents")
-    described = examples.agg(F.min("shape").alias("shape")).join(templates, ["leaf", "shape"])
-    tokens = lines.select("leaf", "shape", F.split("masked", " ").alias("tokens")).distinct()
-    template = F.transform(
-        "tokens", lambda token, position: F.when(F.array_contains("variable", position), WILDCARD).otherwise(token)
-    )
-    spelled = described.join(tokens, ["leaf", "shape"])
-    return spelled.select(F.array_join(template, " ").alias("template"), "n_documents")
+    key = ["template_id", "n_documents"]
+    members = _recurring(lines, tree).select(*key, "shape").distinct()
+    texts = members.join(lines.select("shape", "masked").distinct(), "shape")
+    tokens = texts.select(*key, F.posexplode(F.split("masked", " ")).alias("position", "token"))
+    votes = tokens.groupBy(*key, "position", "token").count()
+    token = F.when(F.max("count") * 2 > F.sum("count"), F.max_by("token", "count")).otherwise(WILDCARD)
+    spelled = votes.groupBy(*key, "position").agg(token.alias("token"))
+    template = F.array_join(F.sort_array(F.collect_list(F.struct("position", "token")))["token"], " ")
+    return spelled.groupBy(*key).agg(template.alias("template")).select("template", "n_documents")
 
 
 def _as_mask(numbers: Column) -> Column:
@@ -152,31 +160,90 @@ def _masked(line: Column) -> Column:
     return F.trim(F.when(line.contains("  ") | line.rlike(_NEEDS_CLEANING), cleaned).otherwise(line))
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each ``shape``, its ``template_id`` and its ``variable`` positions."""
-    shapes = lines.select("leaf", "shape", "masked").distinct()
-    tokens = shapes.select("leaf", "shape", F.posexplode(F.split("masked", " ")).alias("position", "token"))
-    fields = materialize(tokens.withColumn("field", F.xxhash64("leaf", "position", "token")).drop("token"))
-    shared = materialize(fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1))
-    supported = lookup(fields, shared, "field", spread_by="shape").fillna({"support": 1})
+def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    alike = _alike_shapes(lines, tree)
+    lines = materialize(lines.drop("masked", "varied"))
+    consensus = _consensus(alike)
+    agreeing = lookup(alike.drop("template_id"), consensus, "leader", "inner", spread_by="shape").where(_fits())
+    options = materialize(alike.select("shape", "template_id").union(agreeing.select("shape", "template_id")))
+
+    n_documents = F.count("*").alias("n_documents")
+    uses = _with_template(lines, options).select("template_id", "n_tokens", "document").distinct()
+    counted = uses.groupBy("template_id", "n_tokens").agg(n_documents)
+    rank = F.struct("n_documents", "template_id").alias("rank")
+    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents).select("template_id", rank))
+
+    offers = lookup(options, recurring, "template_id", "inner", spread_by="shape")
+    placed = materialize(alike.join(offers.groupBy("shape").agg(F.max("rank").alias("rank")), "shape", "left"))
+    settled, remaining = placed.where(F.isnotnull("rank")), placed.where(F.isnull("rank")).drop("rank")
+    models = _model_lines(settled, tree).union(consensus.join(recurring, "template_id").select("model", "rank"))
+    chosen = settled.select("shape", "rank").union(_best_fits(remaining, models))
+    parsed = materialize(_with_template(lines, materialize(chosen.select("shape", "rank.template_id"))))
+
+    holders = parsed.select("template_id", "document").distinct().groupBy("template_id")
+    extents = holders.agg(n_documents, F.min("document").alias("first_document")).join(recurring, "template_id", "semi")
+    return lookup(parsed.drop("n_tokens"), materialize(extents), "template_id", "inner", spread_by="document")
+
+
+def _alike_shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes with the ``needed`` number of shared ``fields``, best supported first, and their own ``template_id``.
+
+    Any other shape can fit nothing but itself. It still counts towards the supports.
+    """
+    counted = lines.where("varied").groupBy("leaf", "shape", "n_tokens", "masked").agg(F.count("*").alias("lines"))
+    tokens = materialize(counted).select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+    shape = ["shape", "n_tokens", "lines"]
+    fields = tokens.select(*shape, "position", F.xxhash64("leaf", "position", "token").alias("field"))
+    supports = fields.groupBy("field").agg(F.count("*").alias("support"), F.min("shape").alias("leader"))
+    supported = _among(fields, supports.where(F.col("support") > 1), "field", spread_by="shape")
 
     best_first = F.sort_array(F.collect_list(F.struct("support", "field", "position")), asc=False)
-    ranked = supported.groupBy("leaf", "shape").agg(best_first.alias("fields"))
-    needed = F.ceil(F.round(F.size("fields") * tree.similarity, 6)).cast("int")
-    least = ranked.withColumn("least", F.element_at("fields", F.greatest(needed, F.lit(1)))["support"])
-    constant = F.filter("fields", lambda field: field["support"] >= F.col("least"))
-    variable = F.filter("fields", lambda field: field["support"] < F.col("least"))
-    return materialize(
-        least.select(
-            "leaf", "shape", F.xxhash64(constant["field"]).alias("template_id"), variable["position"].alias("variable")
-        )
-    )
+    ranked = supported.groupBy(*shape).agg(best_first.alias("fields"), F.mode("leader", True).alias("leader"))
+    needed = F.greatest(F.ceil(F.round(F.col("n_tokens") * tree.similarity, 6)).cast("int"), F.lit(1))
+    alike = ranked.withColumn("needed", needed).where(F.size("fields") >= F.col("needed"))
+    least = F.element_at("fields", F.col("needed"))["support"]
+    constant = F.filter("fields", lambda field: field["support"] >= least)
+    return materialize(alike.withColumn("template_id", F.xxhash64(F.sort_array(constant["field"]))))
+
+
+def _consensus(alike: DataFrame) -> DataFrame:
+    """For each ``leader``, the ``model`` made of the commonest field in each position that its followers share."""
+    fields = alike.select("leader", "lines", F.inline("fields"))
+    votes = fields.groupBy("leader", "position", "field").agg(F.count("*").alias("shapes"), F.sum("lines").alias("n"))
+    commonest = F.max(F.struct("n", "field"))["field"].alias("field")
+    elected = votes.where(F.col("shapes") > 1).groupBy("leader", "position").agg(commonest)
+    models = elected.groupBy("leader").agg(F.sort_array(F.collect_list("field")).alias("model"))
+    return materialize(models.withColumn("template_id", F.xxhash64("model")))
+
+
+def _model_lines(settled: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that recur word for word, and the commonest other line of each template."""
+    verbatim = F.when(F.col("lines") >= tree.min_documents, F.col("shape"))
+    commonest = F.max_by("fields.field", F.struct("lines", "shape")).alias("model")
+    return settled.groupBy("rank", verbatim).agg(commonest).select("model", "rank")
+
+
+def _best_fits(shapes: DataFrame, models: DataFrame) -> DataFrame:
+    """For each shape that fits any ``model``, the highest ``rank`` among them.
+
+    A model with ``needed`` of a shape's fields has one beyond the first ``needed - 1``. So those, which are the
+    commonest, can be left out of the search without losing a pair.
+    """
+    models = materialize(models.withColumn("model_id", F.xxhash64("model", "rank")))
+    index = materialize(models.select("model_id", F.explode("model").alias("field")))
+    rarest = F.slice(F.col("fields.field"), F.col("needed"), F.size("fields") - F.col("needed") + 1)
+    probes = materialize(shapes.select("shape", F.explode(rarest).alias("field")))
+    pairs = lookup(probes, index, "field", "inner", spread_by="shape").select("shape", "model_id").distinct()
+    candidates = pairs.join(shapes.select("shape", "fields", "needed"), "shape")
+    compared = lookup(candidates, models, "model_id", "inner", spread_by="shape", costly_rows=True)
+    return compared.where(_fits()).groupBy("shape").agg(F.max("rank").alias("rank"))
+
+
+def _fits() -> Column:
+    return F.size(F.array_intersect("fields.field", "model")) >= F.col("needed")
 
 
-def _recurring(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
-    key = ["leaf", "template_id"]
-    parsed = materialize(lookup(lines, templates, ["leaf", "shape"], spread_by="document").drop("masked", "variable"))
-    holders = parsed.select(*key, "document").distinct().groupBy(*key)
-    counted = holders.agg(F.count("*").alias("n_documents"), F.min("document").alias("first_document"))
-    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents))
-    return lookup(parsed, recurring, key, "inner", spread_by="document")
+def _with_template(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """A row for each line and ``template_id`` of its shape. A shape without any is its own template."""
+    joined = lookup(lines, templates, "shape", spread_by="document")
+    return joined.withColumn("template_id", F.coalesce("template_id", "shape"))

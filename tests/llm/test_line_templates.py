@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from statistics import multimode
 
 import pytest
+import xxhash
 
 from cartferry.llm import line_templates
 from cartferry.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
@@ -28,6 +30,15 @@ def untouched(spark, texts: list[str]) -> list[int]:
     return [doc_id for doc_id, dropped in rows_of(cleaned, "doc_id", "dropped_lines") if not dropped]
 
 
+def spark_hash(*values: str | bytes | int) -> int:
+    """Spark's ``xxhash64``, by which ties are broken."""
+    state = 42
+    for value in values:
+        data = value.to_bytes(8, "little", signed=True) if isinstance(value, int) else value
+        state = xxhash.xxh64_intdigest(data.encode() if isinstance(data, str) else data, state)
+    return state - (state >> 63 << 64)
+
+
 def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[list[int]]:
     shapes = {}
     for document, text in enumerate(texts):
@@ -36,20 +47,55 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
                 masked = ["<*>" if re.fullmatch("[!-~]*([0-9@]|://)[!-~]*", token) else token for token in tokens]
                 shapes[document, number] = tuple(masked if "".join(masked).strip("<*>") else tokens)
 
-    def fields(shape: tuple) -> list[tuple]:
-        return [(len(shape), shape[: tree.leading_tokens], position, token) for position, token in enumerate(shape)]
-
-    support = Counter(field for shape in set(shapes.values()) for field in fields(shape))
-    lines_of_template = defaultdict(list)
-    for line, shape in shapes.items():
-        needed = math.ceil(round(tree.similarity * len(shape), 6))
-        least = sorted(map(support.get, fields(shape)), reverse=True)[needed - 1]
-        lines_of_template[tuple(field for field in fields(shape) if support[field] >= least)].append(line)
-    dropped = [[] for _ in texts]
-    for lines in lines_of_template.values():
-        if len({document for document, _ in lines}) >= tree.min_documents:
-            for document, number in lines:
-                dropped[document] += [number] * (document != lines[0][0])
+    def fields_of(shape: tuple) -> list[int]:
+        leaf = spark_hash(len(shape).to_bytes(4, "little"), " ".join(shape[: tree.leading_tokens]))
+        return [spark_hash(leaf, position.to_bytes(4, "little"), token) for position, token in enumerate(shape)]
+
+    def needed(shape: tuple) -> int:
+        return math.ceil(round(tree.similarity * len(shape), 6))
+
+    def fits(shape: tuple, model: frozenset) -> bool:
+        return len(model.intersection(fields[shape])) >= needed(shape)
+
+    def quorum(shape: tuple) -> int:
+        return tree.min_documents
+
+    def best(templates: Iterable[frozenset]) -> frozenset | None:
+        return max(templates, key=lambda found: (len(holders[found]), spark_hash(*sorted(found))), default=None)
+
+    uses = Counter(shapes.values())
+    fields, hashes = {shape: fields_of(shape) for shape in uses}, {shape: spark_hash(" ".join(shape)) for shape in uses}
+    support = Counter(field for shape in uses for field in fields[shape])
+    shared = frozenset(field for field in support if support[field] > 1)
+    leader = {field: hashes[shape] for shape in sorted(uses, key=hashes.get, reverse=True) for field in fields[shape]}
+    options, followers, consensuses, holders = {}, defaultdict(list), set(), defaultdict(set)
+    for shape in uses:
+        least = sorted(map(support.get, fields[shape]), reverse=True)[needed(shape) - 1]
+        options[shape] = {frozenset(field for field in fields[shape] if support[field] >= least)}
+        if fits(shape, shared):
+            followers[min(multimode(leader[field] for field in fields[shape] if field in shared))].append(shape)
+    for group in followers.values():
+        votes = defaultdict(list)
+        for shape in group:
+            for position, field in enumerate(fields[shape]):
+                votes[field, position].append(uses[shape])
+        rising = sorted((sum(counts), *key) for key, counts in votes.items() if len(counts) > 1)
+        consensuses.add(consensus := frozenset({position: field for _, field, position in rising}.values()))
+        for shape in group:
+            options[shape] |= {consensus} if fits(shape, consensus) else set()
+    for (document, _), shape in shapes.items():
+        for template in options[shape]:
+            holders[template].add(document)
+    recurring = {template for shape in uses for template in options[shape] if len(holders[template]) >= quorum(shape)}
+    settled = {shape: best(options[shape] & recurring) for shape in uses if options[shape] & recurring}
+    by_use = sorted(settled, key=lambda shape: (uses[shape], hashes[shape]))
+    examples = {(settled[shape], uses[shape] >= quorum(shape) and shape): shape for shape in by_use}
+    models = [(frozenset(fields[shape]), settled[shape]) for shape in examples.values()]
+    models += [(consensus, consensus) for consensus in consensuses & recurring]
+    dropped, first = [[] for _ in texts], {}
+    for (document, number), shape in shapes.items():
+        if template := settled.get(shape) or best(template for model, template in models if fits(shape, model)):
+            dropped[document] += [number] * (document != first.setdefault(template, document))
     return list(map(sorted, dropped))
 
 
@@ -85,6 +131,15 @@ def test_a_template_is_found_when_its_variable_tokens_are_spread_over_the_line(s
     assert untouched(spark, texts) == [0]
 
 
+def test_large_groups_with_scattered_edits_keep_only_their_first_line(spark):
+    rng, texts = random.Random(0), []
+    for edits in (1, 4, 18):
+        line = f"Read this {prose(edits, 58, 58)}"
+        texts += [edited(line, rng.sample(range(2, 60), edits), len(texts) + seed) for seed in range(100)]
+    too_different = edited(line, range(2, 21), 300)
+    assert untouched(spark, [*texts, too_different]) == [0, 100, 200, 300]
+
+
 def test_a_template_must_recur_in_enough_different_documents(spark):
     rows = [(1, "again and again\n" * 9), *[(2, "a repeated row")] * 9, *((n, "only in four") for n in range(3, 7))]
     docs = frame(spark, "doc_id long, text string", rows)
