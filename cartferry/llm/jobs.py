@@ -16,7 +16,7 @@ from cartferry.llm import quality_rules
 from cartferry.llm.classifier import fit_quality_model, with_quality_scores
 from cartferry.llm.decontamination import with_leaks
 from cartferry.llm.licenses import scan_licenses
-from cartferry.llm.line_templates import drop_recurring_lines
+from cartferry.llm.line_templates import TemplateTree, drop_recurring_lines
 from cartferry.llm.sharding import assign_shards, write_shards
 from cartferry.llm.simhash import near_duplicate_groups
 from cartferry.llm.tokens.automaton import load_automaton
@@ -114,8 +114,12 @@ def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, corpus: str) -> DataFrame:
-    """Give each document's text without the lines whose template recurs across documents."""
-    cleaned = drop_recurring_lines(read_corpus(spark, corpus).select("doc_id", "text"))
+    """Give each document's text without the lines whose template recurs across documents.
+
+    A line of over 50 words does not repeat by chance, so it recurs from two documents on, and a shorter one from five.
+    """
+    docs = read_corpus(spark, corpus).select("doc_id", "text")
+    cleaned = drop_recurring_lines(docs, TemplateTree(long_line_documents=2))
     return cleaned.withColumn("n_dropped_lines", F.size("dropped_lines").cast("long"))
 
 

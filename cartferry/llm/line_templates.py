@@ -42,11 +42,16 @@ _NEEDS_CLEANING = r"[0-9@/\t\x0B\f\r]"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """How lines are parsed, and in how many documents a template must occur to be dropped."""
+    """How lines are parsed, and in how many documents a template must occur to be dropped.
+
+    For lines of over ``long_line_tokens`` tokens, ``long_line_documents`` replaces ``min_documents`` if it is given.
+    """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    long_line_tokens: int = 50
+    long_line_documents: int | None = None
 
 
 def drop_recurring_lines(
@@ -139,10 +144,16 @@ def _compared_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_co
     )
     varied = (F.min("shape") != F.max("shape")).alias("varied")
     leaves = lines.groupBy("leaf", "n_tokens").agg(F.count("*").alias("lines"), varied)
-    crowded = leaves.where(F.col("lines") >= tree.min_documents).select("leaf", "varied")
+    crowded = leaves.where(F.col("lines") >= _quorum(tree)).select("leaf", "varied")
     return _among(lines, crowded, "leaf", spread_by="document")
 
 
+def _quorum(tree: TemplateTree) -> Column:
+    """In how many documents a template of ``n_tokens`` must occur."""
+    is_long = F.col("n_tokens") > tree.long_line_tokens
+    return F.when(is_long, tree.long_line_documents or tree.min_documents).otherwise(tree.min_documents)
+
+
 def _among(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The rows whose hash ``key`` is in ``keys``, joined to it. A bitmap spares most others the shuffle."""
     keys = materialize(keys)
@@ -171,7 +182,7 @@ def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     uses = _with_template(lines, options).select("template_id", "n_tokens", "document").distinct()
     counted = uses.groupBy("template_id", "n_tokens").agg(n_documents)
     rank = F.struct("n_documents", "template_id").alias("rank")
-    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents).select("template_id", rank))
+    recurring = materialize(counted.where(F.col("n_documents") >= _quorum(tree)).select("template_id", rank))
 
     offers = lookup(options, recurring, "template_id", "inner", spread_by="shape")
     placed = materialize(alike.join(offers.groupBy("shape").agg(F.max("rank").alias("rank")), "shape", "left"))
@@ -218,7 +229,7 @@ def _consensus(alike: DataFrame) -> DataFrame:
 
 def _model_lines(settled: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines that recur word for word, and the commonest other line of each template."""
-    verbatim = F.when(F.col("lines") >= tree.min_documents, F.col("shape"))
+    verbatim = F.when(F.col("lines") >= _quorum(tree), F.col("shape"))
     commonest = F.max_by("fields.field", F.struct("lines", "shape")).alias("model")
     return settled.groupBy("rank", verbatim).agg(commonest).select("model", "rank")
 

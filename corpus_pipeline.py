@@ -32,7 +32,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines and correct ``n_chars``. A document goes only if that leaves it without a word."""
+    """Drop recurring lines and correct ``n_chars``. A document goes only if that leaves it without a word.
+
+    Long lines need as many documents as short ones here: a copy that lost only those would escape near deduplication.
+    """
     texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     # The packed row keeps only the place of its text, or that would be shuffled twice.
     cleaned = drop_recurring_lines(texts.withColumn("row", F.col("row").withField("text", F.lit(""))))

@@ -10,10 +10,10 @@ from statistics import multimode
 import pytest
 import xxhash
 
-from cartferry.llm import line_templates
+from cartferry.llm import jobs, line_templates
 from cartferry.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.helpers import frame, plan_of, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, document_rows, documents, prose
 
 # Made-up authors, places and days.
 POSTS = list(zip("ann bob cyd dee eli".split(), "Oslo Rome Bern Riga Graz".split(), range(10, 15)))
@@ -58,7 +58,7 @@ def plain_dropped_lines(texts: list[str | None], tree: TemplateTree) -> list[lis
         return len(model.intersection(fields[shape])) >= needed(shape)
 
     def quorum(shape: tuple) -> int:
-        return tree.min_documents
+        return (len(shape) > tree.long_line_tokens and tree.long_line_documents) or tree.min_documents
 
     def best(templates: Iterable[frozenset]) -> frozenset | None:
         return max(templates, key=lambda found: (len(holders[found]), spark_hash(*sorted(found))), default=None)
@@ -140,6 +140,14 @@ def test_large_groups_with_scattered_edits_keep_only_their_first_line(spark):
     assert untouched(spark, [*texts, too_different]) == [0, 100, 200, 300]
 
 
+def test_the_job_drops_a_line_of_over_fifty_words_from_its_second_document_on(spark, make_corpus):
+    long, short, lonely = prose(0, 51, 51), prose(1, 50, 50), prose(2, 60, 60)
+    endings = [long, long, *[short] * 4, f"{lonely}\n{lonely}"]
+    texts = [f"{prose(10 + number, 15)}\n{ending}" for number, ending in enumerate(endings)]
+    cleaned = jobs.deduplicated_lines(spark, make_corpus(documents=document_rows(texts)))
+    assert rows_of(cleaned.where("n_dropped_lines > 0"), "doc_id", "dropped_lines") == [(1, [1])]
+
+
 def test_a_template_must_recur_in_enough_different_documents(spark):
     rows = [(1, "again and again\n" * 9), *[(2, "a repeated row")] * 9, *((n, "only in four") for n in range(3, 7))]
     docs = frame(spark, "doc_id long, text string", rows)
