@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.operators.skew import lookup
+from cartferry.operators.skew import join_exploded
 from cartferry.runtime import materialize
 
 # Up to this many outer intervals at one split point are simply tried, which is cheaper than splitting again.
@@ -39,17 +39,17 @@ def enclosing_candidates(inner: DataFrame, outer: DataFrame) -> DataFrame:
 
     visits = splits.of_greater(inner, "low", "_split")
     lowest = materialize(visits.groupBy("_split").agg(F.min("high").alias("_lowest")))
-    filed = lookup(splits.of_lesser(outer, "opens", "_split"), lowest, "_split", "inner", spread_by=outer_key)
+    filed = join_exploded(splits.of_lesser(outer, "opens", "_split"), lowest, ["_split"], spread_by=outer_key)
     filed = materialize(filed.where(F.col("_lowest") <= F.col("closes")).drop("_lowest"))
     is_crowded = (F.count("*") > FEW_INTERVALS).alias("_is_crowded")
     reach = materialize(filed.groupBy("_split").agg(F.max("closes").alias("_highest"), is_crowded))
 
-    visits = lookup(visits, reach, "_split", "inner", spread_by=inner_key).where(F.col("high") <= F.col("_highest"))
-    filed = lookup(filed, reach, "_split", "inner", spread_by=outer_key)
+    visits = join_exploded(visits, reach, ["_split"], spread_by=inner_key).where(F.col("high") <= F.col("_highest"))
+    filed = join_exploded(filed, reach, ["_split"], spread_by=outer_key)
     left = splits.of_lesser(visits, "high", "_upper_split", F.col("_is_crowded")).drop("_highest", "_is_crowded")
     right = splits.of_greater(filed, "closes", "_upper_split", F.col("_is_crowded")).drop("_highest", "_is_crowded")
     key = ["_split", "_upper_split"]
-    return lookup(left, materialize(right), key, "inner", spread_by=inner_key, costly_rows=True).drop(*key)
+    return join_exploded(left, materialize(right), key, spread_by=inner_key, costly_rows=True).drop(*key)
 
 
 class _SplitPoints:

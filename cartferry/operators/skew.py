@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from cartferry.functions.columns import constant_array
 from cartferry.functions.numbers import hash_bucket
 from cartferry.operators.key_ranges import within_key_span
-from cartferry.runtime import estimated_bytes, fits_broadcast, materialize, shuffle_width
+from cartferry.runtime import broadcast_threshold, estimated_bytes, fits_broadcast, materialize, shuffle_width
 
 SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_FRACTION = 0.001
 MIN_SAMPLE_HITS = 10
 
+# About what a narrow row takes in a join's hash table, however well its file is compressed.
+HASHED_ROW_BYTES = 64
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would fill over half a shuffle partition: its ``xxhash64`` and the pieces it needs.
@@ -74,12 +77,32 @@ def lookup(
         rows = materialize(rows)
     table = narrowed(table, rows.select(*keys))
     hot = {} if fits_broadcast(rows) else hot_keys(rows, keys)
-    return _salted_join(rows, table, keys, how, spread_by, hot) if hot else rows.join(table, keys, how)
+    rows, table, keys = _salted(rows, table, keys, spread_by, hot)
+    return rows.join(table, keys, how).drop("_salt")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str, hot: dict[int, int]
+def join_exploded(
+    rows: DataFrame, table: DataFrame, keys: list[str], *, spread_by: str, costly_rows: bool = False
 ) -> DataFrame:
+    """An inner :func:`lookup` of ``rows`` that come out of an explode, in a stored ``table``.
+
+    Spark takes exploded rows for as few as they were made from, and would collect them or their keys for a
+    broadcast. Here only the table can be broadcast, and only if its counted rows are few enough as well.
+    """
+    if fits_broadcast(table) and table.count() * HASHED_ROW_BYTES <= broadcast_threshold(table.sparkSession):
+        return rows.join(F.broadcast(table), keys)
+    if costly_rows:
+        rows = materialize(rows)
+    rows, table, keys = _salted(rows, table, keys, spread_by, hot_keys(rows, keys))
+    return rows.join(table.hint("merge"), keys).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, hot: dict[int, int]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with ``_salt`` added to each if any key is ``hot``."""
+    if not hot:
+        return rows, table, keys
     entries = F.arrays_zip(constant_array(list(hot), "bigint"), constant_array(list(hot.values()), "bigint"))
     one_row = rows.sparkSession.range(1, numPartitions=1)
     hot_table = F.broadcast(one_row.select(F.inline(entries).alias("_hash", "_pieces")))
@@ -89,4 +112,4 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     repeated = table.join(hot_table, is_hot, "left").withColumn("_salt", every_salt)
     left, right = (side.drop("_hash", "_pieces") for side in (spread, repeated))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left, right, [*keys, "_salt"]

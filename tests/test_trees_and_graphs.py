@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from cartferry.areas.bounds import audit_childless_areas, bound_faults, depths
 from cartferry.areas.parents import REBUILT_AREAS, UNREACHED_AREAS, depth_first_bounds, rebuild_area_bounds
 from cartferry.areas.places import backfill_member_areas, resolve_order_areas
-from cartferry.operators import dominance, kernels
+from cartferry.operators import dominance, intervals, kernels
 from cartferry.operators.components import connected_components
 from cartferry.operators.forest import fold_from_root
 from cartferry.operators.intervals import enclosing_candidates, join_enclosing
+from cartferry.runtime import estimated_bytes, materialize
 from cartferry.sources.warehouse import Warehouse
 from tests.helpers import frame, plan_of, rows_of, stored
 from tests.shops import table
@@ -73,6 +74,18 @@ def test_crossing_intervals_give_few_more_candidates_than_pairs(spark, size):
         assert pairs <= enclosing_candidates(*as_intervals(spark, bounds)).count() < 2 * pairs
 
 
+def test_split_points_are_not_broadcast_when_only_the_file_of_intervals_is_small(spark, monkeypatch):
+    session, size, plans = spark.newSession(), 5000, []
+    leaves = [(2 * n, 2 * n + 1) for n in range(size)]
+    rows = materialize(as_intervals(session, [*leaves, (-1, 2 * size)])[0])
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 2 * estimated_bytes(rows))
+    monkeypatch.setattr(intervals, "materialize", lambda step: plans.append(plan_of(step)) or materialize(step))
+    pairs = join_enclosing(rows, rows.toDF("outer", "opens", "closes"))
+    for plan in (*plans, plan_of(pairs)):
+        assert "BroadcastHashJoin Inner" not in plan and "BroadcastHashJoin LeftSemi" not in plan
+    assert rows_of(pairs, "inner", "outer") == sorted({(n, outer) for n in range(size + 1) for outer in (n, size)})
+
+
 def test_walk_to_the_root_tells_deep_chains_from_cycles_and_lost_branches(spark):
     chain = [(n, n - 1 or None) for n in range(1, 201)]
     lost = [(n, n - 1) for n in range(301, 320)]
