@@ -16,29 +16,38 @@ Templates are found with a parse tree of fixed depth, as in log parsing (He et a
    recurs word for word. Of those it fits, it takes the template that is in the most documents.
 
 Steps 4 to 6 replace the original's merging of lines one after another, so the result does not depend on their
-order, and a leaf or template of any size is never gathered in a task. All steps are DataFrame functions.
+order. The tokens of a small leaf are counted in the task that holds its lines, and those of a large one are spread
+over all tasks, with the same result. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartferry.llm.columns import packed, row_identity, unpacked
 from cartferry.operators.skew import lookup
-from cartferry.runtime import materialize
+from cartferry.runtime import materialize, materialize_result
 
 WILDCARD = "<*>"
 
 # Keys are screened by a bitmap of so many 64-bit words. It is broadcast, and never has more rows than this.
 BITMAP_WORDS = 1 << 18
 
+# A leaf within both bounds is small enough for one task, so that its lines are shuffled and not their tokens.
+SMALL_LEAF_LINES = 512
+SMALL_LEAF_TOKENS = 1 << 17
+
 # Only ASCII, since in a script without spaces a whole paragraph is one token.
 _VALUE = r"(?<!\S)(?=[!-~]*?(?:[0-9@]|://))[!-~]++(?!\S)"
+_WORD = rf"(?<!\S)(?!{_VALUE})[<*>]*+\S"
+_UNEVEN_SPACE = r"\s(?:\s++|(?<! ))"
 _NEEDS_CLEANING = r"[0-9@/\t\x0B\f\r]"
 
+_SHAPE = ("shape", "leaf", "n_tokens", "large")
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -70,10 +79,9 @@ def drop_recurring_lines(
     loses all its lines becomes empty. Rows with the same id and text are one document and get the same result.
     Null ids come last, and equal ids are ordered by a hash of the text.
     """
-    recurring = recurring_lines(docs, tree, id_column, text_column)
-    dropped = recurring.where(F.col("document") != F.col("first_document")) if keep_first else recurring
-    numbers = dropped.groupBy("document").agg(F.sort_array(F.collect_set("line_number")).alias("dropped"))
-    per_document = materialize(numbers.withColumn("mask", _as_mask(F.col("dropped"))))
+    per_document = materialize_result(
+        docs.sparkSession, lambda: _per_document(recurring_lines(docs, tree, id_column, text_column), keep_first)
+    )
 
     # Only a row that is repeated whole can make a key hot here, and adaptive execution splits such a join.
     keyed = packed(docs, document=row_identity(id_column, text_column)).join(per_document, "document", "left")
@@ -95,7 +103,7 @@ def recurring_lines(
 
     ``leaf`` and ``template_id`` identify the template, which occurs in ``n_documents`` from ``first_document`` on.
     """
-    return _recurring(_compared_lines(docs, tree, id_column, text_column), tree)
+    return _recurring(*_compared_lines(docs, tree, id_column, text_column), tree)
 
 
 def recurring_templates(
@@ -105,9 +113,9 @@ def recurring_templates(
 
     A token is spelled out if more than half of the template's distinct lines have it.
     """
-    lines = _compared_lines(docs, tree, id_column, text_column)
+    lines, crowded = _compared_lines(docs, tree, id_column, text_column)
     key = ["template_id", "n_documents"]
-    members = _recurring(lines, tree).select(*key, "shape").distinct()
+    members = _recurring(lines, crowded, tree).select(*key, "shape").distinct()
     texts = members.join(lines.select("shape", "masked").distinct(), "shape")
     tokens = texts.select(*key, F.posexplode(F.split("masked", " ")).alias("position", "token"))
     votes = tokens.groupBy(*key, "position", "token").count()
@@ -117,6 +125,13 @@ def recurring_templates(
     return spelled.groupBy(*key).agg(template.alias("template")).select("template", "n_documents")
 
 
+def _per_document(recurring: DataFrame, keep_first: bool) -> DataFrame:
+    """The numbers of the lines that are ``dropped`` from each ``document``, and their ``mask``."""
+    dropped = recurring.where(F.col("document") != F.col("first_document")) if keep_first else recurring
+    numbers = dropped.groupBy("document").agg(F.sort_array(F.collect_set("line_number")).alias("dropped"))
+    return numbers.withColumn("mask", _as_mask(F.col("dropped")))
+
+
 def _as_mask(numbers: Column) -> Column:
     """Ascending line numbers as one flag per line up to the last, so that no line has to search for its number."""
 
@@ -127,25 +142,30 @@ def _as_mask(numbers: Column) -> Column:
     return F.flatten(F.transform(numbers, up_to))
 
 
-def _compared_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
-    """The lines that share a leaf with enough others. One scan finds them by hashes, and a second fetches them.
+def _compared_lines(
+    docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that may be in a leaf with enough others, and those leaves. One scan counts, and a second fetches.
 
     Lines that are equal after masking have the same ``shape``, and a leaf of several shapes is ``varied``.
+    A leaf that one task should not hold is ``large``. Either flag may be set needlessly, which only costs time.
     """
+    n_tokens = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "))) + 1
     lines = (
         docs.select(row_identity(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         # A generated column is computed once, where a projected one would be computed again for each filter.
         .select("document", "line_number", F.explode(F.array(_masked(F.col("line")))).alias("masked"))
         .where(F.col("masked") != "")
-        .select("*", F.explode(F.array(F.size(F.split("masked", " ")))).alias("n_tokens"))
+        .select("*", F.explode(F.array(n_tokens)).alias("n_tokens"))
         .withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("masked", " ", tree.leading_tokens)))
         .withColumn("shape", F.xxhash64("masked"))
     )
     varied = (F.min("shape") != F.max("shape")).alias("varied")
     leaves = lines.groupBy("leaf", "n_tokens").agg(F.count("*").alias("lines"), varied)
-    crowded = leaves.where(F.col("lines") >= _quorum(tree)).select("leaf", "varied")
-    return _among(lines, crowded, "leaf", spread_by="document")
+    large = (F.col("lines") > SMALL_LEAF_LINES) | (F.col("lines") * F.col("n_tokens") > SMALL_LEAF_TOKENS)
+    crowded = materialize(leaves.where(F.col("lines") >= _quorum(tree)).select("leaf", "varied", large.alias("large")))
+    return _screened(lines, crowded, "leaf", "varied", "large"), crowded
 
 
 def _quorum(tree: TemplateTree) -> Column:
@@ -154,27 +174,32 @@ def _quorum(tree: TemplateTree) -> Column:
     return F.when(is_long, tree.long_line_documents or tree.min_documents).otherwise(tree.min_documents)
 
 
-def _among(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """The rows whose hash ``key`` is in ``keys``, joined to it. A bitmap spares most others the shuffle."""
-    keys = materialize(keys)
+def _screened(rows: DataFrame, keys: DataFrame, key: str, *flags: str) -> DataFrame:
+    """All rows whose hash ``key`` is in ``keys``, and some others, found by a bitmap and without a shuffle.
+
+    They get the boolean ``flags`` of ``keys`` in the same way: true wherever it is so there, and for some other keys.
+    """
     word = F.pmod(F.shiftright(key, 6), F.lit(BITMAP_WORDS)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-    bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    flag_bits = [F.bit_or(F.when(F.col(flag), bit).otherwise(0)).alias(flag) for flag in flags]
+    bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("bits"), *flag_bits))
     marked = rows.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return lookup(materialize(marked.select(*rows.columns)), keys, key, "inner", spread_by=spread_by)
+    flagged = [(F.col(flag).bitwiseAND(bit) != 0).alias(flag) for flag in flags]
+    return materialize(marked.select(*rows.columns, *flagged))
 
 
 def _masked(line: Column) -> Column:
     """The line with wildcards and single spaces. Most need no change, and checking is much cheaper than replacing."""
-    generalized = F.regexp_replace(line, _VALUE, WILDCARD)
-    cleaned = F.regexp_replace(F.when(generalized.rlike(r"[^<*>\s]"), generalized).otherwise(line), r"\s+", " ")
+    generalized = F.when(line.rlike(_WORD), F.regexp_replace(line, _VALUE, WILDCARD)).otherwise(line)
+    cleaned = F.regexp_replace(generalized, _UNEVEN_SPACE, " ")
     return F.trim(F.when(line.contains("  ") | line.rlike(_NEEDS_CLEANING), cleaned).otherwise(line))
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring(lines: DataFrame, crowded: DataFrame, tree: TemplateTree) -> DataFrame:
     alike = _alike_shapes(lines, tree)
-    lines = materialize(lines.drop("masked", "varied"))
-    consensus = _consensus(alike)
+    lines = materialize(lookup(lines.drop("masked", "varied", "large"), crowded, "leaf", "semi", spread_by="document"))
+    small, large = alike.where("not large").repartition("leader"), alike.where("large")
+    consensus = materialize(_consensus(small).union(_consensus(large)))
     agreeing = lookup(alike.drop("template_id"), consensus, "leader", "inner", spread_by="shape").where(_fits())
     options = materialize(alike.select("shape", "template_id").union(agreeing.select("shape", "template_id")))
 
@@ -201,20 +226,45 @@ def _alike_shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     Any other shape can fit nothing but itself. It still counts towards the supports.
     """
-    counted = lines.where("varied").groupBy("leaf", "shape", "n_tokens", "masked").agg(F.count("*").alias("lines"))
-    tokens = materialize(counted).select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
-    shape = ["shape", "n_tokens", "lines"]
-    fields = tokens.select(*shape, "position", F.xxhash64("leaf", "position", "token").alias("field"))
+    small = _shared_in_small_leaves(lines.where("varied and not large"))
+    large = _shared_in_large_leaves(lines.where("varied and large"))
+    return materialize(_ranked(small, tree).unionByName(_ranked(large, tree)))
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_SHAPE, "masked").agg(F.count("*").alias("lines"))
+
+
+def _fields(shapes: DataFrame) -> DataFrame:
+    tokens = shapes.select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+    return tokens.select(*_SHAPE, "lines", "position", F.xxhash64("leaf", "position", "token").alias("field"))
+
+
+def _shared_in_small_leaves(lines: DataFrame) -> DataFrame:
+    """The shared fields with their ``support`` and ``leader``. Grouping by a key with ``leaf`` needs no shuffle."""
+    shapes = _shapes(lines.repartition("leaf")).withColumn("shapes", F.count("*").over(Window.partitionBy("leaf")))
+    peers = Window.partitionBy("field", "leaf")
+    counts = {"support": F.count("*").over(peers), "leader": F.min("shape").over(peers)}
+    return _fields(shapes.where(F.col("shapes") > 1)).withColumns(counts).where(F.col("support") > 1)
+
+
+def _shared_in_large_leaves(lines: DataFrame) -> DataFrame:
+    """The shared fields with their ``support`` and ``leader``, without gathering a leaf or a field in one task."""
+    fields = _fields(materialize(_shapes(lines)))
     supports = fields.groupBy("field").agg(F.count("*").alias("support"), F.min("shape").alias("leader"))
-    supported = _among(fields, supports.where(F.col("support") > 1), "field", spread_by="shape")
+    shared = materialize(supports.where(F.col("support") > 1))
+    return lookup(_screened(fields, shared, "field"), shared, "field", "inner", spread_by="shape")
+
 
+def _ranked(supported: DataFrame, tree: TemplateTree) -> DataFrame:
     best_first = F.sort_array(F.collect_list(F.struct("support", "field", "position")), asc=False)
-    ranked = supported.groupBy(*shape).agg(best_first.alias("fields"), F.mode("leader", True).alias("leader"))
+    leader = F.mode("leader", True).alias("leader")
+    ranked = supported.groupBy(*_SHAPE, "lines").agg(best_first.alias("fields"), leader)
     needed = F.greatest(F.ceil(F.round(F.col("n_tokens") * tree.similarity, 6)).cast("int"), F.lit(1))
     alike = ranked.withColumn("needed", needed).where(F.size("fields") >= F.col("needed"))
     least = F.element_at("fields", F.col("needed"))["support"]
     constant = F.filter("fields", lambda field: field["support"] >= least)
-    return materialize(alike.withColumn("template_id", F.xxhash64(F.sort_array(constant["field"]))))
+    return alike.withColumn("template_id", F.xxhash64(F.sort_array(constant["field"]))).drop("leaf")
 
 
 def _consensus(alike: DataFrame) -> DataFrame:
@@ -224,7 +274,7 @@ def _consensus(alike: DataFrame) -> DataFrame:
     commonest = F.max(F.struct("n", "field"))["field"].alias("field")
     elected = votes.where(F.col("shapes") > 1).groupBy("leader", "position").agg(commonest)
     models = elected.groupBy("leader").agg(F.sort_array(F.collect_list("field")).alias("model"))
-    return materialize(models.withColumn("template_id", F.xxhash64("model")))
+    return models.withColumn("template_id", F.xxhash64("model"))
 
 
 def _model_lines(settled: DataFrame, tree: TemplateTree) -> DataFrame:

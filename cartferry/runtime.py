@@ -66,10 +66,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor, has no lineage, and has a measured size from which Spark
     can choose a join strategy.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and give back the scratch space that it used on the way."""
     folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _stored(build(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -10,6 +10,7 @@ from statistics import multimode
 import pytest
 import xxhash
 
+from cartferry import runtime
 from cartferry.llm import jobs, line_templates
 from cartferry.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.helpers import frame, plan_of, rows_of
@@ -140,6 +141,37 @@ def test_large_groups_with_scattered_edits_keep_only_their_first_line(spark):
     assert untouched(spark, [*texts, too_different]) == [0, 100, 200, 300]
 
 
+def edited_copies(sizes: Iterable[int]) -> list[str]:
+    """For each size, so many copies of a made-up line of 40 words, each with a few of them replaced."""
+    rng, texts = random.Random(0), []
+    for number, size in enumerate(sizes):
+        line = prose(number, 40, 40)
+        texts += [edited(line, rng.sample(range(2, 40), rng.randrange(14)), len(texts) + n) for n in range(size)]
+    return texts
+
+
+def test_small_and_large_leaves_side_by_side_equal_a_plain_version(spark):
+    texts = edited_copies([3, 6, 20, line_templates.SMALL_LEAF_LINES, line_templates.SMALL_LEAF_LINES + 1])
+    cleaned = drop_recurring_lines(documents(spark, texts))
+    assert rows_of(cleaned, "doc_id", "dropped_lines") == list(enumerate(plain_dropped_lines(texts, TemplateTree())))
+
+
+def test_small_leaves_store_no_row_per_token_and_only_the_dropped_lines_stay_stored(spark, monkeypatch, tmp_path):
+    texts, sizes = edited_copies([10] * 5), []
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+
+    def counted(rows):
+        rows = runtime.materialize(rows)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_templates, "materialize", counted)
+    cleaned = drop_recurring_lines(documents(spark, texts))
+    assert max(sizes) < sum(len(text.split()) for text in texts) / 2
+    assert len({part.parent for part in tmp_path.rglob("*.parquet")}) == 1
+    assert rows_of(cleaned, "doc_id", "dropped_lines") == list(enumerate(plain_dropped_lines(texts, TemplateTree())))
+
+
 def test_the_job_drops_a_line_of_over_fifty_words_from_its_second_document_on(spark, make_corpus):
     long, short, lonely = prose(0, 51, 51), prose(1, 50, 50), prose(2, 60, 60)
     endings = [long, long, *[short] * 4, f"{lonely}\n{lonely}"]
